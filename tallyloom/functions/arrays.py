@@ -46,6 +46,12 @@ def ordered_list(value: ColumnOrName, *order: ColumnOrName) -> Column:
     return F.sort_array(entries)["_entry"]
 
 
+def each_entry(aggregate: str, vector: str, width: int) -> Column:
+    """An aggregate: the SQL function of that name, such as `avg`, over each position of a group's vectors."""
+    entries = ", ".join(f"{aggregate}({vector}[{i}])" for i in range(width))
+    return F.expr(f"array({entries})")
+
+
 def one_hot(value: ColumnOrName, categories: Sequence, strict: bool = False) -> Column:
     """A 0/1 entry per category. Any other value gives all zeros, or an error if `strict`."""
     value = as_column(value)

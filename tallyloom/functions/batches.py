@@ -38,6 +38,15 @@ def per_row(function: Callable, result: str, *columns: ColumnOrName) -> Column:
     return per_batch(each, result, *columns)
 
 
+def per_matrix(function: Callable[[np.ndarray], np.ndarray], result: str, vector: ColumnOrName) -> Column:
+    """An array column computed by `function`, which maps a matrix of non-null vectors to another matrix."""
+
+    def apply(vectors: pa.Array) -> pa.Array:
+        return to_vectors(function(to_matrix(vectors)))
+
+    return F.arrow_udf(apply, result).asNondeterministic()(vector)
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long, non-null arrays as a matrix with a row per entry."""
     if isinstance(vectors, pa.ChunkedArray):

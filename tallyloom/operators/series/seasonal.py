@@ -19,7 +19,7 @@ def seasonal_decompose(
     """
     parts = _decompose(_positioned(df, keys, time, value, period, models), keys, value, period)
     residual = _remove(F.col("_detrended"), F.col("seasonal"))
-    return parts.select(*keys, "model", time, value, "trend", "seasonal", residual.alias("residual"))
+    return parts.select(*keys, "model", *df.drop(*keys).columns, "trend", "seasonal", residual.alias("residual"))
 
 
 def seasonal_adjust(
@@ -29,16 +29,14 @@ def seasonal_adjust(
     first = _decompose(_positioned(df, keys, time, value, period, models), keys, value, period)
     second = _decompose(first.withColumnRenamed("_detrended", "detrended"), keys, "detrended", period)
     adjusted = _remove(F.col("detrended"), F.col("seasonal"))
-    return second.select(*keys, "model", time, value, "detrended", adjusted.alias("adjusted"))
+    return second.select(*keys, "model", *df.drop(*keys).columns, "detrended", adjusted.alias("adjusted"))
 
 
 def _positioned(
     df: DataFrame, keys: Sequence[str], time: str, value: str, period: int, models: Sequence[str]
 ) -> DataFrame:
     numbered = df.select(
-        *keys,
-        time,
-        value,
+        "*",
         (F.row_number().over(along(keys, time)) - 1).alias("_position"),
         F.count("*").over(Window.partitionBy(*keys)).alias("_length"),
     )

@@ -1,8 +1,8 @@
 """Writing results: tables, delimited text, extracts per group, and a job's set of outputs."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.runtime import map_concurrently
 from tallyloom.sources.tables import is_path
@@ -46,8 +46,14 @@ def save(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFram
     return written.select(*df.columns) if partition_by else written
 
 
-def publish(output: str, **tables: DataFrame) -> Outputs:
-    """Save each table under its name in the `output` folder, side by side, and return them as written."""
-    spark = next(iter(tables.values())).sparkSession
-    written = map_concurrently(spark, lambda name: save(tables[name], f"{output}/{name}"), tables)
-    return dict(zip(tables, written))
+def publish(output: str, **tables: DataFrame | Callable[[], DataFrame]) -> Outputs:
+    """Save each table under its name in the `output` folder, side by side, and return them as written.
+
+    Pass a function for a table that runs Spark jobs while it is being defined, so that those overlap too.
+    """
+
+    def write(name: str) -> DataFrame:
+        table = tables[name]
+        return save(table if isinstance(table, DataFrame) else table(), f"{output}/{name}")
+
+    return dict(zip(tables, map_concurrently(SparkSession.active(), write, tables)))
