@@ -56,6 +56,12 @@ def parse_decimal(text: ColumnOrName, data_type: str = MONEY) -> Column:
     return F.regexp_substr(text, F.lit(r"^-?[0-9]+(?:\.[0-9]+)?\z")).try_cast(data_type)
 
 
+def parse_number(text: ColumnOrName) -> Column:
+    """A finite number in any usual notation as a double; null for other text."""
+    text = as_column(text)
+    return F.when(text.rlike(r"^[-+.eE0-9\s]+\z"), finite(text.try_cast("double")))
+
+
 def parse_price(text: ColumnOrName, data_type: str = "decimal(28,6)") -> Column:
     """A displayed price such as `$1,250.00` as a number."""
     return parse_decimal(F.translate(text, "$,", ""), data_type)

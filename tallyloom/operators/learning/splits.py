@@ -14,8 +14,6 @@ from tallyloom.runtime import task_count
 
 HALVES = {"test": 0.5, "train": 0.5}
 FIFTH_HELD_OUT = {"test": 0.2, "train": 0.8}
-# Each task of a fit sends back a whole gradient or histogram, so a task should have rows worth that.
-_MIN_TRAINING_ROWS_PER_TASK = 4_000
 
 
 def _part(position: Column, shares: Mapping[str, float]) -> Column:
@@ -64,13 +62,16 @@ def rows_of(df: DataFrame, split: str) -> DataFrame:
 
 
 @contextmanager
-def training_set(df: DataFrame, identity: Sequence[str], n_rows: int) -> Iterator[DataFrame]:
+def training_set(
+    df: DataFrame, identity: Sequence[str], n_rows: int, min_task_rows: int = 4_000
+) -> Iterator[DataFrame]:
     """About `n_rows` rows, cached for the many passes of a fit.
 
     Rows are placed and ordered by their identity. MLlib draws its random numbers by position, so this makes
-    a fit repeatable, and a partition rebuilt after a lost executor identical to the original.
+    a fit repeatable, and a partition rebuilt after a lost executor identical to the original. In every pass
+    each task sends back a whole gradient or histogram, so it gets at least about `min_task_rows`.
     """
-    tasks = min(task_count(df.sparkSession, n_rows), n_rows // _MIN_TRAINING_ROWS_PER_TASK + 1)
+    tasks = min(task_count(df.sparkSession, n_rows), n_rows // min_task_rows + 1)
     cached = df.repartition(tasks, *identity).sortWithinPartitions(*identity).cache()
     try:
         yield cached

@@ -1,0 +1,110 @@
+"""Learned models of text on MLlib: a linear classifier and topics."""
+
+import numpy as np
+from pyspark.ml.classification import LinearSVC
+from pyspark.ml.clustering import LDA
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tallyloom.functions.draws import DEFAULT_SEED
+from tallyloom.operators.columns import union_by_name
+from tallyloom.operators.joins import attach_summary
+from tallyloom.operators.learning.splits import rows_of, training_set
+from tallyloom.operators.learning.trees import BINARY_LABEL, VECTOR
+from tallyloom.operators.ranking import row_index
+from tallyloom.operators.text.terms import inverse_frequencies, tfidf
+from tallyloom.runtime import collect_bounded, local_table, map_concurrently, materialize
+
+MAX_WEIGHTS = 1 << 22
+MAX_TOPIC_MODELS = 1_000
+
+
+def sparse_vector(slot: str, value: str, size: Column | int) -> Column:
+    """An aggregate: a document's rows, one per slot, as an MLlib vector.
+
+    Spark has no constructor for sparse vectors, but reads them from JSON, which keeps this in the JVM.
+    """
+    entries = F.sort_array(F.collect_list(F.struct(slot, value)))
+    fields = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), entries[slot].alias("indices"), entries[value].alias("values"))
+    return F.from_json(F.to_json(F.struct(fields.alias(VECTOR))), StructType().add(VECTOR, VectorUDT()))[VECTOR]
+
+
+def classify_texts(
+    documents: DataFrame, identity: str, terms: Column, positive: Column, penalty: float = 1.0, iterations: int = 20
+) -> DataFrame:
+    """Add the `margin` of a hinge-loss classifier on TF-IDF weights to stored documents with a `split`.
+
+    Vocabulary, document counts and model come from the training rows. Each term has a weight of its own up
+    to `MAX_WEIGHTS` terms; a larger vocabulary shares the weights, so that the model's size stays bounded.
+    """
+    train = rows_of(documents, "train")
+    vocabulary = materialize(row_index(inverse_frequencies(train, terms), ["term"], "slot", start=0))
+    size = min(vocabulary.count(), MAX_WEIGHTS)
+    if not size:
+        return documents.withColumn("margin", F.lit(0.0))
+    vectors = (
+        tfidf(documents, identity, terms, vocabulary)
+        .groupBy(identity, (F.col("slot") % size).alias("slot"))
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy(identity)
+        .agg(sparse_vector("slot", "weight", size).alias(VECTOR))
+    )
+    rows = materialize(documents.join(vectors, identity, "left"))
+    labelled = rows_of(rows, "train").where(F.col(VECTOR).isNotNull())
+    labelled = labelled.select(identity, VECTOR, positive.cast("double").alias("label", metadata=BINARY_LABEL))
+    with training_set(labelled, [identity], train.count()) as cached:
+        model = LinearSVC(featuresCol=VECTOR, regParam=penalty, maxIter=iterations).fit(cached)
+    scored = model.transform(rows.where(F.col(VECTOR).isNotNull()))
+    scored = scored.select(*documents.columns, vector_to_array("rawPrediction")[1].alias("margin"))
+    return scored.union(rows.where(F.col(VECTOR).isNull()).select(*documents.columns, F.lit(model.intercept)))
+
+
+def topic_model(
+    counts: DataFrame,
+    identity: str,
+    group: str,
+    topics: int = 2,
+    prior: float = 0.25,
+    iterations: int = 20,
+    seed: int = DEFAULT_SEED,
+) -> tuple[DataFrame, DataFrame]:
+    """Latent Dirichlet allocation for each group of a stored `bag_of_words` table.
+
+    Returns each group's `topic`, `term` and `weight`, and each document's `mixture` of topics.
+    """
+    spark = counts.sparkSession
+    vocabulary = materialize(counts.select(group, "term_no", "term").distinct())
+    sizes = vocabulary.groupBy(group).agg(F.count("*").alias("size"))
+    documents = attach_summary(counts, sizes, [group]).groupBy(group, identity)
+    documents = materialize(documents.agg(sparse_vector("term_no", "n", F.first("size")).alias(VECTOR)))
+    groups = collect_bounded(documents.groupBy(group).count(), MAX_TOPIC_MODELS, "groups to find topics in")
+
+    def fit(name: str, n_documents: int) -> tuple[list[tuple], DataFrame]:
+        own = documents.where(F.col(group) == name)
+        estimator = LDA(
+            featuresCol=VECTOR,
+            k=topics,
+            docConcentration=[prior],
+            topicConcentration=prior,
+            optimizeDocConcentration=False,
+            subsamplingRate=1.0,
+            learningOffset=1e-9,
+            learningDecay=0.1,
+            maxIter=iterations,
+            seed=seed,
+        )
+        with training_set(own, [identity], n_documents, min_task_rows=2_000) as cached:
+            model = estimator.fit(cached)
+        weights = model.topicsMatrix().toArray()
+        cells = [(name, topic, term_no, weight) for (term_no, topic), weight in np.ndenumerate(weights / weights.sum(axis=0))]
+        return cells, model.transform(own).select(identity, group, vector_to_array("topicDistribution").alias("mixture"))
+
+    fits = map_concurrently(spark, lambda row: fit(*row), groups)
+    schema = f"{counts.select(group).schema.toDDL()}, topic int, term_no int, weight double"
+    weights = local_table(spark, [cell for cells, _ in fits for cell in cells], schema)
+    no_mixtures = documents.select(identity, group, F.array().cast("array<double>").alias("mixture")).limit(0)
+    mixtures = union_by_name([no_mixtures, *[mixture for _, mixture in fits]])
+    return weights.join(vocabulary, [group, "term_no"]).drop("term_no"), mixtures
