@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import MONEY, safe_ratio, total
+from tallyloom.operators.columns import with_blank_row
 from tallyloom.operators.joins import join_lookup
 from tallyloom.runtime import materialize
 
@@ -94,12 +95,14 @@ def allocation_controls(allocation: DataFrame, group: str, categories: Sequence[
     """Totals per tier and group, per tier, and overall, with the items whose residual share is negative."""
     negative = safe_ratio(RESIDUAL, "balance") < NEGATIVE_SHARE
     level = F.when(F.grouping("tier") == 1, "all").when(F.grouping(group) == 1, "tier").otherwise(group)
-    totals = allocation.rollup("tier", group).agg(
+    # A rollup of nothing has no grand total, which a control report should show even when it is zero.
+    totals = with_blank_row(allocation.withColumn("counted", F.lit(True))).rollup("tier", group).agg(
         level.alias("total_level"),
-        F.count("*").alias("n_invoices"),
+        F.count("counted").alias("n_invoices"),
         total("balance", MONEY).alias("balance"),
         *[total(name).alias(name) for name in [*categories, "unallocated"]],
         F.count_if(negative).alias("n_negative"),
         total(F.when(negative, F.col("balance")), MONEY).alias("negative_balance"),
     )
+    totals = totals.where((F.col("n_invoices") > 0) | (F.col("total_level") == "all"))
     return totals.select("total_level", *totals.drop("total_level").columns)

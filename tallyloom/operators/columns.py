@@ -79,6 +79,11 @@ def union_by_name(frames: Sequence[DataFrame], fill: object = None) -> DataFrame
     return reduce(DataFrame.unionByName, map(widened, frames))
 
 
+def with_blank_row(df: DataFrame) -> DataFrame:
+    """Add one row of nulls, so that a grouped summary has rows even for an empty table."""
+    return df.unionByName(df.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
+
+
 def drop_empty_columns(df: DataFrame) -> DataFrame:
     """Drop the columns that are null in every row."""
     filled = df.agg(*[F.count(quoted(name)) for name in df.columns]).first()

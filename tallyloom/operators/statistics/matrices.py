@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions import ColumnOrName, as_column
 from tallyloom.functions.batches import to_matrix, to_vectors
 from tallyloom.functions.numbers import safe_ratio
-from tallyloom.operators.columns import melt_measures
+from tallyloom.operators.columns import melt_measures, with_blank_row
 from tallyloom.runtime import task_count
 
 
@@ -79,14 +79,10 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], group: str | None
             for number in np.unique(groups):
                 yield pa.record_batch({"group": np.full(len(a), number), **pair_sums(values[groups == number])})
 
-    rows = df.select(
+    rows = (df if group else with_blank_row(df)).select(
         (F.col(group) if group else F.lit(0)).cast("bigint").alias("group"),
         F.array(*columns).cast("array<double>").alias("values"),
     )
-    if not group:
-        # One row of nulls adds nothing to the sums, but makes an empty table list every pair too.
-        blank = F.array_repeat(F.lit(None).cast("double"), len(columns))
-        rows = rows.union(df.sparkSession.range(1, numPartitions=1).select("id", blank))
     schema = ", ".join(["group bigint", *[f"{name} double" for name in pair_sums(np.empty((0, len(columns))))]])
 
     def centred(products: str, first: str, second: str) -> Column:

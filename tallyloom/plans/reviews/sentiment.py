@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tallyloom.functions.text import word_pairs
 from tallyloom.operators.learning.metrics import MARGIN, classification_report, threshold_sweep
 from tallyloom.operators.learning.splits import HALVES, rows_of, split_rows
+from tallyloom.operators.text.classifier import classify_texts
 from tallyloom.operators.text.lexicon import WordLists, lexicon_sentiment
-from tallyloom.operators.text.models import classify_texts
 from tallyloom.operators.text.terms import top_terms
 from tallyloom.plans.reviews.corpus import REVIEW, rated, review_terms, reviews_and_lists, texts, words_and_pairs
 from tallyloom.runtime import materialize, new_folder

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.ranking import top_k
 from tallyloom.operators.text.lexicon import WordLists
-from tallyloom.operators.text.models import topic_model
 from tallyloom.operators.text.terms import bag_of_words
+from tallyloom.operators.text.topics import topic_model
 from tallyloom.plans.reviews.corpus import REVIEW, first_reviews, review_terms, reviews_and_lists
 from tallyloom.runtime import materialize, new_folder
 from tallyloom.sources.schemas import REVIEWS

@@ -1,6 +1,8 @@
 """Building small inputs, and comparing results with expected rows."""
 
+import io
 import math
+import zipfile
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
@@ -39,6 +41,23 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, files: Mapping[str, bytes | str]) -> str:
+    """A folder tree with the given files."""
+    for name, content in files.items():
+        path = folder / name.lstrip("/")
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)
+
+
+def zipped(members: Mapping[str, bytes]) -> bytes:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as archive:
+        for name, content in members.items():
+            archive.writestr(name, content)
+    return buffer.getvalue()
+
+
 def uploads(area: str, files: Mapping[str, bytes | str], first_id: int = 1, day: int = 0) -> list[dict]:
     """Rows of the upload log for some files, all modified on the same day."""
     payloads = {path: content.encode() if isinstance(content, str) else content for path, content in files.items()}
