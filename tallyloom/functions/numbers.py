@@ -53,7 +53,7 @@ def parse_integer(text: ColumnOrName, data_type: str = "int") -> Column:
 
 def parse_decimal(text: ColumnOrName, data_type: str = MONEY) -> Column:
     """Digits with an optional minus and decimals as a number; null for other text and on overflow."""
-    return F.regexp_substr(text, F.lit(r"^-?[0-9]+(?:\.[0-9]+)?\z")).try_cast(data_type)
+    return F.regexp_extract(text, r"^-?[0-9]+(?:\.[0-9]+)?\z", 0).try_cast(data_type)
 
 
 def parse_number(text: ColumnOrName) -> Column:
@@ -62,15 +62,20 @@ def parse_number(text: ColumnOrName) -> Column:
     return F.when(text.rlike(r"^[-+.eE0-9\s]+\z"), finite(text.try_cast("double")))
 
 
+def _without_formatting(text: ColumnOrName) -> Column:
+    return F.replace(F.replace(text, F.lit("$")), F.lit(","))
+
+
 def parse_price(text: ColumnOrName, data_type: str = "decimal(28,6)") -> Column:
     """A displayed price such as `$1,250.00` as a number."""
-    return parse_decimal(F.translate(text, "$,", ""), data_type)
+    return parse_decimal(_without_formatting(text), data_type)
 
 
 def parse_amount(text: ColumnOrName, data_type: str = MONEY) -> Column:
     """An accounting amount as a number: padding is ignored, and `(1,234)` is negative."""
-    bare = F.translate(F.trim(text), "$,", "")
-    return parse_decimal(F.regexp_replace(bare, r"^\((.*)\)\z", "-$1"), data_type)
+    bare = _without_formatting(F.trim(text))
+    signed = F.when(as_column(text).contains("("), F.regexp_replace(bare, r"^\((.*)\)\z", "-$1")).otherwise(bare)
+    return parse_decimal(signed, data_type)
 
 
 def label_by_threshold(

@@ -1,44 +1,137 @@
-"""Comparing dense neural networks of different shapes and training lengths."""
+"""Comparing dense classifier networks of different shapes and training lengths.
 
-from collections.abc import Iterable, Sequence
+MLlib's perceptron has only sigmoid layers and takes a pass over the data for every step, so deep ones barely
+learn. These networks have rectified layers and are trained by iterative parameter mixing (McDonald, Hall and
+Mann, 2010): in an epoch every task runs mini-batch Adam over its own rows, and Spark averages the weights.
+One pass serves all shapes. Rows have a `features` array and an integer `label`.
+"""
+
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.ml.classification import MultilayerPerceptronClassifier
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.draws import DEFAULT_SEED
+from tallyloom.functions.batches import to_matrix
+from tallyloom.functions.draws import DEFAULT_SEED, random_key
 from tallyloom.operators.learning.splits import training_set
-from tallyloom.operators.learning.trees import VECTOR, predict, with_vector
-from tallyloom.runtime import map_concurrently
+
+_MINI_BATCH = 64
+_STEP_SIZE = 0.02
+# Weights are averaged in pieces of this length, so that many tasks share the averaging of a large network.
+_PIECE = 1 << 14
+
+Layers = tuple[int, ...]
 
 
 class Network(NamedTuple):
-    """The widths of the hidden layers, and the number of L-BFGS iterations to train for."""
+    """The widths of all layers, from the features to the classes, and the epochs to train for."""
+
+    layers: Layers
+    epochs: int
+
+
+def _initial_weights(layers: Layers, seed: int) -> np.ndarray:
+    random = np.random.default_rng(seed)
+    parts = [np.append(random.normal(0, rows**-0.5, rows * columns), [0] * columns) for rows, columns in pairwise(layers)]
+    return np.concatenate(parts).astype(np.float32)
+
+
+def _matrices(weights: np.ndarray, layers: Layers) -> list[np.ndarray]:
+    """Views of a flat weight vector, one per layer, each with its biases as the last row."""
+    ends = np.cumsum([(rows + 1) * columns for rows, columns in pairwise(layers)])
+    return [part.reshape(-1, columns) for part, columns in zip(np.split(weights, ends), layers[1:])]
+
+
+def _activations(matrices: Sequence[np.ndarray], features: np.ndarray) -> list[np.ndarray]:
+    values = [features]
+    for matrix in matrices:
+        scores = values[-1] @ matrix[:-1] + matrix[-1]
+        values.append(scores if matrix is matrices[-1] else np.maximum(scores, 0))
+    return values
+
 
-    hidden: tuple[int, ...]
-    iterations: int
+class _Learner:
+    """One task's copy of a network, with the state of its optimizer."""
+
+    def __init__(self, layers: Layers, weights: np.ndarray):
+        self.weights, self.steps = weights.copy(), 0
+        self.gradient, self.momentum, self.energy = np.zeros((3, len(weights)), np.float32)
+        self.matrices, self.slopes = _matrices(self.weights, layers), _matrices(self.gradient, layers)
+
+    def learn(self, features: np.ndarray, labels: np.ndarray) -> None:
+        """One Adam step on the cross-entropy of a mini-batch. Deeper networks take smaller steps."""
+        *inputs, scores = _activations(self.matrices, features)
+        error = np.exp(scores - scores.max(axis=1, keepdims=True))
+        error /= error.sum(axis=1, keepdims=True)
+        error[np.arange(len(labels)), labels] -= 1
+        for matrix, slope, values in zip(self.matrices[::-1], self.slopes[::-1], inputs[::-1]):
+            slope[:-1], slope[-1] = values.T @ error, error.sum(axis=0)
+            error = error @ matrix[:-1].T * (values > 0)
+        self.steps += 1
+        self.momentum += 0.1 * (self.gradient - self.momentum)
+        self.energy += 0.001 * (self.gradient**2 - self.energy)
+        rate = _STEP_SIZE / len(self.matrices) ** 1.5 * (1 - 0.999**self.steps) ** 0.5 / (1 - 0.9**self.steps)
+        self.weights -= rate * self.momentum / (np.sqrt(self.energy) + 1e-8)
+
+
+def _epoch(train: DataFrame, weights: Mapping[Layers, np.ndarray]) -> dict[Layers, np.ndarray]:
+    shared = train.sparkSession.sparkContext.broadcast(weights)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        learners, seen = [_Learner(*network) for network in shared.value.items()], 0.0
+        for batch in batches:
+            features, labels = to_matrix(batch["features"]).astype(np.float32), batch["label"].to_numpy()
+            seen += len(labels)
+            for learner in learners:
+                for first in range(0, len(labels), _MINI_BATCH):
+                    learner.learn(features[first : first + _MINI_BATCH], labels[first : first + _MINI_BATCH])
+        for number, learner in enumerate(learners if seen else []):
+            for start in range(0, len(learner.weights), _PIECE):
+                piece = learner.weights[start : start + _PIECE]
+                yield pa.record_batch({"number": [number], "start": [start], "seen": [seen], "piece": [piece]})
+
+    pieces = train.mapInArrow(learn, "number bigint, start bigint, seen double, piece array<float>")
+    mean = vector_to_array(Summarizer.mean(array_to_vector("piece"), F.col("seen")), "float32")
+    averaged = pieces.groupBy("number", "start").agg(mean.alias("piece")).toArrow().to_pandas().sort_values("start")
+    shared.destroy()
+    return {layers: np.concatenate(own.piece.tolist()) for layers, (_, own) in zip(weights, averaged.groupby("number"))}
+
+
+def _count_correct(test: DataFrame, trained: Mapping[Network, np.ndarray]) -> dict[Network, int]:
+    shared = test.sparkSession.sparkContext.broadcast([_matrices(trained[key], key.layers) for key in trained])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        networks = shared.value
+        for batch in batches:
+            features, labels = to_matrix(batch["features"]).astype(np.float32), batch["label"].to_numpy()
+            correct = [(_activations(matrices, features)[-1].argmax(axis=1) == labels).sum() for matrices in networks]
+            yield pa.record_batch({"number": np.arange(len(networks)), "correct": correct})
+
+    counts = test.select("features", "label").mapInArrow(score, "number bigint, correct bigint")
+    totals = dict(counts.groupBy("number").agg(F.sum("correct")).collect())
+    return {network: totals.get(number, 0) for number, network in enumerate(trained)}
 
 
 def network_sweep(
-    train: DataFrame,
-    test: DataFrame,
-    identity: Sequence[str],
-    width: int,
-    classes: int,
-    networks: Iterable[Network],
-    seed: int = DEFAULT_SEED,
+    train: DataFrame, test: DataFrame, identity: Sequence[str], networks: Iterable[Network], seed: int = DEFAULT_SEED
 ) -> dict[Network, int]:
-    """How many test rows each network classifies correctly. Each distinct network is trained once, afresh."""
-    distinct = sorted(set(networks), key=lambda network: -network.iterations * (sum(network.hidden) + width))
-    n_train = train.count()
-    if not n_train:
-        return dict.fromkeys(distinct, 0)
-    with training_set(with_vector(train), identity, n_train, min_task_rows=1_000) as cached:
-
-        def correct(network: Network) -> int:
-            layers = [width, *network.hidden, classes]
-            estimator = MultilayerPerceptronClassifier(featuresCol=VECTOR, layers=layers, maxIter=network.iterations, seed=seed)
-            return predict(estimator.fit(cached), test).where(F.col("prediction") == F.col("label")).count()
-
-        return dict(zip(distinct, map_concurrently(train.sparkSession, correct, distinct)))
+    """How many test rows each network classifies correctly.
+
+    Training is repeatable, so a network after its third epoch is the one that a fresh run of three epochs
+    would give. Each shape is therefore trained once, and kept at every length that is asked for.
+    """
+    networks, trained = set(networks), {}
+    weights = {network.layers: _initial_weights(network.layers, seed) for network in sorted(networks)}
+    shuffled = train.select(random_key(*identity, purpose="training", seed=seed).alias("key"), "features", "label")
+    with training_set(shuffled, ["key"], train.count(), min_task_rows=2_000) as cached:
+        for epoch in range(1, max(network.epochs for network in networks) + 1):
+            unfinished = {network.layers for network in networks if network.epochs >= epoch}
+            weights |= _epoch(cached, {layers: weights[layers] for layers in unfinished})
+            trained |= {network: weights[network.layers] for network in networks if network.epochs == epoch}
+    return _count_correct(test, trained)

@@ -1,5 +1,6 @@
 """Tree models on MLlib, and ways to look inside a fitted model. Rows carry their inputs in a `features` array."""
 
+import re
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -113,20 +114,27 @@ def permutation_importance(
 def partial_dependence(
     model: Model | None, rows: DataFrame, names: Sequence[str], grids: Mapping[str, Sequence[float]]
 ) -> DataFrame:
-    """The `mean_prediction` over all rows with one `predictor` set to each `grid_value` in turn."""
-    sweeps = [
-        F.struct(F.lit(name).alias("predictor"), F.lit(names.index(name)).alias("slot"), doubles(grid).alias("grid"))
-        for name, grid in grids.items()
-    ]
-    layout = "array<struct<predictor string, slot int, grid array<double>>>"
+    """The `mean_prediction` over all rows with one `predictor` set to each `grid_value` in turn.
+
+    Trees cannot tell apart values between the same two split points, so each such stretch is scored once.
+    """
+    description, points = model.toDebugString if model else "", []
+    for name, grid in grids.items():
+        slot = names.index(name)
+        splits = sorted(map(float, re.findall(rf"feature {slot} <= (\S+)\)", description)))
+        stretches = np.searchsorted(splits, grid)
+        stand_ins = dict(zip(stretches, grid))
+        points += [(name, i, grid[i], slot, stand_ins[stretch]) for i, stretch in enumerate(stretches)]
+    schema = "predictor string, point_no int, grid_value double, slot int, stand_in double"
+    points = local_table(rows.sparkSession, points, schema)
+    settings = points.agg(F.collect_set(F.struct("slot", "stand_in")).alias("settings"))
     variants = (
-        spread(rows.select("features"))
-        .select("features", F.inline(F.array(*sweeps).cast(layout)))
-        .select("features", "predictor", "slot", F.posexplode("grid").alias("point_no", "grid_value"))
-        .withColumn("features", _replaced(F.col("slot"), F.col("grid_value")))
+        attach_summary(spread(rows.select("features")), settings)
+        .select("features", F.inline("settings"))
+        .withColumn("features", _replaced(F.col("slot"), F.col("stand_in")))
     )
-    means = predict(model, variants).groupBy("predictor", "point_no", "grid_value")
-    return means.agg(F.avg("prediction").alias("mean_prediction"))
+    means = predict(model, variants).groupBy("slot", "stand_in").agg(F.avg("prediction").alias("mean_prediction"))
+    return points.join(means, ["slot", "stand_in"]).drop("slot", "stand_in")
 
 
 def _leaf_paths(tree: Model, depth: int) -> list[int]:

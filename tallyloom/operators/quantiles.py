@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions import ColumnOrName, as_column
+from tallyloom.functions import ColumnOrName, as_column, present
 from tallyloom.functions.numbers import finite
 from tallyloom.operators.columns import melt_measures
 from tallyloom.operators.joins import attach_summary
@@ -23,19 +23,21 @@ def group_quantiles(
     keys: Sequence[str],
     value: ColumnOrName,
     probabilities: Mapping[str, float],
+    discrete: bool = False,
     task_rows: int = TASK_ROWS,
 ) -> DataFrame:
     """Exact, linearly interpolated quantiles of the finite values, in a column per named probability.
 
     Spark's `percentile` holds all of a group's values in one task, so it is used only after counting that
-    no group exceeds `task_rows`. Larger groups are solved by selection, with the same result.
+    no group exceeds `task_rows`. Larger groups are solved by selection, with the same result. `discrete` is
+    a hint that values repeat a lot, which makes it cheaper to count each value first.
     """
-    values = df.select(*keys, finite(as_column(value).cast("double")).alias("_value"))
-    values = values.where(F.col("_value").isNotNull())
-    largest = values.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    values = df.select(*keys, finite(as_column(value).cast("double")).alias("_value")).where(present("_value"))
+    tallies = materialize(values.groupBy(*keys, "_value").count()) if discrete else values.withColumn("count", F.lit(1))
+    largest = tallies.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
     if largest > task_rows:
         return _select_quantiles(values, keys, probabilities)
-    found = values.groupBy(*keys).agg(F.percentile("_value", list(probabilities.values())).alias("_found"))
+    found = tallies.groupBy(*keys).agg(F.percentile("_value", list(probabilities.values()), F.col("count")).alias("_found"))
     return found.select(*keys, *[F.col("_found")[i].alias(name) for i, name in enumerate(probabilities)])
 
 
@@ -73,9 +75,9 @@ def _interpolated(probability: float) -> Column:
     return low + F.max(position - F.floor(position)) * (high - low)
 
 
-def column_medians(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def column_medians(df: DataFrame, keys: Sequence[str], columns: Sequence[str], discrete: bool = False) -> DataFrame:
     """One row per group that has any finite value, with each column's exact median under its own name."""
-    medians = group_quantiles(melt_measures(df, keys, columns), [*keys, "measure"], "value", MEDIAN)
+    medians = group_quantiles(melt_measures(df, keys, columns), [*keys, "measure"], "value", MEDIAN, discrete)
     by_name = medians.groupBy(*keys).agg(
         F.map_from_entries(F.collect_list(F.struct("measure", "median"))).alias("_medians")
     )

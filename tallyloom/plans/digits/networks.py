@@ -26,14 +26,14 @@ def images(files: DataFrame) -> DataFrame:
     return complete.select(*IMAGE, values[0].alias("label"), pixels.alias("features"))
 
 
-def architecture_sweep(spark: SparkSession, files: Source, base_iterations: int = 10) -> DataFrame:
+def architecture_sweep(spark: SparkSession, files: Source, base_epochs: int = 1) -> DataFrame:
     """The accuracy of each setting on one holdout of a fifth of the images of an upload log or a folder."""
-    settings = {("depth", depth): Network((DEPTH_WIDTH,) * depth, base_iterations) for depth in DEPTHS}
-    settings |= {("width", width): Network((width,), base_iterations) for width in WIDTHS}
-    settings |= {("epochs", epochs): Network((), epochs * base_iterations) for epochs in EPOCHS}
+    settings = {("depth", depth): Network((PIXELS, *[DEPTH_WIDTH] * depth, DIGITS), base_epochs) for depth in DEPTHS}
+    settings |= {("width", width): Network((PIXELS, width, DIGITS), base_epochs) for width in WIDTHS}
+    settings |= {("epochs", epochs): Network((PIXELS, DIGITS), epochs * base_epochs) for epochs in EPOCHS}
     rows = materialize(split_exactly(images(load_files(spark, files, "digits")), IMAGE, {"train": 0.8, "test": 0.2}))
     sizes = rows.agg(F.count("*"), F.count_if(F.col("split") == "test")).first()
-    correct = network_sweep(rows_of(rows, "train"), rows_of(rows, "test"), IMAGE, PIXELS, DIGITS, settings.values())
+    correct = network_sweep(rows_of(rows, "train"), rows_of(rows, "test"), IMAGE, settings.values())
     table = [(*setting, *sizes, correct[network]) for setting, network in settings.items()]
     schema = "sweep string, setting int, n_rows bigint, n_test bigint, n_correct bigint"
     return local_table(spark, table, schema).withColumn("accuracy", safe_ratio("n_correct", "n_test"))

@@ -94,10 +94,10 @@ class Cycle:
 
     @property
     def _funds(self) -> DataFrame:
-        return self.holdings.groupBy("fund").agg(
-            F.min("fund_type").alias("fund_type"),
-            F.count("*").alias("n_rows"),
-            total("shares").alias("total_shares"),
+        # The minimum of a string makes Spark sort its input, so the rows are first reduced without it.
+        by_type = self.holdings.groupBy("fund", "fund_type").agg(F.count("*").alias("n"), total("shares").alias("held"))
+        return by_type.groupBy("fund").agg(
+            F.min("fund_type").alias("fund_type"), F.sum("n").alias("n_rows"), F.sum("held").alias("total_shares")
         )
 
     @cached_property
@@ -149,7 +149,8 @@ class Cycle:
         """One line per account: name, batch, shares and share in each of thirteen months, and the flags."""
         values = {"shares": "shares", "pct": "share"}
         months = pivot_periods(self.positions, ACCOUNT, "month", values, report_months(report_date))
-        names = self.holdings.groupBy(*ACCOUNT).agg(F.min("name1").alias("account_name"))
+        names = self.holdings.select(*ACCOUNT, "name1").distinct()
+        names = names.groupBy(*ACCOUNT).agg(F.min("name1").alias("account_name"))
         lines = months.join(names, ACCOUNT).join(self.accounts, ACCOUNT)
         return join_lookup(lines, self.batches.select("fund", "batch"), ["fund"]).select(
             *ACCOUNT, "account_name", "batch", *months.drop(*ACCOUNT).columns, *FLAGS
@@ -173,7 +174,8 @@ class Cycle:
 
 def export_batches(in_scope: DataFrame, policy: Policy) -> DataFrame:
     """Pack whole funds, by type and number, into batches that a spreadsheet can hold."""
-    funds = in_scope.groupBy("fund").agg(
+    accounts = in_scope.select(*ACCOUNT, "fund_type").distinct()
+    funds = accounts.groupBy("fund").agg(
         F.min("fund_type").alias("fund_type"), F.count_distinct("account").alias("n_accounts")
     )
     packed = assign_batches(funds, "fund_type", "fund", "n_accounts", policy.batch_accounts, policy.batch_funds)

@@ -4,7 +4,7 @@ import io
 import math
 import zipfile
 from collections.abc import Iterable, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -116,6 +116,12 @@ def assert_rows(found, expected, rel: float = 1e-9, tolerance: float = 1e-9) ->
         assert _close(found_row, expected_row, rel, tolerance), f"{found_row} differs from {expected_row}"
 
 
+def plan_of(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
 @contextmanager
 def settings(spark, values: Mapping[str, str]):
     """Session settings that hold inside the block only."""

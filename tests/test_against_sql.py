@@ -1,9 +1,11 @@
 """Every query that has a `.sql` file returns what DuckDB makes of that file."""
 
+import re
+
 import pytest
 
 from tallyloom.plans.catalog import named_queries, sql_statements
-from tests.helpers import assert_rows, duck
+from tests.helpers import assert_rows, duck, plan_of
 
 QUERIES = {name: query for name, query in named_queries().items() if name in sql_statements()}
 # Absolute tolerances for results that are far smaller than 1, or are differences of large amounts.
@@ -14,4 +16,5 @@ TOLERANCES = {"net_asset_density": 1e-18, "weekly_sales_features": 1e-7, "alloca
 def test_query_matches_its_sql(spark, data_dir, name):
     found, expected = QUERIES[name](spark, data_dir), duck(data_dir, name)
     assert found.columns == expected.column_names
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(found))
     assert_rows(found, expected, tolerance=TOLERANCES.get(name, 1e-9))
