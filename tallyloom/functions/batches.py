@@ -1,6 +1,7 @@
 """The bridge to Python for the few steps that Spark's own functions cannot express. Data crosses as Arrow."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,8 @@ from pyspark.sql.types import DataType
 
 from tallyloom.functions import ColumnOrName
 
+_BATCHES_AT_ONCE = 16
+
 
 def per_batch(function: Callable[..., Sequence], result: str, *columns: ColumnOrName) -> Column:
     """A column computed by `function`, which gets a list of values per column and returns a value per row.
@@ -55,6 +58,15 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return flat.astype(float, copy=False).reshape(len(vectors), -1)
 
 
+def matrices_by(batches: Iterable[pa.RecordBatch], key: str, vector: str) -> Iterator[tuple[int, np.ndarray]]:
+    """A task's vectors as matrices that each share one integer key, several batches' worth at a time."""
+    for some in batched(batches, _BATCHES_AT_ONCE):
+        table = pa.Table.from_batches(some)
+        keys, vectors = table[key].to_numpy(), to_matrix(table[vector])
+        for number in np.unique(keys):
+            yield int(number), vectors[keys == number]
+
+
 def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     """A matrix as a column with an array per row."""
     rows, width = matrix.shape

@@ -95,7 +95,7 @@ def interpolate(value: ColumnOrName, points: Sequence[tuple[float, float]]) -> C
     return line.when(value.isNotNull(), points[-1][1])
 
 
-def polynomial(value: Column, coefficients: Sequence[float]) -> Column:
+def polynomial(value: Column, coefficients: Sequence[float | Column]) -> Column:
     """A polynomial in `value`, with the constant term first."""
     result = F.lit(coefficients[-1])
     for coefficient in reversed(coefficients[:-1]):

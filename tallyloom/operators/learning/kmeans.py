@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyloom.functions.arrays import array_sum, doubles, each_entry, ordered_list, squared_distance
-from tallyloom.functions.batches import per_matrix, to_matrix, to_vectors
+from tallyloom.functions.batches import matrices_by, per_matrix, to_matrix
 from tallyloom.functions.draws import DEFAULT_SEED, uniform
 from tallyloom.functions.numbers import safe_ratio
 from tallyloom.operators.joins import attach_summary
@@ -77,31 +77,32 @@ def weighted_sample(
     )
 
 
-def _local_run(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
+def _local_run(points: np.ndarray, weights: np.ndarray, k: int, tolerance: float, random: np.random.Generator) -> tuple[float, np.ndarray]:
     """Weighted k-means++ and Lloyd's algorithm on a sample; gives the cost and the centres."""
     chosen, gaps = [], np.ones(len(points))
     while len(chosen) < k and gaps.any():
         chosen.append(points[random.choice(len(points), p=weights * gaps / (weights @ gaps))])
         distances = ((points - chosen[-1]) ** 2).sum(axis=1)
         gaps = np.minimum(gaps, distances) if len(chosen) > 1 else distances
-    centres = np.array(chosen)
+    centres, labels = np.array(chosen), -1
     for _ in range(_MAX_PASSES):
-        members = (nearest_centre(points, centres) == np.arange(len(centres))[:, None]) * weights
-        members = members[members.any(axis=1)]
-        previous, centres = centres, members @ points / members.sum(axis=1, keepdims=True)
-        if np.array_equal(previous, centres):
+        previous, labels = labels, nearest_centre(points, centres)
+        if np.mean(labels != previous) <= tolerance:
             break
+        members = (labels == np.arange(len(centres))[:, None]) * weights
+        members = members[members.any(axis=1)]
+        centres = members @ points / members.sum(axis=1, keepdims=True)
     return weights @ ((points - centres[nearest_centre(points, centres)]) ** 2).sum(axis=1), centres
 
 
-def _starting_centres(sample: DataFrame, ks: Sequence[int], restarts: int, seed: int) -> dict:
+def _starting_centres(sample: DataFrame, ks: Sequence[int], restarts: int, tolerance: float, seed: int) -> dict:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 weighted, k = to_matrix(batch["sample"][row].values), batch["k"][row].as_py()
                 points, weights = weighted[:, 1:].copy(), weighted[:, 0].copy()
                 random = np.random.default_rng([seed, k])
-                runs = [_local_run(points, weights, k, random) for _ in range(restarts if k > 1 else 1)]
+                runs = [_local_run(points, weights, k, tolerance, random) for _ in range(restarts if k > 1 else 1)]
                 centres = min(runs, key=lambda run: run[0])[1]
                 ordered = centres[np.lexsort(centres.T[::-1])].tolist()
                 yield batch.slice(row, 1).select(["dataset", "k"]).append_column("centres", pa.array([ordered]))
@@ -118,17 +119,18 @@ def _lloyd_pass(points: DataFrame, width: int, anchors: Mapping, earlier: Mappin
     shared = points.sparkSession.sparkContext.broadcast((anchors, earlier))
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            datasets, features, rows = batch["dataset"].to_numpy(), to_matrix(batch["features"]), []
-            parts = {dataset: features[datasets == dataset] for dataset in np.unique(datasets)}
-            for (dataset, k), centres in shared.value[0].items():
-                if dataset in parts:
-                    sums = _cluster_sums(parts[dataset], centres, shared.value[1].get((dataset, k)))
-                    rows += [{"dataset": dataset, "k": k} | cluster for cluster in sums]
+        for dataset, features in matrices_by(batches, "dataset", "features"):
+            rows = [
+                {"dataset": dataset, "k": k} | sums
+                for (own, k), centres in shared.value[0].items()
+                if own == dataset
+                for sums in _cluster_sums(features, centres, shared.value[1].get((dataset, k)))
+            ]
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     arrow_schema = to_arrow_schema(StructType.fromDDL(_CLUSTER_SUMS))
-    sums = points.select("dataset", "features").mapInArrow(partial_sums, _CLUSTER_SUMS)
+    unsettled = F.array_contains(doubles({dataset for dataset, _ in anchors}), F.col("dataset"))
+    sums = points.where(unsettled).select("dataset", "features").mapInArrow(partial_sums, _CLUSTER_SUMS)
     merged = sums.groupBy("dataset", "k", "cluster").agg(
         *[F.sum(name).alias(name) for name in ("n", "moved", "cost")],
         each_entry("sum", "pull", width).alias("pull"),
@@ -172,7 +174,8 @@ def fit_kmeans_sets(
     A model has settled when at most `tolerance` of its rows are nearer to another centre than to their own.
     """
     sample = weighted_sample(points, "dataset", identity, width, sample_size, seed)
-    anchors, earlier, models = _starting_centres(sample, ks, restarts, seed), {}, {}
+    # Steps on the sample are cheap, so it is settled more strictly than the whole has to be.
+    anchors, earlier, models = _starting_centres(sample, ks, restarts, tolerance / 5, seed), {}, {}
     for _ in range(_MAX_PASSES):
         if not anchors:
             break

@@ -11,7 +11,6 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.arrays import doubles
 from tallyloom.functions.draws import DEFAULT_SEED, random_below, random_key
 from tallyloom.functions.numbers import safe_ratio
 from tallyloom.operators.columns import union_by_name

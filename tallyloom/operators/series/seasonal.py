@@ -50,9 +50,10 @@ def _remove(whole: Column, part: Column) -> Column:
 def _decompose(df: DataFrame, keys: Sequence[str], value: str, period: int) -> DataFrame:
     whole, position, half = Window.partitionBy(*keys, "model"), F.col("_position"), period // 2
 
-    # A centred average over one period; an even period reaches half a step further on each side.
-    weights = {lag: 0.5 if 2 * abs(lag) == period else 1.0 for lag in range(-half, half + 1)}
-    average = sum(F.lag(value, lag).over(whole.orderBy(position)) * w for lag, w in weights.items()) / period
+    # A centred average over one period, null near the ends. For an even period both end points count half.
+    ordered = whole.orderBy(position)
+    ends = F.lag(value, half).over(ordered) + F.lead(value, half).over(ordered)
+    average = (F.sum(value).over(ordered.rowsBetween(-half, half)) - ends * (0 if period % 2 else 0.5)) / period
 
     def extension(distance: Column) -> Column:
         nearest = F.when(distance < half + period, F.col("_average"))

@@ -53,6 +53,11 @@ def last_points(values: ColumnOrName, count: Column | int) -> Column:
     return F.slice(values, F.greatest(F.size(values) - count, F.lit(0)) + 1, count)
 
 
+def with_future(values: ColumnOrName, count: int) -> Column:
+    """A packed series followed by `count` nulls. Holding those out forecasts beyond the end of the data."""
+    return F.concat(values, F.array_repeat(F.lit(None), count))
+
+
 def unpack_series(df: DataFrame, keep: Sequence[ColumnOrName], **arrays: Column) -> DataFrame:
     """Packed to long: a row per entry of the named arrays, with its `step` from 1. A null array gives nulls."""
     entries = F.arrays_zip(*[F.coalesce(values, F.array()).alias(name) for name, values in arrays.items()])

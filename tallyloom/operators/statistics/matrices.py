@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions import ColumnOrName, as_column
-from tallyloom.functions.batches import to_matrix, to_vectors
+from tallyloom.functions.batches import matrices_by, to_matrix, to_vectors
 from tallyloom.functions.numbers import safe_ratio
 from tallyloom.operators.columns import melt_measures, with_blank_row
 from tallyloom.runtime import task_count
@@ -74,10 +74,8 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], group: str | None
         return {name: column.astype(float) for name, column in sums.items()}
 
     def reduce_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups, values = batch["group"].to_numpy(), to_matrix(batch["values"])
-            for number in np.unique(groups):
-                yield pa.record_batch({"group": np.full(len(a), number), **pair_sums(values[groups == number])})
+        for number, values in matrices_by(batches, "group", "values"):
+            yield pa.record_batch({"group": np.full(len(a), number), **pair_sums(values)})
 
     rows = (df if group else with_blank_row(df)).select(
         (F.col(group) if group else F.lit(0)).cast("bigint").alias("group"),

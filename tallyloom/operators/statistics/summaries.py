@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions import ColumnOrName
-from tallyloom.functions.numbers import all_finite, safe_ratio
+from tallyloom.functions.numbers import all_finite, polynomial, safe_ratio
 from tallyloom.operators.columns import melt_measures
 from tallyloom.operators.joins import attach_summary, join_lookup
 from tallyloom.operators.quantiles import QUARTILES, group_quantiles
@@ -130,7 +130,7 @@ def kernel_density(df: DataFrame, keys: Sequence[str], value: str, points: int =
     last = F.least(F.ceil((F.col("centre") + _REACH) / F.col("pitch")), F.lit(points - 1)).cast("int")
     reached = cells.withColumn("point_no", F.explode(F.sequence(first, last)))
     gap = F.col("point_no") * F.col("pitch") - F.col("centre")
-    series = F.aggregate(F.reverse("moments"), F.lit(0.0), lambda result, moment: result * gap + moment)
+    series = polynomial(gap, [F.col("moments")[j] for j in range(_TERMS)])
     sums = reached.groupBy(*keys, "point_no").agg(F.sum(F.exp(-gap * gap / 2) * series).alias("kernels"))
 
     grid = groups.withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))

@@ -27,7 +27,7 @@ def sparse_vector(slot: str, value: str, size: int) -> Column:
 
 
 def classify_texts(
-    documents: DataFrame, identity: str, terms: Column, positive: Column, penalty: float = 1.0, iterations: int = 20
+    documents: DataFrame, identity: str, terms: Column, positive: Column, penalty: float = 1e-4, iterations: int = 20
 ) -> DataFrame:
     """Add the `margin` of a hinge-loss classifier on TF-IDF weights to stored documents with a `split`.
 
@@ -50,7 +50,8 @@ def classify_texts(
     labelled = rows_of(rows, "train").where(F.col(VECTOR).isNotNull())
     labelled = labelled.select(identity, VECTOR, positive.cast("double").alias("label", metadata=BINARY_LABEL))
     with training_set(labelled, [identity], train.count()) as cached:
-        model = LinearSVC(featuresCol=VECTOR, regParam=penalty, maxIter=iterations).fit(cached)
+        # Standardizing would blow rare terms up to the size of common ones, and undo their weighting.
+        model = LinearSVC(featuresCol=VECTOR, regParam=penalty, maxIter=iterations, standardization=False).fit(cached)
     scored = model.transform(rows.where(F.col(VECTOR).isNotNull()))
     scored = scored.select(*documents.columns, vector_to_array("rawPrediction")[1].alias("margin"))
     return scored.union(rows.where(F.col(VECTOR).isNull()).select(*documents.columns, F.lit(model.intercept)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions import present
 from tallyloom.functions.dates import parse_date
 from tallyloom.functions.numbers import finite
+from tallyloom.operators.columns import null_profile
 from tallyloom.operators.quantiles import column_medians
 from tallyloom.runtime import materialize
 from tallyloom.sources.tables import read_table
@@ -59,3 +60,8 @@ def bank_filings_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def bank_quarterly_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical bank of each group at each date."""
     return group_medians(read_filings(spark, data_dir))
+
+
+def bank_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many filings leave each column null or NaN."""
+    return null_profile(read_filings(spark, data_dir))

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tallyloom.functions import present
 from tallyloom.operators.series.accuracy import backtest, forecast_metrics
 from tallyloom.operators.series.arima import Order, arima_grid_search, holdout_rows, sarimax_forecast
-from tallyloom.operators.series.diagnostics import adf_test, kpss_test
+from tallyloom.operators.series.diagnostics import adf_test, granger_matrix, kpss_test
 from tallyloom.operators.series.seasonal import seasonal_adjust
-from tallyloom.operators.series.shaping import pack_series, without_last
+from tallyloom.operators.series.shaping import pack_series, with_future, without_last
 from tallyloom.operators.series.smoothing import holt_winters
 from tallyloom.plans.banks.filings import DATE, GROUP, group_medians, read_filings
 from tallyloom.plans.banks.trends import HOLDOUT_QUARTERS, MIN_FORECAST_POINTS, QUARTERS
@@ -23,6 +23,8 @@ from tallyloom.sources.tables import Source, read_input
 GROUP_MODEL = Order(0, 1, 3, 1, 0, 1, QUARTERS)
 BACKTEST_MODEL = Order(0, 1, 3, 1, 0, 0, QUARTERS)
 BACKTEST_REGRESSORS = ("deposits", "efficiency")
+OUTLOOK_MODEL = Order(0, 1, 1, 0, 1, 1, QUARTERS)
+OUTLOOK_QUARTERS = 10
 
 
 def adjusted_group_series(filings: DataFrame, regressors: Sequence[str] = ()) -> DataFrame:
@@ -79,3 +81,20 @@ def bank_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     series = adjusted_group_series(read_filings(spark, data_dir), BACKTEST_REGRESSORS)
     return backtest(series, [GROUP], "adjusted", models, horizons=(8, 4, 2))
+
+
+def bank_net_asset_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each group's median net assets over the ten quarters after its last filing, with a 95% interval."""
+    medians = group_medians(read_filings(spark, data_dir), ["net_asset"]).where(present("net_asset"))
+    series = pack_series(medians, [GROUP], DATE, ["net_asset"]).where(F.size("times") >= MIN_FORECAST_POINTS)
+    forecast = sarimax_forecast(with_future("net_asset", OUTLOOK_QUARTERS), OUTLOOK_MODEL, OUTLOOK_QUARTERS)
+    fitted = distribute(series).withColumns({"last_date": F.array_max("times"), "forecast": forecast})
+    return holdout_rows(fitted, [GROUP, "last_date"], OUTLOOK_QUARTERS, 0.95)
+
+
+def bank_granger_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a group's deposits or efficiency help to predict its net assets a quarter later."""
+    figures = ["net_asset", *BACKTEST_REGRESSORS]
+    series = pack_series(group_medians(read_filings(spark, data_dir), figures).dropna(), [GROUP], DATE, figures)
+    tests = granger_matrix(series, [GROUP], figures, max_lag=1).where(F.col("effect") == "net_asset")
+    return tests.select(GROUP, "cause", F.col("chi2_lag1").alias("chi2"), F.col("min_p").alias("p_value"))

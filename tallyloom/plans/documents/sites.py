@@ -12,9 +12,10 @@ from tallyloom.operators.retrieval.context import SEPARATOR_TOKENS, answer_quest
 from tallyloom.operators.retrieval.metrics import cosine
 from tallyloom.operators.retrieval.models import Models, embed
 from tallyloom.operators.retrieval.neighbours import nearest
+from tallyloom.operators.statistics.summaries import histogram
 from tallyloom.operators.text.pages import extract_links, extract_table_column, page_texts, reachable_pages
 from tallyloom.plans.documents.search import embedded
-from tallyloom.runtime import new_folder, spread
+from tallyloom.runtime import materialize, new_folder, spread
 from tallyloom.sources.files import current_files, file_text
 from tallyloom.sources.schemas import QUESTIONS
 from tallyloom.sources.sinks import Outputs, publish
@@ -48,11 +49,12 @@ def crawl(uploads: DataFrame) -> DataFrame:
 def run_site_index(uploads: DataFrame, output: str, models: Models = Models(), max_tokens: int = 500) -> Outputs:
     """Crawl the stored sites; save their `texts`, the `script_pages` among them, and the embedded `chunks`.
 
-    Texts are ordered by host, so that one site's can be read without the others.
+    Each host's texts are stored together, so that they can be read without the others. A folder per host
+    would mean millions of small files; this way small hosts share a file and a large one gets several.
     """
     pages = spread(site_pages(uploads).join(crawl(uploads), "url"))
-    outputs = publish(output, texts=page_texts(pages).sortWithinPartitions("host", "url"))
-    cut = outputs["texts"].select("url", chunk_by_tokens("page_text", models.count_tokens, max_tokens).alias("chunks"))
+    outputs = publish(output, texts=page_texts(pages).hint("rebalance", "host").sortWithinPartitions("host", "url"))
+    cut = spread(outputs["texts"]).select("url", chunk_by_tokens("page_text", models.count_tokens, max_tokens).alias("chunks"))
     chunks = cut.select("url", F.posexplode("chunks").alias("chunk_no", "chunk")).select(*CHUNK, "chunk.*")
     return outputs | publish(
         output,
@@ -80,6 +82,11 @@ def page_text_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.select("page_id", "title", "page_text", count_words("page_text").alias("n_tokens"), "needs_script")
 
 
+def page_token_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the pages' token counts are distributed over ten bins, for choosing a chunk size."""
+    return histogram(materialize(page_text_extraction(spark, data_dir).select("n_tokens")), [], "n_tokens", bins=10)
+
+
 def page_table_first_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first column of the first table on each stored page, without its heading row."""
     return extract_table_column(site_pages(read_table(spark, data_dir, "stored_files")))

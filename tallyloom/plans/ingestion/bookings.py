@@ -9,9 +9,8 @@ from tallyloom.functions.strings import base_name, has_suffix
 from tallyloom.operators.columns import conform
 from tallyloom.operators.joins import attach_summary, join_lookup
 from tallyloom.operators.reconciliation import compare_totals, require
-from tallyloom.operators.reshape import MAX_COLUMNS
-from tallyloom.runtime import collect_bounded, materialize, new_folder
-from tallyloom.sources.archives import archive_records, extract_archives
+from tallyloom.runtime import materialize, new_folder
+from tallyloom.sources.archives import archive_records, extract_archives, unite_records
 from tallyloom.sources.delimited import field_named, read_delimited
 from tallyloom.sources.files import load_files
 from tallyloom.sources.sinks import Outputs, publish, write_delimited, write_table
@@ -90,13 +89,7 @@ def run_ingest(
 def run_profile(spark: SparkSession, archives: Source, output: str) -> Outputs:
     """Save the header `profile`, and all `records` as text under the columns that are filled anywhere."""
     raw = materialize(raw_records(load_files(spark, archives, AREA)))
-    outputs = publish(output, profile=header_profile(raw))
-    filled = outputs["profile"].where(~F.col("all_empty")).select("column_name")
-    names = sorted(row.column_name for row in collect_bounded(filled, MAX_COLUMNS, "distinct header names"))
-    united = raw.where(F.col("record_no") > 0).select(
-        F.struct(*LINEAGE).alias("source-record"), *[field_named(name).alias(name) for name in names if name]
-    )
-    return outputs | publish(output, records=united)
+    return publish(output, profile=header_profile(raw), records=lambda: unite_records(raw, LINEAGE))
 
 
 def run_incremental_load(uploads: DataFrame, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Running a monitoring cycle: its gate, extracts, controls and snapshots."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,15 +13,14 @@ from tallyloom.operators.joins import attach_summary, join_lookup
 from tallyloom.operators.ownership import ACCOUNT
 from tallyloom.operators.reconciliation import grain_check, require
 from tallyloom.plans.ownership.cycle import Cycle, Policy, export_batches
-from tallyloom.runtime import map_concurrently, materialize, new_folder
+from tallyloom.runtime import map_concurrently, materialize, new_folder, together
 from tallyloom.sources import schemas
 from tallyloom.sources.sinks import Outputs, export_by_group, publish
 from tallyloom.sources.snapshots import append_if_absent, period_of, read_period, shift_period, write_period
 from tallyloom.sources.tables import Source, read_input, read_table
 
 REPORT_DATE = date(2021, 12, 31)
-# 2^13 registers give a standard error of about 1%.
-SKETCH_BITS = 13
+SKETCH_ERROR = 0.02
 
 
 def check_roster(cycle: Cycle, output: str, strict: bool = False) -> DataFrame:
@@ -36,20 +36,16 @@ def check_roster(cycle: Cycle, output: str, strict: bool = False) -> DataFrame:
 
 def write_extracts(cycle: Cycle, report_date: date, output: str) -> Outputs:
     """Save the `report` and `batch_sizes`, and write the funds, names and report of each batch as CSV."""
-    sizes = cycle.batches.groupBy("batch").agg(
-        F.count("*").alias("n_funds"), F.sum("n_accounts").alias("n_accounts")
-    )
+    spark = cycle.holdings.sparkSession
+    batches, _ = together(spark, lambda: cycle.batches, lambda: cycle.accounts)
+    sizes = batches.groupBy("batch").agg(F.count("*").alias("n_funds"), F.sum("n_accounts").alias("n_accounts"))
     outputs = publish(output, report=cycle.report(report_date), batch_sizes=sizes)
     sheets = {
-        "funds": cycle.batches,
+        "funds": batches,
         "names": outputs["report"].select(*ACCOUNT, "account_name", "batch"),
         "report": outputs["report"],
     }
-    map_concurrently(
-        cycle.holdings.sparkSession,
-        lambda name: export_by_group(sheets[name], "batch", f"{output}/extracts/{name}"),
-        sheets,
-    )
+    map_concurrently(spark, lambda name: export_by_group(sheets[name], "batch", f"{output}/extracts/{name}"), sheets)
     return outputs
 
 
@@ -74,17 +70,18 @@ def run_monitoring(
     """Run a whole cycle. Each write replaces or skips its own earlier result, so a rerun is safe."""
     holdings = read_input(spark, holdings, schemas.HOLDINGS)
     cycle = Cycle(holdings, read_input(spark, lists, schemas.LOOKUP_LISTS), policy)
-    outputs = {"fund_history": check_roster(cycle, output, strict), "accounts": cycle.accounts}
+    outputs = {"fund_history": check_roster(cycle, output, strict)}
     if cycle.cycle_date is None:
-        return outputs
+        return outputs | {"accounts": cycle.accounts}
     outputs |= write_extracts(cycle, cycle.cycle_date, output)
-    require(grain_check(cycle.holdings, outputs["report"], ACCOUNT), "agrees", "the report lost or repeats accounts")
-    snapshots = {"holdings": holdings, "accounts": cycle.accounts, "churn": cycle.churn}
-    period = period_of(cycle.cycle_date)
-    map_concurrently(
-        spark, lambda name: write_period(snapshots[name], f"{output}/snapshots/{name}", period), snapshots
-    )
-    return outputs | {"prior_tracked": save_rollforward(cycle, output)}
+    grain = grain_check(cycle.holdings, outputs["report"], ACCOUNT)
+    require(grain, "agrees", "the report loses or repeats accounts")
+    snapshots = [
+        partial(write_period, table, f"{output}/snapshots/{name}", period_of(cycle.cycle_date))
+        for name, table in {"holdings": holdings, "accounts": cycle.accounts, "churn": cycle.churn}.items()
+    ]
+    prior_tracked, *_ = together(spark, partial(save_rollforward, cycle, output), *snapshots)
+    return outputs | {"accounts": cycle.accounts, "prior_tracked": prior_tracked}
 
 
 def _cycle(spark: SparkSession, data_dir: str) -> Cycle:
@@ -148,14 +145,11 @@ def monthly_ownership_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fund_holder_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct accounts per fund, by month and overall, from sketches built in one scan."""
-    monthly = (
+    return (
         read_table(spark, data_dir, "holdings")
         .where(present("fund", "account", "price_date"))
-        .groupBy("fund", month_start("price_date").alias("month"))
-        .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg("account", SKETCH_BITS).alias("sketch"))
-    )
-    return (
-        monthly.withColumn("year_month", F.explode(F.array(period_label("month"), F.lit("all"))))
-        .groupBy("fund", "year_month")
-        .agg(F.sum("n_rows").alias("n_rows"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_accounts"))
+        .withColumn("month", F.explode(F.array(month_start("price_date"), F.lit(None))))
+        .groupBy("fund", "month")
+        .agg(F.count("*").alias("n_rows"), F.approx_count_distinct("account", SKETCH_ERROR).alias("n_accounts"))
+        .select("fund", F.coalesce(period_label("month"), F.lit("all")).alias("year_month"), "n_rows", "n_accounts")
     )

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions import present
-from tallyloom.operators.joins import join_lookup
+from tallyloom.functions.numbers import MONEY, total
+from tallyloom.operators.joins import flag_matches, join_lookup
 from tallyloom.operators.reconciliation import match_coverage, match_partition, tie_out
 from tallyloom.plans.receivables.inputs import INVOICE, LINE_INVOICE, clean_keys, own_entity_lines
 from tallyloom.runtime import new_folder
@@ -64,3 +65,20 @@ def service_rate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     matched = join_lookup(lines, invoices, INVOICE, "left_semi")
     coverage = match_coverage(matched, read_table(spark, data_dir, "service_rates"), "sales_order", ["entity"])
     return coverage.withColumnRenamed("n_keys", "n_orders")
+
+
+def receivables_unmatched_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reporting entity and age class, how much of the open balance has no line detail behind it."""
+    ledger = clean_keys(read_table(spark, data_dir, "ar_ledger"), INVOICE)
+    lines = own_entity_lines(read_table(spark, data_dir, "ar_lines"))
+    unmatched = ~F.col("has_lines")
+    return (
+        flag_matches(ledger, lines, INVOICE, "has_lines")
+        .groupBy("reporting_entity", "aging_bucket")
+        .agg(
+            F.count("*").alias("n_instalments"),
+            total("outstanding", MONEY).alias("balance"),
+            F.count_if(unmatched).alias("n_unmatched"),
+            total(F.when(unmatched, F.col("outstanding")), MONEY).alias("unmatched_balance"),
+        )
+    )

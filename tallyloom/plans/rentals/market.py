@@ -155,6 +155,7 @@ def daily_bed_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("stay_date")
         .agg(F.sum("beds").alias("capacity"), F.avg(F.col("price") / F.col("beds")).alias("price_per_bed"))
     )
+    # One row per day of the quarter is left, so a window over all of them is small.
     quarter = Window.partitionBy()
     return daily.withColumns(
         {

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tallyloom.functions.text import word_pairs
 from tallyloom.operators.learning.metrics import MARGIN, classification_report, threshold_sweep
 from tallyloom.operators.learning.splits import HALVES, rows_of, split_rows
+from tallyloom.operators.ranking import top_k
 from tallyloom.operators.text.classifier import classify_texts
 from tallyloom.operators.text.lexicon import WordLists, lexicon_sentiment
-from tallyloom.operators.text.terms import top_terms
+from tallyloom.operators.text.terms import term_counts
 from tallyloom.plans.reviews.corpus import REVIEW, rated, review_terms, reviews_and_lists, texts, words_and_pairs
 from tallyloom.runtime import materialize, new_folder
 from tallyloom.sources.schemas import REVIEWS
@@ -16,15 +17,19 @@ from tallyloom.sources.sinks import Outputs, publish
 from tallyloom.sources.tables import Source, read_input
 
 THRESHOLD_POINTS = 1588
+GROUPS = ["polarity", "kind"]
 
 
-def run_sentiment_classifier(
-    spark: SparkSession, reviews: Source, lists: WordLists, output: str, frequent: int = 50
-) -> Outputs:
-    """Save `predictions`, the test `accuracy` beside the word list's, and the most `frequent_terms`.
+def frequent_terms(documents: DataFrame, k: int = 50) -> DataFrame:
+    """The most frequent words and word pairs of documents with `terms`, for each `polarity` and overall."""
+    kinds = F.create_map(F.lit("word"), "terms", F.lit("pair"), word_pairs("terms"))
+    counts = term_counts(documents.select("polarity", F.explode(kinds).alias("kind", "terms")), GROUPS, "terms")
+    with_margin = counts.withColumn("polarity", F.explode(F.array("polarity", F.lit(MARGIN))))
+    return top_k(with_margin.groupBy(*GROUPS, "term").agg(F.sum("n").alias("n")), [F.desc("n"), "term"], k, GROUPS)
+
 
-    Frequent words and word pairs are listed overall and for each polarity by the word list.
-    """
+def run_sentiment_classifier(spark: SparkSession, reviews: Source, lists: WordLists, output: str) -> Outputs:
+    """Save `predictions`, the test `accuracy` beside the word list's, and the most `frequent_terms`."""
     reviews = rated(read_input(spark, reviews, REVIEWS))
     documents = split_rows(review_terms(reviews, lists, "label"), [REVIEW], HALVES)
     lexicon = materialize(lexicon_sentiment(texts(reviews), lists).select(REVIEW, "polarity"))
@@ -34,12 +39,8 @@ def run_sentiment_classifier(
         verdict = F.when(F.col("margin") > 0, "positive").otherwise("negative")
         return scored.select(REVIEW, "label", "split", "margin", verdict.alias("prediction"))
 
-    grouped = documents.join(lexicon, REVIEW).withColumn("polarity", F.explode(F.array("polarity", F.lit(MARGIN))))
-    kinds = F.create_map(F.lit("word"), "terms", F.lit("pair"), word_pairs("terms"))
-    grouped = grouped.select("polarity", F.explode(kinds).alias("kind", "terms"))
-    outputs = publish(
-        output, predictions=predictions, frequent_terms=top_terms(grouped, ["polarity", "kind"], "terms", frequent)
-    )
+    frequent = frequent_terms(documents.join(lexicon, REVIEW))
+    outputs = publish(output, predictions=predictions, frequent_terms=frequent)
     tested = rows_of(outputs["predictions"], "test").join(lexicon, REVIEW)
     accuracy = tested.agg(
         F.count("*").alias("n_test"),
@@ -75,3 +76,9 @@ def review_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame
     """Each rated review's polarity by a linear classifier that learned from half of them."""
     output = new_folder(spark, "sentiment")
     return run_sentiment_classifier(spark, *reviews_and_lists(spark, data_dir), output)["predictions"]
+
+
+def review_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty most used words and word pairs in positive, negative and all reviews, as for word clouds."""
+    reviews, lists = reviews_and_lists(spark, data_dir)
+    return frequent_terms(review_terms(reviews, lists).join(lexicon_sentiment(texts(reviews), lists), REVIEW))

@@ -92,3 +92,8 @@ def map_concurrently(spark: SparkSession, action: Callable, items: Iterable) ->
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in pending]
+
+
+def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Like `map_concurrently`, for different actions that take no argument."""
+    return map_concurrently(spark, lambda action: action(), actions)

@@ -16,12 +16,16 @@ from itertools import batched
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyloom.operators.columns import clean_name
-from tallyloom.sources.files import BATCH_ROWS, BLOCK_BYTES
+from tallyloom.operators.reshape import MAX_COLUMNS
+from tallyloom.runtime import collect_bounded, materialize
+from tallyloom.sources.delimited import field_named
+from tallyloom.sources.files import BATCH_ROWS, BLOCK_BYTES, read_files
 
 _MEMBERS = "member string, member_bytes bigint, content binary, error string"
 _RECORDS = "member string, record_no bigint, header array<string>, fields array<string>, error string"
@@ -60,6 +64,23 @@ def loose_csv_records(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     return _expand_files(files, keep, _RECORDS, lambda payload: _csv_records(partial(io.BytesIO, payload)))
 
 
+def unite_records(raw: DataFrame, lineage: Sequence[str]) -> DataFrame:
+    """Raw records as one table of text, with a column for each header name that is filled anywhere.
+
+    The `lineage` columns come first, in a struct whose name no cleaned header can have.
+    """
+    records = raw.where(F.col("record_no") > 0)
+    filled = F.filter("header", lambda name, position: (name != "") & (F.get("fields", position) != ""))
+    names = collect_bounded(records.select(F.explode(filled)).distinct(), MAX_COLUMNS, "distinct header names")
+    return records.select(F.struct(*lineage).alias("source-record"), *[field_named(name).alias(name) for [name] in sorted(names)])
+
+
+def read_drifting_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Every CSV file below `root` in one table, although their headers and encodings differ."""
+    raw = materialize(loose_csv_records(read_files(spark, root, "*.[cC][sS][vV]"), ["file_path"]))
+    return unite_records(raw, ["file_path", "record_no"])
+
+
 def _expand_files(
     files: DataFrame, keep: Sequence[str], columns: str, expand: Callable[[bytes], Iterator[dict]]
 ) -> DataFrame:

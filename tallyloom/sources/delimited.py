@@ -46,15 +46,13 @@ def field_named(name: str) -> Column:
     return F.nullif(F.get("fields", (F.array_position("header", name) - 1).cast("int")), F.lit(""))
 
 
-def report_rows(
-    files: DataFrame, keep: Sequence[str], preamble: int = 0, label_rows: int = 0, footer: int = 0
-) -> DataFrame:
+def report_rows(files: DataFrame, keep: Sequence[str], preamble: int = 0, footer: int = 0) -> DataFrame:
     """The data lines of CSV reports, as `keep` columns, `line_no`, `header` and `fields`.
 
-    Empty lines are ignored. In each file, `preamble` lines come before the header, `label_rows` follow it,
-    and `footer` lines end the file. Every file has its own header, so columns may differ between files.
+    Empty lines are ignored. In each file, `preamble` lines come before the header, and `footer` lines come
+    last. Every file has its own header, so columns may differ between files.
     """
-    skipped = preamble + 1 + label_rows
+    skipped = preamble + 1
     lines = files.select(*keep, text_lines("payload").alias("lines"))
     body = F.slice("lines", skipped + 1, F.greatest(F.size("lines") - skipped - footer, F.lit(0)))
     return (

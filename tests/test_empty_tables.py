@@ -11,6 +11,7 @@ FIXED_ROWS = {
     "allocation_control_totals": 1,
     "bank_correlation_matrix": 561,
     "bank_feature_selection": 32,
+    "bank_missing_values": 42,
     "bank_recursive_elimination": 32,
     "conversion_ab_test": 1,
     "listing_permutation_importance": 13,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.series.arima import Order, arima_grid_search, auto_arima, sarimax_forecast
 from tallyloom.operators.series.smoothing import holt_winters
-from tallyloom.operators.series.vector import impulse_response, order_grid
+from tallyloom.operators.series.vector import impulse_response, order_grid, varma_order_search
 from tallyloom.plans.banks import forecasts as banks
 from tallyloom.plans.banks.trends import bank_smoothing_forecast
 from tallyloom.plans.sales import forecasts as sales
@@ -154,11 +154,13 @@ def test_backtest_marks_the_lowest_error(spark, large):
     assert rows.groupby("model").rmse.median().max() < 0.08
 
 
-def test_order_search_scores_every_candidate(spark, data_dir):
-    rows = banks.bank_order_search(spark, data_dir).toPandas()
-    assert set(rows.groupby("group_code").size()) == {256}
+@pytest.mark.parametrize("query, candidates", [(banks.bank_order_search, 256), (sales.sales_order_search, 200)])
+def test_order_search_scores_every_candidate(spark, data_dir, query, candidates):
+    rows = query(spark, data_dir).toPandas()
+    key = rows.columns[0]
+    assert set(rows.groupby(key).size()) == {candidates}
     assert (rows.status == "ok").equals(np.isfinite(rows.aic))
-    assert rows[rows.is_best].set_index("group_code").aic.sort_index().equals(rows.groupby("group_code").aic.min())
+    assert rows[rows.is_best].set_index(key).aic.sort_index().equals(rows.groupby(key).aic.min())
 
 
 def test_smoothing_forecast_is_close(spark, large):
@@ -166,3 +168,18 @@ def test_smoothing_forecast_is_close(spark, large):
     assert ((rows.prediction - rows.actual) / rows.actual).abs().groupby(rows.damped).median().max() < 0.06
     paths = rows.prediction[~rows.damped].to_numpy().reshape(-1, 8)
     assert np.ptp(paths[:, 4:] - paths[:, :4], axis=1).max() < 1e-6
+
+
+def test_joint_order_search_finds_a_planted_second_lag(spark):
+    series = packed(spark, a=simulate({2: 0.7}, {}).cumsum(), b=simulate({1: 0.5}, {}, seed=6).cumsum())
+    assert_rows(varma_order_search(series, ["id"], ["a", "b"], order_grid(2, 0)).select("p", "q"), [(2, 0)])
+
+
+def test_the_outlook_continues_trend_and_season(spark, tmp_path):
+    truth = 1000 + 10 * np.arange(50) + np.resize([30, -10, -15, -5], 50)
+    noisy = truth[:40] + np.random.default_rng(13).normal(0, 0.5, 40)
+    dates = [f"{2000 + i // 4}{3 * (i % 4) + 3:02d}28" for i in range(40)]
+    rows = [{"filing_id": i, "cert": 1, "group_code": 1, "report_date": dates[i], "net_asset": noisy[i]} for i in range(40)]
+    rows.append({"filing_id": 99, "cert": 2, "group_code": 2, "report_date": dates[0]})
+    found = banks.bank_net_asset_outlook(spark, write_tables(tmp_path, bank_quarters=rows))
+    assert_rows(found.select("step", "prediction"), enumerate(truth[40:], start=1), tolerance=3)

@@ -17,8 +17,8 @@ from tallyloom.plans.ingestion import bookings
 from tallyloom.plans.ingestion.library import listed_files
 from tallyloom.plans.ingestion.transfer import run_copy
 from tallyloom.plans.surveys.answers import encoded_answers, read_answers
-from tallyloom.sources.archives import extract_archives, loose_csv_records
-from tallyloom.sources.delimited import field_named, read_delimited, with_lineage
+from tallyloom.sources.archives import extract_archives, read_drifting_csv
+from tallyloom.sources.delimited import read_delimited, with_lineage
 from tallyloom.sources.files import list_files, read_files
 from tallyloom.sources.sinks import write_delimited
 from tests.helpers import assert_rows, current_payloads, duck, make_table, settings, uploads, write_files, write_tables, zipped
@@ -129,8 +129,7 @@ def test_inventory_covers_superseded_uploads(spark, medium):
 def test_a_tree_of_loose_files(spark, tmp_path):
     root = write_files(tmp_path, {"/a1.csv": "X,Y\n1,2\n", "/deep/b.csv": "y,Z\n3,4\n", "/a2.zip": zipped({"m": b"inside"})})
     assert_rows(list_files(spark, root, "*.csv", prefix="a").select("file_name", "n_bytes"), [("a1.csv", 8)])
-    records = loose_csv_records(read_files(spark, root, "*.csv"), ["file_path"]).where("record_no > 0")
-    assert_rows(records.select(*map(field_named, "xyz")), [("1", "2", None), (None, "3", "4")])
+    assert_rows(read_drifting_csv(spark, root).select("x", "y", "z"), [("1", "2", None), (None, "3", "4")])
     members = extract_archives(read_files(spark, root, "*.zip"), ["file_path"], with_content=True)
     assert_rows(members.select("member", "content"), [("m", b"inside")])
     assert_rows(with_lineage(read_delimited(spark, f"{root}/a1.csv"), {"unit": "East"}), [("1", "2", "a1.csv", "East")])

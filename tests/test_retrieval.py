@@ -72,6 +72,9 @@ def test_page_text(spark, data_dir):
     texts = {page_id: page_text(url, markup) for page_id, url, markup in pages}
     expected = [(i, text, len(re.findall("[^ ]+", text)), "enable JavaScript" in text) for i, text in texts.items()]
     assert_rows(sites.page_text_extraction(spark, data_dir).drop("title"), expected)
+    counts, _ = np.histogram([row[2] for row in expected], 10)
+    bins = sites.page_token_histogram(spark, data_dir).select("bin_no", "n_values")
+    assert_rows(bins, [(number, n) for number, n in enumerate(counts) if n])
 
 
 def test_links_tables_and_crawl_match_an_html_parser(spark, medium):

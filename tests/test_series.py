@@ -12,6 +12,7 @@ from tallyloom.operators.series.diagnostics import adf_test, correlogram, grange
 from tallyloom.operators.series.seasonal import seasonal_decompose
 from tallyloom.operators.series.shaping import trend_scan
 from tallyloom.plans.banks import trends
+from tallyloom.plans.banks.forecasts import bank_granger_tests
 from tallyloom.plans.sales import diagnostics
 from tallyloom.sources.schemas import SALES_AMOUNTS
 from tests.helpers import assert_rows, frame
@@ -177,3 +178,22 @@ def test_perfect_stretches_have_no_trend(spark):
     rows = [(slope, t, 0.3 + 0.1 * slope * t) for slope in (0, 1) for t in range(4)]
     found = trend_scan(spark.createDataFrame(rows, "id int, t int, y double"), ["id"], "t", "y")
     assert_rows(found, [(slope, 0, 3, 3, 0.0, 0) for slope in (0, 1)])
+
+
+def test_weekly_decomposition_has_a_yearly_trend_and_gives_back_the_series(spark, medium):
+    parts = diagnostics.sales_seasonal_decomposition(spark, medium).where("model = 'additive'").orderBy("week_start")
+    for (_, found), (_, weeks) in zip(parts.toPandas().groupby("manufacturer"), weekly(medium), strict=True):
+        assert found.trend.to_numpy()[26:-26] == pytest.approx(np.convolve(weeks.shipped, [0.5, *[1] * 51, 0.5], "valid") / 52)
+        assert found.seasonal.to_numpy()[52:] == pytest.approx(found.seasonal.to_numpy()[:-52])
+        assert (found.trend + found.seasonal + found.residual).to_numpy() == pytest.approx(weeks.shipped.to_numpy(), abs=1e-7)
+
+
+def test_bank_granger_tests(spark, data_dir):
+    expected = []
+    for code, rows in frame(data_dir, "bank_quarterly_medians").sort_values("report_date").groupby("group_code"):
+        rows = rows.dropna(subset=["net_asset", "deposits", "efficiency"])
+        y = rows.net_asset.to_numpy()
+        for cause in ("deposits", "efficiency"):
+            chi2 = (len(y) - 1) * (regress(y[1:], y[:-1])[0] / regress(y[1:], y[:-1], rows[cause][:-1])[0] - 1)
+            expected.append((code, cause, chi2, chi_square_tail(chi2, 1)))
+    assert_rows(bank_granger_tests(spark, data_dir), expected, tolerance=1e-7)

@@ -12,9 +12,9 @@ import pytest
 
 from tallyloom.operators.text.lexicon import lexicon_sentiment
 from tallyloom.plans.reviews import corpus
-from tallyloom.plans.reviews.sentiment import review_sentiment_classifier, run_sentiment_classifier
+from tallyloom.plans.reviews.sentiment import review_frequent_terms, review_sentiment_classifier, run_sentiment_classifier
 from tallyloom.plans.reviews.topics import review_topic_model
-from tests.helpers import assert_rows, duck, make_table, write_tables
+from tests.helpers import assert_rows, duck, make_table, rows_in, write_tables
 
 LISTS = [
     {"list_name": name, "term": term, "detail": detail}
@@ -159,3 +159,18 @@ def test_review_topics_differ(spark, large):
         assert len(rows) == 20 and rows.term.nunique() >= 15
         assert rows.groupby("topic").topic_share.first().sum() == pytest.approx(1)
         assert rows.groupby("topic").weight.sum().between(0, 1).all()
+
+
+def test_frequent_terms(spark, medium):
+    polarities, counts = {row[0]: row[-1] for row in rows_in(duck(medium, "review_lexicon_sentiment"))}, {}
+    for review in tokenized_reviews(medium):
+        words = review.get("terms", [])
+        for polarity in ("all", polarities.get(review["review_id"])):
+            counts.setdefault((polarity, "word"), Counter()).update(words)
+            counts.setdefault((polarity, "pair"), Counter()).update(map(" ".join, zip(words, words[1:])))
+    expected = [
+        (*group, term, own[term], rank)
+        for group, own in counts.items()
+        for rank, term in enumerate(sorted(sorted(own), key=own.get, reverse=True)[:50], start=1)
+    ]
+    assert_rows(review_frequent_terms(spark, medium), expected)
