@@ -26,6 +26,7 @@ from tallyloom.operators.joins import attach_summary
 from tallyloom.runtime import distribute, local_table, materialize
 
 _MAX_PASSES = 100
+_ROUNDING = 1e-12
 # `pull` sums the offsets from the anchor; `remotest` is a squared distance followed by the point that has it.
 _CLUSTER_SUMS = """
     dataset int, k int, cluster int, n bigint, moved bigint, cost double, pull array<double>,
@@ -44,10 +45,18 @@ class Clustering(NamedTuple):
     @property
     def between(self) -> float:
         """The sum of squares between the clusters."""
-        mean = self.sizes @ self.centres / self.sizes.sum()
+        mean = self.sizes / self.sizes.sum() @ self.centres
         return float(self.sizes @ ((self.centres - mean) ** 2).sum(axis=1))
 
 
+class _Step(NamedTuple):
+    """The outcome of a pass: the model, how many rows changed cluster, and the remotest point off a centre."""
+
+    model: Clustering
+    moved: int
+    outlier: Sequence[float] | None
+
+
 def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The number of each point's nearest centre."""
     offsets = centres - centres[0]
@@ -77,7 +86,9 @@ def weighted_sample(
     )
 
 
-def _local_run(points: np.ndarray, weights: np.ndarray, k: int, tolerance: float, random: np.random.Generator) -> tuple[float, np.ndarray]:
+def _local_run(
+    points: np.ndarray, weights: np.ndarray, k: int, tolerance: float, random: np.random.Generator
+) -> tuple[float, np.ndarray]:
     """Weighted k-means++ and Lloyd's algorithm on a sample; gives the cost and the centres."""
     chosen, gaps = [], np.ones(len(points))
     while len(chosen) < k and gaps.any():
@@ -114,8 +125,8 @@ def _starting_centres(sample: DataFrame, ks: Sequence[int], restarts: int, toler
     return {(row.dataset, row.k): np.array(row.centres) for row in found}
 
 
-def _lloyd_pass(points: DataFrame, width: int, anchors: Mapping, earlier: Mapping) -> dict:
-    """For each model: the clustering under its anchors, the rows that changed cluster, the remotest point."""
+def _lloyd_pass(points: DataFrame, width: int, anchors: Mapping, earlier: Mapping) -> dict[tuple[int, int], _Step]:
+    """Group all rows by each model's anchors, and compare with the grouping under its earlier anchors."""
     shared = points.sparkSession.sparkContext.broadcast((anchors, earlier))
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,7 +153,9 @@ def _lloyd_pass(points: DataFrame, width: int, anchors: Mapping, earlier: Mappin
         shift = pull / sizes[:, None]
         within = np.maximum(cost - sizes * (shift**2).sum(axis=1), 0)
         model = Clustering(anchors[key][used], anchors[key][used] + shift, sizes, within)
-        results[key] = model, moved.sum(), remotest[remotest[:, 0].argmax()]
+        distance_sq, *point = remotest[remotest[:, 0].argmax()]
+        stands_apart = distance_sq**0.5 > _ROUNDING * np.linalg.norm(point)
+        results[key] = _Step(model, moved.sum(), point if stands_apart else None)
     shared.destroy()
     return results
 
@@ -156,7 +169,14 @@ def _cluster_sums(points: np.ndarray, centres: np.ndarray, earlier: np.ndarray |
     totals = zip(members.sum(axis=1), members @ moved, members @ costs, members @ offsets)
     for cluster, (n, n_moved, cost, pull) in enumerate(totals):
         if n:
-            yield {"cluster": cluster, "n": int(n), "moved": int(n_moved), "cost": cost, "pull": pull, "remotest": remotest}
+            yield {
+                "cluster": cluster,
+                "n": int(n),
+                "moved": int(n_moved),
+                "cost": cost,
+                "pull": pull,
+                "remotest": remotest,
+            }
 
 
 def fit_kmeans_sets(
@@ -175,25 +195,28 @@ def fit_kmeans_sets(
     """
     sample = weighted_sample(points, "dataset", identity, width, sample_size, seed)
     # Steps on the sample are cheap, so it is settled more strictly than the whole has to be.
-    anchors, earlier, models = _starting_centres(sample, ks, restarts, tolerance / 5, seed), {}, {}
+    anchors = _starting_centres(sample, ks, restarts, tolerance / 5, seed)
+    earlier, models = {}, {}
     for _ in range(_MAX_PASSES):
         if not anchors:
             break
-        results = _lloyd_pass(points, width, anchors, earlier)
+        steps = _lloyd_pass(points, width, anchors, earlier)
         anchors, earlier = {}, {}
-        for (dataset, k), (model, moved, remotest) in results.items():
-            key, short = (dataset, k), len(model.centres) < k
-            if moved <= tolerance * model.sizes.sum():
+        for key, step in steps.items():
+            # Few rows moved under the new centres, so the model of the pass before stands.
+            if step.moved <= tolerance * step.model.sizes.sum():
                 continue
-            models[key] = model
-            if short and remotest[0] > 1e-24 * (remotest[1:] ** 2).sum():
-                anchors[key] = np.vstack([model.centres, remotest[1:]])
-            elif not np.allclose(model.anchors, model.centres, rtol=1e-11, atol=1e-11 * np.abs(model.centres).max()):
+            models[key] = model = step.model
+            if len(model.centres) < key[1] and step.outlier is not None:
+                anchors[key] = np.vstack([model.centres, step.outlier])
+            elif np.abs(model.centres - model.anchors).max() > _ROUNDING * np.abs(model.centres).max():
                 anchors[key], earlier[key] = model.centres, model.anchors
     return models
 
 
-def fit_kmeans(points: DataFrame, identity: Sequence[str], width: int, ks: Sequence[int], **options: float) -> dict[int, Clustering]:
+def fit_kmeans(
+    points: DataFrame, identity: Sequence[str], width: int, ks: Sequence[int], **options: float
+) -> dict[int, Clustering]:
     """A model per k for one table of stored points; none if it is empty. Options are those of `fit_kmeans_sets`."""
     models = fit_kmeans_sets(points.withColumn("dataset", F.lit(0)), identity, width, ks, **options)
     return {k: model for (_, k), model in sorted(models.items())}
@@ -207,7 +230,8 @@ def assign_clusters(points: DataFrame, model: Clustering | None) -> DataFrame:
         return np.column_stack([labels, ((rows - model.centres[labels]) ** 2).sum(axis=1)])
 
     placed = points.withColumn("_place", per_matrix(place, "array<double>", "features"))
-    return placed.withColumns({"cluster": F.col("_place")[0].cast("int"), "distance_sq": F.col("_place")[1]}).drop("_place")
+    found = F.col("_place")
+    return placed.withColumns({"cluster": found[0].cast("int"), "distance_sq": found[1]}).drop("_place")
 
 
 def centres_table(spark: SparkSession, model: Clustering | None) -> DataFrame:
@@ -219,11 +243,11 @@ def centres_table(spark: SparkSession, model: Clustering | None) -> DataFrame:
 def elbow_curve(spark: SparkSession, models: Mapping[int, Clustering]) -> DataFrame:
     """The total, within and between sums of squares for each k that the points have enough variety for."""
     rows = []
-    for k, model in models.items():
-        within = float(model.within.sum())
-        total = rows[0][2] if rows else within + model.between * (k > 1)
-        if len(model.centres) == k:
-            rows.append((k, model.sizes.sum(), total, within, total - within))
+    if models:
+        coarsest = models[min(models)]
+        n_rows, total = coarsest.sizes.sum(), coarsest.within.sum() + coarsest.between
+        withins = {k: model.within.sum() for k, model in models.items() if len(model.centres) == k}
+        rows = [(k, n_rows, total, within, total - within) for k, within in withins.items()]
     return local_table(spark, rows, "k int, n_rows bigint, total_ss double, within_ss double, between_ss double")
 
 
@@ -243,6 +267,8 @@ def seed_centroids(points: DataFrame, identity: str, k: int, seed: int = DEFAULT
         if winner is None:
             break
         drawn.append(winner)
-    rows = [(no, row[identity], row.weight if no > 1 else None, cost) for no, row, cost in zip(count(1), drawn, costs[1:])]
+    rows = [
+        (no, row[identity], row.weight if no > 1 else None, cost) for no, row, cost in zip(count(1), drawn, costs[1:])
+    ]
     schema = f"seed_no int, {points.select(identity).schema.toDDL()}, distance_sq double, cost_after double"
     return local_table(points.sparkSession, rows, schema)

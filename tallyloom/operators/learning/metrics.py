@@ -13,11 +13,15 @@ from tallyloom.runtime import local_table
 MARGIN = "all"
 
 
-def regression_metrics(df: DataFrame, actual: str, prediction: str = "prediction", keys: Sequence[str] = ()) -> DataFrame:
+def regression_metrics(
+    df: DataFrame, actual: str, prediction: str = "prediction", keys: Sequence[str] = ()
+) -> DataFrame:
     """`n_rows`, `mse`, `rmse` and `r2`, overall or per group."""
     mse = F.avg((F.col(actual) - F.col(prediction)) ** 2)
     r2 = 1 - safe_ratio(mse, F.var_pop(actual))
-    return df.groupBy(*keys).agg(F.count("*").alias("n_rows"), mse.alias("mse"), F.sqrt(mse).alias("rmse"), r2.alias("r2"))
+    return df.groupBy(*keys).agg(
+        F.count("*").alias("n_rows"), mse.alias("mse"), F.sqrt(mse).alias("rmse"), r2.alias("r2")
+    )
 
 
 def classification_report(df: DataFrame, actual: str, predicted: str, classes: Sequence[object]) -> DataFrame:

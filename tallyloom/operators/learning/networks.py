@@ -38,7 +38,9 @@ class Network(NamedTuple):
 
 def _initial_weights(layers: Layers, seed: int) -> np.ndarray:
     random = np.random.default_rng(seed)
-    parts = [np.append(random.normal(0, rows**-0.5, rows * columns), [0] * columns) for rows, columns in pairwise(layers)]
+    parts = [
+        np.append(random.normal(0, rows**-0.5, rows * columns), [0] * columns) for rows, columns in pairwise(layers)
+    ]
     return np.concatenate(parts).astype(np.float32)
 
 

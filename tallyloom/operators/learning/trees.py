@@ -45,7 +45,9 @@ def forest_regressor(
 
 def boosted_regressor(label: str, trees: int, depth: int, shrinkage: float, seed: int = DEFAULT_SEED) -> Estimator:
     """Gradient-boosted trees with squared loss."""
-    return GBTRegressor(featuresCol=VECTOR, labelCol=label, maxIter=trees, maxDepth=depth, stepSize=shrinkage, seed=seed)
+    return GBTRegressor(
+        featuresCol=VECTOR, labelCol=label, maxIter=trees, maxDepth=depth, stepSize=shrinkage, seed=seed
+    )
 
 
 def entropy_tree(label: str, depth: int, seed: int = DEFAULT_SEED) -> Estimator:
@@ -104,8 +106,13 @@ def permutation_importance(
     variants = variants.withColumn("features", _replaced(F.col("slot"), F.get("donor", "slot")))
     errors = predict(model, variants).groupBy("slot").agg(F.avg((F.col(label) - F.col("prediction")) ** 2))
     mse = dict(errors.collect())
-    rows = [(name, mse.get(-1), mse.get(i), share) for i, (name, share) in enumerate(zip(names, importances(model, len(names))))]
-    table = local_table(test.sparkSession, rows, "predictor string, base_mse double, shuffled_mse double, impurity_share double")
+    rows = [
+        (name, mse.get(-1), mse.get(i), share)
+        for i, (name, share) in enumerate(zip(names, importances(model, len(names))))
+    ]
+    table = local_table(
+        test.sparkSession, rows, "predictor string, base_mse double, shuffled_mse double, impurity_share double"
+    )
     increase = 100 * (safe_ratio("shuffled_mse", "base_mse") - 1)
     return table.select("predictor", "base_mse", "shuffled_mse", increase.alias("increase_pct"), "impurity_share")
 
@@ -165,11 +172,15 @@ def cross_validate_depths(
         )
     placed = union_by_name(
         [
-            tree.transform(rows).select(F.lit(fold).alias("model"), (F.col("fold") == fold).alias("held_out"), "leaf", label)
+            tree.transform(rows).select(
+                F.lit(fold).alias("model"), (F.col("fold") == fold).alias("held_out"), "leaf", label
+            )
             for fold, tree in enumerate(trees)
         ]
     )
-    paths = [(fold, leaf, path) for fold, tree in enumerate(trees) for leaf, path in enumerate(_leaf_paths(tree, deepest))]
+    paths = [
+        (fold, leaf, path) for fold, tree in enumerate(trees) for leaf, path in enumerate(_leaf_paths(tree, deepest))
+    ]
     held_out, is_one = F.col("held_out"), F.col(label) == 1
     leaves = placed.groupBy("model", "leaf").agg(
         (F.count_if(~held_out & is_one) - F.count_if(~held_out & ~is_one)).alias("lead"),

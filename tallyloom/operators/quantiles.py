@@ -37,7 +37,9 @@ def group_quantiles(
     largest = tallies.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
     if largest > task_rows:
         return _select_quantiles(values, keys, probabilities)
-    found = tallies.groupBy(*keys).agg(F.percentile("_value", list(probabilities.values()), F.col("count")).alias("_found"))
+    found = tallies.groupBy(*keys).agg(
+        F.percentile("_value", list(probabilities.values()), F.col("count")).alias("_found")
+    )
     return found.select(*keys, *[F.col("_found")[i].alias(name) for i, name in enumerate(probabilities)])
 
 

@@ -59,7 +59,8 @@ def answer_questions(questions: DataFrame, contexts: DataFrame, keys: Sequence[s
     """Every question `text` with its context, empty if it has none, its `answer` and any `error`."""
     counts = contexts.drop(*keys, "context").columns
     asked = distribute(questions.join(contexts, list(keys), "left").fillna({"context": "", **dict.fromkeys(counts, 0)}))
-    replied = asked.withColumn("_result", generate(prompt(ANSWER_INSTRUCTION, context="context", question="text"), generator))
+    request = prompt(ANSWER_INSTRUCTION, context="context", question="text")
+    replied = asked.withColumn("_result", generate(request, generator))
     return replied.select(*asked.columns, F.col("_result.reply").alias("answer"), "_result.error")
 
 

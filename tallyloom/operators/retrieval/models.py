@@ -59,7 +59,7 @@ class SubwordCounter:
 
 def prompt(instruction: str, **sections: ColumnOrName) -> Column:
     """An instruction followed by named sections, each between tags of its name."""
-    parts = [part for name, text in sections.items() for part in (F.lit(f"<{name}>"), F.coalesce(text, F.lit("")), F.lit(f"</{name}>"))]
+    parts = [F.format_string(f"<{name}>\n%s\n</{name}>", F.nvl(text, F.lit(""))) for name, text in sections.items()]
     return F.concat_ws("\n", F.lit(instruction), *parts)
 
 
@@ -74,7 +74,8 @@ def _sentences(text: str) -> list[str]:
 def closest_sentence(text: str) -> str:
     """A stand-in generator: the sentence of the context that shares most words with the question."""
     asked = set(_words(_section(text, "question")))
-    return max(_sentences(_section(text, "context")), key=lambda sentence: len(asked.intersection(_words(sentence)))) or "I do not know."
+    sentences = _sentences(_section(text, "context"))
+    return max(sentences, key=lambda sentence: len(asked.intersection(_words(sentence)))) or "I do not know."
 
 
 def completion_question(text: str) -> str:

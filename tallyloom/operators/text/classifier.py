@@ -22,7 +22,12 @@ def sparse_vector(slot: str, value: str, size: int) -> Column:
     Spark has no constructor for sparse vectors, but reads them from JSON, which keeps this in the JVM.
     """
     entries = F.sort_array(F.collect_list(F.struct(slot, value)))
-    fields = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), entries[slot].alias("indices"), entries[value].alias("values"))
+    fields = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        entries[slot].alias("indices"),
+        entries[value].alias("values"),
+    )
     return F.from_json(F.to_json(F.struct(fields.alias(VECTOR))), StructType().add(VECTOR, VectorUDT()))[VECTOR]
 
 

@@ -55,8 +55,8 @@ def normalize_corpus(documents: DataFrame, lists: WordLists, letters_only: bool
     plain = spread(documents, *keys).withColumn("text", plain_text("text"))
     words = tokenize(expand_contractions(F.lower("text"), lists.contraction), "[a-z0-9]+")
     long = plain.select(*keys, F.posexplode_outer(words).alias("position", "term"))
-    lemmas = join_lookup(long, _replacements(lists.lemma), ["term"])
-    lemmas = flag_matches(lemmas.withColumn("term", F.coalesce("replacement", "term")), lists.stopword, ["term"], "stop")
+    lemmas = join_lookup(long, _replacements(lists.lemma), ["term"]).withColumn("term", F.nvl("replacement", "term"))
+    lemmas = flag_matches(lemmas, lists.stopword, ["term"], "stop")
     wanted = ~F.col("stop") & (F.col("term").rlike(r"\p{L}") if letters_only else F.col("term").isNotNull())
     kept = F.collect_list(F.when(wanted, F.struct("position", "term")))
     return lemmas.groupBy(*keys).agg(F.sort_array(kept)["term"].alias("tokens"))
@@ -70,7 +70,8 @@ def lexicon_sentiment(documents: DataFrame, lists: WordLists, threshold: float =
         lists.booster.select("term", F.lit(True).alias("boosts")),
         lists.negation.select("term", F.lit(True).alias("negates")),
     ]
-    lexicon = union_by_name(entries).groupBy("term").agg(*[F.max(name).alias(name) for name in ("valence", "boosts", "negates")])
+    traits = [F.max(name).alias(name) for name in ("valence", "boosts", "negates")]
+    lexicon = union_by_name(entries).groupBy("term").agg(*traits)
     words = tokenize(F.replace(F.lower("text"), F.lit("’"), F.lit("'")), "[a-z']+")
     long = spread(documents, *keys).select(*keys, F.posexplode_outer(words).alias("position", "term"))
     # Only listed words matter, and each text's first row so that a text without any is still scored.

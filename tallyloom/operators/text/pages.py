@@ -24,7 +24,11 @@ _HREF = r"""(?i)<a(?=\s)(?:\s++|[^\s>"']++|"[^"]*+"|'[^']*+')*?(?<=[\s"'])href\s
 def page_texts(pages: DataFrame) -> DataFrame:
     """Replace `html` by `title`, `page_text`, and whether the page says that it `needs_script`."""
     title, body = title_from_url("url"), F.col("html")
-    texts = {"title": title, "page_text": F.concat(title, F.lit(". "), body), "needs_script": body.contains(SCRIPT_NOTICE)}
+    texts = {
+        "title": title,
+        "page_text": F.concat(title, F.lit(". "), body),
+        "needs_script": body.contains(SCRIPT_NOTICE),
+    }
     return pages.where(present("url", "html")).withColumn("html", html_to_text("html")).withColumns(texts).drop("html")
 
 
@@ -40,7 +44,8 @@ def _content(name: str, closers: str) -> str:
 def extract_table_column(pages: DataFrame) -> DataFrame:
     """The first `cell` of each `row_no` after the first, in each page's first table body."""
     body = F.regexp_extract(_live_markup(), _content("tbody", "tbody|tfoot|table"), 1)
-    rows = pages.select("url", F.posexplode(F.regexp_extract_all(body, F.lit(_content("tr", "tr")))).alias("row_no", "row"))
+    all_rows = F.regexp_extract_all(body, F.lit(_content("tr", "tr")))
+    rows = pages.select("url", F.posexplode(all_rows).alias("row_no", "row"))
     cell = _content("td", "td|th")
     text = decode_entities(F.regexp_replace(F.regexp_extract("row", cell, 1), TAG, ""))
     with_cell = rows.where((F.col("row_no") > 0) & F.col("row").rlike(cell))
@@ -76,7 +81,9 @@ def reachable_pages(links: DataFrame, seeds: DataFrame, task_links: int = TASK_L
     large = materialize(edges.groupBy("host").count().where(F.col("count") > task_links).select("host"))
     sites = join_lookup(edges, large, ["host"], "left_anti").groupBy("host")
     sites = sites.agg(F.collect_list(F.array("source", "target")).alias("edges"))
-    searched = sites.select("host", per_row(_breadth_first, "array<struct<url string, depth int>>", "edges").alias("pages"))
+    searched = sites.select(
+        "host", per_row(_breadth_first, "array<struct<url string, depth int>>", "edges").alias("pages")
+    )
     found = searched.select("host", F.inline("pages"))
     if large.isEmpty():
         return found

@@ -41,7 +41,8 @@ class _Block:
             shares = _exp_digamma(mixtures).take(self.rows, axis=1) * likelihoods
             shares *= self.counts / shares.sum(axis=0)
             mixtures = prior + np.add.reduceat(shares, self.starts, axis=1)
-        return mixtures / mixtures.sum(axis=0), np.array([np.bincount(self.terms, row, model.shape[1]) for row in shares])
+        contribution = np.array([np.bincount(self.terms, row, model.shape[1]) for row in shares])
+        return mixtures / mixtures.sum(axis=0), contribution
 
 
 def _starting_models(blocks: DataFrame, group: str, topics: int, prior: float, restarts: int, seed: int) -> DataFrame:

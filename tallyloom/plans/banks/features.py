@@ -29,7 +29,9 @@ NOT_MEASURES = (FILING, "cert", GROUP, "net_asset", LABEL)
 MAX_SELECTED = 20
 
 
-def _forest_importances(rows: DataFrame, label: str, width: int, trees: int, depth: int) -> tuple[list[float], DataFrame]:
+def _forest_importances(
+    rows: DataFrame, label: str, width: int, trees: int, depth: int
+) -> tuple[list[float], DataFrame]:
     """The importances in a forest grown on four fifths of the rows, and its errors on the other fifth."""
     rows = split_rows(rows, [FILING], FIFTH_HELD_OUT)
     [forest] = fit_models([forest_regressor(label, trees, depth)], rows_of(rows, "train"), [FILING])
@@ -58,7 +60,9 @@ def run_feature_selection(
         .when(F.col("n_extreme") > 0, "extreme_measure")
         .otherwise("kept")
     )
-    screened = materialize(flagged.select(FILING, label, F.array(*measures).alias("features"), outcome.alias("outcome")))
+    screened = materialize(
+        flagged.select(FILING, label, F.array(*measures).alias("features"), outcome.alias("outcome"))
+    )
     kept = screened.where(F.col("outcome") == "kept")
     shares, accuracy = _forest_importances(kept, label, len(measures), trees, depth)
     n_rows = kept.count()

@@ -47,12 +47,13 @@ def run_net_asset_forecast(
     forecast = holdout_rows(
         fitted, [GROUP], holdout, 0.95, report_date="times", median_net_asset="net_asset", adjusted="adjusted"
     ).select(GROUP, DATE, "step", "median_net_asset", "adjusted", "prediction", "lower_bound", "upper_bound")
+    fits = fitted.select(GROUP, "forecast.model", "forecast.coefficients", "forecast.aic")
     errors = forecast_metrics(forecast, [GROUP], actual="adjusted").select(GROUP, "rmse")
     stages = fitted.unpivot(GROUP, ["net_asset", "adjusted"], "stage", "values")
     return publish(
         output,
         forecast=forecast,
-        models=fitted.select(GROUP, "forecast.model", "forecast.coefficients", "forecast.aic").join(errors, GROUP, "left"),
+        models=fits.join(errors, GROUP, "left"),
         unit_root=adf_test(stages, [GROUP, "stage"], "values"),
         level_stationarity=kpss_test(stages, [GROUP, "stage"], "values"),
     )

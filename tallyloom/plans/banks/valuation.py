@@ -47,7 +47,9 @@ def model_inputs(rows: DataFrame) -> DataFrame:
     A bank's first quarter stands in for the ones before it.
     """
     series, vector = along(BANK, DATE), F.array(*FEATURES)
-    quarters = [F.coalesce(F.lag(vector, lag).over(series), F.first(vector).over(series)) for lag in range(HISTORY_QUARTERS)]
+    quarters = [
+        F.coalesce(F.lag(vector, lag).over(series), F.first(vector).over(series)) for lag in range(HISTORY_QUARTERS)
+    ]
     labels = {name: F.concat_ws(":", F.lit("is"), F.col(name).cast("string")) for name in CATEGORIES}
     return rows.withColumns({"history": array_to_vector(F.concat(*quarters)), **labels}).drop(*FEATURES)
 
@@ -76,10 +78,11 @@ def _choose_and_save(inputs: DataFrame, n_train: int, candidates: Mapping[str, E
     with training_set(rows_of(inputs, "train"), [*BANK, DATE], n_train) as train:
         encoder = Pipeline(stages=steps).fit(train)
         encoded = encoder.transform(train)
-        models = dict(zip(candidates, map_concurrently(inputs.sparkSession, lambda e: e.fit(encoded), candidates.values())))
+        fitted = map_concurrently(inputs.sparkSession, lambda estimator: estimator.fit(encoded), candidates.values())
+    models = dict(zip(candidates, fitted))
     seen = encoder.transform(inputs.where(F.col("split") != "test"))
-    predictions = [model.transform(seen).withColumn("candidate", F.lit(name)) for name, model in models.items()]
-    outputs = publish(output, losses=regression_metrics(union_by_name(predictions), "actual", keys=["candidate", "split"]))
+    predictions = union_by_name([models[name].transform(seen).withColumn("candidate", F.lit(name)) for name in models])
+    outputs = publish(output, losses=regression_metrics(predictions, "actual", keys=["candidate", "split"]))
     # With too few banks for a validation part, the training loss decides.
     best = outputs["losses"].orderBy(F.col("split") == "train", "mse", "candidate").first().candidate
     PipelineModel([*encoder.stages, models[best]]).write().overwrite().save(f"{output}/model")

@@ -49,7 +49,9 @@ def run_city_silhouette(spark: SparkSession, reports: Source, output: str, k: in
     points = city_points(spark, reports)
     members = materialize(assign_clusters(points, fit_kmeans(points, CITY, WIDTH, [k], restarts=RESTARTS).get(k)))
     outputs = publish(output, silhouettes=silhouette(members, CITY, WIDTH).select(*CITY, "cluster", "silhouette"))
-    means = outputs["silhouettes"].rollup("cluster").agg(F.count("*").alias("n"), F.avg("silhouette").alias("silhouette"))
+    means = outputs["silhouettes"].rollup("cluster").agg(
+        F.count("*").alias("n"), F.avg("silhouette").alias("silhouette")
+    )
     return outputs | publish(output, means=means)
 
 

@@ -21,11 +21,16 @@ def merged_reports(spark: SparkSession, reports: Source) -> DataFrame:
     `reports` is an upload log, or a folder with a subfolder per region.
     """
     files = load_files(spark, reports, "cities").where(F.col("file_path").rlike(_REPORT_PATH))
-    names = {"region": F.regexp_extract("file_path", _REPORT_PATH, 1), "indicator": F.regexp_extract("file_path", _REPORT_PATH, 2)}
+    names = {
+        "region": F.regexp_extract("file_path", _REPORT_PATH, 1),
+        "indicator": F.regexp_extract("file_path", _REPORT_PATH, 2),
+    }
     values = F.array(*[F.coalesce(parse_number(field_named(str(year))), F.lit(0.0)) for year in YEARS])
     rows = report_rows(files.withColumns(names), list(names), preamble=3, footer=1)
     rows = rows.withColumns({"city": F.coalesce(field_named("City"), F.lit("")), "values": values})
-    first_lines = [F.min_by("values", F.when(F.col("indicator") == name, F.col("line_no"))).alias(name) for name in INDICATORS]
+    first_lines = [
+        F.min_by("values", F.when(F.col("indicator") == name, F.col("line_no"))).alias(name) for name in INDICATORS
+    ]
     return rows.groupBy(*CITY).agg(*first_lines).where(present(*INDICATORS))
 
 

@@ -37,26 +37,33 @@ def filter_fresh(chunks: DataFrame, as_of: date = AS_OF, days: int = 365) -> Dat
     return chunks.where(F.datediff(F.lit(as_of), published) < days)
 
 
+def _position_pairs(spark: SparkSession, n: int, pairs: int, seed: int) -> DataFrame:
+    """Pairs of different positions below `n`: a random one, and one a random step further around the ring."""
+    if n < 2:
+        n, pairs = 2, 0
+    first = random_below(n, "id", purpose="first chunk", seed=seed)
+    second = (first + 1 + random_below(n - 1, "id", purpose="second chunk", seed=seed)) % n
+    numbers = spark.range(1, pairs + 1, numPartitions=1)
+    return numbers.select(F.col("id").cast("int"), first, second).toDF("pair_no", "position_a", "position_b")
+
+
 def sample_pairs(chunks: DataFrame, pairs: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Independent random pairs of different chunks, each with the `prompt` that asks for a question on them."""
     numbered = materialize(row_index(chunks, CHUNK, "position", start=0))
     n = numbered.count()
-    first = random_below(max(n, 1), "pair_no", purpose="first chunk", seed=seed)
-    # The second is drawn among the others, by stepping a random distance around the ring of positions.
-    second = (first + 1 + random_below(max(n - 1, 1), "pair_no", purpose="second chunk", seed=seed)) % max(n, 1)
-    drawn = chunks.sparkSession.range(1, pairs + 1 if n > 1 else 1, numPartitions=1).select(F.col("id").cast("int").alias("pair_no"))
-    drawn, sections = drawn.withColumns({"position_a": first, "position_b": second}), []
     parts = {
+        "position": F.col("position"),
         "path": F.col("file_path"),
         "chunk": F.col("chunk_no"),
-        "position": F.col("position"),
         "title": map_get("metadata", "title", "unknown"),
         "summary": map_get("metadata", "summary", "unknown"),
         "passage": F.col("chunk_text"),
     }
+    drawn = _position_pairs(chunks.sparkSession, n, pairs, seed)
     for side in "ab":
-        drawn = drawn.join(numbered.select(*[part.alias(f"{name}_{side}") for name, part in parts.items()]), f"position_{side}")
-        sections += [f"{name}_{side}" for name in ("title", "summary", "passage")]
+        one_side = numbered.select(*[part.alias(f"{name}_{side}") for name, part in parts.items()])
+        drawn = drawn.join(one_side, f"position_{side}")
+    sections = [f"{name}_{side}" for side in "ab" for name in ("title", "summary", "passage")]
     return drawn.select(
         "pair_no",
         F.lit(n).cast("bigint").alias("n_fresh"),
@@ -66,7 +73,12 @@ def sample_pairs(chunks: DataFrame, pairs: int, seed: int = DEFAULT_SEED) -> Dat
 
 
 def run_evaluation(
-    spark: SparkSession, papers: Source, output: str, models: Models = Models(), questions: int = 25, as_of: date = AS_OF
+    spark: SparkSession,
+    papers: Source,
+    output: str,
+    models: Models = Models(),
+    questions: int = 25,
+    as_of: date = AS_OF,
 ) -> Outputs:
     """Save every judged answer as `verdicts`, and the `scores` of the routes `basic` and `retrieval`.
 

@@ -47,10 +47,12 @@ def catalog_chunks(papers: DataFrame) -> DataFrame:
     entries = F.sort_array(F.map_entries(F.map_filter("metadata", lambda _, value: value.isNotNull())))
     lines = F.transform(entries, lambda entry: F.concat_ws(": ", entry["key"], entry["value"]))
     counted = papers.select("file_path", F.size("chunks").cast("bigint").alias("n_chunks"), "metadata")
-    described = counted.select(F.lit("metadata").alias("kind"), "file_path", "n_chunks", F.concat_ws("\n", lines).alias("chunk_text"))
+    described = counted.select(
+        F.lit("metadata").alias("kind"), "file_path", "n_chunks", F.concat_ws("\n", lines).alias("chunk_text")
+    )
     titled = counted.withColumn("title", map_get("metadata", "title", "Unknown")).drop("metadata")
-    runs = row_index(titled, ["file_path"], "position", start=0).groupBy(F.floor(F.col("position") / TITLES_PER_CATALOG))
-    listed = runs.agg(
+    numbered = row_index(titled, ["file_path"], "position", start=0)
+    listed = numbered.groupBy(F.floor(F.col("position") / TITLES_PER_CATALOG)).agg(
         F.lit("catalog").alias("kind"),
         F.min("file_path").alias("file_path"),
         F.sum("n_chunks").alias("n_chunks"),
@@ -62,7 +64,10 @@ def catalog_chunks(papers: DataFrame) -> DataFrame:
 def run_paper_store(spark: SparkSession, papers: Source, output: str, models: Models = Models()) -> Outputs:
     """Embed the passages and the catalog, save them merged as `store`, and check it with a search."""
     papers = materialize(chunked_papers(spark, papers))
-    parts = [passages(papers).withColumn("kind", F.lit(PASSAGE)).drop("metadata"), catalog_chunks(papers).drop("n_chunks")]
+    parts = [
+        passages(papers).withColumn("kind", F.lit(PASSAGE)).drop("metadata"),
+        catalog_chunks(papers).drop("n_chunks"),
+    ]
     parts = map_concurrently(
         spark, lambda part: materialize(part.withColumn("vector", embed("chunk_text", models.embedder))), parts
     )

@@ -21,7 +21,9 @@ def embedded(texts: DataFrame, keys: Sequence[str], models: Models) -> DataFrame
     return materialize(texts.select(*keys, embed("text", models.embedder).alias("vector")))
 
 
-def nearest_documents(questions: DataFrame, documents: DataFrame, models: Models = Models(), k: int = HITS) -> DataFrame:
+def nearest_documents(
+    questions: DataFrame, documents: DataFrame, models: Models = Models(), k: int = HITS
+) -> DataFrame:
     """Exactly the `k` documents nearest to each question by cosine distance."""
     store = embedded(spread(documents.select("doc_id", "text")), ["doc_id"], models)
     hits = nearest(embedded(questions, ["item_id"], models), store, k, cosine)

@@ -27,7 +27,8 @@ CHUNKS = "url string, chunk_no int, chunk_text string, n_tokens int, vector arra
 
 def site_pages(uploads: DataFrame) -> DataFrame:
     """The current `url` and `html` of every stored page."""
-    return spread(current_files(uploads, "site").select(F.col("file_path").alias("url"), file_text("payload").alias("html")))
+    files = current_files(uploads, "site")
+    return spread(files.select(F.col("file_path").alias("url"), file_text("payload").alias("html")))
 
 
 def _stored_urls(uploads: DataFrame) -> DataFrame:
@@ -36,14 +37,15 @@ def _stored_urls(uploads: DataFrame) -> DataFrame:
 
 def link_graph(uploads: DataFrame) -> DataFrame:
     """The links within each site, and whether their target is stored."""
-    return flag_matches(extract_links(site_pages(uploads)), _stored_urls(uploads).toDF("target"), ["target"], "target_stored")
+    stored = _stored_urls(uploads).toDF("target")
+    return flag_matches(extract_links(site_pages(uploads)), stored, ["target"], "target_stored")
 
 
 def crawl(uploads: DataFrame) -> DataFrame:
     """The stored pages that can be reached from a home page: `url`, `host` and `depth`."""
-    homes = _stored_urls(uploads).where(F.col("url").rlike(r"^https://[^/]+\z")).withColumn("host", url_authority("url"))
+    homes = _stored_urls(uploads).where(F.col("url").rlike(r"^https://[^/]+\z"))
     links = link_graph(uploads).where("target_stored").drop("target_stored")
-    return reachable_pages(links, homes).select("url", "host", "depth")
+    return reachable_pages(links, homes.withColumn("host", url_authority("url"))).select("url", "host", "depth")
 
 
 def run_site_index(uploads: DataFrame, output: str, models: Models = Models(), max_tokens: int = 500) -> Outputs:
@@ -54,7 +56,9 @@ def run_site_index(uploads: DataFrame, output: str, models: Models = Models(), m
     """
     pages = spread(site_pages(uploads).join(crawl(uploads), "url"))
     outputs = publish(output, texts=page_texts(pages).hint("rebalance", "host").sortWithinPartitions("host", "url"))
-    cut = spread(outputs["texts"]).select("url", chunk_by_tokens("page_text", models.count_tokens, max_tokens).alias("chunks"))
+    cut = spread(outputs["texts"]).select(
+        "url", chunk_by_tokens("page_text", models.count_tokens, max_tokens).alias("chunks")
+    )
     chunks = cut.select("url", F.posexplode("chunks").alias("chunk_no", "chunk")).select(*CHUNK, "chunk.*")
     return outputs | publish(
         output,
@@ -104,7 +108,8 @@ def site_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of all reachable pages in chunks of about 500 tokens, as saved with their vectors."""
-    return run_site_index(read_table(spark, data_dir, "stored_files"), new_folder(spark, "site-index"))["chunks"].drop("vector")
+    uploads = read_table(spark, data_dir, "stored_files")
+    return run_site_index(uploads, new_folder(spark, "site-index"))["chunks"].drop("vector")
 
 
 def site_question_answering(spark: SparkSession, data_dir: str) -> DataFrame:

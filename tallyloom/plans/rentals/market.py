@@ -76,7 +76,8 @@ def run_market_report(
     """Save the market's `daily_prices`, and the one-row `report` of its headline figures."""
     listings = read_input(spark, listings, schemas.LISTINGS, multiline=True)
     calendar = read_input(spark, calendar, schemas.LISTING_DAYS, multiline=True)
-    outputs = publish(output, daily_prices=priced_days(calendar).groupBy("stay_date").agg(exact_mean("price").alias("price")))
+    daily_prices = priced_days(calendar).groupBy("stay_date").agg(exact_mean("price").alias("price"))
+    outputs = publish(output, daily_prices=daily_prices)
     day, price = F.col("stay_date"), F.col("price")
     by_listing = priced_days(calendar, periods.listing_prices, available_only=True).groupBy("listing_id")
     listing_prices = by_listing.agg(exact_mean(price).alias("price")).agg(
@@ -94,12 +95,16 @@ def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "listings"), read_table(spark, data_dir, "listing_days")
 
 
-def _zipcode_prices(listings: DataFrame, days: DataFrame, means: dict[str, Column], extras: Sequence[Column] = ()) -> DataFrame:
+def _zipcode_prices(
+    listings: DataFrame, days: DataFrame, means: dict[str, Column], extras: Sequence[Column] = ()
+) -> DataFrame:
     """Per zipcode with enough listings among `days`: `n_listings`, and the mean price of each choice of days.
 
     Days are summed per listing first, so only one row per listing is joined.
     """
-    sums = [F.struct(F.sum(value).alias("total"), F.count(value).alias("n")).alias(name) for name, value in means.items()]
+    sums = [
+        F.struct(F.sum(value).alias("total"), F.count(value).alias("n")).alias(name) for name, value in means.items()
+    ]
     per_listing = days.groupBy("listing_id").agg(F.lit(True).alias("listed"), *sums)
     return (
         listings.where(present("zipcode"))
@@ -131,7 +136,9 @@ def zipcode_price_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five zipcodes whose available nights cost most in January."""
     listings, calendar = _tables(spark, data_dir)
     days = priced_days(calendar, FIRST_MONTH, available_only=True)
-    zipcodes = _zipcode_prices(listings, days, {"mean_price": F.col("price")}, [F.count_distinct("host_id").alias("n_hosts")])
+    zipcodes = _zipcode_prices(
+        listings, days, {"mean_price": F.col("price")}, [F.count_distinct("host_id").alias("n_hosts")]
+    )
     leaders = top_k(zipcodes, [F.desc("mean_price"), "zipcode"], LEADERS)
     return leaders.select("zipcode", "rank_no", "mean_price", F.col("n_listings").alias("n_active"), "n_hosts")
 

@@ -66,7 +66,9 @@ def model_rows(listings: DataFrame) -> DataFrame:
     return materialize(filled.select(*LISTING, "price", "split", F.array(*LISTING_PREDICTORS).alias("features")))
 
 
-def run_price_models(spark: SparkSession, listings: Source, output: str, settings: PriceModels = PriceModels()) -> Outputs:
+def run_price_models(
+    spark: SparkSession, listings: Source, output: str, settings: PriceModels = PriceModels()
+) -> Outputs:
     """Save all three models' `predictions` and test `accuracy`, and the `boosting_curve` by tree count."""
     rows, estimators = model_rows(read_input(spark, listings, LISTINGS, multiline=True)), settings.estimators()
     models = dict(zip(estimators, fit_models(list(estimators.values()), rows_of(rows, "train"), LISTING)))
@@ -104,6 +106,8 @@ def listing_partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     listings = read_table(spark, data_dir, "listings")
     train = rows_of(model_rows(listings), "train")
     [model] = fit_models([PriceModels().estimators()["boosting"]], train, LISTING)
-    ranges = column_statistics(priced_listings(listings), ["bedrooms", "transit_km"], low=F.min("value"), high=F.max("value"))
+    ranges = column_statistics(
+        priced_listings(listings), ["bedrooms", "transit_km"], low=F.min("value"), high=F.max("value")
+    )
     grids = {name: np.linspace(low, high, GRID_POINTS) for name, low, high in ranges.dropna().itertuples()}
     return partial_dependence(model, train, LISTING_PREDICTORS, grids)

@@ -72,7 +72,9 @@ def unite_records(raw: DataFrame, lineage: Sequence[str]) -> DataFrame:
     records = raw.where(F.col("record_no") > 0)
     filled = F.filter("header", lambda name, position: (name != "") & (F.get("fields", position) != ""))
     names = collect_bounded(records.select(F.explode(filled)).distinct(), MAX_COLUMNS, "distinct header names")
-    return records.select(F.struct(*lineage).alias("source-record"), *[field_named(name).alias(name) for [name] in sorted(names)])
+    return records.select(
+        F.struct(*lineage).alias("source-record"), *[field_named(name).alias(name) for [name] in sorted(names)]
+    )
 
 
 def read_drifting_csv(spark: SparkSession, root: str) -> DataFrame:

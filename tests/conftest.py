@@ -10,7 +10,7 @@ from tallyloom.session import build_session
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
         # Keep several partitions even for tiny inputs, so that work which crosses partitions is exercised.

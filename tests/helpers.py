@@ -106,7 +106,9 @@ def assert_rows(found, expected, rel: float = 1e-9, tolerance: float = 1e-9) ->
     """The same rows in any order. Rows are paired by their exact values, then floats are compared closely."""
     found, expected = rows_in(found), rows_in(expected)
     assert len(found) == len(expected)
-    inexact = {i for row in found + expected for i, value in enumerate(row) if isinstance(value, float | list | Decimal)}
+    inexact = {
+        i for row in found + expected for i, value in enumerate(row) if isinstance(value, float | list | Decimal)
+    }
 
     def identity(row: tuple) -> tuple:
         exact = [str(value) for i, value in enumerate(row) if i not in inexact]

@@ -26,16 +26,26 @@ def test_small_instances_match_trying_every_subset(spark, output):
     instances = np.random.default_rng(12).integers(1, 160, (15, 2, 9)).tolist()
     outputs = run(spark, output, *[",".join(map(str, line)) for instance in instances for line in instance])
     expected = [
-        (number, *best_plan([(sum(compress(sizes, take)), sum(compress(rewards, take))) for take in product((0, 1), repeat=9)]))
+        (
+            number,
+            *best_plan(
+                [(sum(compress(sizes, take)), sum(compress(rewards, take))) for take in product((0, 1), repeat=9)]
+            ),
+        )
         for number, (sizes, rewards) in enumerate(instances, start=1)
     ]
     assert_rows(outputs["selections"].select("instance_no", "capacity", "reward"), expected)
-    assert_rows(outputs["scores"].select("instance_no", "mean_payoff"), outputs["selections"].select("instance_no", "expected_payoff"))
+    assert_rows(
+        outputs["scores"].select("instance_no", "mean_payoff"),
+        outputs["selections"].select("instance_no", "expected_payoff"),
+    )
 
 
 def test_malformed_pairs_keep_their_number_and_ties_take_the_lowest_capacity(spark, output):
     lines = ["100,140", "", "10,30", "1,2", "1", "0", "1", "1", "-1", "100,140", "0.14,0.7", "9" * 30, "5", "1"]
-    scenarios = spark.createDataFrame([(1, 99.5), (1, 100.0), (1, 100.0), (1, 160.0), (1, None)], "instance_no int, budget double")
+    scenarios = spark.createDataFrame(
+        [(1, 99.5), (1, 100.0), (1, 100.0), (1, 160.0), (1, None)], "instance_no int, budget double"
+    )
     outputs = run(spark, output, *lines, scenarios=scenarios)
     expected = [(1, 100, 10.0, 10.0, 100, [0]), (5, 100, 0.14, 0.14, 100, [0]), (6, 100, 0.0, 0.0, 0, [])]
     assert_rows(outputs["selections"].drop("file_path"), expected)
@@ -45,12 +55,16 @@ def test_malformed_pairs_keep_their_number_and_ties_take_the_lowest_capacity(spa
 def test_stored_instances_match_exact_arithmetic(spark, medium):
     files = {path: payload.decode().split() for path, payload in current_payloads(medium, "budgets").items()}
     found = budget_selection(spark, medium).collect()
-    assert len(found) == sum(a.count(",") == b.count(",") for lines in files.values() for a, b in zip(lines[::2], lines[1::2]))
+    assert len(found) == sum(
+        a.count(",") == b.count(",") for lines in files.values() for a, b in zip(lines[::2], lines[1::2])
+    )
     for row in found:
         sizes, rewards = (list(map(Fraction, files[row.file_path][2 * row.instance_no - i].split(","))) for i in (2, 1))
         by_size = {0: 0}
         for size, reward in zip(sizes, rewards):
-            by_size |= {s + size: max(r + reward, by_size.get(s + size, 0)) for s, r in by_size.items() if s + size < 150}
+            by_size |= {
+                s + size: max(r + reward, by_size.get(s + size, 0)) for s, r in by_size.items() if s + size < 150
+            }
         assert (row.capacity, row.reward) == pytest.approx(best_plan(by_size.items()))
         assert sum(sizes[i] for i in row.chosen) == row.total_size <= row.capacity
         assert sum(rewards[i] for i in row.chosen) == pytest.approx(row.reward)

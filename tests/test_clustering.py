@@ -147,6 +147,8 @@ def test_city_dispersion_is_close_to_that_of_all_pairs(spark, large, city_matrix
 def test_nearest_peers_match_comparing_all_cities_of_a_region(spark, medium):
     points, expected = cities.city_points(spark, read_table(spark, medium, "stored_files")).collect(), []
     for region, city, own in points:
-        others = sorted((math.dist(own, row.features), row.city) for row in points if row.region == region and row.city != city)
+        others = sorted(
+            (math.dist(own, row.features), row.city) for row in points if row.region == region and row.city != city
+        )
         expected += [(region, city, rank, peer, distance) for rank, (distance, peer) in enumerate(others[:5], start=1)]
     assert_rows(cities.city_nearest_peers(spark, medium), expected, tolerance=1e-6)

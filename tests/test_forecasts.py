@@ -25,7 +25,9 @@ def packed(spark, **arrays):
 def simulate(ar: dict[int, float], ma: dict[int, float], n: int = 10_000, seed: int = 5) -> np.ndarray:
     shocks, y = np.random.default_rng(seed).normal(size=n), np.zeros(n)
     for t in range(10, n):
-        y[t] = shocks[t] + sum(c * y[t - lag] for lag, c in ar.items()) + sum(c * shocks[t - lag] for lag, c in ma.items())
+        y[t] = shocks[t] + sum(c * y[t - lag] for lag, c in ar.items()) + sum(
+            c * shocks[t - lag] for lag, c in ma.items()
+        )
     return y
 
 
@@ -44,7 +46,9 @@ def test_arma_forecast_follows_the_closed_form(spark):
     phi, theta, mean, variance = (fit.coefficients[name] for name in ("ar1", "ma1", "constant", "variance"))
     first = phi * (y[-4] - mean) + theta * fit.residuals[-1]
     assert fit.predictions == pytest.approx(mean + first * phi ** np.arange(3))
-    assert np.square(fit.std_errors) == pytest.approx(variance * np.cumsum([1, (phi + theta) ** 2, (phi * (phi + theta)) ** 2]))
+    assert np.square(fit.std_errors) == pytest.approx(
+        variance * np.cumsum([1, (phi + theta) ** 2, (phi * (phi + theta)) ** 2])
+    )
 
 
 def test_order_searches_find_planted_orders(spark):
@@ -55,7 +59,9 @@ def test_order_searches_find_planted_orders(spark):
     assert series.select(auto_arima("y", 5, 1, max_p=2, max_q=0)).first()[0].model.startswith("ARIMA(2,1,0)")
 
 
-@pytest.mark.parametrize("y, x", [([5] * 30, range(30)), ([1, 3, 2], [0] * 3), ([], []), (np.sin(range(30)), [None] * 30)])
+@pytest.mark.parametrize(
+    "y, x", [([5] * 30, range(30)), ([1, 3, 2], [0] * 3), ([], []), (np.sin(range(30)), [None] * 30)]
+)
 def test_a_series_that_cannot_be_fitted_gives_null(spark, y, x):
     assert packed(spark, y=y, x=x).select(sarimax_forecast("y", Order(1, 1, 1), 2, ["x"])).first()[0] is None
 
@@ -80,12 +86,19 @@ def test_impulse_response_finds_a_one_way_effect(spark, orders):
 
 @pytest.mark.parametrize(
     "query",
-    [sales.weekly_sales_auto_forecast, sales.sales_month_regressor_forecast, sales.sales_quantile_forecast, sales.sales_joint_forecast],
+    [
+        sales.weekly_sales_auto_forecast,
+        sales.sales_month_regressor_forecast,
+        sales.sales_quantile_forecast,
+        sales.sales_joint_forecast,
+    ],
 )
 def test_held_out_weeks_do_not_reach_the_forecast(spark, tmp_path, query):
     def forecast(last_weeks_factor: int):
         # Made-up sales: a seasonal series, one without a name, and one with a single unreadable record.
-        rows, random = [{"record_day": date(2020, 1, 6), "manufacturer": "idle", "ordered": "n/a"}], np.random.default_rng(8)
+        rows, random = [
+            {"record_day": date(2020, 1, 6), "manufacturer": "idle", "ordered": "n/a"}
+        ], np.random.default_rng(8)
         for week in range(150):
             for name in ("steady", None):
                 size = (100 + 20 * np.sin(week / 8.3)) * (last_weeks_factor if week >= 145 else 1)
@@ -99,7 +112,9 @@ def test_held_out_weeks_do_not_reach_the_forecast(spark, tmp_path, query):
 @pytest.fixture(scope="module")
 def orders(large) -> pd.DataFrame:
     """Weekly orders with a row per week and a column per manufacturer."""
-    return frame(large, "weekly_sales_rollup").pivot(index="week_start", columns="manufacturer", values="ordered").astype(float)
+    return frame(large, "weekly_sales_rollup").pivot(
+        index="week_start", columns="manufacturer", values="ordered"
+    ).astype(float)
 
 
 def total_error(actual, prediction) -> float:
@@ -121,7 +136,9 @@ def test_month_regressor_forecast_beats_the_training_mean(spark, large, orders):
     rows = rows[orders.all()[rows.manufacturer].to_numpy()]
     assert (rows.status == "ok").all()
     assert (rows.upper_bound - rows.lower_bound).groupby(rows.manufacturer).diff().min() > -1e-9
-    assert total_error(rows.actual, rows.prediction) < 0.9 * total_error(rows.actual, orders[:-42].mean()[rows.manufacturer])
+    assert total_error(rows.actual, rows.prediction) < 0.9 * total_error(
+        rows.actual, orders[:-42].mean()[rows.manufacturer]
+    )
 
 
 def test_quantile_forecast_is_accurate_and_covers(spark, large, orders):
@@ -179,7 +196,9 @@ def test_the_outlook_continues_trend_and_season(spark, tmp_path):
     truth = 1000 + 10 * np.arange(50) + np.resize([30, -10, -15, -5], 50)
     noisy = truth[:40] + np.random.default_rng(13).normal(0, 0.5, 40)
     dates = [f"{2000 + i // 4}{3 * (i % 4) + 3:02d}28" for i in range(40)]
-    rows = [{"filing_id": i, "cert": 1, "group_code": 1, "report_date": dates[i], "net_asset": noisy[i]} for i in range(40)]
+    rows = [
+        {"filing_id": i, "cert": 1, "group_code": 1, "report_date": dates[i], "net_asset": noisy[i]} for i in range(40)
+    ]
     rows.append({"filing_id": 99, "cert": 2, "group_code": 2, "report_date": dates[0]})
     found = banks.bank_net_asset_outlook(spark, write_tables(tmp_path, bank_quarters=rows))
     assert_rows(found.select("step", "prediction"), enumerate(truth[40:], start=1), tolerance=3)

@@ -21,7 +21,17 @@ from tallyloom.sources.archives import extract_archives, read_drifting_csv
 from tallyloom.sources.delimited import read_delimited, with_lineage
 from tallyloom.sources.files import list_files, read_files
 from tallyloom.sources.sinks import write_delimited
-from tests.helpers import assert_rows, current_payloads, duck, make_table, settings, uploads, write_files, write_tables, zipped
+from tests.helpers import (
+    assert_rows,
+    current_payloads,
+    duck,
+    make_table,
+    settings,
+    uploads,
+    write_files,
+    write_tables,
+    zipped,
+)
 
 ARCHIVES = {
     "/bookings/East/a.ZIP": zipped(
@@ -34,7 +44,7 @@ ARCHIVES = {
         }
     ),
     "/bookings/East/cut.zip": zipped({"one.csv": b"Net Amount\n1\n"})[:-9],
-    "/bookings/East/flipped.zip": zipped({"good.csv": b"Net Amount\n1\n", "bad.txt": b"intact"}).replace(b"intact", b"broken"),
+    "/bookings/East/flipped.zip": zipped({"good.csv": b"A\n1\n", "bad.txt": b"intact"}).replace(b"intact", b"broken"),
     "/bookings/East/hollow.zip": zipped({}),
     "/bookings/East/stray.txt": b"text",
 }
@@ -75,10 +85,14 @@ def test_bookings_match_reading_each_archive_in_turn(spark, medium):
             records.append((path, member, number, path.split("/")[2], *values))
     assert_rows(bookings.bookings_archive_ingest(spark, medium), records)
     assert_rows(bookings.bookings_amount_audit(spark, medium).drop("reason"), bad)
-    profile = bookings.bookings_column_profile(spark, medium).where("NOT all_empty").select("column_name", "n_filled", "n_missing")
+    profile = bookings.bookings_column_profile(spark, medium).where("NOT all_empty").select(
+        "column_name", "n_filled", "n_missing"
+    )
     assert_rows(profile, [(name, n, len(records) - n) for name, n in filled.items()])
     periods = Counter((record[3], record[4], record[6]) for record in records)
-    totals = bookings.bookings_incremental_load(spark, medium).select("business_unit", "fiscal_year", "fiscal_period", "n_records")
+    totals = bookings.bookings_incremental_load(spark, medium).select(
+        "business_unit", "fiscal_year", "fiscal_period", "n_records"
+    )
     assert_rows(totals, [(*period, n) for period, n in periods.items()])
 
 
@@ -94,7 +108,9 @@ def test_a_folder_of_odd_archives_is_consolidated(spark, tmp_path, output):
     ]
     records = spark.read.parquet(f"{output}/bookings").where("business_unit = 'East'")
     assert_rows(records.select("member", "record_no", "fiscal_year", "billto_name", "net_amount"), expected)
-    assert_rows(outputs["unreadable"].select("file_path"), [("/bookings/East/cut.zip",), ("/bookings/East/flipped.zip",)])
+    assert_rows(
+        outputs["unreadable"].select("file_path"), [("/bookings/East/cut.zip",), ("/bookings/East/flipped.zip",)]
+    )
     assert len(list(Path(output, "consolidated").glob("*.csv"))) == 1
 
 
@@ -105,7 +121,12 @@ def test_audit_gives_the_reason(spark, odd_archives):
 
 def test_profile_counts_header_only_members_and_drops_empty_columns(spark, output):
     outputs = bookings.run_profile(spark, make_table(spark, "stored_files", uploads("bookings", ARCHIVES)), output)
-    expected = [("net_amount", 3, 2, 3, 2, False), ("billto_name", 2, 1, 5, 0, False), ("fiscal_year", 2, 1, 3, 2, False), ("spare", 1, 1, 0, 5, True)]
+    expected = [
+        ("net_amount", 3, 2, 3, 2, False),
+        ("billto_name", 2, 1, 5, 0, False),
+        ("fiscal_year", 2, 1, 3, 2, False),
+        ("spare", 1, 1, 0, 5, True),
+    ]
     assert_rows(outputs["profile"], expected)
     assert outputs["records"].columns[1:] == ["billto_name", "fiscal_year", "net_amount"]
 
@@ -127,7 +148,9 @@ def test_inventory_covers_superseded_uploads(spark, medium):
 
 
 def test_a_tree_of_loose_files(spark, tmp_path):
-    root = write_files(tmp_path, {"/a1.csv": "X,Y\n1,2\n", "/deep/b.csv": "y,Z\n3,4\n", "/a2.zip": zipped({"m": b"inside"})})
+    root = write_files(
+        tmp_path, {"/a1.csv": "X,Y\n1,2\n", "/deep/b.csv": "y,Z\n3,4\n", "/a2.zip": zipped({"m": b"inside"})}
+    )
     assert_rows(list_files(spark, root, "*.csv", prefix="a").select("file_name", "n_bytes"), [("a1.csv", 8)])
     assert_rows(read_drifting_csv(spark, root).select("x", "y", "z"), [("1", "2", None), (None, "3", "4")])
     members = extract_archives(read_files(spark, root, "*.zip"), ["file_path"], with_content=True)
@@ -144,7 +167,10 @@ def test_delimited_text_survives_a_write_and_a_read(spark, output):
 def test_listing_entries_are_decoded_once_in_any_time_zone(spark):
     entries = [
         {"modified": "2021-01-01T00:00:00Z", "file": {}},
-        {"modified": "2021-03-04T05:06:07+01:00", "file": {"url": "https://h:8/d/a+b%2520%C3%A9.CSV?x=/y", "length": "12"}},
+        {
+            "modified": "2021-03-04T05:06:07+01:00",
+            "file": {"url": "https://h:8/d/a+b%2520%C3%A9.CSV?x=/y", "length": "12"},
+        },
         {"modified": "2021-03-04T04:06", "file": {"url": "https://h/d/100% b.csv", "length": "1.5"}},
         {"modified": "yesterday", "file": {"url": "https://h/d/c.csv"}},
         {"file": {"url": "https://h/D/other.csv"}},
@@ -184,7 +210,9 @@ def test_city_columns_are_found_by_name_in_a_folder_of_reports(spark, tmp_path):
 
 def test_questionnaire_exports_lose_their_label_rows(spark, tmp_path):
     header = "response_id,survey_id,services,interests,channels,age_code,gender_code,education_code,income_code"
-    root = write_files(tmp_path, {"/wave.csv": f'{header}\nId,"Which\nwave?"\n{{}},{{}}\n7,1,"5, 1,5","10",x,1,2,3,4\n'})
+    root = write_files(
+        tmp_path, {"/wave.csv": f'{header}\nId,"Which\nwave?"\n{{}},{{}}\n7,1,"5, 1,5","10",x,1,2,3,4\n'}
+    )
     answers = read_answers(spark, f"{root}/wave.csv")
     assert answers.count() == 1
     flags = encoded_answers(answers).select("service_flags", "interest_flags", "channel_flags")

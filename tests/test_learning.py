@@ -38,7 +38,9 @@ def test_principal_components_match_the_covariance_matrix(spark, data_dir):
     for number, (value, vector) in enumerate(zip(values[::-1] / values.sum(), vectors.T[::-1]), start=1):
         if reached < 0.95:
             reached += value
-            expected += [(number, name, loading, value, reached) for name, loading in zip(BANK_MEASURES, signed(vector))]
+            expected += [
+                (number, name, loading, value, reached) for name, loading in zip(BANK_MEASURES, signed(vector))
+            ]
     assert_rows(features.bank_principal_components(spark, data_dir), expected)
 
 
@@ -71,7 +73,9 @@ def test_constant_data_has_no_components(spark):
 
 
 def test_scaling_can_be_undone_and_reused(spark):
-    rows = spark.createDataFrame([("b", 2.0, 5.0), ("B", 4.0, 5.0), (None, 10.0, 5.0)], "kind string, x double, y double")
+    rows = spark.createDataFrame(
+        [("b", 2.0, 5.0), ("B", 4.0, 5.0), (None, 10.0, 5.0)], "kind string, x double, y double"
+    )
     scaling = MinMax.fit(rows, ["x", "y"])
     scaled = rows.select("x", scaling.scaled(-1, 1).alias("v")).withColumn("back", scaling.restored("v", -1, 1))
     assert_rows(scaled, [(2.0, [-1, -1], [2, 5]), (4.0, [-0.5, -1], [4, 5]), (10.0, [1, -1], [10, 5])])
@@ -94,7 +98,9 @@ def test_splits_do_not_depend_on_row_order(spark):
         lambda df: splits.assign_folds(df, ["id"], 5),
     ):
         assert_rows(split(rows), split(rows.orderBy(F.desc("id")).repartition(7)))
-    assert sorted(row[1] for row in splits.assign_folds(rows, ["id"], 5).groupBy("fold").count().collect()) == [20, 20, 21, 21, 21]
+    assert sorted(
+        row[1] for row in splits.assign_folds(rows, ["id"], 5).groupBy("fold").count().collect()
+    ) == [20, 20, 21, 21, 21]
 
 
 def test_stratified_split_is_exact_and_ignores_the_ids(spark, large):
@@ -107,9 +113,15 @@ def test_stratified_split_is_exact_and_ignores_the_ids(spark, large):
 def test_report_and_sweep_on_a_few_rows(spark):
     rows = spark.createDataFrame([(1, 1, 0.5), (1, 1, 1.5), (0, 1, -2.0)], "truth int, guess int, score double")
     report = classification_report(rows, "truth", "guess", [0, 1]).where("actual = predicted")
-    expected = [("0", "0", 0, None, 0.0, 0.0, None), ("1", "1", 2, 2 / 3, 1.0, 0.8, None), ("all", "all", 3, None, None, None, 2 / 3)]
+    expected = [
+        ("0", "0", 0, None, 0.0, 0.0, None),
+        ("1", "1", 2, 2 / 3, 1.0, 0.8, None),
+        ("all", "all", 3, None, None, None, 2 / 3),
+    ]
     assert_rows(report, expected)
-    sweep = threshold_sweep(rows, "score", F.col("truth") == 1, 0, 1, 3).select("threshold", "n_predicted", "best_accuracy")
+    sweep = threshold_sweep(rows, "score", F.col("truth") == 1, 0, 1, 3).select(
+        "threshold", "n_predicted", "best_accuracy"
+    )
     assert_rows(sweep, [(0.0, 2, True), (0.5, 2, False), (1.0, 1, False)])
 
 
@@ -126,12 +138,16 @@ def test_price_models_halve_the_error_of_the_mean(spark, large, output):
 
 
 def test_test_prices_do_not_reach_the_price_models(spark, tmp_path):
-    rows = [{"listing_id": i, "price": f"${50 + i * i % 97}.00", "beds": i % 7 or None, "guests": i % 5} for i in range(80)]
+    rows = [
+        {"listing_id": i, "price": f"${50 + i * i % 97}.00", "beds": i % 7 or None, "guests": i % 5} for i in range(80)
+    ]
     listings = make_table(spark, "listings", [*rows, {"listing_id": 99, "price": "n/a"}])
     changed = splits.split_rows(listings, ["listing_id"], splits.HALVES)
     changed = changed.withColumn("price", F.expr("if(split = 'test', replace(price, '$', '$9'), price)")).drop("split")
     settings = prices.PriceModels(trees=3, boosted_trees=3)
-    runs = [prices.run_price_models(spark, df, str(tmp_path / str(i)), settings) for i, df in enumerate([listings, changed])]
+    runs = [
+        prices.run_price_models(spark, df, str(tmp_path / str(i)), settings) for i, df in enumerate([listings, changed])
+    ]
     assert_rows(*[run["predictions"].drop("price") for run in runs])
 
 
@@ -152,7 +168,8 @@ def test_feature_selection_finds_the_informative_measures(spark, data_dir):
     rows = features.bank_feature_selection(spark, data_dir).toPandas().set_index("measure")
     screen = frame(data_dir, "bank_outlier_screen").set_index("filing_id").loc[scaled_filings(data_dir)[0].index]
     assert set(rows.n_rows) == {(screen.inside_fences & (screen.n_extreme == 0)).sum()}
-    assert rows.selected[["return_on_equity", "efficiency", "county_gdp_growth"]].all() and not rows.selected["liquidity"]
+    assert rows.selected[["return_on_equity", "efficiency", "county_gdp_growth"]].all()
+    assert not rows.selected["liquidity"]
     assert rows.importance.sum() == pytest.approx(1)
 
 
@@ -164,8 +181,11 @@ def test_components_explain_held_out_changes(spark, large):
 def test_valuation_model_generalizes_to_unseen_banks(spark, large, output):
     outputs = run_valuation_model(spark, read_table(spark, large, "bank_quarters"), output)
     rows = outputs["predictions"].toPandas()
-    assert set(rows.cert) == set(frame(large, "bank_panel_windows").cert) and rows.groupby("cert").split.nunique().max() == 1
-    assert rows.split.value_counts(normalize=True).to_dict() == pytest.approx({"train": 0.6, "validation": 0.2, "test": 0.2}, abs=0.01)
+    assert set(rows.cert) == set(frame(large, "bank_panel_windows").cert)
+    assert rows.groupby("cert").split.nunique().max() == 1
+    assert rows.split.value_counts(normalize=True).to_dict() == pytest.approx(
+        {"train": 0.6, "validation": 0.2, "test": 0.2}, abs=0.01
+    )
     test = rows[rows.split == "test"]
     baseline = ((test.actual - rows.actual[rows.split == "train"].mean()) ** 2).mean()
     assert ((test.actual - test.prediction) ** 2).mean() < 0.7 * baseline
@@ -186,7 +206,9 @@ def test_cross_validation_equals_fitting_each_depth_separately(spark, medium):
     expected = []
     for depth in (1, 3, 8):
         for fold in range(2):
-            [tree] = trees.fit_models([trees.entropy_tree("label", depth)], rows.where(F.col("fold") != fold), ["response_id"])
+            [tree] = trees.fit_models(
+                [trees.entropy_tree("label", depth)], rows.where(F.col("fold") != fold), ["response_id"]
+            )
             held = trees.predict(tree, rows.where(F.col("fold") == fold))
             expected.append((depth, fold, held.selectExpr("avg(double(prediction = label))").first()[0]))
     found = trees.cross_validate_depths(rows, ["response_id"], "label", (1, 3, 8), 2)

@@ -24,12 +24,18 @@ from tests.helpers import assert_rows
 @pytest.mark.parametrize(
     "function, cases",
     [
-        (numbers.parse_amount, {"$1,234.50": Decimal("1234.5"), " (1,234) ": -1234, "n/a": None, "5\n": None, "9" * 30: None}),
+        (
+            numbers.parse_amount,
+            {"$1,234.50": Decimal("1234.5"), " (1,234) ": -1234, "n/a": None, "5\n": None, "9" * 30: None},
+        ),
         (numbers.parse_integer, {"007": 7, "-7": None, " 7": None, "9" * 10: None, "": None}),
         (numbers.parse_number, {"-.5e1": -5.0, "NaN": None, "1e999": None, "1d": None}),
         (dates.parse_date, {"20200229": date(2020, 2, 29), "2020/01/02": date(2020, 1, 2), "2019-02-29": None}),
         (dates.parse_date, {"2020-1-2": None, "2020-01/02": None, " 20200102": None}),
-        (dates.calendar_parts, {"2021-01-03": {"year": 2021, "month": 1, "month_name": "Jan", "iso_week": 53, "weekday": 6}}),
+        (
+            dates.calendar_parts,
+            {"2021-01-03": {"year": 2021, "month": 1, "month_name": "Jan", "iso_week": 53, "weekday": 6}},
+        ),
         (lambda day: dates.period_label(day, "yyyy.MM", -1), {"2020-02-29": "2019.02"}),
         (lambda code: strings.pad_code(code, 3), {" 20": "020", "1234": "1234"}),
         (lambda part: strings.composite_key([part, F.lit(3)]), {" 12 ": "12|3", None: None}),
@@ -49,8 +55,15 @@ def test_expressions(spark, function, cases):
 
 def test_vector_expressions(spark):
     a, b = arrays.doubles([3, 4]), arrays.doubles([0, 0])
-    values = [arrays.dot(a, a), arrays.squared_distance(a, b), arrays.cosine_distance(a, a), arrays.cosine_distance(a, b)]
-    assert_rows(spark.range(1).select(*values, arrays.row_mean([F.lit(1), F.lit(None), F.lit(2)])), [(25, 25, 0, None, 1.5)])
+    values = [
+        arrays.dot(a, a),
+        arrays.squared_distance(a, b),
+        arrays.cosine_distance(a, a),
+        arrays.cosine_distance(a, b),
+    ]
+    assert_rows(
+        spark.range(1).select(*values, arrays.row_mean([F.lit(1), F.lit(None), F.lit(2)])), [(25, 25, 0, None, 1.5)]
+    )
     with pytest.raises(PySparkException, match="unknown category 0"):
         spark.range(1).select(arrays.one_hot("id", [1], strict=True)).collect()
 
@@ -91,7 +104,9 @@ def test_running_totals_and_ranks_equal_a_plain_window(spark, keys):
     rows = spark.range(500).selectExpr("id", "if(id % 3 = 0, NULL, id % 7) AS key", "nullif(id % 5, 0) AS value")
     order = [F.desc("value"), F.col("id")]
     window = Window.partitionBy(*keys).orderBy(*order)
-    assert_rows(ranking.running_total(rows, order, "value", "sum", keys), rows.withColumn("sum", F.sum("value").over(window)))
+    assert_rows(
+        ranking.running_total(rows, order, "value", "sum", keys), rows.withColumn("sum", F.sum("value").over(window))
+    )
     expected = rows.select("*", F.count("*").over(Window.partitionBy(*keys)), F.row_number().over(window) - 1)
     assert_rows(ranking.row_index(rows, order, "rank", keys, start=0, group_size="n"), expected)
 
@@ -100,11 +115,13 @@ def test_running_totals_and_ranks_equal_a_plain_window(spark, keys):
 def test_quantiles_are_exact_by_every_route(spark, options):
     rows = spark.range(90_000).selectExpr(
         "CASE WHEN id < 3 THEN id WHEN id < 7 THEN 3 WHEN id < 10007 THEN 4 WHEN id < 30000 THEN 5 END AS key",
-        "CASE WHEN id = 0 THEN double('nan') WHEN id BETWEEN 10007 AND 29999 THEN id % 4 ELSE exp(5 * sin(id)) END AS x",
+        "CASE WHEN id = 0 THEN double('nan') WHEN key = 5 THEN id % 4 ELSE exp(5 * sin(id)) END AS x",
     )
     levels = {"low": 0.0, "q1": 0.25, "near": 0.2501, "median": 0.5, "cut": 0.995, "top": 1.0}
     groups = rows.toPandas().dropna(subset="x").groupby("key", dropna=False)
-    expected = [(None if math.isnan(key) else int(key), *np.quantile(own.x, list(levels.values()))) for key, own in groups]
+    expected = [
+        (None if math.isnan(key) else int(key), *np.quantile(own.x, list(levels.values()))) for key, own in groups
+    ]
     assert_rows(quantiles.group_quantiles(rows, ["key"], "x", levels, **options), expected, rel=1e-12)
 
 

@@ -51,7 +51,9 @@ def test_a_cycle_can_be_rerun_without_changing_its_tables(spark, output):
         assert_rows(flags, [(1, 1, 1, 1, 0), (2, 0, 1, 0, 1), (3, 0, 0, 0, 0), (4, 0, 0, 1, 1), (5, 1, 1, 0, 0)])
         history = outputs["fund_history"].select("fund", "status", "gate_passed")
         assert_rows(history, [(1001, "both", False), (7777, "roster_only", False)])
-        assert_rows(outputs["prior_tracked"].drop("fund", "as_of"), [(2, "2022.12", "B,b", 5.0), (4, "2022.12", "", 1.0)])
+        assert_rows(
+            outputs["prior_tracked"].drop("fund", "as_of"), [(2, "2022.12", "B,b", 5.0), (4, "2022.12", "", 1.0)]
+        )
         assert read_period(spark, f"{output}/snapshots/holdings", "2022.12", years_back=1).count() == len(HOLDINGS)
         assert spark.read.csv(f"{output}/extracts/report/batch=1", header=True).count() == 5
 
@@ -64,7 +66,13 @@ def test_strict_mode_names_the_missing_fund_and_records_nothing(spark, output):
 
 def test_an_absent_month_counts_as_a_share_of_zero(spark):
     november = date(2021, 11, 3)
-    rows = [holding(1, 1, -1), holding(2, 1, -1), holding(3, 1, 12), holding(2, 1, -1, price_date=november), holding(3, 1, 3, price_date=november)]
+    rows = [
+        holding(1, 1, -1),
+        holding(2, 1, -1),
+        holding(3, 1, 12),
+        holding(2, 1, -1, price_date=november),
+        holding(3, 1, 3, price_date=november),
+    ]
     assert_rows(Cycle(*tables(spark, rows)).accounts.select("account", "max_share"), [(1, 0.0), (2, -0.1), (3, 1.5)])
 
 
@@ -75,7 +83,13 @@ def test_report_columns_follow_the_report_date():
 
 
 def test_batches_close_on_weight_count_and_group(spark):
-    funds = [("X", 1, 30_000), ("X", 2, 29_999), ("X", 3, 1), ("X", 4, 70_000), *[("Y", fund, 5) for fund in range(5, 9)]]
+    funds = [
+        ("X", 1, 30_000),
+        ("X", 2, 29_999),
+        ("X", 3, 1),
+        ("X", 4, 70_000),
+        *[("Y", fund, 5) for fund in range(5, 9)],
+    ]
     items = spark.createDataFrame(funds[::-1], "kind string, fund int, accounts bigint")
     packed = assign_batches(items, "kind", "fund", "accounts", 60_000, 3).orderBy("fund")
     assert [row.batch for row in packed.collect()] == [1, 1, 2, 3, 4, 4, 4, 5]

@@ -100,7 +100,8 @@ def test_odd_markup(spark, tmp_path):
     # A made-up page with every quote style, decoys, and a table without end tags.
     markup = """<A title="href='no'>" HREF='/one/'>1</A><a data-href="no" href=two>2</a><abbr href="no"><a href="">
         <script>"<a href='no'>"</script><a href="https://h.example.org/no"><a href = "http://h.example/three">
-        <TBODY><tr><td>head<tr><th>skip<tr><th>x<TD class=c> a<b>&amp;lt;</b>\n<td>b<tr><td></table><tbody><tr><tr><td>no"""
+        <TBODY><tr><td>head<tr><th>skip<tr><th>x<TD class=c> a<b>&amp;lt;</b>\n<td>b<tr><td></table>
+        <tbody><tr><tr><td>no"""
     folder = write_tables(tmp_path, stored_files=uploads("site", {"https://h.example": markup}))
     targets = ["https://h.example/one", "https://h.example/two", "https://h.example", "http://h.example/three"]
     assert_rows(sites.site_link_graph(spark, folder).select("target"), zip(targets))
@@ -154,7 +155,8 @@ def test_site_chunks_keep_every_sentence_that_fits(spark, medium):
     stored = current_payloads(medium, "site")
     chunks = sites.site_index_build(spark, medium).orderBy("chunk_no").toPandas()
     assert set(chunks.url) == {row.url for row in sites.site_crawl(spark, medium).collect()}
-    assert chunks.n_tokens.tolist() == [len(text.split()) for text in chunks.chunk_text] and chunks.n_tokens.max() <= 500
+    assert chunks.n_tokens.tolist() == [len(text.split()) for text in chunks.chunk_text]
+    assert chunks.n_tokens.max() <= 500
     for url, own in chunks.groupby("url"):
         text = page_text(url, stored[url].decode())
         fitting = ". ".join(sentence for sentence in text.split(". ") if len(sentence.split()) <= 500) + "."
@@ -173,7 +175,9 @@ def test_site_contexts_fill_the_budget_in_rank_order(spark, medium):
 
 
 def test_a_context_may_use_the_budget_exactly(spark):
-    hits = spark.createDataFrame([(1, 1, "a", 900), (1, 2, "b", 892), (1, 3, "c", 1)], "id int, rank_no int, chunk_text string, n_tokens int")
+    hits = spark.createDataFrame(
+        [(1, 1, "a", 900), (1, 2, "b", 892), (1, 3, "c", 1)], "id int, rank_no int, chunk_text string, n_tokens int"
+    )
     assert_rows(pack_context(hits, ["id"], 1800), [(1, 2, 1800, "a\n\n###\n\nb")])
 
 
@@ -208,7 +212,13 @@ def test_paper_contexts_quote_the_four_nearest(spark, medium, passages):
     store, expected = {row: vector(row.chunk_text) for row in passages}, []
     for item, question in rows_in(duck(medium, "FROM benchmark")):
         hits = [row for row, _ in ranked(question, store)]
-        expected.append((item, 4, "".join(f"[Quote from {hits[i].title or 'Document'}] {hits[i].chunk_text}\n" for i in (1, 3, 2, 0))))
+        expected.append(
+            (
+                item,
+                4,
+                "".join(f"[Quote from {hits[i].title or 'Document'}] {hits[i].chunk_text}\n" for i in (1, 3, 2, 0)),
+            )
+        )
     assert_rows(papers.paper_question_answering(spark, medium).drop("answer"), expected)
 
 
@@ -227,11 +237,15 @@ def test_catalog_lists_every_paper_once(spark, medium, passages):
 
 
 def test_pairs_are_two_different_fresh_chunks(spark, medium, passages):
-    published = {path: paper.get("metadata", {}).get("published", "") for path, paper in readable_papers(medium).items()}
+    published = {
+        path: paper.get("metadata", {}).get("published", "") for path, paper in readable_papers(medium).items()
+    }
     fresh = {row[:2]: row.chunk_text for row in passages if published[row.file_path] > "2023-03-02"}
     pairs = evaluation.fresh_chunk_pairs(spark, medium).orderBy("pair_no").collect()
     assert [pair[:2] for pair in pairs] == [(number, len(fresh)) for number in range(1, 6)]
-    assert all(pair[2:4] != pair[4:6] and fresh[pair[2:4]] in pair.prompt and fresh[pair[4:6]] in pair.prompt for pair in pairs)
+    assert all(
+        pair[2:4] != pair[4:6] and fresh[pair[2:4]] in pair.prompt and fresh[pair[4:6]] in pair.prompt for pair in pairs
+    )
 
 
 def test_failed_generations_are_reported_and_exchanges_remembered(spark, medium, output):
@@ -243,7 +257,9 @@ def test_failed_generations_are_reported_and_exchanges_remembered(spark, medium,
     store = papers.run_paper_store(spark, read_table(spark, medium, "stored_files"), output)["store"]
     assert {row.kind for row in store.collect()} == {"passage", "catalog", "metadata"}
     # Made-up questions: one that the generator fails on, one without words, and one without text.
-    questions = make_table(spark, "benchmark", [{"item_id": 1, "text": "refuse this"}, {"item_id": 2, "text": "??"}, {"item_id": 3}])
+    questions = make_table(
+        spark, "benchmark", [{"item_id": 1, "text": "refuse this"}, {"item_id": 2, "text": "??"}, {"item_id": 3}]
+    )
     outputs = papers.run_paper_answers(spark, store, questions, output, Models(generator=moody))
     assert_rows(outputs["answers"].select("item_id", "n_hits", "answer"), [(1, 4, ""), (2, 0, "fine"), (3, 0, "fine")])
     assert_rows(outputs["failures"], [(1, "TimeoutError: no reply")])
@@ -263,7 +279,9 @@ def test_retrieval_beats_answering_unaided(spark, medium):
 
 def test_malformed_questions_are_misses(spark, medium, output):
     models = Models(examiner=lambda prompt: "no blank line", judge=lambda prompt: "[2]")
-    outputs = evaluation.run_evaluation(spark, read_table(spark, medium, "stored_files"), output, models, 3, date(2020, 1, 1))
+    outputs = evaluation.run_evaluation(
+        spark, read_table(spark, medium, "stored_files"), output, models, 3, date(2020, 1, 1)
+    )
     assert_rows(outputs["scores"], [(route, 3, 3, 0, 0.0, False) for route in ("basic", "retrieval")])
 
 
@@ -271,9 +289,17 @@ def test_logged_runs_are_scored(spark, tmp_path):
     # Made-up logs, with lines and a file that are damaged on purpose.
     good = {"route": "rag", "pair": "q\n\na", "verdict": "so [2]"}
     entries = [good, good, good, good | {"pair": "q\na"}, good | {"verdict": None}, good | {"route": None}, [good]]
-    lines = [*map(json.dumps, entries), json.dumps(good)[:-1], json.dumps(good) + " x", "", json.dumps(good | {"route": "RAG"})]
+    lines = [
+        *map(json.dumps, entries),
+        json.dumps(good)[:-1],
+        json.dumps(good) + " x",
+        "",
+        json.dumps(good | {"route": "RAG"}),
+    ]
     log = gzip.compress("\n".join(lines).encode())
-    folder = write_tables(tmp_path, stored_files=uploads("evals", {"/whole": log, "/cut": log[:-4], "/plain": lines[0]}))
+    folder = write_tables(
+        tmp_path, stored_files=uploads("evals", {"/whole": log, "/cut": log[:-4], "/plain": lines[0]})
+    )
     expected = [("/whole", "rag", 5, 1, 3, 0.6, False), ("/whole", "RAG", 1, 0, 1, 1.0, True)]
     assert_rows(evaluation.judge_score_summary(spark, folder), expected)
 
@@ -281,12 +307,18 @@ def test_logged_runs_are_scored(spark, tmp_path):
 def test_nearest_documents(spark, data_dir):
     store = {doc_id: vector(text) for doc_id, text in rows_in(duck(data_dir, "SELECT doc_id, text FROM documents"))}
     questions = rows_in(duck(data_dir, "FROM benchmark"))
-    expected = [(item, rank, *hit) for item, text in questions for rank, hit in enumerate(ranked(text, store)[:4], start=1)]
+    expected = [
+        (item, rank, *hit) for item, text in questions for rank, hit in enumerate(ranked(text, store)[:4], start=1)
+    ]
     assert_rows(search.question_nearest_documents(spark, data_dir), expected)
 
 
 def test_memory_and_history(spark, data_dir):
-    turns = rows_in(duck(data_dir, "FROM conversations WHERE text IS NOT NULL AND role IN ('user', 'assistant') ORDER BY role, text"))
+    turns = rows_in(
+        duck(
+            data_dir, "FROM conversations WHERE text IS NOT NULL AND role IN ('user', 'assistant') ORDER BY role, text"
+        )
+    )
     kept, stored = {}, []
     for conv, turn, role, text in turns:
         memory = f"{'User' if role == 'user' else 'Agent'} previously responded with {text}"
@@ -313,7 +345,9 @@ def test_blocks_do_not_change_exact_neighbours(spark, block_rows):
         return [(i, j, distance, rank) for rank, (distance, j) in enumerate(order[:3], start=1)]
 
     keyed = nearest_others(rows, "id", 3, metrics.squared_euclidean, ["key"], block_rows).drop("key")
-    assert_rows(keyed, [hit for i in range(60) for hit in best(i, [j for j in range(60) if j != i and keys[j] == keys[i]])])
+    assert_rows(
+        keyed, [hit for i in range(60) for hit in best(i, [j for j in range(60) if j != i and keys[j] == keys[i]])]
+    )
     store = rows.select("id", "vector").toDF("other", "vector")
     unkeyed = nearest(rows.drop("key"), store, 3, metrics.squared_euclidean, block_rows=block_rows)
     assert_rows(unkeyed, [hit for i in range(60) for hit in best(i, range(60))])

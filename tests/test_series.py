@@ -111,7 +111,9 @@ def test_residual_diagnostics(spark, data_dir):
         standardized = residuals / residuals.std(ddof=1)
         ranks = standardized.round(9).argsort(kind="stable").argsort() + 1
         for week, z, rank in zip(weeks.week_start[1:], standardized, ranks):
-            expected.append((name, week, z, NormalDist().inv_cdf(rank / len(y)), acf(residuals, 1), acf(residuals**2, 1)))
+            expected.append(
+                (name, week, z, NormalDist().inv_cdf(rank / len(y)), acf(residuals, 1), acf(residuals**2, 1))
+            )
     assert_rows(diagnostics.sales_residual_diagnostics(spark, data_dir), expected)
 
 
@@ -156,7 +158,9 @@ def test_decomposition_and_adjustment(spark, data_dir):
 def test_decomposition_recovers_a_planted_season(spark, season):
     rows = [(None, t, 2.0 * t - 9 + season[t % len(season)]) for t in range(13)] + [("short", 0, 1.0)]
     long = spark.createDataFrame(rows, "id string, t int, y double")
-    found = seasonal_decompose(long, ["id"], "t", "y", len(season)).select("model", "t", "trend", "seasonal", "residual")
+    found = seasonal_decompose(long, ["id"], "t", "y", len(season)).select(
+        "model", "t", "trend", "seasonal", "residual"
+    )
     assert_rows(found, [("additive", t, 2.0 * t - 9, season[t % len(season)], 0) for t in range(13)])
 
 
@@ -183,9 +187,13 @@ def test_perfect_stretches_have_no_trend(spark):
 def test_weekly_decomposition_has_a_yearly_trend_and_gives_back_the_series(spark, medium):
     parts = diagnostics.sales_seasonal_decomposition(spark, medium).where("model = 'additive'").orderBy("week_start")
     for (_, found), (_, weeks) in zip(parts.toPandas().groupby("manufacturer"), weekly(medium), strict=True):
-        assert found.trend.to_numpy()[26:-26] == pytest.approx(np.convolve(weeks.shipped, [0.5, *[1] * 51, 0.5], "valid") / 52)
+        assert found.trend.to_numpy()[26:-26] == pytest.approx(
+            np.convolve(weeks.shipped, [0.5, *[1] * 51, 0.5], "valid") / 52
+        )
         assert found.seasonal.to_numpy()[52:] == pytest.approx(found.seasonal.to_numpy()[:-52])
-        assert (found.trend + found.seasonal + found.residual).to_numpy() == pytest.approx(weeks.shipped.to_numpy(), abs=1e-7)
+        assert (found.trend + found.seasonal + found.residual).to_numpy() == pytest.approx(
+            weeks.shipped.to_numpy(), abs=1e-7
+        )
 
 
 def test_bank_granger_tests(spark, data_dir):

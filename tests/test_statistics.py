@@ -166,13 +166,16 @@ def test_approximate_quantiles_are_within_a_thousandth_in_rank(spark, large):
     for measure, permille, n, estimate in found:
         values = table[measure][np.isfinite(table[measure])].to_numpy()
         assert n == len(values) and estimate in values
-        assert (values < estimate).mean() <= (permille + 1) / 1000 and (values <= estimate).mean() >= (permille - 1) / 1000
+        assert (values < estimate).mean() <= (permille + 1) / 1000
+        assert (values <= estimate).mean() >= (permille - 1) / 1000
 
 
 def test_summaries_of_degenerate_groups(spark):
     rows = grouped(spark, {1: [4, 4], 2: [None, math.nan], None: [1, 2, 3, 4, 100]})
     profile = describe(rows, ["g"], ["x"]).select("g", "n", "n_missing", "median", "std", F.isnull("skew"))
-    assert_rows(profile, [(1, 2, 0, 4.0, 0.0, True), (2, 0, 2, None, None, True), (None, 5, 0, 3.0, 1902.5**0.5, False)])
+    assert_rows(
+        profile, [(1, 2, 0, 4.0, 0.0, True), (2, 0, 2, None, None, True), (None, 5, 0, 3.0, 1902.5**0.5, False)]
+    )
     assert_rows(histogram(rows.where("g = 1"), ["g"], "x"), [(1, 0, 1, 4.0, 0.0, 2, None)])
     assert_rows(histogram(rows, [], "x", bins=2).select("bin_no", "n_values"), [(0, 6), (1, 1)])
     assert_rows(box_summary(rows, ["g"], "x").where("g IS NULL"), [(None, 5, 2.0, 3.0, 4.0, 1.0, 4.0, 1)])

@@ -32,13 +32,21 @@ def arrive(spark, tmp_path):
 
 
 def test_the_mirror_keeps_the_newest_and_among_equals_the_first(arrive, output):
-    arrive("stored_files", uploads("x", {"/d/a.csv": "first", "/d/b.CSV": "later id", "/d/c.txt": "", "/e.csv": ""}, 10, day=5))
+    arrive(
+        "stored_files",
+        uploads("x", {"/d/a.csv": "first", "/d/b.CSV": "later id", "/d/c.txt": "", "/e.csv": ""}, 10, day=5),
+    )
     run_sync(arrive("stored_files", []), output, "/d/", ".csv")
     run_sync(arrive("stored_files", uploads("x", {"/d/a.csv": "stale"}, 20, day=4)), output, "/d/", ".csv")
-    stream = arrive("stored_files", uploads("x", {"/d/a.csv": "same time"}, 30, day=5) + uploads("x", {"/d/b.CSV": "lower id"}, 1, day=5))
+    stream = arrive(
+        "stored_files",
+        uploads("x", {"/d/a.csv": "same time"}, 30, day=5) + uploads("x", {"/d/b.CSV": "lower id"}, 1, day=5),
+    )
     outputs = run_sync(stream, output, "/d/", ".csv")
     assert_rows(outputs["files"].select("file_id", "payload"), [(10, b"first"), (1, b"lower id")])
-    assert_rows(outputs["outcomes"].select("file_id", "accepted"), [(10, True), (11, True), (20, False), (30, False), (1, True)])
+    assert_rows(
+        outputs["outcomes"].select("file_id", "accepted"), [(10, True), (11, True), (20, False), (30, False), (1, True)]
+    )
 
 
 def test_an_interrupted_batch_is_taken_again_in_full(arrive, output):
@@ -82,13 +90,21 @@ def test_late_sales_update_their_week_once(arrive, output):
     stream = arrive("daily_sales", [sale(sunday, " (1,000)"), sale(sunday, "(-1)")])
     for _ in range(2):
         weeks = run_weekly_stream(stream, output).select("week_start", "n_rows", "ordered")
-        assert_rows(weeks, [(date(2024, 1, 1), 3, Decimal("234.50")), (monday, 1, Decimal(5)), (date(2029, 1, 1), 1, Decimal(0))])
+        assert_rows(
+            weeks,
+            [(date(2024, 1, 1), 3, Decimal("234.50")), (monday, 1, Decimal(5)), (date(2029, 1, 1), 1, Decimal(0))],
+        )
 
 
 def test_each_turn_is_remembered_once(arrive, output):
     # Made-up chat turns.
-    turns = [{"conv_id": 1, "role": role, "text": text} for role, text in [("user", "hi"), ("User", "no"), ("assistant", None)]]
+    turns = [
+        {"conv_id": 1, "role": role, "text": text}
+        for role, text in [("user", "hi"), ("User", "no"), ("assistant", None)]
+    ]
     run_memory_stream(arrive("conversations", turns), output)
     stream = arrive("conversations", turns)
     for _ in range(2):
-        assert_rows(run_memory_stream(stream, output).drop("embedding"), [(1, None, "User previously responded with hi")] * 2)
+        assert_rows(
+            run_memory_stream(stream, output).drop("embedding"), [(1, None, "User previously responded with hi")] * 2
+        )

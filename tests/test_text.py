@@ -12,7 +12,11 @@ import pytest
 
 from tallyloom.operators.text.lexicon import lexicon_sentiment
 from tallyloom.plans.reviews import corpus
-from tallyloom.plans.reviews.sentiment import review_frequent_terms, review_sentiment_classifier, run_sentiment_classifier
+from tallyloom.plans.reviews.sentiment import (
+    review_frequent_terms,
+    review_sentiment_classifier,
+    run_sentiment_classifier,
+)
 from tallyloom.plans.reviews.topics import review_topic_model
 from tests.helpers import assert_rows, duck, make_table, rows_in, write_tables
 
@@ -50,8 +54,12 @@ def tokenized_reviews(data_dir) -> list[dict]:
             text = "".join(filter(str.isascii, unicodedata.normalize("NFKD", review["review_text"])))
             text = html.unescape(re.sub(r"<[a-zA-Z/!][^>]*>", " ", text)).lower()
             text = re.sub("[a-z']+", lambda word: details.get(("contraction", word[0])) or word[0], text)
-            lemmas = [details.get(("lemma", token)) or token for token in re.findall("[a-z0-9]+", text.replace("'", ""))]
-            review["tokens"] = [token for token in lemmas if ("stopword", token) not in details and re.search("[a-z]", token)]
+            lemmas = [
+                details.get(("lemma", token)) or token for token in re.findall("[a-z0-9]+", text.replace("'", ""))
+            ]
+            review["tokens"] = [
+                token for token in lemmas if ("stopword", token) not in details and re.search("[a-z]", token)
+            ]
             review["terms"] = [token for token in review["tokens"] if len(token) > 1]
     return reviews
 
@@ -64,7 +72,9 @@ def first_reviews_by_category(data_dir) -> dict[str, list[dict]]:
 
 
 def test_normalization(spark, data_dir):
-    expected = [(r["review_id"], " ".join(r["tokens"]), len(r["tokens"])) for r in tokenized_reviews(data_dir) if "tokens" in r]
+    expected = [
+        (r["review_id"], " ".join(r["tokens"]), len(r["tokens"])) for r in tokenized_reviews(data_dir) if "tokens" in r
+    ]
     assert_rows(corpus.review_text_normalization(spark, data_dir), expected)
 
 
@@ -86,7 +96,13 @@ def test_normalization_of_odd_texts_from_json_lines(spark, tmp_path):
 
 
 def test_boosters_and_negations_have_a_limited_reach(spark):
-    cases = {"VERY good": 2.293, "very x good": 2, "isn’t x very good": -0.74 * 2.293, "isn't x y z good": 2, "very meh odd": 0}
+    cases = {
+        "VERY good": 2.293,
+        "very x good": 2,
+        "isn’t x very good": -0.74 * 2.293,
+        "isn't x y z good": 2,
+        "very meh odd": 0,
+    }
     documents = spark.createDataFrame(list(enumerate([*cases, ""])), "id int, text string")
     found = lexicon_sentiment(documents, corpus.word_lists(make_table(spark, "lookup_lists", LISTS))).drop("polarity")
     assert_rows(found, [(i, 1, s / math.sqrt(s * s + 15)) for i, s in enumerate(cases.values())] + [(5, 0, 0.0)])
@@ -150,7 +166,8 @@ def test_topics_separate_planted_vocabularies(spark, tmp_path):
     themes = ["heel lace sole toe", "cream scent skin tube"]
     reviews = [{"review_id": i, "category": "c", "product": str(i), "review_text": themes[i % 2]} for i in range(60)]
     reviews.append({"review_id": 99, "category": "wordless", "review_text": "1 2 3"})
-    rows = review_topic_model(spark, write_tables(tmp_path, reviews=reviews, lookup_lists=[])).where("rank_no <= 4").toPandas()
+    folder = write_tables(tmp_path, reviews=reviews, lookup_lists=[])
+    rows = review_topic_model(spark, folder).where("rank_no <= 4").toPandas()
     assert {" ".join(sorted(words.term)) for _, words in rows.groupby("topic")} == set(themes)
 
 
