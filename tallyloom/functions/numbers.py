@@ -67,7 +67,7 @@ def _without_formatting(text: ColumnOrName) -> Column:
 
 
 def parse_price(text: ColumnOrName, data_type: str = "decimal(28,6)") -> Column:
-    """A displayed price such as `$1,250.00` as a number."""
+    """A displayed price such as `$1,250.00` as a number; null for other text and on overflow."""
     return parse_decimal(_without_formatting(text), data_type)
 
 

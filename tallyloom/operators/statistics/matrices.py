@@ -1,6 +1,8 @@
 """Summaries of many numeric columns at once, whose size depends on the columns and not on the rows."""
 
+import math
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -9,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions import ColumnOrName, as_column
-from tallyloom.functions.batches import matrices_by, to_matrix, to_vectors
+from tallyloom.functions.batches import matrices_by, to_matrix
 from tallyloom.functions.numbers import safe_ratio
 from tallyloom.operators.columns import melt_measures, with_blank_row
 from tallyloom.runtime import task_count
@@ -31,20 +33,20 @@ def triangular_factor(df: DataFrame, vector: ColumnOrName, width: int) -> np.nda
     data. Factors merge by stacking them and decomposing again, so tasks reduce their rows in a tree.
     """
 
-    def merge(*blocks: np.ndarray) -> np.ndarray:
-        return np.linalg.qr(np.vstack([np.zeros((width + 1, width + 1)), *blocks]), mode="r")
+    def merge(factor: np.ndarray, entries: pa.Array) -> np.ndarray:
+        return np.linalg.qr(np.vstack([factor, to_matrix(entries).reshape(-1, width + 1)]), mode="r")
 
     def reduce_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        factor = merge()
-        for batch in batches:
-            factor = merge(factor, to_matrix(batch["row"]))
-        yield pa.record_batch({"row": to_vectors(factor)})
-
-    rows = df.select(F.array_prepend(as_column(vector).cast("array<double>"), 1.0).alias("row"))
-    partial = rows.mapInArrow(reduce_rows, "row array<double>")
-    mergers = int(task_count(df.sparkSession) ** 0.5)
-    merged = partial.repartition(mergers).mapInArrow(reduce_rows, "row array<double>").toArrow()
-    return merge(to_matrix(merged["row"])) if merged.num_rows else merge()
+        factor = reduce(merge, (batch["entries"] for batch in batches), nothing)
+        # A factor travels as one row, so that parts from different attempts of a task are never mixed.
+        yield pa.record_batch({"entries": [factor.ravel()]})
+
+    nothing, schema = np.zeros((width + 1, width + 1)), "entries array<double>"
+    rows = df.select(F.array_prepend(as_column(vector).cast("array<double>"), 1.0).alias("entries"))
+    factors = rows.mapInArrow(reduce_rows, schema).withColumn("task", F.spark_partition_id())
+    mergers = math.isqrt(task_count(df.sparkSession))
+    merged = factors.repartition(mergers, "task").mapInArrow(reduce_rows, schema).toArrow()
+    return merge(nothing, merged["entries"]) if merged.num_rows else nothing
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str], group: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """What every job needs from the cluster: durable scratch space, parallelism and size checks."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -23,6 +24,10 @@ class ControlError(ValueError):
     """A control total, a row count or a completeness gate does not hold."""
 
 
+def _on_cluster(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] != "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`.
 
@@ -32,7 +37,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.split("[")[0] != "local":
+    if _on_cluster(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyloom-"))
     return context.getCheckpointDir()
@@ -70,8 +75,12 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 def task_count(spark: SparkSession, rows: int = 0, rows_per_task: int = 500_000) -> int:
-    """Enough tasks to use every core, and to keep each below `rows_per_task` of the given rows."""
-    return max(spark.sparkContext.defaultParallelism, -(-rows // rows_per_task))
+    """Enough tasks to use every core, and to keep each below `rows_per_task` of the given rows.
+
+    A cluster may not have started its executors yet, so there the number of shuffle partitions counts too.
+    """
+    planned = int(spark.conf.get("spark.sql.shuffle.partitions")) if _on_cluster(spark) else 1
+    return max(spark.sparkContext.defaultParallelism, planned, math.ceil(rows / rows_per_task))
 
 
 def distribute(df: DataFrame, *keys: str) -> DataFrame:

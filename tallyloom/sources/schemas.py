@@ -65,7 +65,7 @@ TURNS = "conv_id bigint, turn bigint, role string, text string"
 QUESTIONS = "item_id bigint, text string"
 
 TABLES = {
-    "ar_ledger": LEDGER,
+    "ar_ledger": f"{LEDGER}, reporting_entity string, aging_bucket string",
     "ar_lines": INVOICE_LINES,
     "service_rates": SERVICE_RATES,
     "lookup_lists": LOOKUP_LISTS,

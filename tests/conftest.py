@@ -11,6 +11,8 @@ from tallyloom.session import build_session
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        # Most stages run once on a few rows, so the JVM's optimizing compiler would cost more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
         # Keep several partitions even for tiny inputs, so that work which crosses partitions is exercised.

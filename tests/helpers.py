@@ -3,7 +3,8 @@
 import io
 import math
 import zipfile
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
@@ -118,6 +119,17 @@ def assert_rows(found, expected, rel: float = 1e-9, tolerance: float = 1e-9) ->
         assert _close(found_row, expected_row, rel, tolerance), f"{found_row} differs from {expected_row}"
 
 
+def run_side_by_side(action: Callable[[str], object], names: Iterable[str]) -> dict[str, Future]:
+    """The finished action for each name. A failure is raised only when that name's result is asked for."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(action, name) for name in names}
+
+
+def selected_names(request) -> set[str]:
+    """The values of the parameter `name` among the tests of this module that are going to run."""
+    return {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+
+
 def plan_of(df: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         df.explain("formatted")

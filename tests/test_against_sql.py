@@ -5,16 +5,25 @@ import re
 import pytest
 
 from tallyloom.plans.catalog import named_queries, sql_statements
-from tests.helpers import assert_rows, duck, plan_of
+from tests.helpers import assert_rows, duck, plan_of, run_side_by_side, selected_names
 
 QUERIES = {name: query for name, query in named_queries().items() if name in sql_statements()}
 # Absolute tolerances for results that are far smaller than 1, or are differences of large amounts.
 TOLERANCES = {"net_asset_density": 1e-18, "weekly_sales_features": 1e-7, "allocation_control_totals": 1e-6}
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    def run(name):
+        result = QUERIES[name](spark, data_dir)
+        return result, result.toArrow()
+
+    return run_side_by_side(run, selected_names(request))
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(spark, data_dir, name):
-    found, expected = QUERIES[name](spark, data_dir), duck(data_dir, name)
-    assert found.columns == expected.column_names
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(found))
+def test_query_matches_its_sql(results, data_dir, name):
+    (result, found), expected = results[name].result(), duck(data_dir, name)
+    assert found.column_names == expected.column_names
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
     assert_rows(found, expected, tolerance=TOLERANCES.get(name, 1e-9))

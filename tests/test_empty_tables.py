@@ -4,7 +4,7 @@ import pytest
 
 from tallyloom.plans.catalog import named_queries
 from tallyloom.sources.schemas import TABLES
-from tests.helpers import write_tables
+from tests.helpers import run_side_by_side, selected_names, write_tables
 
 # The queries whose rows are fixed by their layout rather than by the data.
 FIXED_ROWS = {
@@ -24,10 +24,11 @@ FIXED_ROWS = {
 
 
 @pytest.fixture(scope="module")
-def empty_folder(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLES, []))
+def results(request, spark, tmp_path_factory):
+    folder, queries = write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLES, [])), named_queries()
+    return run_side_by_side(lambda name: queries[name](spark, folder).collect(), selected_names(request))
 
 
 @pytest.mark.parametrize("name", named_queries())
-def test_query_runs_on_empty_tables(spark, empty_folder, name):
-    assert len(named_queries()[name](spark, empty_folder).collect()) == FIXED_ROWS.get(name, 0)
+def test_query_runs_on_empty_tables(results, name):
+    assert len(results[name].result()) == FIXED_ROWS.get(name, 0)
