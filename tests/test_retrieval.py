@@ -5,8 +5,10 @@ import html
 import json
 import re
 import zlib
+from contextlib import suppress
 from datetime import date
 from html.parser import HTMLParser
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -201,11 +203,30 @@ def passages(spark, medium):
     return papers.paper_store_build(spark, medium).orderBy("file_path", "chunk_no").collect()
 
 
-def test_passages_are_consecutive_parts_of_the_text_before_the_bibliography(medium, passages):
-    sources, start = readable_papers(medium), -1
-    for path, number, title, text in passages:
-        start = sources[path]["text"].split("References")[0].index(text, start + 1 if number else 0)
-        assert 200 < len(text) <= 1000 and title == sources[path].get("metadata", {}).get("title")
+def plain_chunks(text: str, separators: list[str]) -> list[str]:
+    """Recursive chunking by positions in the text, without any bookkeeping of lengths."""
+    while separators and separators[0] not in text:
+        separators = separators[1:]
+    breaks = [match.start() for match in re.finditer(re.escape(separators[0]) if separators else "", text)]
+    chunks, starts = [], []
+    for start, end in pairwise(sorted({0, *breaks, len(text)})):
+        if starts and (end - starts[0] > 1000 or end - start >= 1000):
+            chunks.append(text[starts[0] : start])
+            starts = [earlier for earlier in starts if start - earlier <= 100 and end - earlier <= 1000]
+        if end - start >= 1000:
+            chunks += plain_chunks(text[start:end], separators[1:])
+        else:
+            starts.append(start)
+    return chunks + [text[first:] for first in starts[:1]]
+
+
+def test_passages_match_plain_chunking(spark, large):
+    expected = []
+    for path, paper in readable_papers(large).items():
+        chunks = plain_chunks(paper.get("text", "").split("References")[0], ["\n\n", "\n", ".", ";", ",", " "])
+        kept = [chunk.strip() for chunk in chunks if len(chunk.strip()) > 200]
+        expected += [(path, number, paper.get("metadata", {}).get("title"), text) for number, text in enumerate(kept)]
+    assert_rows(papers.paper_store_build(spark, large), expected)
 
 
 def test_paper_contexts_quote_the_four_nearest(spark, medium, passages):
@@ -304,6 +325,19 @@ def test_logged_runs_are_scored(spark, tmp_path):
     assert_rows(evaluation.judge_score_summary(spark, folder), expected)
 
 
+def test_stored_runs_match_scoring_each_log_in_turn(spark, large):
+    points = {}
+    for path, payload in current_payloads(large, "evals").items():
+        with suppress(EOFError):
+            for line in gzip.decompress(payload).splitlines():
+                with suppress(ValueError):
+                    entry = json.loads(line)
+                    won = "[2]" in (entry["verdict"] or "") if "\n\n" in (entry["pair"] or "") else None
+                    points.setdefault((path, entry["route"]), []).append(won)
+    expected = [(*run, len(own), own.count(None), own.count(True)) for run, own in points.items() if run[1]]
+    assert_rows(evaluation.judge_score_summary(spark, large).drop("score", "passed"), expected)
+
+
 def test_nearest_documents(spark, data_dir):
     store = {doc_id: vector(text) for doc_id, text in rows_in(duck(data_dir, "SELECT doc_id, text FROM documents"))}
     questions = rows_in(duck(data_dir, "FROM benchmark"))
