@@ -6,17 +6,17 @@ Documents have a `text` column. Their other columns have to identify them, and a
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions import present
+from tallyloom.functions.arrays import ordered_list
 from tallyloom.functions.numbers import label_by_threshold, parse_number, total
 from tallyloom.functions.text import plain_text, tokenize
 from tallyloom.operators.columns import union_by_name
 from tallyloom.operators.joins import flag_matches, join_lookup
-from tallyloom.runtime import collect_bounded, spread
+from tallyloom.runtime import spread
 
-MAX_CONTRACTIONS = 10_000
 # Hutto and Gilbert (2014): a booster's push, a negation's factor and reach, and the score's normalizer.
 BOOST, NEGATION, NEGATION_REACH, NORMALIZER = 0.293, -0.74, 3, 15
 
@@ -37,13 +37,23 @@ def _replacements(entries: DataFrame) -> DataFrame:
     return entries.where(present("term", "detail")).groupBy("term").agg(F.min("detail").alias("replacement"))
 
 
-def expand_contractions(text: Column, contractions: DataFrame) -> Column:
-    """Replace whole lower-case words such as `isn't` by their long form, then drop all apostrophes."""
-    pairs = collect_bounded(_replacements(contractions), MAX_CONTRACTIONS, "contractions")
-    long_forms = F.from_json(F.lit(json.dumps(dict(pairs))), "map<string, string>")
-    pieces = tokenize(text, "[a-z']+|[^a-z']+")
-    expanded = F.transform(pieces, lambda piece: F.coalesce(F.try_element_at(long_forms, piece), piece))
-    return F.replace(F.array_join(expanded, ""), F.lit("'"))
+def expand_contractions(documents: DataFrame, contractions: DataFrame, inline_limit: int = 500) -> DataFrame:
+    """Lower-case each `text`, replace whole words such as `isn't` by their long form, and drop all apostrophes.
+
+    A list of up to `inline_limit` entries becomes a constant in the plan. A longer one is joined.
+    """
+    long_forms, pieces = _replacements(contractions), tokenize(F.lower("text"), "[a-z']+|[^a-z']+")
+    few = long_forms.limit(inline_limit + 1).collect()
+    if len(few) <= inline_limit:
+        lookup = F.from_json(F.lit(json.dumps(dict(few))), "map<string, string>")
+        replaced = F.transform(pieces, lambda piece: F.nvl(F.try_element_at(lookup, piece), piece))
+        expanded = documents.withColumn("text", replaced)
+    else:
+        keys = documents.drop("text").columns
+        long = documents.select(*keys, F.posexplode_outer(pieces).alias("position", "term"))
+        replaced = ordered_list(F.nvl("replacement", "term"), "position")
+        expanded = join_lookup(long, long_forms, ["term"]).groupBy(*keys).agg(replaced.alias("text"))
+    return expanded.withColumn("text", F.replace(F.array_join("text", ""), F.lit("'")))
 
 
 def normalize_corpus(documents: DataFrame, lists: WordLists, letters_only: bool = True) -> DataFrame:
@@ -52,9 +62,8 @@ def normalize_corpus(documents: DataFrame, lists: WordLists, letters_only: bool
     With `letters_only`, tokens without any letter drop as well.
     """
     keys = documents.drop("text").columns
-    plain = spread(documents, *keys).withColumn("text", plain_text("text"))
-    words = tokenize(expand_contractions(F.lower("text"), lists.contraction), "[a-z0-9]+")
-    long = plain.select(*keys, F.posexplode_outer(words).alias("position", "term"))
+    plain = expand_contractions(spread(documents).withColumn("text", plain_text("text")), lists.contraction)
+    long = plain.select(*keys, F.posexplode_outer(tokenize("text", "[a-z0-9]+")).alias("position", "term"))
     lemmas = join_lookup(long, _replacements(lists.lemma), ["term"]).withColumn("term", F.nvl("replacement", "term"))
     lemmas = flag_matches(lemmas, lists.stopword, ["term"], "stop")
     wanted = ~F.col("stop") & (F.col("term").rlike(r"\p{L}") if letters_only else F.col("term").isNotNull())

@@ -42,7 +42,8 @@ def extract_archives(files: DataFrame, keep: Sequence[str], with_content: bool =
     def describe(member: zipfile.ZipInfo, opener: Opener) -> Iterator[dict]:
         yield {"member_bytes": member.file_size, "content": opener().read() if with_content else None}
 
-    return _expand_files(files, keep, _MEMBERS, partial(_visit_members, visit=describe))
+    batch_rows = 1 if with_content else BATCH_ROWS
+    return _expand_files(files, keep, _MEMBERS, partial(_visit_members, visit=describe), batch_rows)
 
 
 def archive_records(files: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -84,7 +85,11 @@ def read_drifting_csv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _expand_files(
-    files: DataFrame, keep: Sequence[str], columns: str, expand: Callable[[bytes], Iterator[dict]]
+    files: DataFrame,
+    keep: Sequence[str],
+    columns: str,
+    expand: Callable[[bytes], Iterator[dict]],
+    batch_rows: int = BATCH_ROWS,
 ) -> DataFrame:
     schema = StructType(files.select(*keep).schema.fields + StructType.fromDDL(columns).fields).toNullable()
     arrow_schema = to_arrow_schema(schema)
@@ -96,7 +101,7 @@ def _expand_files(
             for kept, payload in zip(batch.select(list(keep)).to_pylist(), batch["payload"])
             for row in expand(payload.as_py())
         )
-        for chunk in batched(rows, BATCH_ROWS):
+        for chunk in batched(rows, batch_rows):
             yield pa.RecordBatch.from_pylist(list(chunk), arrow_schema)
 
     return files.select(*keep, "payload").mapInArrow(expand_batches, schema)

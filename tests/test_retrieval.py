@@ -387,6 +387,16 @@ def test_blocks_do_not_change_exact_neighbours(spark, block_rows):
     assert_rows(unkeyed, [hit for i in range(60) for hit in best(i, range(60))])
 
 
+def test_exact_neighbours_among_many_ties_and_a_third_of_copies(spark):
+    points = np.random.default_rng(14).integers(0, 3, (1500, 6))
+    points[::3] = points[0]
+    rows = spark.createDataFrame(list(enumerate(points.tolist())), "id int, vector array<int>")
+    distances = ((points[:, None] - points) ** 2).sum(axis=2) + 1000 * np.eye(1500)
+    best = distances.argsort(axis=1, kind="stable")[:, :2]
+    expected = [(i, j, distances[i, j], rank + 1) for (i, rank), j in np.ndenumerate(best)]
+    assert_rows(nearest_others(rows.coalesce(1), "id", 2, metrics.squared_euclidean), expected)
+
+
 def check_approximate_neighbours(found, points: np.ndarray) -> None:
     ids, ranks, others, distances = map(np.array, zip(*found.collect()))
     assert len(set(zip(ids, others))) == len(ids) == 4 * len(points) and (ids != others).all()

@@ -10,7 +10,7 @@ from collections import Counter
 
 import pytest
 
-from tallyloom.operators.text.lexicon import lexicon_sentiment
+from tallyloom.operators.text.lexicon import expand_contractions, lexicon_sentiment
 from tallyloom.plans.reviews import corpus
 from tallyloom.plans.reviews.sentiment import (
     review_frequent_terms,
@@ -95,6 +95,14 @@ def test_normalization_of_odd_texts_from_json_lines(spark, tmp_path):
     assert_rows(found, [(i, text, len(text.split())) for i, text in enumerate(cases.values())])
 
 
+@pytest.mark.parametrize("inline_limit", [0, 500])
+def test_contractions_expand_alike_from_a_constant_and_from_a_join(spark, inline_limit):
+    documents = spark.createDataFrame([(1, "It ISN'T 5 o'clock; can't've"), (2, "")], "id int, text string")
+    contractions = corpus.word_lists(make_table(spark, "lookup_lists", LISTS)).contraction
+    found = expand_contractions(documents, contractions, inline_limit)
+    assert_rows(found, [(1, "it is not 5 oclock; cannot have"), (2, "")])
+
+
 def test_boosters_and_negations_have_a_limited_reach(spark):
     cases = {
         "VERY good": 2.293,
