@@ -59,8 +59,10 @@ class _Step(NamedTuple):
 
 def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The number of each point's nearest centre."""
-    offsets = centres - centres[0]
-    return ((offsets * (centres + centres[0])).sum(axis=1) / 2 - points @ offsets.T).argmin(axis=1)
+    # Distances are compared with that to a typical centre, so that one remote centre costs the others no precision.
+    typical = np.sort(centres, axis=0)[len(centres) // 2]
+    offsets = centres - typical
+    return ((offsets * (centres + typical)).sum(axis=1) / 2 - points @ offsets.T).argmin(axis=1)
 
 
 def weighted_sample(

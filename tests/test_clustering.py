@@ -152,3 +152,9 @@ def test_nearest_peers_match_comparing_all_cities_of_a_region(spark, medium):
         )
         expected += [(region, city, rank, peer, distance) for rank, (distance, peer) in enumerate(others[:5], start=1)]
     assert_rows(cities.city_nearest_peers(spark, medium), expected, tolerance=1e-6)
+
+
+@pytest.mark.parametrize("outlier", [-1e15, 1e15])
+def test_a_remote_outlier_does_not_blur_the_other_clusters(spark, outlier):
+    points = as_points(spark, [[0], [1], [100], [101], [102], [outlier]])
+    assert sorted(fit_kmeans(points, ["id"], 1, [3])[3].sizes) == [1, 2, 3]
