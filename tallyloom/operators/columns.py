@@ -38,7 +38,7 @@ def conform(
     """The columns of `schema`, in its order and types; a value that cannot be cast becomes null.
 
     `renames` maps old names to new ones. A column that is still absent takes its value, which may be None,
-    from `constants`; without one it is an error. `keep_others` keeps undeclared columns at the end.
+    from `constants`; without one it is an error. `keep_others` leaves all columns where they are.
     """
     df = df.withColumnsRenamed(dict(renames)) if renames else df
     present = {field.name: field.dataType for field in df.schema}
@@ -48,14 +48,13 @@ def conform(
     if missing:
         raise ValueError(f"the input lacks the columns {missing}")
 
-    def typed(field: StructField) -> Column | str:
-        if present.get(field.name) == field.dataType:
-            return quoted(field.name)
+    def typed(field: StructField) -> Column:
         value = F.col(quoted(field.name)) if field.name in present else F.lit(constants[field.name])
-        return value.try_cast(field.dataType).alias(field.name)
+        return value.try_cast(field.dataType)
 
-    others = [quoted(name) for name in present if keep_others and name not in declared.names]
-    return df.select(*map(typed, declared), *others)
+    changes = {field.name: typed(field) for field in declared if present.get(field.name) != field.dataType}
+    df = df.withColumns(changes) if changes else df
+    return df if keep_others else df.select(*map(quoted, declared.names))
 
 
 def columns_of_kind(df: DataFrame, kind: str, exclude: Sequence[str] = ()) -> list[str]:

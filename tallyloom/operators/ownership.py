@@ -10,13 +10,14 @@ from pyspark.sql.types import StructType
 from tallyloom.functions.numbers import safe_ratio, total
 from tallyloom.operators.joins import attach_summary, flag_matches
 from tallyloom.operators.ranking import running_total
+from tallyloom.runtime import materialize
 
 ACCOUNT = ["fund", "account"]
 
 
 def share_of_total(df: DataFrame, keys: Sequence[str], value: str, total_name: str) -> DataFrame:
     """Add each group's total, and each row's `share` of it, which is 0 where the total is 0."""
-    totals = df.groupBy(*keys).agg(total(value).alias(total_name))
+    totals = materialize(df.groupBy(*keys).agg(total(value).alias(total_name)))
     return attach_summary(df, totals, keys).withColumn("share", safe_ratio(value, total_name, default=0))
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions import ColumnOrName
-from tallyloom.operators.joins import attach_summary
 from tallyloom.runtime import materialize
 
 
@@ -24,18 +23,21 @@ def running_total(
     size; each range sums its own rows and starts from the total of the ranges before it. The cut is stored,
     because it rests on a sample and has to be the same for both steps.
     """
-    ranged = materialize(df.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
-    group = Window.partitionBy(*keys)
+    # Structs compare null fields as equal, so a plain join matches null keys and shares its shuffle with the window.
+    # The constant field stands for the one group of a table without keys.
+    place = {"_group": F.struct(*keys, F.lit(0)), "_range": F.spark_partition_id()}
+    ranged, piece = materialize(df.repartitionByRange(*keys, *order).withColumns(place)), list(place)
+    group = Window.partitionBy("_group")
     earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = ranged.groupBy(*keys, "_range").agg(F.sum(value).alias("_sum"))
+    offsets = ranged.groupBy(*piece).agg(F.sum(value).alias("_sum"))
     offsets = offsets.withColumn("_offset", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)))
     if group_total:
         offsets = offsets.withColumn(group_total, F.sum("_sum").over(group))
-    within = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        attach_summary(ranged, offsets, [*keys, "_range"])
+        ranged.join(offsets, piece)
         .withColumn(name, F.col("_offset") + F.coalesce(F.sum(value).over(within), F.lit(0)))
-        .drop("_range", "_sum", "_offset")
+        .drop(*piece, "_sum", "_offset")
     )
 
 

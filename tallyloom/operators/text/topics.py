@@ -77,7 +77,7 @@ def topic_model(
     )
     cells = F.sort_array(F.collect_list(F.struct(identity, "term_no", "n")))
     blocks = (
-        attach_summary(counts, sizes, [group])
+        attach_summary(counts, materialize(sizes), [group])
         .groupBy(group, "width", random_below(F.col("blocks"), identity, purpose="topics", seed=seed).alias("block"))
         .agg(*[cells[field].alias(name) for field, name in zip([identity, "term_no", "n"], _BLOCK)])
     )

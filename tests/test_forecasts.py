@@ -13,7 +13,7 @@ from tallyloom.operators.series.vector import impulse_response, order_grid, varm
 from tallyloom.plans.banks import forecasts as banks
 from tallyloom.plans.banks.trends import bank_smoothing_forecast
 from tallyloom.plans.sales import forecasts as sales
-from tests.helpers import assert_rows, frame, write_tables
+from tests.helpers import assert_rows, frame, write_files, write_tables
 
 
 def packed(spark, **arrays):
@@ -202,3 +202,13 @@ def test_the_outlook_continues_trend_and_season(spark, tmp_path):
     rows.append({"filing_id": 99, "cert": 2, "group_code": 2, "report_date": dates[0]})
     found = banks.bank_net_asset_outlook(spark, write_tables(tmp_path, bank_quarters=rows))
     assert_rows(found.select("step", "prediction"), enumerate(truth[40:], start=1), tolerance=3)
+
+
+def test_a_latin_1_file_too_short_to_fit_is_still_published(spark, tmp_path, output):
+    header = "Record Day,Manufacturer,Product Group,Ordered,Shipped,Refunded,Ordered Units,Shipped Units"
+    text = f'{header}\n2024-01-01,M,Café,"1,200",,,,\n2024-01-08,M,Café,(5),,,,\n'
+    folder = write_files(tmp_path, {"/sales.csv": text.encode("latin-1")})
+    outputs = sales.run_auto_forecast(spark, f"{folder}/sales.csv", output, holdout=1)
+    timeline = outputs["timeline"].select("product_group", "is_forecast", "actual", "prediction", "model")
+    assert_rows(timeline, [("Café", False, 1200.0, 1200.0, None), ("Café", True, -5.0, None, None)])
+    assert spark.read.csv(f"{output}/forecast_csv", header=True).count() == 1

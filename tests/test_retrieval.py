@@ -397,6 +397,14 @@ def test_exact_neighbours_among_many_ties_and_a_third_of_copies(spark):
     assert_rows(nearest_others(rows.coalesce(1), "id", 2, metrics.squared_euclidean), expected)
 
 
+def test_agreement_counts_equal_ratings_among_those_given():
+    ratings = np.array([[5, 2, 0, 0], [5, 3, -7, 0], [0, 0, 0, 0]], float)
+    assert -metrics.negated_agreement(ratings)(ratings) == pytest.approx(
+        np.array([[3, 1, 0], [1, 3, 0], [0, 0, 0]]) / 3
+    )
+    assert not metrics.negated_agreement(ratings[2:])(ratings).any()
+
+
 def check_approximate_neighbours(found, points: np.ndarray) -> None:
     ids, ranks, others, distances = map(np.array, zip(*found.collect()))
     assert len(set(zip(ids, others))) == len(ids) == 4 * len(points) and (ids != others).all()

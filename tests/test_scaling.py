@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import attach_summary
+from tallyloom.operators.ranking import row_index
 from tallyloom.plans.catalog import named_queries
 from tests.helpers import plan_of, settings
 
@@ -23,6 +24,13 @@ def test_a_hot_key_is_split_when_its_summary_is_too_large_to_broadcast(spark):
         assert "skew=true" in plan_of(joined)
 
 
+def test_numbering_spreads_a_group_that_has_all_the_rows(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "32", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        numbered = row_index(spark.range(20_000).withColumn("key", F.lit(None).cast("int")), ["id"], "rank", ["key"])
+        tasks = numbered.where("rank = id + 1").select(F.spark_partition_id().alias("task")).toPandas().task
+    assert len(tasks) == 20_000 and tasks.value_counts(normalize=True).max() < 0.2
+
+
 @pytest.mark.parametrize(
     "name, pushed, unread",
     [
