@@ -1,23 +1,47 @@
 """The corpus operators applied to the tables of a data folder, each with a compact result per row."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.llm.boilerplate import remove_boilerplate
 from tallyloom.llm.bpe import Vocabulary, decode_ids, encode_texts, packed_ids
 from tallyloom.llm.columns import digest, text_of
+from tallyloom.llm.decontamination import find_leaks, question_and_answer
+from tallyloom.llm.licenses import scan_licenses
+from tallyloom.llm.personal_data import KINDS, find_personal_data
 from tallyloom.llm.repeats import remove_repeats
 from tallyloom.llm.search import is_usable, top_inner_products
 from tallyloom.llm.sharding import assign_shards, stored_size
 from tallyloom.llm.simhash import near_duplicate_groups
+from tallyloom.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tallyloom.sources.tables import table_path
 
+SIMHASH = {"shingle_words": 3, "max_distance": 2}
+TOXIC_FROM = 0.3
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the data folder, with its columns as they are stored."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's test items, each split into its question and its answer."""
+    return read(spark, data_dir, "benchmark").withColumns(question_and_answer(text_of("text")))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds test items, the highest figures among them, and all of them as JSON."""
+    figures = ["bm25_share", "question_overlap", "answer_overlap"]
+    return find_leaks(read(spark, data_dir, "documents"), benchmark_items(spark, data_dir)).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").alias("n_items"),
+        *[F.coalesce(F.array_max(f"leaks.{name}"), F.lit(0.0)).alias(name) for name in figures],
+        F.when(F.size("leaks") > 0, F.to_json("leaks")).alias("leaks"),
+    )
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place among 16 shards of near equal bytes, with equal texts in the same shard."""
     measured = read(spark, data_dir, "documents").select(
@@ -51,10 +75,47 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash over 3-word shingles, and its group of fingerprints at most 2 bits apart."""
-    groups = near_duplicate_groups(read(spark, data_dir, "documents"), max_distance=2, shingle_words=3)
+    groups = near_duplicate_groups(read(spark, data_dir, "documents"), **SIMHASH)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's plain identifiers as counts and a checksum, and the spans of all, disguised ones too."""
+
+    def listed(findings: Column) -> Column:
+        return F.array_join(F.transform(findings, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda one: one.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    plain = F.filter("findings", lambda one: ~one.disguised)
+    return find_personal_data(read(spark, data_dir, "documents")).select(
+        "doc_id",
+        *map(count, KINDS),
+        F.sha2(listed(plain), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+        (F.size("findings") - F.size(plain)).cast("long").alias("n_disguised"),
+    )
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licence phrases, the labels of those and of its notices, and the best notice's containment."""
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    return scan_licenses(read(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size("mentions").cast("long").alias("n_base"),
+        F.array_min("mentions.word").cast("long").alias("first_word"),
+        F.array_max("mentions.word").cast("long").alias("last_word"),
+        listed(F.col("mentions.label")).alias("base_labels"),
+        listed(F.concat("mentions.label", "notices.label")).alias("labels"),
+        F.coalesce(F.array_max("notices.containment"), F.lit(0.0)).alias("score"),
+    )
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with checksums of the ids and of the bytes that they decode to."""
     return tokenized(read(spark, data_dir, "documents")).drop("ids")
@@ -80,7 +141,27 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model of the folder's labels, with a fixed quarter of the ids held out to measure it on."""
+    return fit_toxicity(read(spark, data_dir, "documents"), read(spark, data_dir, "labels").where(~_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, the decision, and whether its label was kept from the model."""
+    return score_toxicity(read(spark, data_dir, "documents"), toxicity_model(spark, data_dir)).select(
+        "doc_id",
+        _held_out().alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
+        F.size("toxic_passages").alias("n_passages"),
+    )
+
+
 def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that ten or more sources share."""
     cleaned = remove_boilerplate(read(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_lines", "n_removed_lines", "text")
+
+
+def _held_out() -> Column:
+    return F.crc32(text_of("doc_id")) % 4 == 2
