@@ -19,6 +19,53 @@ from tallyloom.sources.tables import table_path
 SIMHASH = {"shingle_words": 3, "max_distance": 2}
 TOXIC_FROM = 0.3
 
+# DuckDB statements that restate results in the plainest way, for testing.
+LICENSE_PHRASES_SQL = r"""
+WITH lowered AS (
+    SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), split AS (
+    SELECT doc_id, regexp_extract_all(text, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words FROM lowered
+), marked AS (
+    SELECT doc_id, list_transform(range(len(words)), lambda place: {'place': place, 'label': CASE
+        WHEN words[place + 1 : place + 2] = ['cc', 'by'] THEN 'cc-by'
+        WHEN words[place + 1 : place + 3] = ['general', 'public', 'license'] THEN 'gpl'
+        WHEN words[place + 1 : place + 3] = ['all', 'rights', 'reserved'] THEN 'reserved' END}) AS marks
+    FROM split
+), found AS (
+    SELECT doc_id, len(marks) AS n_words, list_filter(marks, lambda mark: mark.label IS NOT NULL) AS hits FROM marked
+)
+SELECT doc_id, n_words, len(hits) AS n_base, hits[1].place AS first_word, hits[-1].place AS last_word,
+    coalesce(array_to_string(list_sort(list_distinct([hit.label FOR hit IN hits])), ','), '') AS base_labels
+FROM found
+"""
+NEAREST_EMBEDDINGS_SQL = """
+WITH steps AS (
+    SELECT vec_id, [floor(256 * value::DOUBLE) FOR value IN embedding] AS vector FROM embeddings
+    WHERE len([value FOR value IN embedding IF isfinite(value)]) = len(embedding)
+)
+SELECT asked.vec_id AS query_id, row_number() OVER (PARTITION BY asked.vec_id ORDER BY score DESC, other.vec_id) AS rank,
+    other.vec_id, score
+FROM steps asked JOIN steps other ON asked.vec_id <> other.vec_id,
+    LATERAL (SELECT list_inner_product(asked.vector, other.vector)::BIGINT AS score)
+WHERE asked.vec_id % 50 = 0
+QUALIFY rank <= 5
+"""
+BOILERPLATE_REMOVAL_SQL = """
+WITH split AS (
+    SELECT doc_id, source, text, string_split(text, chr(10)) AS lines FROM documents
+), widespread AS (
+    SELECT trim(line, ' ' || chr(9) || chr(13)) AS content FROM (SELECT source, unnest(lines) AS line FROM split)
+    GROUP BY content HAVING content <> '' AND count(DISTINCT source) >= 10
+), cleaned AS (
+    SELECT *, [line FOR line IN lines IF NOT list_contains(banned, trim(line, ' ' || chr(9) || chr(13)))] AS kept
+    FROM split, (SELECT coalesce(list(content), []) AS banned FROM widespread)
+)
+SELECT doc_id, if(text <> '', len(lines), 0) AS n_lines, coalesce(len(lines) - len(kept), 0) AS n_removed_lines,
+    if(text IS NOT NULL, coalesce(list_aggregate(kept, 'string_agg', chr(10)), ''), NULL) AS text
+FROM cleaned
+"""
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the data folder, with its columns as they are stored."""
