@@ -92,8 +92,8 @@ def distribute(df: DataFrame, *keys: str) -> DataFrame:
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Like `distribute`, but only for an input with too few files to keep the cores busy."""
-    return distribute(df, *keys) if len(df.inputFiles()) < task_count(df.sparkSession) else df
+    """Like `distribute`, but only for an input with fewer files than there are cores."""
+    return distribute(df, *keys) if len(df.inputFiles()) < df.sparkSession.sparkContext.defaultParallelism else df
 
 
 def map_concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
