@@ -7,7 +7,9 @@ encodings at once, and nothing stored changes when bytes are appended.
 """
 
 import base64
+import math
 import os
+import struct
 from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate, pairwise
 from pathlib import Path
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.batches import per_row
 from tallyloom.llm.batches import chunks, flat_bytes, from_flat_bytes, per_text_chunk
 from tallyloom.llm.columns import column, text_of
+from tallyloom.llm.suffix_runs import common_prefix
 from tallyloom.runtime import spread
 
 # The published pattern that cuts text into the pieces which the 50,000-token byte vocabularies encode separately.
@@ -58,7 +61,7 @@ class Vocabulary:
         for token, rank in ranks.items():
             self.tokens[rank] = token
         self.can_follow = _Memo(self._stay_apart)
-        self._packed = _Memo(self._encode_piece)
+        self._packed: dict[str, bytes] = {}
 
     @classmethod
     def load(cls, path: str | None = None) -> "Vocabulary":
@@ -68,7 +71,22 @@ class Vocabulary:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text. There are no special tokens; their spellings are ordinary text."""
-        return np.frombuffer(b"".join(map(self._packed.__getitem__, regex.findall(SPLIT_PATTERN, text))), _ID)
+        return self.encode_many([text])[0]
+
+    def encode_many(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """Like `encode`. New pieces are taken in sorted order, so that each extends the table of the one before."""
+        split, table, previous = [regex.findall(SPLIT_PATTERN, text) for text in texts], PrefixTable(self), b""
+        if len(self._packed) >= _CACHED:
+            self._packed.clear()
+        for piece in sorted(set().union(*split).difference(self._packed)):
+            if (data := piece.encode()) in self.ranks:
+                ids = [self.ranks[data]]
+            else:
+                table.truncate(shared := common_prefix(previous, data))
+                table.append(data[shared:])
+                ids, previous = table.ids(), data
+            self._packed[piece] = struct.pack(f"<{len(ids)}I", *ids)
+        return [np.frombuffer(b"".join(map(self._packed.__getitem__, pieces)), _ID) for pieces in split]
 
     def splice(self, ids: Sequence[int], start: int, end: int, replacement: str) -> list[int]:
         """The ids after replacing the characters from `start` to `end`. Only the words around them are encoded."""
@@ -83,17 +101,19 @@ class Vocabulary:
         first, last = (offsets.index(len(text[:edge].encode())) for edge in (left, right))
         return [*ids[:first], *self.encode(text[left:start] + replacement + text[end:right]).tolist(), *ids[last:]]
 
-    def _encode_piece(self, piece: str) -> bytes:
-        data = piece.encode()
-        ids = [self.ranks[data]] if data in self.ranks else PrefixTable(self, data).ids()
-        return np.array(ids, _ID).tobytes()
-
     def _stay_apart(self, pair: tuple[bytes, bytes]) -> bool:
         """Whether merging the bytes of two tokens by rank gives the two back. The first may be empty."""
-        parts = [bytes([value]) for value in pair[0] + pair[1]]
-        while merges := [(self.ranks[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in self.ranks]:
-            at = min(merges)[1]
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        data, rank = pair[0] + pair[1], self.ranks.get
+        parts = [data[at : at + 1] for at in range(len(data))]
+        merges = [rank(a + b, math.inf) for a, b in pairwise(parts)]
+        while (lowest := min(merges, default=math.inf)) < math.inf:
+            at = merges.index(lowest)
+            parts[at] += parts.pop(at + 1)
+            del merges[at]
+            if at:
+                merges[at - 1] = rank(parts[at - 1] + parts[at], math.inf)
+            if at < len(merges):
+                merges[at] = rank(parts[at] + parts[at + 1], math.inf)
         return parts == [token for token in pair if token]
 
 
@@ -109,13 +129,19 @@ class PrefixTable:
         self._data += more
         self._fill(len(self._data))
 
+    def truncate(self, length: int) -> None:
+        """Keep the first `length` bytes. Their entries stay valid."""
+        self._data = self._data[:length]
+        del self._last[length + 1 :]
+
     def replace(self, start: int, end: int, replacement: bytes) -> None:
         """Change some bytes, and recompute only until the table agrees with its former self again.
 
         An entry depends on no more than the longest token's length of bytes and entries before it.
         """
-        former, reach = self._last[end:], self._vocabulary.longest
-        self._data, self._last = self._data[:start] + replacement + self._data[end:], self._last[: start + 1]
+        tail, former, reach = self._data[end:], self._last[end:], self._vocabulary.longest
+        self.truncate(start)
+        self._data += replacement + tail
         for done in range(reach, len(former), reach):
             self._fill(start + len(replacement) + done)
             if self._last[-reach:] == former[done - reach + 1 : done + 1]:
@@ -134,9 +160,10 @@ class PrefixTable:
     def _fill(self, length: int) -> None:
         data, last, ranks, can_follow = self._data, self._last, self._vocabulary.ranks, self._vocabulary.can_follow
         for end in range(len(last), length + 1):
-            start = end - 1
+            # Only one token fits, so try the likeliest first: the last one, grown by the new byte.
+            start, untried = end - 1 - len(last[-1]), end
             while (token := data[start:end]) not in ranks or not can_follow[last[start], token]:
-                start -= 1
+                start = untried = untried - 1
             last.append(token)
 
 
@@ -144,7 +171,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") ->
     """Add `ids`, the tokens of the whole text. A null or empty text has none; each row is encoded on its own."""
 
     def encode(texts: pa.Array) -> pa.Array:
-        ids = [vocabulary.encode(value) for value in texts.to_pylist()]
+        ids = vocabulary.encode_many(texts.to_pylist())
         offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, np.concatenate(ids).astype(np.int32))
 
