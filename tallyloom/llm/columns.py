@@ -1,7 +1,7 @@
 """Column expressions that the corpus operators share."""
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +36,11 @@ def row_key(identifier: str, text: str) -> Column:
     return digest(F.concat(text_of(identifier), F.lit("\0"), text_of(text)))
 
 
+def longs(values: Iterable[int]) -> Column:
+    """Integers as a constant array, built in one call to the JVM rather than one per entry."""
+    return F.expr(f"array({', '.join(f'{value}L' for value in values)})")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once per row, where Spark would repeat it inside every lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -50,9 +50,10 @@ class Transducer:
         while match := self.pattern.search(text, done):
             start, end = match.span(1)
             written = self._output if isinstance(self._output, str) else self._output(match[1])
-            length += start - done
+            at = length + start - done
             parts += text[done:start], written
-            edits.append(Edit(length, length := length + len(written), start, done := end))
+            edits.append(Edit(at, at + len(written), start, end))
+            done, length = end, at + len(written)
         return "".join([*parts, text[done:]]), edits
 
 

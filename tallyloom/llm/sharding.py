@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.columns import column, digest, look_up, text_of, unused_name
+from tallyloom.llm.columns import column, digest, longs, look_up, text_of, unused_name
 from tallyloom.operators.ranking import row_index, running_total
 from tallyloom.runtime import local_table, materialize
 
@@ -123,6 +123,8 @@ def _refine(ends: DataFrame, cells: set[_Cell], fan_out: int) -> list[_Cell]:
 
 def _count_below(ordered: Sequence[int], value: Column) -> Column:
     """How many of the ordered numbers are less than `value`, by binary search."""
-    numbers = F.array(*[F.lit(number).cast("long") for number in ordered])
-    steps = F.lit([1 << bit for bit in reversed(range(len(ordered).bit_length()))])
-    return F.aggregate(steps, F.lit(0), lambda at, step: at + F.when(F.get(numbers, at + step - 1) < value, step).otherwise(0))
+
+    def advance(at: Column, step: Column) -> Column:
+        return F.when(F.get(longs(ordered), at + step - 1) < value, at + step).otherwise(at)
+
+    return F.aggregate(F.lit([1 << bit for bit in reversed(range(len(ordered).bit_length()))]), F.lit(0), advance)

@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.llm.batches import chunks, run_numbers, run_starts
-from tallyloom.llm.columns import column, look_up, row_key, shingle_hashes, text_of, unused_name
+from tallyloom.llm.columns import column, longs, look_up, row_key, shingle_hashes, text_of, unused_name
 from tallyloom.llm.components import LINKS, Forest, connected_components
-from tallyloom.runtime import local_table, materialize, spread, task_count
+from tallyloom.runtime import materialize, spread, task_count
 
 
 class _Probe(NamedTuple):
@@ -76,13 +76,14 @@ def link_fingerprints(
     segments = segments or max_distance + 3
     if not 0 <= max_distance < segments <= 64:
         raise ValueError("need 0 <= max_distance < segments <= 64")
-    spark, found = prints.sparkSession, []
-    rows, rings = prints.select("fingerprint", F.lit(-1).cast("long").alias("ring")), [-1]
+    rows, rings, found = prints.select("fingerprint", F.lit(-1).cast("long").alias("ring")), [-1], []
     while rings:
-        probes = [(ring, probe) for ring in rings for probe in _probes(ring, segments, max_distance)]
-        listed = [(ring, number, probe.free) for number, (ring, probe) in enumerate(probes)]
-        tasks = task_count(spark, rows.count() * len(probes) // len(rings), 1_000_000)
-        dealt = rows.join(F.broadcast(local_table(spark, listed, "ring long, probe int, free long")), "ring")
+        probes = [probe for ring in rings for probe in _probes(ring, segments, max_distance)]
+        each = len(probes) // len(rings)
+        tasks = task_count(prints.sparkSession, rows.count() * each, 1_000_000)
+        first = (F.array_position(longs(rings), F.col("ring")).cast("int") - 1) * each
+        dealt = rows.select("fingerprint", F.explode(F.sequence(first, first + each - 1)).alias("probe"))
+        dealt = dealt.withColumn("free", longs(probe.free for probe in probes)[F.col("probe")])
         dealt = dealt.withColumn("shared", F.col("fingerprint").bitwiseAND(F.bitwise_not("free")))
         bucket = ["probe", "shared"]
         sizes = dealt.where(F.bit_count("free") > segments).groupBy(*bucket, "free").count()
@@ -91,7 +92,7 @@ def link_fingerprints(
         if rings:
             rows = dealt.join(crowded, bucket, "left_semi").select("fingerprint", F.col("free").alias("ring"))
             rows, dealt = materialize(rows.distinct()), dealt.join(crowded, bucket, "left_anti")
-        compare = partial(_link_buckets, np.array([probe.chains for _, probe in probes], np.int64), max_distance)
+        compare = partial(_link_buckets, np.array([probe.chains for probe in probes], np.int64), max_distance)
         found.append(dealt.select(*bucket, "fingerprint").repartition(tasks, *bucket).mapInArrow(compare, LINKS))
     return reduce(DataFrame.union, found)
 
