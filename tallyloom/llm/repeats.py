@@ -4,7 +4,7 @@ Tasks sort their own suffixes, exchange them as front-coded runs, and merge what
 The common prefixes that the merge yields are the repeats.
 
 The suffix array is sparse but the result is exact. In every window of `min_length` bytes, the short seed with the
-lowest hash marks the one suffix to sort (winnowing). Equal windows mark the same place, neighbouring windows mostly
+lowest rank marks the one suffix to sort (winnowing). Equal windows mark the same place, neighbouring windows mostly
 agree, and each marked suffix carries the bytes of the windows that chose it. Hashes thus decide only which
 suffixes are sorted and which task merges them; matches are always established on the bytes.
 """
@@ -41,10 +41,10 @@ from tallyloom.llm.suffix_runs import (
 from tallyloom.runtime import materialize, task_count
 
 # What one merging node sends to another: a sorted run, or spans that are already known to repeat.
-_PARCELS = pa.schema({"node": pa.int64(), "is_run": pa.bool_(), "content": pa.binary()})
+_PARCELS = pa.schema({"node": pa.int32(), "is_run": pa.bool_(), "content": pa.binary()})
 _WINDOWS_AT_ONCE = 1 << 16
-_SLOT_BITS = 22
-_EXCERPT_BYTES = 1024
+# A seed's rank is the frequency class of its hash slot, followed by the rest of its hash.
+_SLOT_BITS, _CLASS_BITS = 22, 5
 
 
 def remove_repeats(
@@ -54,7 +54,7 @@ def remove_repeats(
     text: str = "text",
     suffixes_per_task: int = 120_000,
     fan_out: int = 256,
-    balance_excerpts: int = 4096,
+    balance_sampling: int = 1024,
 ) -> DataFrame:
     """Add `spans`, the maximal runs of repeated UTF-8 bytes (`start`, exclusive `end`), and `kept`, the other bytes.
 
@@ -64,22 +64,22 @@ def remove_repeats(
     span may end inside a character.
 
     The other parameters shape the work and never the result. A node merges about `suffixes_per_task` suffixes and
-    sends to at most `fan_out` others; a larger corpus takes more levels of exchange. `balance_excerpts` bounds the
-    sample, of a kilobyte each, that tells which seeds are too common to send to one node.
+    sends to at most `fan_out` others; a larger corpus takes more levels of exchange. One document in
+    `balance_sampling` is read to tell which seeds are too common to send to one node.
     """
     if min_length < 1 or fan_out < 2:
         raise ValueError("need a positive min_length and a fan-out of two")
     content = text_of(text).cast("binary")
     texts = docs.select(row_key(identifier, text).alias("key"), content.alias("bytes"))
     texts = texts.where(F.length("bytes") >= min_length)
-    count, size = texts.agg(F.count("bytes"), F.coalesce(F.sum(F.length("bytes")), F.lit(0))).first()
+    size = texts.agg(F.sum(F.length("bytes"))).first()[0] or 0
 
-    seed_length = 1 << max(min_length // 6, 1).bit_length() - 1
+    seed_length = 2 ** int(math.log2(max(min_length // 8, 1)))
     suffixes = 2 * size // (min_length - seed_length + 2)
     nodes = task_count(docs.sparkSession, suffixes, suffixes_per_task)
     levels = max(math.ceil(math.log(nodes, fan_out)), 1)
     sorter = _Sorter(min_length, seed_length, math.ceil(nodes ** (1 / levels)), levels, suffixes_per_task)
-    found = sorter.find_spans(texts, _common_seeds(texts, count, seed_length, balance_excerpts))
+    found = sorter.find_spans(texts, _frequency_classes(texts, seed_length, balance_sampling))
 
     marked = look_up(docs, row_key(identifier, text), materialize(_unite(found)), "spans")
     marked = marked.withColumn("spans", F.coalesce("spans", F.array()))
@@ -96,14 +96,14 @@ class _Sorter:
     levels: int
     run_length: int
 
-    def find_spans(self, texts: DataFrame, common: np.ndarray) -> DataFrame:
+    def find_spans(self, texts: DataFrame, common: pa.Table) -> DataFrame:
         """Rows of `key`, `start` and `end` that together cover all repeated bytes. They may overlap."""
         nodes, schema = self.radix**self.levels, from_arrow_schema(_PARCELS)
 
         def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            avoided = np.zeros(1 << _SLOT_BITS, bool)
-            avoided[common] = True
-            marked = (suffix for batch in batches for suffix in self._marked_suffixes(batch, avoided))
+            classes = np.zeros(1 << _SLOT_BITS, np.uint8)
+            classes[common["slot"].to_numpy()] = common["class"].to_numpy()
+            marked = (suffix for batch in batches for suffix in self._marked_suffixes(batch, classes))
             for number, some in enumerate(batched(marked, self.run_length)):
                 node = zlib.crc32(f"{TaskContext.get().partitionId()}/{number}".encode()) % nodes
                 distinct, spans = _without_copies(some)
@@ -126,17 +126,17 @@ class _Sorter:
         # The fixed order makes a retried task send exactly what its first attempt sent.
         parcels = texts.sortWithinPartitions("key").mapInArrow(sort, schema)
         for level in range(2, self.levels + 1):
-            parcels = parcels.repartition(nodes, "node").groupBy("node").applyInArrow(forward(level), schema)
-        return parcels.repartition(nodes, "node").groupBy("node").applyInArrow(finish, from_arrow_schema(SPANS))
+            parcels = parcels.repartitionById(nodes, "node").groupBy("node").applyInArrow(forward(level), schema)
+        return parcels.repartitionById(nodes, "node").groupBy("node").applyInArrow(finish, from_arrow_schema(SPANS))
 
-    def _marked_suffixes(self, batch: pa.RecordBatch, avoided: np.ndarray) -> Iterator[Suffix]:
+    def _marked_suffixes(self, batch: pa.RecordBatch, classes: np.ndarray) -> Iterator[Suffix]:
         """One suffix for each stretch of windows that mark the same place."""
         (data, offsets), keys = flat_bytes(batch["bytes"]), batch["key"].to_pylist()
         length = self.min_length
         for origin in range(0, len(data) - length + 1, _WINDOWS_AT_ONCE):
             part = data[origin : origin + _WINDOWS_AT_ONCE + length - 1]
             hashes = _seed_hashes(part, self.seed_length)
-            ranks = hashes >> 1 | avoided[hashes >> 32 - _SLOT_BITS].astype(np.uint32) << 31
+            ranks = classes[_slots(hashes)].astype(np.uint32) << (32 - _CLASS_BITS) | hashes >> _CLASS_BITS
             marks = _leftmost_minima(ranks, length - self.seed_length + 1)
             starts = run_starts(marks)
             places, ends = marks[starts], np.append(starts[1:], len(marks)) + length - 1
@@ -203,17 +203,27 @@ def _leftmost_minima(ranks: np.ndarray, width: int) -> np.ndarray:
     return best.astype(np.int32)
 
 
-def _common_seeds(texts: DataFrame, count: int, seed_length: int, excerpts: int) -> np.ndarray:
-    """The hash slots of seeds that recur in a bounded sample. A window marks such a seed only if it has no other.
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return hashes >> (32 - _SLOT_BITS)
 
-    Without this, a line that a third of all documents share would send a suffix from each of them to one node.
+
+def _frequency_classes(texts: DataFrame, seed_length: int, sampling: int) -> pa.Table:
+    """For each hash `slot` with a seed that recurs in a sample, the log of its commonest seed's count as `class`.
+
+    A window marks a seed of the lowest class that it has. Otherwise a line that a third of all documents share would
+    send a suffix from each of them to one node. The result has at most a row per slot, whatever the corpus.
     """
-    start = F.pmod(F.xxhash64("bytes"), F.greatest(F.length("bytes") - _EXCERPT_BYTES, F.lit(1))).cast("int") + 1
-    drawn = texts.select("bytes").sample(min(excerpts / max(count, 1), 1.0), seed=0)
-    sample = drawn.select(F.substring("bytes", start, F.lit(_EXCERPT_BYTES))).take(excerpts)
-    data = np.frombuffer(b"".join(row[0] for row in sample), np.uint8)
-    hashes, counts = np.unique(_seed_hashes(data, seed_length), return_counts=True)
-    return np.unique(hashes[counts >= 4] >> 32 - _SLOT_BITS)
+
+    def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for data, _ in (flat_bytes(batch["bytes"]) for batch in batches):
+            for origin in range(0, len(data) - seed_length + 1, _WINDOWS_AT_ONCE):
+                hashes = _seed_hashes(data[origin : origin + _WINDOWS_AT_ONCE + seed_length - 1], seed_length)
+                yield pa.record_batch({"slot": _slots(hashes).view(np.int32), "hash": hashes.view(np.int32)})
+
+    sample = texts.select("bytes").sample(1 / sampling, seed=0)
+    counts = sample.mapInArrow(seeds, "slot int, hash int").groupBy("slot", "hash").count().where(F.col("count") > 1)
+    highest = F.least(F.floor(F.log2(F.max("count"))), F.lit(2**_CLASS_BITS - 1))
+    return counts.groupBy("slot").agg(highest.cast("tinyint").alias("class")).toArrow()
 
 
 def _unite(spans: DataFrame) -> DataFrame:

@@ -17,7 +17,9 @@ Coded = tuple[int, Suffix]
 Span = tuple[bytes, int, int]
 
 SPANS = pa.schema({"key": pa.binary(), "start": pa.int32(), "end": pa.int32()})
-_RUN = pa.schema({"shared": pa.int32(), "rest": pa.binary(), "before": pa.binary(), "key": pa.binary(), "at": pa.int32()})
+_RUN = pa.schema(
+    {"shared": pa.int32(), "rest": pa.binary(), "before": pa.binary(), "key": pa.binary(), "position": pa.int32()}
+)
 _EXHAUSTED = (-1, None)
 
 
