@@ -7,22 +7,24 @@ encodings at once, and nothing stored changes when bytes are appended.
 """
 
 import base64
+import hashlib
 import math
 import os
 import struct
 from collections.abc import Callable, Mapping, Sequence
+from functools import cached_property
 from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.batches import per_row
 from tallyloom.llm.batches import chunks, flat_bytes, from_flat_bytes, per_text_chunk
-from tallyloom.llm.columns import column, text_of
+from tallyloom.llm.columns import column, text_of, with_fields
 from tallyloom.llm.suffix_runs import common_prefix
 from tallyloom.runtime import spread
 
@@ -88,6 +90,13 @@ class Vocabulary:
             self._packed[piece] = struct.pack(f"<{len(ids)}I", *ids)
         return [np.frombuffer(b"".join(map(self._packed.__getitem__, pieces)), _ID) for pieces in split]
 
+    def decode_many(self, lists: pa.ListArray) -> pa.Array:
+        """The bytes of each list of ids. A null list gives none; a null or unknown id gives those of U+FFFD."""
+        ids, unknown = lists.flatten().fill_null(-1).to_numpy(), len(self.tokens)
+        data, offsets = flat_bytes(self._spellings.take(np.where((ids >= 0) & (ids < unknown), ids, unknown)))
+        bounds = np.append(0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy()))
+        return from_flat_bytes(data, offsets[bounds], pa.large_binary()).cast(pa.binary())
+
     def splice(self, ids: Sequence[int], start: int, end: int, replacement: str) -> list[int]:
         """The ids after replacing the characters from `start` to `end`. Only the words around them are encoded."""
         tokens = [self.tokens[rank] for rank in ids]
@@ -101,6 +110,10 @@ class Vocabulary:
         first, last = (offsets.index(len(text[:edge].encode())) for edge in (left, right))
         return [*ids[:first], *self.encode(text[left:start] + replacement + text[end:right]).tolist(), *ids[last:]]
 
+    @cached_property
+    def _spellings(self) -> pa.Array:
+        return pa.array([*self.tokens, None], pa.large_binary()).fill_null("\N{REPLACEMENT CHARACTER}".encode())
+
     def _stay_apart(self, pair: tuple[bytes, bytes]) -> bool:
         """Whether merging the bytes of two tokens by rank gives the two back. The first may be empty."""
         data, rank = pair[0] + pair[1], self.ranks.get
@@ -167,37 +180,38 @@ class PrefixTable:
             last.append(token)
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
-    """Add `ids`, the tokens of the whole text. A null or empty text has none; each row is encoded on its own."""
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", checksums: bool = False) -> DataFrame:
+    """Add `ids`, the tokens of the whole text. A null or empty text has none; each row is encoded on its own.
+
+    With `checksums`, the same task decodes the ids again and adds `decoded_sha256`, and `ids_sha256` of the ids as
+    little-endian unsigned 32-bit integers, the form that training code maps into memory.
+    """
 
     def encode(texts: pa.Array) -> pa.Array:
         ids = vocabulary.encode_many(texts.to_pylist())
         offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, np.concatenate(ids).astype(np.int32))
+        fields = {"ids": pa.ListArray.from_arrays(offsets, np.concatenate(ids).astype(np.int32))}
+        if checksums:
+            contents = {"ids_sha256": ids, "decoded_sha256": vocabulary.decode_many(fields["ids"]).to_pylist()}
+            fields |= {name: [hashlib.sha256(one).hexdigest() for one in each] for name, each in contents.items()}
+        return pa.record_batch(fields).to_struct_array()
 
-    return spread(docs).withColumn("ids", per_text_chunk(encode, "array<int>", text_of(text)))
+    result = "ids array<int>, ids_sha256 string, decoded_sha256 string" if checksums else "ids array<int>"
+    return with_fields(spread(docs), per_text_chunk(encode, result, text_of(text)))
 
 
 def decode_ids(df: DataFrame, vocabulary: Vocabulary, ids: str = "ids") -> DataFrame:
-    """Add `decoded`, the bytes of the tokens; binary, as a token may end inside a character.
-
-    A null list gives no bytes. A null or unknown id gives the bytes of U+FFFD.
-    """
-    unknown = len(vocabulary.tokens)
-    tokens = pa.array([*vocabulary.tokens, None], pa.large_binary()).fill_null("�".encode())
+    """Add `decoded`, as `Vocabulary.decode_many` gives it; binary, since a token may end inside a character."""
 
-    def spell(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return flat_bytes(tokens.take(np.where((numbers >= 0) & (numbers < unknown), numbers, unknown)))
+    def decode(lists: pa.Array) -> pa.Array:
+        return pa.concat_arrays([vocabulary.decode_many(some) for some in chunks(lists, lists.value_lengths())])
 
-    return df.withColumn("decoded", _joined_bytes(spell, column(ids)))
+    return df.withColumn("decoded", F.arrow_udf(decode, "binary")(column(ids)))
 
 
-def packed_ids(ids: Column) -> Column:
-    """The ids as little-endian unsigned 32-bit integers, the form that training code maps into memory."""
-    return _joined_bytes(lambda numbers: (numbers.astype(_ID), np.arange(len(numbers) + 1) * _ID.itemsize), ids)
-
-
-def splice_ids(df: DataFrame, vocabulary: Vocabulary, start: str, end: str, replacement: str, ids: str = "ids") -> DataFrame:
+def splice_ids(
+    df: DataFrame, vocabulary: Vocabulary, start: str, end: str, replacement: str, ids: str = "ids"
+) -> DataFrame:
     """Update `ids` for an edit of their text, to exactly what encoding the edited text would give.
 
     The named columns replace the code points from `start` up to `end`. Places are clamped to the text, so a start
@@ -205,17 +219,3 @@ def splice_ids(df: DataFrame, vocabulary: Vocabulary, start: str, end: str, repl
     """
     edited = per_row(vocabulary.splice, "array<int>", *map(column, [ids, start, end, replacement]))
     return df.withColumn(ids, F.coalesce(edited, column(ids)))
-
-
-def _joined_bytes(spell: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], ids: Column) -> Column:
-    """Per list, the bytes of its ids end to end. `spell` gives the bytes of many ids and the offset of each."""
-
-    def join(lists: pa.Array) -> pa.Array:
-        parts = [pa.array([], pa.binary())]
-        for some in chunks(lists, lists.value_lengths()):
-            data, offsets = spell(some.flatten().fill_null(-1).to_numpy())
-            bounds = np.append(0, np.cumsum(some.value_lengths().fill_null(0).to_numpy()))
-            parts.append(from_flat_bytes(data, offsets[bounds], pa.large_binary()).cast(pa.binary()))
-        return pa.concat_arrays(parts)
-
-    return F.arrow_udf(join, "binary")(ids)

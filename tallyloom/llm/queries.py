@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.llm.boilerplate import remove_boilerplate
-from tallyloom.llm.bpe import Vocabulary, decode_ids, encode_texts, packed_ids
+from tallyloom.llm.bpe import Vocabulary, encode_texts
 from tallyloom.llm.columns import digest, text_of
 from tallyloom.llm.decontamination import find_leaks, question_and_answer
 from tallyloom.llm.licenses import scan_licenses
@@ -44,8 +44,8 @@ WITH steps AS (
     SELECT vec_id, [floor(256 * value::DOUBLE) FOR value IN embedding] AS vector FROM embeddings
     WHERE len([value FOR value IN embedding IF isfinite(value)]) = len(embedding)
 )
-SELECT asked.vec_id AS query_id, row_number() OVER (PARTITION BY asked.vec_id ORDER BY score DESC, other.vec_id) AS rank,
-    other.vec_id, score
+SELECT asked.vec_id AS query_id,
+    row_number() OVER (PARTITION BY asked.vec_id ORDER BY score DESC, other.vec_id) AS rank, other.vec_id, score
 FROM steps asked JOIN steps other ON asked.vec_id <> other.vec_id,
     LATERAL (SELECT list_inner_product(asked.vector, other.vector)::BIGINT AS score)
 WHERE asked.vec_id % 50 = 0
@@ -111,10 +111,11 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when every 200-byte string that occurs twice is removed."""
     size = F.octet_length(text_of("text")).cast("long")
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
     return remove_repeats(read(spark, data_dir, "documents"), min_length=200).select(
         "doc_id",
         size.alias("n_bytes"),
-        F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start).alias("n_removed"),
+        removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
@@ -170,14 +171,8 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenized(docs: DataFrame) -> DataFrame:
     """`doc_id`, `n_tokens`, `ids_sha256`, `decoded_sha256` and `ids` under the default vocabulary."""
-    vocabulary = Vocabulary.load()
-    return decode_ids(encode_texts(docs.select("doc_id", "text"), vocabulary), vocabulary).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(packed_ids(F.col("ids")), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-        "ids",
-    )
+    encoded = encode_texts(docs.select("doc_id", "text"), Vocabulary.load(), checksums=True)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids_sha256", "decoded_sha256", "ids")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tallyloom.llm.bpe import SPLIT_PATTERN, PrefixTable, Vocabulary, decode_ids
 from tallyloom.llm.queries import token_round_trip
 from tests.llm.corpora import bag, by_id, corpus, numbered, prose, stored
 
-PARTS = [" ", "  ", "\n", "\t", "\x1c", "\x85", " ", "᠎", "'s", "'", "ll", "the", "é", "語", "🙂", "12", "-", "\0"]
+PARTS = [*" \n\t\x1c\x85\u00a0\u180e'é語🙂-\0", "  ", "'s", "ll", "the", "12"]
 TRICKY = st.lists(st.sampled_from(PARTS), max_size=14).map("".join)
 PIECES = st.lists(st.sampled_from(["a", "aaaa", "the", "ing", "-" * 40, "é", "b"]), max_size=90).map("".join)
 quick = settings(deadline=None, database=None, max_examples=200)
@@ -26,7 +26,8 @@ def vocabulary():
 
 
 def library_encoder(vocabulary, pattern=SPLIT_PATTERN):
-    return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=vocabulary.ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 @pytest.fixture(scope="module")
@@ -72,7 +73,8 @@ def test_ranks_in_any_order_and_tokens_that_no_merge_reaches():
     draw = random.Random(0)
     for _ in range(30):
         tokens = dict.fromkeys(bytes(draw.choices(b"ab", k=draw.randint(2, 5))) for _ in range(14))
-        shuffled = Vocabulary({token: rank for rank, token in enumerate([*(bytes([at]) for at in range(256)), *tokens])})
+        singles = [bytes([value]) for value in range(256)]
+        shuffled = Vocabulary({token: rank for rank, token in enumerate([*singles, *tokens])})
         text = " ".join("".join(draw.choices("ab", k=draw.randint(1, 25))) for _ in range(40))
         assert shuffled.encode(text).tolist() == library_encoder(shuffled)(text)
 
