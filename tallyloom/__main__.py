@@ -5,6 +5,7 @@ import inspect
 from collections.abc import Sequence
 
 from tallyloom.plans.catalog import named_queries
+from tallyloom.runtime import temporary_stages
 from tallyloom.session import build_session
 
 
@@ -23,11 +24,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     if options.data_dir is None:
         parser.error("a query needs a data folder")
-    result = queries[options.query](build_session(options.master), options.data_dir)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show()
+    spark = build_session(options.master)
+    with temporary_stages(spark):
+        result = queries[options.query](spark, options.data_dir)
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show()
 
 
 if __name__ == "__main__":

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallyloom.functions import ColumnOrName, as_column, present
 from tallyloom.functions.numbers import MONEY, safe_ratio, total
 from tallyloom.operators.joins import flag_matches
-from tallyloom.runtime import ControlError
+from tallyloom.runtime import ControlError, new_folder
+from tallyloom.sources.sinks import save
 
 _EXAMPLES = 20
 
@@ -89,7 +90,9 @@ def grain_check(source: DataFrame, result: DataFrame, keys: Sequence[str]) -> Da
 
 
 def require(df: DataFrame, condition: ColumnOrName, failure: str) -> None:
-    """Raise `ControlError`, quoting some of the offending rows, unless every row meets the condition."""
-    offending = df.where(~as_column(condition).eqNullSafe(True)).take(_EXAMPLES)
-    if offending:
-        raise ControlError(f"{failure}: {[row.asDict() for row in offending]}")
+    """Raise `ControlError` unless every row meets the condition. All offending rows are saved at its `path`."""
+    offending = df.where(~as_column(condition).eqNullSafe(True))
+    if not offending.isEmpty():
+        saved = save(offending, path := new_folder(df.sparkSession, "offending"))
+        examples = [row.asDict() for row in saved.take(_EXAMPLES)]
+        raise ControlError(f"{failure}: {saved.count()} rows, all saved in {path}, such as {examples}", path)

@@ -3,8 +3,10 @@
 import math
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -15,13 +17,19 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
+_own_stages: ContextVar[list[str] | None] = ContextVar("own_stages", default=None)
+
 
 class SizeLimitError(ValueError):
     """A result that has to be small, such as a model or a list of report columns, is not."""
 
 
 class ControlError(ValueError):
-    """A control total, a row count or a completeness gate does not hold."""
+    """A control total, a row count or a completeness gate does not hold. `path` has all the offending rows."""
+
+    def __init__(self, message: str, path: str | None = None):
+        super().__init__(message)
+        self.path = path
 
 
 def _on_cluster(spark: SparkSession) -> bool:
@@ -56,9 +64,35 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     path = new_folder(df.sparkSession, "stage")
     df.write.parquet(path)
+    if (own := _own_stages.get()) is not None:
+        own.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the tables that `materialize` wrote inside it, and nothing else.
+
+    Save whatever has to outlive the block before leaving it.
+    """
+    token = _own_stages.set(own := [])
+    try:
+        yield
+    finally:
+        _own_stages.reset(token)
+        for location in map(spark._jvm.org.apache.hadoop.fs.Path, own):
+            location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """`df` held by the executors for the passes of a loop. A lost part is computed again from its lineage."""
+    try:
+        yield df.cache()
+    finally:
+        df.unpersist()
+
+
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a table that must be small. Raises rather than cutting off a larger one."""
     rows = df.limit(limit + 1).collect()
@@ -99,7 +133,7 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
 def map_concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Run independent Spark actions side by side, so that one's idle cores serve the others."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in pending]
 
 
