@@ -7,14 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyloom.functions import present
+from tallyloom.functions.draws import uniform
 from tallyloom.operators.learning.splits import rows_of, training_set
 from tallyloom.operators.learning.trees import BINARY_LABEL, VECTOR
 from tallyloom.operators.ranking import row_index
 from tallyloom.operators.text.terms import inverse_frequencies, tfidf
 from tallyloom.runtime import materialize
 
-MAX_WEIGHTS = 1 << 22
-
 
 def sparse_vector(slot: str, value: str, size: int) -> Column:
     """An aggregate: a document's rows, one per slot, as an MLlib vector.
@@ -32,29 +32,34 @@ def sparse_vector(slot: str, value: str, size: int) -> Column:
 
 
 def classify_texts(
-    documents: DataFrame, identity: str, terms: Column, positive: Column, penalty: float = 1e-4, iterations: int = 20
+    documents: DataFrame,
+    identity: str,
+    terms: Column,
+    positive: Column,
+    penalty: float = 1e-4,
+    iterations: int = 20,
+    max_fitted_rows: int = 250_000,
 ) -> DataFrame:
     """Add the `margin` of a hinge-loss classifier on TF-IDF weights to stored documents with a `split`.
 
-    Vocabulary, document counts and model come from the training rows. Each term has a weight of its own up
-    to `MAX_WEIGHTS` terms; a larger vocabulary shares the weights, so that the model's size stays bounded.
+    Vocabulary and document counts come from all training rows, and every row is scored. The model is fitted on
+    about `max_fitted_rows` random training rows at most, and has a weight of its own for each of their terms.
     """
     train = rows_of(documents, "train")
-    vocabulary = materialize(row_index(inverse_frequencies(train, terms), ["term"], "slot", start=0))
-    size = min(vocabulary.count(), MAX_WEIGHTS)
+    n_train = train.count()
+    is_fitted = uniform(identity, purpose="fitted rows") * n_train < max_fitted_rows
+    seen = train.where(is_fitted).select(F.explode(terms).alias("term")).distinct()
+    slots = row_index(seen, ["term"], "slot", start=0)
+    vocabulary = materialize(inverse_frequencies(train, terms).join(slots, "term", "left"))
+    size = vocabulary.where(present("slot")).count()
     if not size:
         return documents.withColumn("margin", F.lit(0.0))
-    vectors = (
-        tfidf(documents, identity, terms, vocabulary)
-        .groupBy(identity, (F.col("slot") % size).alias("slot"))
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy(identity)
-        .agg(sparse_vector("slot", "weight", size).alias(VECTOR))
-    )
+    weights = tfidf(documents, identity, terms, vocabulary).where(present("slot"))
+    vectors = weights.groupBy(identity).agg(sparse_vector("slot", "weight", size).alias(VECTOR))
     rows = materialize(documents.join(vectors, identity, "left"))
-    labelled = rows_of(rows, "train").where(F.col(VECTOR).isNotNull())
+    labelled = rows_of(rows, "train").where(is_fitted & F.col(VECTOR).isNotNull())
     labelled = labelled.select(identity, VECTOR, positive.cast("double").alias("label", metadata=BINARY_LABEL))
-    with training_set(labelled, [identity], train.count()) as cached:
+    with training_set(labelled, [identity], min(n_train, max_fitted_rows)) as cached:
         # Standardizing would blow rare terms up to the size of common ones, and undo their weighting.
         model = LinearSVC(featuresCol=VECTOR, regParam=penalty, maxIter=iterations, standardization=False).fit(cached)
     scored = model.transform(rows.where(F.col(VECTOR).isNotNull()))

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher, MinMaxScaler, VectorAssembler
+from pyspark.ml.feature import MinMaxScaler, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +30,6 @@ CATEGORIES = [*BANK_CATEGORIES, GROUP]
 PANEL_YEARS = (2012, 2018)
 HISTORY_QUARTERS = 4
 SPLIT = {"train": 0.6, "validation": 0.2, "test": 0.2}
-# Categories are hashed into this many indicators, so the model's size does not grow with the counties.
-CATEGORY_SLOTS = 256
 
 
 def panel(filings: DataFrame, *others: str) -> DataFrame:
@@ -69,14 +67,22 @@ def score_saved_model(path: str, inputs: DataFrame) -> DataFrame:
     return PipelineModel.load(path).transform(inputs).select(*inputs.columns, "prediction")
 
 
-def _choose_and_save(inputs: DataFrame, n_train: int, candidates: Mapping[str, Estimator], output: str) -> Outputs:
+def input_encoding() -> Pipeline:
+    """Builds `inputs`: the scaled history, and an indicator for every category value seen in training."""
+    codes, flags = ([f"{name}_{suffix}" for name in CATEGORIES] for suffix in ("code", "flags"))
     steps = [
         MinMaxScaler(inputCol="history", outputCol="scaled", min=-1, max=1),
-        FeatureHasher(inputCols=CATEGORIES, outputCol="indicators", numFeatures=CATEGORY_SLOTS),
-        VectorAssembler(inputCols=["scaled", "indicators"], outputCol="inputs"),
+        StringIndexer(inputCols=CATEGORIES, outputCols=codes, handleInvalid="keep", stringOrderType="alphabetAsc"),
+        # The last code is that of unseen values, so dropping it leaves them without an indicator.
+        OneHotEncoder(inputCols=codes, outputCols=flags, dropLast=True),
+        VectorAssembler(inputCols=["scaled", *flags], outputCol="inputs"),
     ]
+    return Pipeline(stages=steps)
+
+
+def _choose_and_save(inputs: DataFrame, n_train: int, candidates: Mapping[str, Estimator], output: str) -> Outputs:
     with training_set(rows_of(inputs, "train"), [*BANK, DATE], n_train) as train:
-        encoder = Pipeline(stages=steps).fit(train)
+        encoder = input_encoding().fit(train)
         encoded = encoder.transform(train)
         fitted = map_concurrently(inputs.sparkSession, lambda estimator: estimator.fit(encoded), candidates.values())
     models = dict(zip(candidates, fitted))
