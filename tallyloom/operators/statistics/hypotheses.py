@@ -15,14 +15,15 @@ from tallyloom.functions.distributions import (
     normal_quantile,
     t_two_sided,
 )
+from tallyloom.functions.draws import random_below
 from tallyloom.functions.numbers import all_finite, polynomial, safe_ratio
 from tallyloom.operators.columns import union_by_name
 from tallyloom.operators.joins import attach_summary
 from tallyloom.operators.quantiles import MEDIAN, group_quantiles
 from tallyloom.operators.ranking import row_index
-from tallyloom.runtime import collect_bounded, materialize
+from tallyloom.runtime import materialize
 
-MAX_COMPARED_GROUPS = 1_000
+_BLOCK_GROUPS = 256
 # A sum of squares this far below the data's own is rounding error.
 _NEGLIGIBLE = 1e-22
 
@@ -99,13 +100,19 @@ def variance_tests(df: DataFrame, moments: DataFrame, group: str, value: str) ->
 
 
 def _group_pairs(moments: DataFrame, group: str) -> DataFrame:
-    """The moments of each two groups side by side, once their number is known to be modest."""
-    collect_bounded(moments.select(group), MAX_COMPARED_GROUPS, "groups to compare pairwise")
-    side = F.struct(F.col(group).alias("group"), "n", "mean", "ss")
-    listed = moments.agg(F.sort_array(F.collect_list(side)).alias("groups"))
-    firsts = listed.select("groups", F.posexplode("groups").alias("position", "a"))
-    pairs = firsts.select("a", F.explode(F.slice("groups", F.col("position") + 2, F.size("groups"))).alias("b"))
-    return pairs.select(*[F.col(s)[name].alias(f"{name}_{s}") for name in ("group", "n", "mean", "ss") for s in "ab"])
+    """The moments of each two groups side by side. Groups are dealt into blocks, with a task per two blocks."""
+    blocks, tile = moments.count() // _BLOCK_GROUPS + 1, ["block_a", "block_b"]
+
+    def side(own: str, other: str) -> DataFrame:
+        named = moments.select(
+            F.col(group).alias(f"group_{own}"),
+            *[F.col(name).alias(f"{name}_{own}") for name in ("n", "mean", "ss")],
+            random_below(blocks, group, purpose="pairs").cast("int").alias(f"block_{own}"),
+            F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias(f"block_{other}"),
+        )
+        return named.repartition(blocks**2, *tile)
+
+    return side("a", "b").join(side("b", "a"), tile).where(F.col("group_a") < F.col("group_b")).drop(*tile)
 
 
 def welch_pairs(moments: DataFrame, group: str, alpha: float = 0.01) -> DataFrame:
@@ -145,7 +152,8 @@ def shapiro_wilk(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The Shapiro-Wilk `w` of each group of at least 12 values that vary; `p_value` up to 5,000 values."""
     ranked = row_index(df.select(*keys, F.col(value).alias("x")), ["x"], "i", keys, group_size="n")
     i, n, x = F.col("i"), F.col("n"), F.col("x")
-    scored = ranked.where(n >= _W_SIZES[0]).withColumn("m", normal_quantile((i - 0.375) / (n + 0.25)))
+    placed = ranked.where(n >= _W_SIZES[0]).withColumn("below", (i - 0.375) / (n + 0.25))
+    scored = placed.withColumn("m", normal_quantile("below"))
     depth, m = F.least(i, n + 1 - i), F.col("m")
     sums = scored.groupBy(*keys, "n").agg(
         F.when(F.min(x) < F.max(x), F.var_pop(x) * F.count("*")).alias("ss"),

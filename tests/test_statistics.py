@@ -198,3 +198,29 @@ def test_isolation_forest_flags_the_remotest_filings(spark, large):
     scored = bank_anomaly_scores(spark, large).toPandas().set_index("filing_id")
     assert len(scored) == len(table) and scored.score.between(0, 1, "right").all()
     assert (scored.label[remotest] == -1).mean() > 0.6
+
+
+def test_normal_quantiles_are_exact_into_the_far_tails(spark):
+    chances = [1e-300, 1e-12, 1e-6, 0.07, 0.08, 0.5, 0.9, 0.93, 1 - 1e-13]
+    rows = spark.createDataFrame(list(enumerate(chances)), "id int, p double")
+    found = rows.withColumn("p", distributions.normal_quantile("p"))
+    assert_rows(found, enumerate(map(NORMAL.inv_cdf, chances)), rel=1e-13, tolerance=0)
+
+
+def test_all_pairs_of_many_groups_are_compared_by_many_tasks(spark):
+    rows = spark.range(3_600).selectExpr("int(id % 1200) AS g", "double(id * id % 101) AS x")
+    pairs = hypotheses.tukey_hsd(hypotheses.group_moments(rows, "g", "x"), "g")
+    pairs = pairs.select("group_a", "group_b", "p_adjusted", F.spark_partition_id().alias("task")).toPandas()
+    assert len(pairs) == len(pairs.drop_duplicates(["group_a", "group_b"])) == math.comb(1200, 2)
+    assert (pairs.group_a < pairs.group_b).all() and pairs.p_adjusted.between(0, 1).all()
+    assert pairs.task.value_counts(normalize=True).max() < 0.25
+
+
+def test_the_group_comparison_saves_its_assumption_checks(spark, output):
+    random = np.random.default_rng(1)
+    samples = {1: random.normal(size=200), 2: random.exponential(4, 200)}
+    outputs = groups.run_group_comparison(spark, grouped(spark, samples), "g", "x", output)
+    normality = outputs["normality"].where("g IS NOT NULL").selectExpr("g", "w", "p_value < 0.001")
+    assert_rows(normality, [(code, shapiro_w(x - x.mean()), code == 2) for code, x in samples.items()])
+    assert_rows(outputs["anova"].select("ss_between", "ss_within"), [sums_of_squares(list(samples.values()))])
+    assert outputs["variance_tests"].where("p_value < 0.001").count() == 3
