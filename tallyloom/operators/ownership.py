@@ -21,9 +21,9 @@ def share_of_total(df: DataFrame, keys: Sequence[str], value: str, total_name: s
     return attach_summary(df, totals, keys).withColumn("share", safe_ratio(value, total_name, default=0))
 
 
-def only_pooled(holder_code: str, pooled_codes: Sequence[int]) -> Column:
-    """An aggregate: whether every row has a pooled holder code. One other or missing code makes it false."""
-    return F.bool_and(F.col(holder_code).isin(*pooled_codes).eqNullSafe(True))
+def is_pooled(holder_code: str, pooled_codes: Sequence[int]) -> Column:
+    """Whether a row has a pooled holder code; a missing one is not. An account is pooled if all its rows are."""
+    return F.col(holder_code).isin(*pooled_codes).eqNullSafe(True)
 
 
 def track_accounts(shares: DataFrame, prior: DataFrame, n_periods: int, threshold: float) -> DataFrame:

@@ -17,7 +17,7 @@ from tallyloom.operators.ownership import (
     ACCOUNT,
     assign_batches,
     compare_members,
-    only_pooled,
+    is_pooled,
     share_of_total,
     track_accounts,
 )
@@ -65,16 +65,35 @@ def report_months(report_date: date) -> dict[date, str]:
 
 
 class Cycle:
-    """One cycle, dated by the latest holding in scope. Tables that several others need are stored once."""
-
-    def __init__(self, holdings: DataFrame, lists: DataFrame, policy: Policy = Policy()):
-        self.holdings = policy.in_scope(holdings)
-        self.lists = lists
-        self.policy = policy
+    """One cycle, dated by the latest holding in scope. Tables that several others need are stored once.
+
+    `prior` has the accounts that were tracked a year earlier; by default they come from the hand-kept list. The
+    holdings are scanned once and stored by month, unless `funds_only` says that no account will be asked for.
+    """
+
+    def __init__(
+        self,
+        holdings: DataFrame,
+        lists: DataFrame,
+        policy: Policy = Policy(),
+        prior: DataFrame | None = None,
+        funds_only: bool = False,
+    ):
+        self.holdings, self.lists, self.policy, self.prior = policy.in_scope(holdings), lists, policy, prior
+        single = {"n_rows": F.lit(1), "pooled": is_pooled("holder_code", policy.pooled_codes)}
+        self._rows = self.holdings.withColumns(single)
+        if not funds_only:
+            monthly = self._rows.groupBy(*ACCOUNT, "month", "fund_type", "name1").agg(
+                F.max("price_date").alias("price_date"),
+                F.sum("n_rows").alias("n_rows"),
+                total("shares").alias("shares"),
+                F.bool_and("pooled").alias("pooled"),
+            )
+            self._rows = materialize(monthly)
 
     @cached_property
     def _calendar(self) -> Row:
-        return self.holdings.agg(
+        return self._rows.agg(
             F.max("price_date").alias("last_date"), F.count_distinct("month").alias("n_months")
         ).first()
 
@@ -95,7 +114,7 @@ class Cycle:
     @property
     def _funds(self) -> DataFrame:
         # The minimum of a string makes Spark sort its input, so the rows are first reduced without it.
-        by_type = self.holdings.groupBy("fund", "fund_type").agg(F.count("*").alias("n"), total("shares").alias("held"))
+        by_type = self._rows.groupBy("fund", "fund_type").agg(F.sum("n_rows").alias("n"), total("shares").alias("held"))
         return by_type.groupBy("fund").agg(
             F.min("fund_type").alias("fund_type"), F.sum("n").alias("n_rows"), F.sum("held").alias("total_shares")
         )
@@ -128,20 +147,20 @@ class Cycle:
     @cached_property
     def _holders(self) -> DataFrame:
         """The holdings without their months: all that batches, names and the rollforward need."""
-        return materialize(self.holdings.groupBy(*ACCOUNT, "fund_type", "name1").agg(total("shares").alias("shares")))
+        return materialize(self._rows.groupBy(*ACCOUNT, "fund_type", "name1").agg(total("shares").alias("shares")))
 
     @cached_property
     def positions(self) -> DataFrame:
         """Each account's shares, and its share of the fund, in the months in which it is present."""
-        monthly = self.holdings.groupBy(*ACCOUNT, "month").agg(
-            total("shares").alias("shares"), only_pooled("holder_code", self.policy.pooled_codes).alias("pooled")
+        monthly = self._rows.groupBy(*ACCOUNT, "month").agg(
+            total("shares").alias("shares"), F.bool_and("pooled").alias("pooled")
         )
         return share_of_total(materialize(monthly), ["fund", "month"], "shares", "fund_shares")
 
     @cached_property
     def accounts(self) -> DataFrame:
         """Each account's largest share and whether it is to be tracked."""
-        prior = self._listed("tracked", -1)
+        prior = self._listed("tracked", -1) if self.prior is None else self.prior
         flagged = track_accounts(self.positions, prior, self._calendar.n_months, self.policy.threshold)
         return materialize(flagged.select(*ACCOUNT, self._date_column.alias("cycle_date"), "max_share", *FLAGS))
 

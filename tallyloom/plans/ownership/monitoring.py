@@ -1,5 +1,6 @@
 """Running a monitoring cycle: its gate, extracts, controls and snapshots."""
 
+from collections.abc import Container
 from datetime import date
 from functools import partial
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions import present
 from tallyloom.functions.dates import month_start, period_label
 from tallyloom.functions.numbers import safe_ratio, total
+from tallyloom.operators.columns import union_by_name
 from tallyloom.operators.joins import attach_summary, join_lookup
 from tallyloom.operators.ownership import ACCOUNT
 from tallyloom.operators.reconciliation import grain_check, require
@@ -16,7 +18,14 @@ from tallyloom.plans.ownership.cycle import Cycle, Policy, export_batches
 from tallyloom.runtime import map_concurrently, materialize, new_folder, together
 from tallyloom.sources import schemas
 from tallyloom.sources.sinks import Outputs, export_by_group, publish
-from tallyloom.sources.snapshots import append_if_absent, period_of, read_period, shift_period, write_period
+from tallyloom.sources.snapshots import (
+    append_if_absent,
+    find_period,
+    period_of,
+    read_period,
+    shift_period,
+    write_period,
+)
 from tallyloom.sources.tables import Source, read_input, read_table
 
 REPORT_DATE = date(2021, 12, 31)
@@ -59,6 +68,11 @@ def save_rollforward(cycle: Cycle, output: str) -> DataFrame:
     return read_period(tracked.sparkSession, path, period, column="for_period").select(*tracked.columns)
 
 
+def saved_prior(spark: SparkSession, output: str, cycle_date: date) -> DataFrame | None:
+    """The accounts that the cycle a year before that date saved as tracked; None if it did not run."""
+    return find_period(spark, f"{output}/prior_tracked", period_of(cycle_date), "for_period")
+
+
 def run_monitoring(
     spark: SparkSession,
     holdings: Source,
@@ -67,12 +81,16 @@ def run_monitoring(
     policy: Policy = Policy(),
     strict: bool = False,
 ) -> Outputs:
-    """Run a whole cycle. Each write replaces or skips its own earlier result, so a rerun is safe."""
+    """Run a whole cycle. Each write replaces or skips its own earlier result, so a rerun is safe.
+
+    If the cycle a year earlier ran into the same `output`, its tracked accounts replace the hand-kept list.
+    """
     holdings = read_input(spark, holdings, schemas.HOLDINGS)
     cycle = Cycle(holdings, read_input(spark, lists, schemas.LOOKUP_LISTS), policy)
     outputs = {"fund_history": check_roster(cycle, output, strict)}
     if cycle.cycle_date is None:
         return outputs | {"accounts": cycle.accounts}
+    cycle.prior = saved_prior(spark, output, cycle.cycle_date)
     outputs |= write_extracts(cycle, cycle.cycle_date, output)
     grain = grain_check(cycle.holdings, outputs["report"], ACCOUNT)
     require(grain, "agrees", "the report loses or repeats accounts")
@@ -84,8 +102,37 @@ def run_monitoring(
     return outputs | {"accounts": cycle.accounts, "prior_tracked": prior_tracked}
 
 
-def _cycle(spark: SparkSession, data_dir: str) -> Cycle:
-    return Cycle(read_table(spark, data_dir, "holdings"), read_table(spark, data_dir, "lookup_lists"))
+def run_yearly_cycles(
+    spark: SparkSession,
+    holdings: Source,
+    lists: Source,
+    output: str,
+    policy: Policy = Policy(),
+    years: Container[int] | None = None,
+) -> DataFrame:
+    """Run a cycle for the latest month in scope in every year that has it, or in some `years`; return the accounts.
+
+    A cycle sees its month and the twelve before. The earliest takes its prior list from `lists`; each later one
+    takes it only from what the cycle a year earlier saved. A cycle saves its snapshot and next year's list.
+    """
+    holdings, lists = read_input(spark, holdings, schemas.HOLDINGS), read_input(spark, lists, schemas.LOOKUP_LISTS)
+    months = policy.in_scope(holdings).agg(F.sort_array(F.collect_set("month"))).first()[0]
+    ends, results = [month for month in months if month.month == months[-1].month], []
+    for end in [end for end in ends if years is None or end.year in years]:
+        seen = holdings.where(F.col("price_date").between(F.add_months(F.lit(end), -12), F.last_day(F.lit(end))))
+        prior = None if end == ends[0] else saved_prior(spark, output, end) or lists.limit(0)
+        cycle, path = Cycle(seen, lists, policy, prior), f"{output}/snapshots/accounts"
+        snapshot = partial(write_period, cycle.accounts, path, period_of(end))
+        together(spark, snapshot, partial(save_rollforward, cycle, output))
+        results.append(read_period(spark, path, period_of(end)))
+    if not results:
+        results = [Cycle(holdings.limit(0), lists, policy).accounts.withColumn("period", F.lit(""))]
+    return union_by_name(results).select("period", *results[0].drop("period").columns)
+
+
+def _cycle(spark: SparkSession, data_dir: str, funds_only: bool = False) -> Cycle:
+    holdings, lists = read_table(spark, data_dir, "holdings"), read_table(spark, data_dir, "lookup_lists")
+    return Cycle(holdings, lists, funds_only=funds_only)
 
 
 def ownership_monitoring_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,14 +141,20 @@ def ownership_monitoring_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_monitoring(spark, holdings, lists, new_folder(spark, "monitoring"))["accounts"]
 
 
+def ownership_yearly_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts to track in every year's cycle, each cycle starting from the list that the last one saved."""
+    holdings, lists = read_table(spark, data_dir, "holdings"), read_table(spark, data_dir, "lookup_lists")
+    return run_yearly_cycles(spark, holdings, lists, new_folder(spark, "yearly-cycles"))
+
+
 def fund_roster_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the funds that have holdings with the cycle's roster, and record the outcome."""
-    return check_roster(_cycle(spark, data_dir), new_folder(spark, "roster"))
+    return check_roster(_cycle(spark, data_dir, funds_only=True), new_folder(spark, "roster"))
 
 
 def fund_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funds that are new or discontinued since the year before."""
-    return _cycle(spark, data_dir).churn
+    return _cycle(spark, data_dir, funds_only=True).churn
 
 
 def fund_export_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +35,16 @@ def read_period(
     return spark.read.parquet(f"{path}/{column}={period}").withColumn(column, F.lit(period))
 
 
+def find_period(spark: SparkSession, path: str, period: str, column: str = "period") -> DataFrame | None:
+    """Like `read_period`, but None if nothing was ever saved for the period."""
+    try:
+        return read_period(spark, path, period, column=column)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def append_if_absent(df: DataFrame, path: str, period: str) -> DataFrame:
     """Append the rows whose `period` value the table does not have yet, and return the whole table."""
     df.limit(0).write.parquet(path, mode="ignore")

@@ -7,10 +7,11 @@ import pytest
 
 from tallyloom.operators.ownership import assign_batches
 from tallyloom.plans.ownership.cycle import Cycle, report_months
-from tallyloom.plans.ownership.monitoring import fund_holder_counts_approx, run_monitoring
+from tallyloom.plans.ownership.monitoring import fund_holder_counts_approx, run_monitoring, run_yearly_cycles
 from tallyloom.runtime import ControlError
 from tallyloom.sources.snapshots import read_period
-from tests.helpers import assert_rows, frame, make_table
+from tallyloom.sources.tables import read_table
+from tests.helpers import assert_rows, frame, make_table, plan_of
 
 YEAR_END = date(2021, 12, 31)
 
@@ -105,3 +106,44 @@ def test_holder_counts_are_close(spark, large):
     rows = fund_holder_counts_approx(spark, large).toPandas().merge(exact, how="outer")
     assert len(rows) == len(exact)
     assert ((rows.n_accounts - rows.exact).abs() <= 0.05 * rows.exact).all()
+
+
+def test_strict_mode_saves_every_missing_fund(spark, output):
+    roster = [{"list_name": "roster", "as_of": YEAR_END, "fund": fund} for fund in range(30)]
+    with pytest.raises(ControlError, match="30 rows") as stopped:
+        run_monitoring(spark, tables(spark)[0], make_table(spark, "lookup_lists", roster), output, strict=True)
+    assert sorted(row.fund for row in spark.read.parquet(stopped.value.path).collect()) == list(range(30))
+
+
+def test_the_tables_of_a_cycle_do_not_scan_the_holdings_again(spark, medium):
+    cycle = Cycle(read_table(spark, medium, "holdings"), read_table(spark, medium, "lookup_lists"))
+    cycle.holdings = None
+    for table in cycle.roster_check, cycle.churn, cycle.report(YEAR_END), cycle.rollforward:
+        assert "holdings.parquet" not in plan_of(table)
+
+
+def year_ends(shares_by_year: dict[int, tuple]) -> list[dict]:
+    return [
+        holding(account, 1, shares, price_date=date(year, 12, 31))
+        for year, all_shares in shares_by_year.items()
+        for account, shares in enumerate(all_shares, start=1)
+    ]
+
+
+def test_next_year_starts_from_the_saved_list_alone(spark, output):
+    run_monitoring(spark, *tables(spark, year_ends({2020: (1, 50, 48, 1)})), output)
+    accounts = run_monitoring(spark, *tables(spark, year_ends({2021: (1, 1, 97, 1)})), output)["accounts"]
+    assert_rows(accounts.select("account", "flag_prior", "tracked"), [(1, 0, 0), (2, 1, 1), (3, 1, 1), (4, 0, 0)])
+
+
+@pytest.mark.parametrize("runs", [[None], [{2020}, {2021, 2022}, {2024}]])
+def test_yearly_cycles_carry_tracking_on_until_a_year_is_missing(spark, output, runs):
+    small = (1, 1, 1, 97)
+    inputs = tables(spark, year_ends({2020: (1, 9, 1, 89), 2021: small, 2022: small, 2024: small}))
+    rows = [row for years in runs for row in run_yearly_cycles(spark, *inputs, output, years=years).collect()]
+    flags = {(row.period, row.account): (row.flag_threshold, row.flag_prior) for row in rows if row.tracked}
+    assert len(rows) == 16 and flags == {
+        **{("2020.12", 2): (1, 0), ("2020.12", 3): (0, 1), ("2020.12", 4): (1, 0)},
+        **{("2021.12", 2): (1, 1), ("2021.12", 3): (0, 1), ("2021.12", 4): (1, 1)},
+        **{("2022.12", 2): (0, 1), ("2022.12", 3): (0, 1), ("2022.12", 4): (1, 1), ("2024.12", 4): (1, 0)},
+    }
