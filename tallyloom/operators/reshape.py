@@ -9,8 +9,6 @@ from tallyloom.functions import ColumnOrName
 from tallyloom.functions.numbers import total
 from tallyloom.runtime import collect_bounded
 
-MAX_COLUMNS = 1_000
-
 
 def pivot_periods(
     df: DataFrame,
@@ -18,14 +16,15 @@ def pivot_periods(
     period: str,
     values: Mapping[str, str],
     labels: Mapping[object, str] | None = None,
+    max_periods: int = 1_000,
 ) -> DataFrame:
     """One row per key with a summed column `<prefix>_<label>` per value and period; gaps are 0.
 
     `values` maps prefixes to columns, and `labels` maps periods to labels. Without labels, the periods in
-    the data are used in rising order.
+    the data are used in rising order; more than `max_periods` of them are an error, as each becomes a column.
     """
     if labels is None:
-        found = collect_bounded(df.select(period).dropna().distinct(), MAX_COLUMNS, "periods to pivot")
+        found = collect_bounded(df.select(period).dropna().distinct(), max_periods, "periods to pivot")
         labels = {row[0]: str(row[0]) for row in sorted(found)}
     cells = [
         total(F.when(F.col(period) == value, F.col(column))).alias(f"{prefix}_{label}")

@@ -12,7 +12,7 @@ from tallyloom.operators.reconciliation import compare_totals, require
 from tallyloom.runtime import materialize, new_folder
 from tallyloom.sources.archives import archive_records, extract_archives, unite_records
 from tallyloom.sources.delimited import field_named, read_delimited
-from tallyloom.sources.files import load_files
+from tallyloom.sources.files import list_files, load_files
 from tallyloom.sources.sinks import Outputs, publish, write_delimited, write_table
 from tallyloom.sources.tables import Source, read_table, stream_table
 from tallyloom.streaming.changes import BATCH, ChangeTable
@@ -34,19 +34,27 @@ def raw_records(files: DataFrame) -> DataFrame:
 
 
 def typed_records(raw: DataFrame, *keep: str) -> DataFrame:
-    """Booking records with their lineage. A value that does not have its column's type becomes null."""
+    """Booking records with their lineage, and a row with the `error` of each unreadable archive.
+
+    A value that does not have its column's type becomes null.
+    """
     values = {name: field_named(name) for name in FIELDS}
     values |= {name: parse_integer(values[name]) for name in ("fiscal_year", "fiscal_period")}
     values["net_amount"] = parse_decimal(values["net_amount"], AMOUNT_TYPE)
     second_folder = F.nullif(F.regexp_extract("file_path", "^/?[^/]+/([^/]*)/", 1), F.lit(""))
-    return raw.where(F.col("record_no") > 0).select(
+    return raw.where((F.col("record_no") > 0) | present("error")).select(
         *keep,
         *LINEAGE,
         second_folder.alias("business_unit"),
         *[value.alias(name) for name, value in values.items()],
+        "error",
     )
 
 
+def _readable(typed: DataFrame) -> DataFrame:
+    return typed.where(F.col("error").isNull()).drop("error")
+
+
 def header_profile(raw: DataFrame) -> DataFrame:
     """For each column name in any header: where it occurs, how it is spelled, and how often it is filled."""
     cells = raw.select("*", F.posexplode("header").alias("position", "column_name"))
@@ -71,12 +79,14 @@ def run_ingest(
     """Consolidate the archives of an upload log or a folder tree.
 
     Replaces the pipe-delimited `consolidated` export, checks its totals by reading it back, and only then
-    appends the records to `table`, by default `bookings` below `output`.
+    appends the `records` to `table`, by default `bookings` below `output`. Also returns the listing of the
+    `archives` that it took, and the `unreadable` ones.
     """
-    raw = materialize(raw_records(load_files(spark, archives, AREA)))
-    unreadable = raw.where(present("error")).select("file_path", "error")
-    outputs = publish(output, records=typed_records(raw), unreadable=unreadable)
-    records = outputs["records"]
+    files = load_files(spark, archives, AREA)
+    outputs = publish(output, unpacked=typed_records(raw_records(files)), archives=list_files(files, extension=".zip"))
+    records = _readable(outputs["unpacked"])
+    unreadable = outputs.pop("unpacked").where(present("error")).select("file_path", "error")
+    outputs |= {"records": records, "unreadable": unreadable}
     write_delimited(records, f"{output}/consolidated", "|", single_file)
     exported = read_delimited(spark, f"{output}/consolidated", "|", multiline=True)
     exported = conform(exported, records.schema.toDDL())
@@ -87,9 +97,9 @@ def run_ingest(
 
 
 def run_profile(spark: SparkSession, archives: Source, output: str) -> Outputs:
-    """Save the header `profile`, and all `records` as text under the columns that are filled anywhere."""
+    """Save the header `profile`, and all `records` with their filled cells as text, by column name."""
     raw = materialize(raw_records(load_files(spark, archives, AREA)))
-    return publish(output, profile=header_profile(raw), records=lambda: unite_records(raw, LINEAGE))
+    return publish(output, profile=header_profile(raw), records=unite_records(raw, LINEAGE))
 
 
 def run_incremental_load(uploads: DataFrame, folder: str) -> DataFrame:
@@ -103,7 +113,7 @@ def run_incremental_load(uploads: DataFrame, folder: str) -> DataFrame:
     table = ChangeTable(f"{folder}/records", typed_records(raw_records(uploads), "file_id"))
     mirror.sync(lambda files, batch_id: table.write(typed_records(raw_records(files), "file_id"), batch_id))
     current = mirror.manifest().select("file_id")
-    return join_lookup(table.changes(), current, ["file_id"], "left_semi").drop("file_id", BATCH)
+    return join_lookup(_readable(table.changes()), current, ["file_id"], "left_semi").drop("file_id", BATCH)
 
 
 def bookings_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

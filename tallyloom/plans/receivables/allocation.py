@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import MONEY, finite, total
+from tallyloom.functions.strings import composite_key
 from tallyloom.operators.allocation import (
     RESIDUAL,
     allocate_waterfall,
@@ -105,15 +106,21 @@ def run_allocation(
     output: str,
     levels: Sequence[Sequence[str]] = LEVELS,
     deepest_tier: int = len(LEVELS),
+    multiline: bool = True,
 ) -> Outputs:
-    """Allocate the ledger, replace the `allocation` table, and check it against the ledger's total."""
-    ledger = read_input(spark, ledger, schemas.LEDGER, multiline=True)
-    lines = read_input(spark, lines, schemas.INVOICE_LINES, multiline=True)
+    """Allocate the ledger, replace the `allocation` table, and check it against the ledger's total.
+
+    Also returns the `unallocated` invoices as a worklist. Turn `multiline` off for CSV without line breaks inside
+    quotes, so that a large file is split over tasks.
+    """
+    ledger = read_input(spark, ledger, schemas.LEDGER, multiline=multiline)
+    lines = read_input(spark, lines, schemas.INVOICE_LINES, multiline=multiline)
     rates = read_input(spark, rates, schemas.SERVICE_RATES)
     lists = read_input(spark, lists, schemas.LOOKUP_LISTS)
     outputs = publish(output, allocation=allocate(ledger, lines, rates, lists, levels, deepest_tier))
     check_conservation(outputs["allocation"], ledger)
-    return outputs
+    left_open = outputs["allocation"].where(F.col("unallocated") != 0)
+    return outputs | {"unallocated": left_open.select(composite_key(levels[0]).alias("invoice_key"), "balance")}
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:

@@ -10,25 +10,26 @@ import io
 import lzma
 import zipfile
 import zlib
+from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import batched
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyloom.operators.columns import clean_name
-from tallyloom.operators.reshape import MAX_COLUMNS
-from tallyloom.runtime import collect_bounded, materialize
 from tallyloom.sources.delimited import field_named
 from tallyloom.sources.files import BATCH_ROWS, BLOCK_BYTES, read_files
 
 _MEMBERS = "member string, member_bytes bigint, content binary, error string"
-_RECORDS = "member string, record_no bigint, header array<string>, fields array<string>, error string"
+# Records leave Python in blocks that share one header, and become rows in the JVM.
+_BLOCKS = "member string, first_no bigint, header array<string>, records array<array<string>>, error string"
+_BLOCK_RECORDS = 500
 # What the zip module raises for cut-off, corrupted, encrypted or unsupported content.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
 _LONGEST_FIELD = 2**31 - 1
@@ -39,7 +40,7 @@ Opener = Callable[[], BinaryIO]
 def extract_archives(files: DataFrame, keep: Sequence[str], with_content: bool = False) -> DataFrame:
     """One row per file inside each archive: `keep` columns, `member`, `member_bytes`, `content`, `error`."""
 
-    def describe(member: zipfile.ZipInfo, opener: Opener) -> Iterator[dict]:
+    def describe(member: zipfile.ZipInfo, opener: Opener, encoding: str) -> Iterator[dict]:
         yield {"member_bytes": member.file_size, "content": opener().read() if with_content else None}
 
     batch_rows = 1 if with_content else BATCH_ROWS
@@ -53,37 +54,50 @@ def archive_records(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     is the header line as it was written. Members are UTF-8 or, failing that, Latin-1.
     """
 
-    def records(member: zipfile.ZipInfo, opener: Opener) -> Iterator[dict]:
+    def blocks(member: zipfile.ZipInfo, opener: Opener, encoding: str) -> Iterator[dict]:
         if member.filename.lower().endswith(".csv"):
-            yield from _csv_records(opener)
+            yield from _csv_blocks(opener, encoding)
 
-    return _expand_files(files, keep, _RECORDS, partial(_visit_members, visit=records))
+    return _expand_records(files, keep, partial(_visit_members, visit=blocks))
 
 
 def loose_csv_records(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Like `archive_records`, for CSV files with drifting headers that are not inside an archive."""
-    return _expand_files(files, keep, _RECORDS, lambda payload: _csv_records(partial(io.BytesIO, payload)))
+
+    def blocks(payload: bytes) -> Iterator[dict]:
+        opener = partial(io.BytesIO, payload)
+        return _csv_blocks(opener, _read_through(opener))
+
+    return _expand_records(files, keep, blocks)
 
 
 def unite_records(raw: DataFrame, lineage: Sequence[str]) -> DataFrame:
-    """Raw records as one table of text, with a column for each header name that is filled anywhere.
+    """Raw records as one table: the `lineage` columns, and `cells`, a map from header names to the filled values.
 
-    The `lineage` columns come first, in a struct whose name no cleaned header can have.
+    A map holds any number of distinct names, and a column that is never filled appears in none. Where a header has
+    a name twice, its first place counts.
     """
-    records = raw.where(F.col("record_no") > 0)
-    filled = F.filter("header", lambda name, position: (name != "") & (F.get("fields", position) != ""))
-    names = collect_bounded(records.select(F.explode(filled)).distinct(), MAX_COLUMNS, "distinct header names")
-    return records.select(
-        F.struct(*lineage).alias("source-record"), *[field_named(name).alias(name) for [name] in sorted(names)]
-    )
+
+    def cell(name: Column) -> Column:
+        return F.struct(name, field_named(name).alias("value"))
+
+    cells = F.filter(F.transform(F.array_remove(F.array_distinct("header"), ""), cell), lambda one: one.value != "")
+    return raw.where(F.col("record_no") > 0).select(*lineage, F.map_from_entries(cells).alias("cells"))
 
 
 def read_drifting_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Every CSV file below `root` in one table, although their headers and encodings differ."""
-    raw = materialize(loose_csv_records(read_files(spark, root, "*.[cC][sS][vV]"), ["file_path"]))
+    """Every CSV file below `root` as `unite_records` gives it, although their headers and encodings differ."""
+    raw = loose_csv_records(read_files(spark, root, "*.[cC][sS][vV]"), ["file_path"])
     return unite_records(raw, ["file_path", "record_no"])
 
 
+def _expand_records(files: DataFrame, keep: Sequence[str], blocks: Callable[[bytes], Iterator[dict]]) -> DataFrame:
+    rows = _expand_files(files, keep, _BLOCKS, blocks, BATCH_ROWS // _BLOCK_RECORDS)
+    rows = rows.select("*", F.posexplode_outer("records").alias("_within", "fields"))
+    record_no = (F.col("first_no") + F.col("_within")).alias("record_no")
+    return rows.select(*keep, "member", record_no, "header", "fields", "error")
+
+
 def _expand_files(
     files: DataFrame,
     keep: Sequence[str],
@@ -107,46 +121,38 @@ def _expand_files(
     return files.select(*keep, "payload").mapInArrow(expand_batches, schema)
 
 
-def _visit_members(
-    payload: bytes, visit: Callable[[zipfile.ZipInfo, Opener], Iterator[dict]]
-) -> Iterator[dict]:
+def _visit_members(payload: bytes, visit: Callable[[zipfile.ZipInfo, Opener, str], Iterator[dict]]) -> Iterator[dict]:
     try:
         archive = zipfile.ZipFile(io.BytesIO(payload))
         members = [member for member in archive.infolist() if not member.is_dir()]
-        for member in members:
-            # Reading a member to its end verifies its checksum.
-            for _ in _blocks(partial(archive.open, member)):
-                pass
+        encodings = [_read_through(partial(archive.open, member)) for member in members]
     except _DAMAGE as error:
         yield {"error": f"{type(error).__name__}: {error}"}
         return
-    for member in members:
-        for row in visit(member, partial(archive.open, member)):
+    for member, encoding in zip(members, encodings):
+        for row in visit(member, partial(archive.open, member), encoding):
             yield {"member": member.filename} | row
 
 
-def _blocks(opener: Opener) -> Iterator[bytes]:
+def _read_through(opener: Opener) -> str:
+    """Read a stream to its end, which verifies a member's checksum, and tell its encoding."""
     with opener() as stream:
-        yield from iter(partial(stream.read, BLOCK_BYTES), b"")
-
-
-def _encoding(opener: Opener) -> str:
-    try:
-        for _ in codecs.iterdecode(_blocks(opener), "utf-8"):
-            pass
-    except UnicodeDecodeError:
-        return "latin-1"
+        blocks = iter(partial(stream.read, BLOCK_BYTES), b"")
+        try:
+            deque(codecs.iterdecode(blocks, "utf-8"), maxlen=0)
+        except UnicodeDecodeError:
+            deque(blocks, maxlen=0)
+            return "latin-1"
     return "utf-8"
 
 
-def _csv_records(opener: Opener) -> Iterator[dict]:
+def _csv_blocks(opener: Opener, encoding: str) -> Iterator[dict]:
     csv.field_size_limit(_LONGEST_FIELD)
-    encoding = _encoding(opener)
-    with opener() as stream:
-        if stream.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
-            stream.seek(0)
+    with io.BufferedReader(opener()) as stream:
+        if stream.peek().startswith(codecs.BOM_UTF8):
+            stream.read(len(codecs.BOM_UTF8))
         records = filter(None, csv.reader(io.TextIOWrapper(stream, encoding, newline="")))
         header = None
-        for record_no, fields in enumerate(records):
-            header = header or [clean_name(name) for name in fields]
-            yield {"record_no": record_no, "header": header, "fields": fields}
+        for number, block in enumerate(batched(records, _BLOCK_RECORDS)):
+            header = header or [clean_name(name) for name in block[0]]
+            yield {"first_no": number * _BLOCK_RECORDS, "header": header, "records": block}

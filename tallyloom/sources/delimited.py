@@ -41,7 +41,7 @@ def split_fields(line: ColumnOrName) -> Column:
     return F.transform(fields, unquoted)
 
 
-def field_named(name: str) -> Column:
+def field_named(name: str | Column) -> Column:
     """For rows with `header` and `fields` arrays: the field under a header name; null if absent or empty."""
     return F.nullif(F.get("fields", (F.array_position("header", name) - 1).cast("int")), F.lit(""))
 

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions import ColumnOrName, as_column
-from tallyloom.functions.strings import base_name
-from tallyloom.operators.ranking import dedupe_by_key
+from tallyloom.functions.strings import base_name, has_suffix
+from tallyloom.operators.joins import attach_summary
+from tallyloom.runtime import materialize
 
 BATCH_ROWS = 10_000
 BLOCK_BYTES = 1 << 20
@@ -32,17 +33,30 @@ def read_files(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
     )
 
 
-def list_files(spark: SparkSession, root: str, glob: str = "*", prefix: str = "") -> DataFrame:
-    """Path, name, time and size of the files whose name starts with `prefix`. No content is read."""
-    files = read_files(spark, root, glob).withColumn("file_name", base_name("file_path"))
-    return files.where(F.col("file_name").startswith(prefix)).drop("file_id", "payload")
+def list_files(files: DataFrame, prefix: str = "", extension: str = "") -> DataFrame:
+    """Path, name, time and size of the files whose name has that prefix and extension. No content is read."""
+    named = files.select("file_path", base_name("file_path").alias("file_name"), "modified", "n_bytes")
+    return named.where(F.col("file_name").startswith(prefix) & has_suffix("file_name", extension))
+
+
+def upload_version() -> Column:
+    """Orders the uploads of a path: the latest modified is the highest, and among equals the first to arrive."""
+    return F.struct("modified", F.bitwise_not("file_id").alias("seniority"))
 
 
 def current_files(uploads: DataFrame, area: str | None = None) -> DataFrame:
-    """The valid upload of each path: the latest modified, and among equals the first to arrive."""
+    """The valid upload of each path, the one of the highest `upload_version`.
+
+    The superseded ids are found without reading a payload. They are stored, so Spark broadcasts them if they are
+    few, and the payloads then stay where they are.
+    """
     if area is not None:
         uploads = uploads.where(F.col("area") == area)
-    return dedupe_by_key(uploads, ["file_path"], [F.desc("modified"), "file_id"])
+    versions = uploads.select("file_path", "file_id", upload_version().alias("version"))
+    paths = versions.groupBy("file_path").agg(F.max("version").alias("highest"), F.count("*").alias("n"))
+    rivals = attach_summary(versions, paths.where(F.col("n") > 1), ["file_path"])
+    superseded = materialize(rivals.where(F.col("version") < F.col("highest")).select("file_id"))
+    return uploads.join(superseded, "file_id", "left_anti")
 
 
 def load_files(spark: SparkSession, source: DataFrame | str, area: str) -> DataFrame:

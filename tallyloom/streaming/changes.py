@@ -32,10 +32,40 @@ class ChangeTable:
         """Every change so far, with its `batch_id`."""
         return self.spark.read.schema(self.schema).parquet(self.path)
 
-    def latest(self, keys: Sequence[str], before: int | None = None) -> DataFrame:
-        """The last version of each key, optionally as it was before some batch."""
-        changes = self.changes() if before is None else self.changes().where(F.col(BATCH) < before)
-        return dedupe_by_key(changes, keys, [F.desc(BATCH)]).drop(BATCH)
+    def batches(self, first: int, last: int) -> DataFrame:
+        """The changes of some batches. No other batch's files are listed."""
+        numbers = ",".join(map(str, {-1, *range(first, last + 1)}))
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(f"{self.path}/{BATCH}={{{numbers}}}")
+
+
+class UpsertTable:
+    """The last version of each key. A read covers at most `compact_every` batches, however long the stream has run.
+
+    Every so many batches, the batch's partition receives the whole table and so replaces all before it. Those
+    earlier partitions are not read again once the batch is committed, and may be expired.
+    """
+
+    def __init__(self, path: str, like: DataFrame, keys: Sequence[str], compact_every: int = 16):
+        """Open or create the table. Keep `compact_every` the same for as long as the table lives."""
+        self._log, self._keys, self._every = ChangeTable(path, like), keys, compact_every
+
+    def write(self, changes: DataFrame, batch_id: int) -> None:
+        """Record the keys that one micro-batch changed."""
+        if batch_id and batch_id % self._every == 0:
+            changes = self._newest(self.versions(batch_id - 1).unionByName(changes.withColumn(BATCH, F.lit(batch_id))))
+        self._log.write(changes, batch_id)
+
+    def versions(self, batch_id: int) -> DataFrame:
+        """Every key's version after that batch, along with a few of its earlier ones."""
+        return self._log.batches(max(batch_id - batch_id % self._every, 0), batch_id)
+
+    def latest(self) -> DataFrame:
+        """The table as it is now."""
+        return self._newest(self.versions(self._log.changes().agg(F.max(BATCH)).first()[0] or 0))
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return dedupe_by_key(versions, self._keys, [F.desc(BATCH)]).drop(BATCH)
 
 
 def process_available(
@@ -51,9 +81,9 @@ def upsert_totals(totals: DataFrame, keys: Sequence[str], folder: str) -> DataFr
 
     There is no watermark, so rows count however late they are; the state is one row per key.
     """
-    table = ChangeTable(f"{folder}/table", totals)
+    table = UpsertTable(f"{folder}/table", totals, keys)
     process_available(totals, table.write, f"{folder}/checkpoint", mode="update")
-    return table.latest(keys)
+    return table.latest()
 
 
 def append_rows(stream: DataFrame, folder: str) -> DataFrame:

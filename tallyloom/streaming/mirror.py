@@ -2,58 +2,80 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.operators.joins import flag_matches
-from tallyloom.sources.files import current_files
-from tallyloom.streaming.changes import BATCH, ChangeTable, process_available
+from tallyloom.operators.joins import attach_summary
+from tallyloom.sources.files import upload_version
+from tallyloom.streaming.changes import BATCH, ChangeTable, UpsertTable, process_available
+
+MANIFEST = ["file_path", "file_id", "area", "modified", "n_bytes", "sha256"]
+# A path's uploads are compared in stretches of this many ids, so that no task has all of a busy path.
+_STRETCH_BITS = 16
 
 
 class Mirror:
-    """The mirror in `folder`, fed by a stream of uploads."""
+    """The mirror in `folder`, fed by a stream of uploads. Payloads are written once and decide nothing."""
 
-    def __init__(self, uploads: DataFrame, folder: str):
+    def __init__(self, uploads: DataFrame, folder: str, compact_every: int = 16):
         self._uploads, self._folder = uploads, folder
-        self._files = ChangeTable(f"{folder}/files", self._with_digest(uploads))
-        outcome = uploads.select("file_id", "file_path", F.lit(True).alias("accepted"))
+        files = self._with_digest(uploads)
+        self._files = ChangeTable(f"{folder}/files", files)
+        self._manifest = UpsertTable(f"{folder}/manifest", files.select(*MANIFEST), ["file_path"], compact_every)
+        outcome = uploads.select("file_id", "file_path", F.lit(True).alias("accepted"), F.lit(True).alias("stored"))
         self._outcomes = ChangeTable(f"{folder}/outcomes", outcome)
 
     def sync(self, on_accepted: Callable[[DataFrame, int], None] | None = None) -> None:
         """Take in the uploads that have arrived since the last run.
 
-        `on_accepted` gets each batch's accepted files and the batch's id. It is called again for a batch
+        `on_accepted` gets the files that each batch stores and the batch's id. It is called again for a batch
         that was interrupted, so it has to replace its own earlier work.
         """
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            self._files.write(self._with_digest(self._newer(batch, batch_id)), batch_id)
-            accepted = self._files.changes().where(F.col(BATCH) == batch_id).drop(BATCH)
-            offered = batch.select("file_id", "file_path")
-            self._outcomes.write(flag_matches(offered, accepted, ["file_id"], "accepted"), batch_id)
+            self._outcomes.write(self._judge(batch, batch_id), batch_id)
+            wanted = self._outcomes.batches(batch_id, batch_id).where("stored").select("file_id")
+            self._files.write(self._with_digest(batch.join(wanted, "file_id", "left_semi")), batch_id)
+            stored = self._files.batches(batch_id, batch_id).drop(BATCH)
+            self._manifest.write(stored.select(*MANIFEST), batch_id)
             if on_accepted:
-                on_accepted(accepted, batch_id)
+                on_accepted(stored, batch_id)
 
         process_available(self._uploads, handle, f"{self._folder}/checkpoint")
 
     def files(self) -> DataFrame:
         """The current file of each path, with its `payload` and `sha256`."""
-        return self._files.latest(["file_path"])
+        return self._files.changes().drop(BATCH).join(self.manifest(), "file_id", "left_semi")
 
     def manifest(self) -> DataFrame:
-        """The current files without their payloads, which are then not read."""
-        return self.files().select("file_path", "file_id", "area", "modified", "n_bytes", "sha256")
+        """The current files without their payloads."""
+        return self._manifest.latest()
 
     def outcomes(self) -> DataFrame:
-        """Whether each upload was `accepted`. One that a newer upload of its batch beats is skipped."""
+        """Whether each upload was `accepted`, as if uploads came one by one in the order of their ids.
+
+        An accepted upload is `stored` unless a later one of the same batch replaces it at once.
+        """
         return self._outcomes.changes()
 
-    def _newer(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        # Between equal times the lower id wins, so the outcome does not depend on the order of arrival.
-        version = F.struct("modified", F.bitwise_not("file_id").alias("seniority"))
-        stored = self._files.latest(["file_path"], before=batch_id).select("file_path", version.alias("_stored"))
-        offered = current_files(batch).join(stored, "file_path", "left")
-        return offered.where(F.col("_stored").isNull() | (version > F.col("_stored"))).drop("_stored")
+    def _judge(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Compare each upload with the highest version of its path before it, starting from the stored copy."""
+        version, stretch = upload_version().alias("version"), ["file_path", "stretch"]
+        offers = batch.select("file_path", F.shiftright("file_id", _STRETCH_BITS).alias("stretch"), version, "file_id")
+        copies = self._manifest.versions(batch_id - 1).join(offers.select("file_path").distinct(), "file_path", "semi")
+        bests = offers.drop("file_id").union(copies.select("file_path", F.lit(None), version))
+        bests = bests.groupBy(*stretch).agg(F.max("version").alias("version"))
+        path = Window.partitionBy("file_path")
+        bests = bests.select(
+            *stretch,
+            F.max("version").over(path.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)).alias("earlier"),
+            F.max("version").over(path).alias("highest"),
+        )
+        within = Window.partitionBy(*stretch).orderBy("file_id").rowsBetween(Window.unboundedPreceding, -1)
+        beaten = F.col("version") <= F.greatest("earlier", F.max("version").over(within))
+        judged = attach_summary(offers, bests, stretch).withColumn("accepted", ~beaten.eqNullSafe(True))
+        stored = F.col("accepted") & (F.col("version") == F.col("highest"))
+        return judged.select("file_id", "file_path", "accepted", stored.alias("stored"))
 
     @staticmethod
     def _with_digest(files: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from tallyloom.plans.ingestion import bookings
 from tallyloom.plans.ingestion.library import listed_files
 from tallyloom.plans.ingestion.transfer import run_copy
 from tallyloom.plans.surveys.answers import encoded_answers, read_answers
+from tallyloom.sources import archives
 from tallyloom.sources.archives import extract_archives, read_drifting_csv
 from tallyloom.sources.delimited import read_delimited, with_lineage
 from tallyloom.sources.files import list_files, read_files
@@ -111,6 +112,7 @@ def test_a_folder_of_odd_archives_is_consolidated(spark, tmp_path, output):
     assert_rows(
         outputs["unreadable"].select("file_path"), [("/bookings/East/cut.zip",), ("/bookings/East/flipped.zip",)]
     )
+    assert_rows(outputs["archives"].select("file_name"), zip(["a.ZIP", "cut.zip", "flipped.zip", "hollow.zip"]))
     assert len(list(Path(output, "consolidated").glob("*.csv"))) == 1
 
 
@@ -128,7 +130,31 @@ def test_profile_counts_header_only_members_and_drops_empty_columns(spark, outpu
         ("spare", 1, 1, 0, 5, True),
     ]
     assert_rows(outputs["profile"], expected)
-    assert outputs["records"].columns[1:] == ["billto_name", "fiscal_year", "net_amount"]
+    cells = [row.cells for row in outputs["records"].orderBy("member", "record_no").collect()]
+    assert set().union(*cells) == {"billto_name", "fiscal_year", "net_amount"}
+    assert cells[3:] == [{"billto_name": "b", "net_amount": "1e3"}, {"billto_name": "c"}]
+
+
+def test_the_profile_exposes_any_number_of_headerless_exports(spark, output):
+    exports = {f"{number}.csv": f"x{number},x{number}\n1,2\n".encode() for number in range(1_500)}
+    files = make_table(spark, "stored_files", uploads("bookings", {"/bookings/U/a.zip": zipped(exports)}))
+    outputs = bookings.run_profile(spark, files, output)
+    assert outputs["profile"].where("n_filled = 1").count() == 1_500
+    assert outputs["records"].where("member = '7.csv'").first().cells == {"x7": "1"}
+
+
+def test_a_member_is_unpacked_twice_and_leaves_in_blocks(monkeypatch):
+    opened, plain_open = Counter(), zipfile.ZipFile.open
+    payload = zipped({"long.csv": b"A\n" + b"1\n" * 1_200 + b"\xe9\n"})
+
+    def counting_open(archive, member):
+        opened[member.filename] += 1
+        return plain_open(archive, member)
+
+    monkeypatch.setattr(zipfile.ZipFile, "open", counting_open)
+    blocks = list(archives._visit_members(payload, lambda member, *source: archives._csv_blocks(*source)))
+    assert opened == {"long.csv": 2} and [block["first_no"] for block in blocks] == [0, 500, 1_000]
+    assert blocks[-1]["records"][-1] == ["é"]
 
 
 def test_inventory_marks_clashes_and_damage(spark, odd_archives):
@@ -151,8 +177,9 @@ def test_a_tree_of_loose_files(spark, tmp_path):
     root = write_files(
         tmp_path, {"/a1.csv": "X,Y\n1,2\n", "/deep/b.csv": "y,Z\n3,4\n", "/a2.zip": zipped({"m": b"inside"})}
     )
-    assert_rows(list_files(spark, root, "*.csv", prefix="a").select("file_name", "n_bytes"), [("a1.csv", 8)])
-    assert_rows(read_drifting_csv(spark, root).select("x", "y", "z"), [("1", "2", None), (None, "3", "4")])
+    assert_rows(list_files(read_files(spark, root), "a", ".csv").select("file_name", "n_bytes"), [("a1.csv", 8)])
+    united = read_drifting_csv(spark, root).select("cells.x", "cells.y", "cells.z")
+    assert_rows(united, [("1", "2", None), (None, "3", "4")])
     members = extract_archives(read_files(spark, root, "*.zip"), ["file_path"], with_content=True)
     assert_rows(members.select("member", "content"), [("m", b"inside")])
     assert_rows(with_lineage(read_delimited(spark, f"{root}/a1.csv"), {"unit": "East"}), [("1", "2", "a1.csv", "East")])

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tallyloom.operators.joins import attach_summary
 from tallyloom.operators.ranking import row_index
 from tallyloom.plans.catalog import named_queries
+from tallyloom.sources.files import current_files
+from tallyloom.sources.tables import read_table
 from tests.helpers import plan_of, settings
 
 
@@ -50,3 +52,8 @@ def test_decomposing_twice_shuffles_each_series_once(spark, medium):
     plan = plan_of(named_queries()["bank_seasonal_adjustment"](spark, medium))
     # One shuffle finds the last amendments, and one brings each bank's series together.
     assert plan.count("- Exchange") == 2
+
+
+def test_choosing_the_current_files_shuffles_no_payload(spark, medium):
+    plan = plan_of(current_files(read_table(spark, medium, "stored_files"), "cities"))
+    assert "payload" in plan and "- Exchange" not in plan

@@ -1,8 +1,9 @@
 """Incremental jobs give the same tables whatever the batches, the order of arrival, or an interruption."""
 
+import random
 from datetime import date
 from decimal import Decimal
-from itertools import count
+from itertools import batched, count
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +14,7 @@ from tallyloom.plans.ingestion.bookings import run_incremental_load
 from tallyloom.plans.ingestion.library import run_sync
 from tallyloom.plans.sales.weekly import run_weekly_stream
 from tallyloom.sources.tables import stream_table
+from tallyloom.streaming.changes import UpsertTable
 from tallyloom.streaming.mirror import Mirror
 from tests.helpers import arrow_rows, assert_rows, uploads, zipped
 
@@ -108,3 +110,31 @@ def test_each_turn_is_remembered_once(arrive, output):
         assert_rows(
             run_memory_stream(stream, output).drop("embedding"), [(1, None, "User previously responded with hi")] * 2
         )
+
+
+@pytest.mark.parametrize("batch_size", [60, 9])
+def test_outcomes_are_those_of_taking_uploads_one_by_one(arrive, output, batch_size):
+    draw, stored, expected = random.Random(0), {}, []
+    ids = sorted(draw.sample(range(-200_000, 200_000), 60))
+    days = [step // 6 + draw.randrange(3) for step in range(60)]
+    rows = [uploads("x", {draw.choice("aabc"): str(at)}, at, day)[0] for at, day in zip(ids, days)]
+    for row in rows:
+        if accepted := row["file_path"] not in stored or row["modified"] > stored[row["file_path"]]["modified"]:
+            stored[row["file_path"]] = row
+        expected.append((row["file_id"], accepted))
+    for batch in batched(rows, batch_size):
+        mirror = Mirror(arrive("stored_files", batch[::-1]), output, compact_every=3)
+        mirror.sync()
+    assert_rows(mirror.outcomes().select("file_id", "accepted"), expected)
+    assert_rows(mirror.files().select("file_path", "payload"), [(path, row["payload"]) for path, row in stored.items()])
+
+
+def test_reading_an_upserted_table_skips_the_batches_before_its_last_compaction(spark, output):
+    def changes(batch_id: int):
+        return spark.range(batch_id, batch_id + 2).selectExpr("id", f"{batch_id} AS value")
+
+    table = UpsertTable(output, changes(0), ["id"], compact_every=3)
+    for batch_id in (0, 1, 2, 3, 3, 4):
+        table.write(changes(batch_id), batch_id)
+    assert_rows(table.latest(), enumerate([0, 1, 2, 3, 4, 4]))
+    assert {path.split("/")[-2] for path in table.latest().inputFiles()} == {"batch_id=-1", "batch_id=3", "batch_id=4"}
