@@ -11,36 +11,47 @@ MODELS = ("additive", "multiplicative")
 
 
 def seasonal_decompose(
-    df: DataFrame, keys: Sequence[str], time: str, value: str, period: int, models: Sequence[str] = MODELS
+    df: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    value: str,
+    period: int,
+    models: Sequence[str] = MODELS,
+    min_periods: int = 3,
 ) -> DataFrame:
     """A row per point and `model` with `trend`, `seasonal` and `residual`.
 
-    Series shorter than three periods drop. The multiplicative model needs positive values and trends.
+    Series shorter than `min_periods` drop; two is the least that works. The multiplicative model needs positive
+    values and trends.
     """
-    parts = _decompose(_positioned(df, keys, time, value, period, models), keys, value, period)
+    parts = _decompose(_positioned(df, keys, time, min_periods * period, models), keys, value, period)
     residual = _remove(F.col("_detrended"), F.col("seasonal"))
     return parts.select(*keys, "model", *df.drop(*keys).columns, "trend", "seasonal", residual.alias("residual"))
 
 
 def seasonal_adjust(
-    df: DataFrame, keys: Sequence[str], time: str, value: str, period: int, models: Sequence[str] = MODELS
+    df: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    value: str,
+    period: int,
+    models: Sequence[str] = MODELS,
+    min_periods: int = 3,
 ) -> DataFrame:
     """Take out the trend, giving `detrended`; decompose that again and take out its season, giving `adjusted`."""
-    first = _decompose(_positioned(df, keys, time, value, period, models), keys, value, period)
+    first = _decompose(_positioned(df, keys, time, min_periods * period, models), keys, value, period)
     second = _decompose(first.withColumnRenamed("_detrended", "detrended"), keys, "detrended", period)
     adjusted = _remove(F.col("detrended"), F.col("seasonal"))
     return second.select(*keys, "model", *df.drop(*keys).columns, "detrended", adjusted.alias("adjusted"))
 
 
-def _positioned(
-    df: DataFrame, keys: Sequence[str], time: str, value: str, period: int, models: Sequence[str]
-) -> DataFrame:
+def _positioned(df: DataFrame, keys: Sequence[str], time: str, min_length: int, models: Sequence[str]) -> DataFrame:
     numbered = df.select(
         "*",
         (F.row_number().over(along(keys, time)) - 1).alias("_position"),
         F.count("*").over(Window.partitionBy(*keys)).alias("_length"),
     )
-    return numbered.where(F.col("_length") >= 3 * period).withColumn("model", F.explode(F.lit(list(models))))
+    return numbered.where(F.col("_length") >= min_length).withColumn("model", F.explode(F.lit(list(models))))
 
 
 def _remove(whole: Column, part: Column) -> Column:

@@ -1,6 +1,7 @@
 """Holt-Winters exponential smoothing with additive trend and season, for packed series."""
 
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 from pyspark.sql import Column
@@ -8,20 +9,24 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions import ColumnOrName
 from tallyloom.functions.batches import per_batch
-from tallyloom.operators.series.fitting import gaussian_aic, least_squares
+from tallyloom.operators.series.fitting import MAX_STEPS, gaussian_aic, least_squares
 from tallyloom.operators.series.shaping import without_last
 
 DAMPING_RANGE = (0.8, 0.995)
-# Starting logits of the level, trend and season weights and of the damping: one quick learner, one slow.
-_STARTS = np.array([[1.0, -2.0, -2.0, 1.5], [-1.5, -1.0, -2.0, 1.5]])
-_SERIES_AT_ONCE = 256
+# A grid of starting logits for the level, trend and season weights and the damping. Each start gets a few steps,
+# and the most promising ones are followed to the end.
+_STARTS = np.array(list(product((-2.5, -0.5, 2.0), (-2.5, 1.5), (-2.5, 1.0), (1.5,))))
+_SCREENING_STEPS, _FINALISTS = 4, 3
+_SERIES_AT_ONCE = 64
 
 
-def holt_winters(values: ColumnOrName, period: int, damped: Column | bool, holdout: Column | int) -> Column:
+def holt_winters(
+    values: ColumnOrName, period: int, damped: Column | bool, holdout: Column | int, max_steps: int = MAX_STEPS
+) -> Column:
     """Fit a series without its last `holdout` points by least one-step error, and forecast those points.
 
-    Gives a struct of `predictions` and `aic`, which is null for a perfect fit; null for a series shorter
-    than two periods. Series of equal length in a batch are fitted together as one array computation.
+    Gives a struct of `predictions`, `aic`, which is null for a perfect fit, and whether the fit `converged`; null
+    for a series shorter than two periods. Series of equal length are fitted together as one array computation.
     """
 
     def forecast_batch(histories: list, dampings: list[bool], horizons: list[int]) -> list[dict | None]:
@@ -33,10 +38,10 @@ def holt_winters(values: ColumnOrName, period: int, damped: Column | bool, holdo
             for first in range(0, len(rows), _SERIES_AT_ONCE):
                 some = rows[first : first + _SERIES_AT_ONCE]
                 series = np.array([histories[row] for row in some], dtype=float)
-                results.update(zip(some, _forecast(series, period, is_damped, horizon)))
+                results.update(zip(some, _forecast(series, period, is_damped, horizon, max_steps)))
         return [results.get(row) for row in range(len(histories))]
 
-    result = "struct<predictions array<double>, aic double>"
+    result = "struct<predictions array<double>, aic double, converged boolean>"
     return per_batch(forecast_batch, result, without_last(values, holdout), F.lit(damped), F.lit(holdout))
 
 
@@ -60,23 +65,36 @@ def _smooth(y: np.ndarray, parameters: np.ndarray, damped: bool, horizon: int =
     return predictions
 
 
-def _forecast(series: np.ndarray, period: int, damped: bool, horizon: int) -> list[dict]:
+def _best_fits(y: np.ndarray, starts: np.ndarray, damped: bool, steps: int, keep: int) -> tuple[np.ndarray, np.ndarray]:
+    """Improve each series' starts, and give the `keep` best with whether they converged."""
+    count, tried, width = starts.shape
+    copies = np.repeat(y, tried, axis=0)
+
+    def errors(rows: np.ndarray, tries: np.ndarray) -> np.ndarray:
+        return copies[rows].T[..., None] - _smooth(copies[rows], tries, damped)
+
+    found, converged = least_squares(errors, starts.reshape(-1, width), steps)
+    losses = (errors(np.arange(len(found)), found[:, None]) ** 2).sum(axis=0).reshape(count, tried)
+    best = losses.argsort(axis=1, kind="stable")[:, :keep] + tried * np.arange(count)[:, None]
+    return found[best], converged[best]
+
+
+def _forecast(series: np.ndarray, period: int, damped: bool, horizon: int, max_steps: int) -> list[dict]:
     count, n = series.shape
     centre, scale = series.mean(axis=1, keepdims=True), np.ptp(series, axis=1, keepdims=True)
-    y = np.repeat((series - centre) / np.where(scale > 0, scale, np.inf), len(_STARTS), axis=0)
+    y = (series - centre) / np.where(scale > 0, scale, np.inf)
     # The initial level, trend and season start from a regression on time and phase.
     design = np.column_stack([np.ones(n), np.arange(1, n + 1), np.eye(period)[np.arange(n) % period]])
-    start = np.hstack([np.tile(_STARTS, (count, 1)), np.einsum("st,kt->sk", y, np.linalg.pinv(design))])
-    found = least_squares(lambda rows, tries: y[rows].T[..., None] - _smooth(y[rows], tries, damped), start)
-    paths = _smooth(y, found[:, None], damped, horizon)[..., 0].T
-    variances = ((paths[:, :n] - y) ** 2).mean(axis=1)
-    best = variances.reshape(count, -1).argmin(axis=1) + np.arange(count) * len(_STARTS)
+    states = np.einsum("st,kt->sk", y, np.linalg.pinv(design))[:, None].repeat(len(_STARTS), axis=1)
+    starts = np.concatenate([np.tile(_STARTS, (count, 1, 1)), states], axis=2)
+    finalists, _ = _best_fits(y, starts, damped, _SCREENING_STEPS, _FINALISTS)
+    found, converged = _best_fits(y, finalists, damped, max_steps, 1)
+    paths = _smooth(y, found, damped, horizon)[..., 0].T
     return [
         {
-            "predictions": centre[i] + scale[i] * paths[row, n:],
-            "aic": gaussian_aic(variances[row] * scale[i, 0] ** 2, n, 4 + damped + period)
-            if variances[row] > 1e-20
-            else None,
+            "predictions": centre[i] + scale[i] * paths[i, n:],
+            "aic": gaussian_aic(variance * scale[i, 0] ** 2, n, 4 + damped + period) if variance > 1e-20 else None,
+            "converged": converged[i, 0],
         }
-        for i, row in enumerate(best)
+        for i, variance in enumerate(((paths[:, :n] - y) ** 2).mean(axis=1))
     ]

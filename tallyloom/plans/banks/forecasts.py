@@ -47,7 +47,7 @@ def run_net_asset_forecast(
     forecast = holdout_rows(
         fitted, [GROUP], holdout, 0.95, report_date="times", median_net_asset="net_asset", adjusted="adjusted"
     ).select(GROUP, DATE, "step", "median_net_asset", "adjusted", "prediction", "lower_bound", "upper_bound")
-    fits = fitted.select(GROUP, "forecast.model", "forecast.coefficients", "forecast.aic")
+    fits = fitted.select(GROUP, "forecast.model", "forecast.coefficients", "forecast.aic", "forecast.converged")
     errors = forecast_metrics(forecast, [GROUP], actual="adjusted").select(GROUP, "rmse")
     stages = fitted.unpivot(GROUP, ["net_asset", "adjusted"], "stage", "values")
     return publish(
@@ -70,7 +70,7 @@ def bank_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
     training = series.withColumn("adjusted", without_last("adjusted", HOLDOUT_QUARTERS))
     parts = list(product(range(2), range(2), range(4)))
     orders = [Order(*plain, *seasonal, QUARTERS) for plain, seasonal in product(parts, parts)]
-    return arima_grid_search(training, [GROUP], "adjusted", orders)
+    return arima_grid_search(training, [GROUP], "adjusted", orders).drop("converged")
 
 
 def bank_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,8 @@ def bank_net_asset_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     series = pack_series(medians, [GROUP], DATE, ["net_asset"]).where(F.size("times") >= MIN_FORECAST_POINTS)
     forecast = sarimax_forecast(with_future("net_asset", OUTLOOK_QUARTERS), OUTLOOK_MODEL, OUTLOOK_QUARTERS)
     fitted = distribute(series).withColumns({"last_date": F.array_max("times"), "forecast": forecast})
-    return holdout_rows(fitted, [GROUP, "last_date"], OUTLOOK_QUARTERS, 0.95)
+    rows = holdout_rows(fitted, [GROUP, "last_date"], OUTLOOK_QUARTERS, 0.95)
+    return rows.withColumn("forecast_date", F.last_day(F.add_months("last_date", 3 * F.col("step"))))
 
 
 def bank_granger_tests(spark: SparkSession, data_dir: str) -> DataFrame:

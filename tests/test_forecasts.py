@@ -1,5 +1,6 @@
 """Forecasting models recover planted processes, beat simple yardsticks, and never see their holdout."""
 
+import re
 from datetime import date, timedelta
 
 import numpy as np
@@ -7,13 +8,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.operators.series.arima import Order, arima_grid_search, auto_arima, sarimax_forecast
+from tallyloom.operators.series.arima import ORDER_COLUMNS, Order, arima_grid_search, auto_arima, sarimax_forecast
 from tallyloom.operators.series.smoothing import holt_winters
 from tallyloom.operators.series.vector import impulse_response, order_grid, varma_order_search
 from tallyloom.plans.banks import forecasts as banks
 from tallyloom.plans.banks.trends import bank_smoothing_forecast
 from tallyloom.plans.sales import forecasts as sales
-from tests.helpers import assert_rows, frame, write_files, write_tables
+from tallyloom.sources.schemas import SALES_AMOUNTS
+from tallyloom.sources.tables import read_table
+from tests.helpers import assert_rows, frame, make_table, write_files, write_tables
 
 
 def packed(spark, **arrays):
@@ -171,13 +174,17 @@ def test_backtest_marks_the_lowest_error(spark, large):
     assert rows.groupby("model").rmse.median().max() < 0.08
 
 
-@pytest.mark.parametrize("query, candidates", [(banks.bank_order_search, 256), (sales.sales_order_search, 200)])
+@pytest.mark.parametrize("query, candidates", [(banks.bank_order_search, 256), (sales.sales_order_search, 2500)])
 def test_order_search_scores_every_candidate(spark, data_dir, query, candidates):
     rows = query(spark, data_dir).toPandas()
     key = rows.columns[0]
     assert set(rows.groupby(key).size()) == {candidates}
     assert (rows.status == "ok").equals(np.isfinite(rows.aic))
     assert rows[rows.is_best].set_index(key).aic.sort_index().equals(rows.groupby(key).aic.min())
+    # One more term costs two points of AIC, and never fits worse.
+    for term in ("p", "q", "seasonal_p", "seasonal_q"):
+        pairs = rows.merge(rows.assign(**{term: rows[term] + 1}), on=[key, *ORDER_COLUMNS], suffixes=("", "_nested"))
+        assert (pairs.aic - pairs.aic_nested).max() < 2 + 1e-6
 
 
 def test_smoothing_forecast_is_close(spark, large):
@@ -202,6 +209,7 @@ def test_the_outlook_continues_trend_and_season(spark, tmp_path):
     rows.append({"filing_id": 99, "cert": 2, "group_code": 2, "report_date": dates[0]})
     found = banks.bank_net_asset_outlook(spark, write_tables(tmp_path, bank_quarters=rows))
     assert_rows(found.select("step", "prediction"), enumerate(truth[40:], start=1), tolerance=3)
+    assert found.where("step = 2").first().forecast_date == date(2010, 6, 30)
 
 
 def test_a_latin_1_file_too_short_to_fit_is_still_published(spark, tmp_path, output):
@@ -212,3 +220,84 @@ def test_a_latin_1_file_too_short_to_fit_is_still_published(spark, tmp_path, out
     timeline = outputs["timeline"].select("product_group", "is_forecast", "actual", "prediction", "model")
     assert_rows(timeline, [("Café", False, 1200.0, 1200.0, None), ("Café", True, -5.0, None, None)])
     assert spark.read.csv(f"{output}/forecast_csv", header=True).count() == 1
+
+
+def test_a_seasonal_random_walk_gets_a_seasonal_difference_and_noise_none(spark):
+    noise = np.random.default_rng(15).normal(size=(20, 12))
+    series = packed(spark, walk=noise.cumsum(axis=0).ravel(), noise=noise.ravel())
+    walk, still = series.select(*[auto_arima(name, 6, 12, max_p=1, max_q=1) for name in ("walk", "noise")]).first()
+    assert re.fullmatch(r"ARIMA\(.,0,.\)\(.,1,.\)\[12]", walk.model) and walk.converged
+    assert re.fullmatch(r"ARIMA\(.,0,.\)\(.,0,.\)\[12]", still.model)
+
+
+def test_a_search_takes_regressors_and_lets_an_overlong_order_fail_alone(spark):
+    x = np.random.default_rng(16).normal(size=100)
+    series = packed(spark, y=simulate({1: 0.6}, {}, 100) + 9 * x, x=x)
+    short = [Order(p, 0, 0, period=30) for p in (0, 1)]
+
+    def search(orders, *regressors, **options):
+        return arima_grid_search(series, ["id"], "y", orders, regressors, **options)
+
+    found = search([*short, Order(0, 0, 0, 3, 0, 0, 30)], "x")
+    assert_rows(found.where("status = 'ok'"), search(short, "x"))
+    assert found.where("is_best").first().aic < search(short).where("is_best").first().aic - 100
+    assert_rows(found.select("p", "converged"), [(0, True), (1, True), (0, None)])
+    assert not search(short, "x", max_steps=2).where("p = 1").first().converged
+
+
+def made_up_sales(spark, weeks: int):
+    """Twelve seasonal series, and a manufacturer that never sold anything."""
+    random, first = np.random.default_rng(17), date(2020, 1, 6)
+    rows = [
+        {"record_day": first + timedelta(weeks=week), "manufacturer": f"m{number}"}
+        | {name: f"{100 + 20 * np.sin(week * 2 * np.pi / 52 + number) + random.normal():.2f}" for name in SALES_AMOUNTS}
+        for week in range(weeks)
+        for number in range(12)
+    ]
+    return make_table(spark, "daily_sales", [*rows, {"record_day": first, "manufacturer": "idle"}])
+
+
+@pytest.mark.parametrize("weeks", [130, 156])
+def test_quantile_settings_are_really_compared_on_short_histories(spark, output, weeks):
+    outputs = sales.run_quantile_forecast(spark, made_up_sales(spark, weeks), output)
+    settings, model = outputs["settings"].orderBy("rmse").collect(), outputs["model"].orderBy("step").collect()
+    assert len({round(row.rmse, 6) for row in settings}) == 6 and settings[0].rmse < 3
+    assert {(row.context, row.ridge) for row in model} == {settings[0][:2]}
+    assert model[0].n_windows == 12 * (weeks - 42 - settings[0].context) and all(row.q10 < row.q90 for row in model)
+
+
+def test_joint_models_report_a_series_that_cannot_be_fitted(spark, tmp_path):
+    made_up_sales(spark, 70).write.parquet(str(tmp_path / "daily_sales.parquet"))
+    for query, rows in (sales.sales_impulse_response, 5 * 5 * 11), (sales.sales_joint_order_search, 1):
+        counts = query(spark, str(tmp_path)).groupBy("manufacturer", "status").count()
+        assert_rows(counts, [("idle", "failed", 1), *[(f"m{number}", "ok", rows) for number in range(12)]])
+
+
+def test_the_sales_outlook_continues_a_planted_season_on_dated_weeks(spark, output):
+    outputs = sales.run_outlook(spark, made_up_sales(spark, 160), output, horizon=30)
+    rows = outputs["forecast"].toPandas()
+    assert (rows.week_start == [date(2020, 1, 6) + timedelta(weeks=159 + step) for step in rows.step]).all()
+    failed, fitted = rows[rows.status == "failed"], rows[rows.status == "ok"]
+    assert failed.manufacturer.tolist() == ["idle"] * 30 and failed[["model", "prediction"]].isna().all(axis=None)
+    truth = 100 + 20 * np.sin((159 + fitted.step) * 2 * np.pi / 52 + fitted.manufacturer.str[1:].astype(int))
+    assert len(fitted) == 360 and (fitted.prediction - truth).abs().max() < 5
+    assert outputs["models"].where("converged AND model LIKE '(%)(_,1,_)[52]'").count() == 12
+    assert spark.read.csv(f"{output}/timeline_csv", header=True).count() == 13 * 190
+
+
+def test_the_sales_outlook_resembles_the_year_before(spark, large, orders):
+    rows = sales.weekly_sales_outlook(spark, large).toPandas()
+    rows = rows[orders.all()[rows.manufacturer].to_numpy()].assign(width=rows.upper_bound - rows.lower_bound)
+    paths = rows.pivot(index="step", columns="manufacturer", values=["prediction", "width"])
+    before = orders[paths.prediction.columns][-52:-10].set_axis(paths.index)
+    assert (rows.status == "ok").all() and paths.width.diff().min(axis=None) > -1e-9
+    assert 0.85 < paths.prediction.to_numpy().sum() / before.to_numpy().sum() < 1.4
+    assert paths.prediction.corrwith(before).median() > 0.5
+
+
+def test_adjusting_makes_the_bank_series_stationary(spark, large, output):
+    outputs = banks.run_net_asset_forecast(spark, read_table(spark, large, "bank_quarters"), output)
+    for name in ("unit_root", "level_stationarity"):
+        shares = outputs[name].toPandas().groupby("stage").stationary.mean()
+        assert shares["net_asset"] < 0.5 < shares["adjusted"]
+    assert all(row.converged and row.rmse < 0.2 for row in outputs["models"].collect())

@@ -205,3 +205,10 @@ def test_bank_granger_tests(spark, data_dir):
             chi2 = (len(y) - 1) * (regress(y[1:], y[:-1])[0] / regress(y[1:], y[:-1], rows[cause][:-1])[0] - 1)
             expected.append((code, cause, chi2, chi_square_tail(chi2, 1)))
     assert_rows(bank_granger_tests(spark, data_dir), expected, tolerance=1e-7)
+
+
+def test_two_periods_are_enough_when_asked_for(spark):
+    season = (3, -1, 0, -2)
+    long = spark.createDataFrame([(1, t, 2.0 * t + season[t % 4]) for t in range(8)], "id int, t int, y double")
+    found = seasonal_decompose(long, ["id"], "t", "y", 4, ["additive"], min_periods=2)
+    assert_rows(found.select("t", "trend", "seasonal"), [(t, 2.0 * t, season[t % 4]) for t in range(8)])
