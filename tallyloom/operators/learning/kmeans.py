@@ -1,46 +1,47 @@
 """k-means for many values of k, restarts and data sets at once.
 
 MLlib fits one model per run of passes, so an elbow curve or a gap statistic would take thousands of passes.
-Here the restarts compete on a small weighted sample, only to find good starting centres. Lloyd's algorithm
-then runs on all rows, and each of its passes advances every model that has not yet settled.
+Here a small weighted sample only gives each restart its starting centres. Lloyd's algorithm then runs on all
+rows, each of its passes advances every restart that has not yet settled, and the cost on all rows picks the best.
 
 Points are rows with a `features` array of finite values, and optionally a `dataset` number.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import count, groupby
+from itertools import count, groupby, repeat
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tallyloom.functions.arrays import array_sum, doubles, each_entry, ordered_list, squared_distance
-from tallyloom.functions.batches import matrices_by, per_matrix, to_matrix
+from tallyloom.functions.batches import matrices_by, per_matrix, to_matrix, to_vectors
 from tallyloom.functions.draws import DEFAULT_SEED, uniform
 from tallyloom.functions.numbers import safe_ratio
 from tallyloom.operators.joins import attach_summary
-from tallyloom.runtime import distribute, local_table, materialize
+from tallyloom.runtime import cached, distribute, local_table, materialize
 
-_MAX_PASSES = 100
+_SAMPLE_STEPS = 100
 _ROUNDING = 1e-12
 # `pull` sums the offsets from the anchor; `remotest` is a squared distance followed by the point that has it.
 _CLUSTER_SUMS = """
-    dataset int, k int, cluster int, n bigint, moved bigint, cost double, pull array<double>,
-    remotest array<double>
+    run long, cluster long, n double, moved double, cost double, pull array<double>, remotest array<double>
 """
 
 
 class Clustering(NamedTuple):
-    """A fitted model. Rows belong to the nearest of the `anchors`; `centres` are those groups' means."""
+    """A fitted model. Rows belong to the nearest of the `anchors`; `centres` are those groups' means.
+
+    It has `converged` unless the allowed passes ran out first.
+    """
 
     anchors: np.ndarray
     centres: np.ndarray
     sizes: np.ndarray
     within: np.ndarray
+    converged: bool = True
 
     @property
     def between(self) -> float:
@@ -49,6 +50,15 @@ class Clustering(NamedTuple):
         return float(self.sizes @ ((self.centres - mean) ** 2).sum(axis=1))
 
 
+class _Run(NamedTuple):
+    """One restart: its anchors now, and those of the pass before if they are comparable."""
+
+    dataset: int
+    k: int
+    anchors: np.ndarray
+    earlier: np.ndarray | None = None
+
+
 class _Step(NamedTuple):
     """The outcome of a pass: the model, how many rows changed cluster, and the remotest point off a centre."""
 
@@ -90,95 +100,88 @@ def weighted_sample(
 
 def _local_run(
     points: np.ndarray, weights: np.ndarray, k: int, tolerance: float, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """Weighted k-means++ and Lloyd's algorithm on a sample; gives the cost and the centres."""
+) -> np.ndarray:
+    """Starting centres from weighted k-means++ and some steps of Lloyd's algorithm on a sample."""
     chosen, gaps = [], np.ones(len(points))
     while len(chosen) < k and gaps.any():
         chosen.append(points[random.choice(len(points), p=weights * gaps / (weights @ gaps))])
         distances = ((points - chosen[-1]) ** 2).sum(axis=1)
         gaps = np.minimum(gaps, distances) if len(chosen) > 1 else distances
     centres, labels = np.array(chosen), -1
-    for _ in range(_MAX_PASSES):
+    for _ in range(_SAMPLE_STEPS):
         previous, labels = labels, nearest_centre(points, centres)
         if np.mean(labels != previous) <= tolerance:
             break
         members = (labels == np.arange(len(centres))[:, None]) * weights
         members = members[members.any(axis=1)]
         centres = members @ points / members.sum(axis=1, keepdims=True)
-    return weights @ ((points - centres[nearest_centre(points, centres)]) ** 2).sum(axis=1), centres
+    return centres[np.lexsort(centres.T[::-1])]
 
 
-def _starting_centres(sample: DataFrame, ks: Sequence[int], restarts: int, tolerance: float, seed: int) -> dict:
+def _starting_runs(sample: DataFrame, ks: Sequence[int], restarts: int, tolerance: float, seed: int) -> list[_Run]:
+    """The restarts of every data set and k. Those that start from the very same centres are one run."""
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 weighted, k = to_matrix(batch["sample"][row].values), batch["k"][row].as_py()
                 points, weights = weighted[:, 1:].copy(), weighted[:, 0].copy()
-                random = np.random.default_rng([seed, k])
-                runs = [_local_run(points, weights, k, tolerance, random) for _ in range(restarts if k > 1 else 1)]
-                centres = min(runs, key=lambda run: run[0])[1]
-                ordered = centres[np.lexsort(centres.T[::-1])].tolist()
-                yield batch.slice(row, 1).select(["dataset", "k"]).append_column("centres", pa.array([ordered]))
+                random, own = np.random.default_rng([seed, k]), batch.slice(row, 1).select(["dataset", "k"])
+                starts = [_local_run(points, weights, k, tolerance, random) for _ in range(restarts if k > 1 else 1)]
+                for centres in {centres.tobytes(): centres for centres in starts}.values():
+                    yield own.append_column("centres", pa.array([centres.tolist()]))
 
     weighted = F.array_prepend("features", F.col("weight"))
     work = sample.groupBy("dataset").agg(ordered_list(weighted, "draw").alias("sample"))
     work = distribute(work.withColumn("k", F.explode(F.lit(list(ks)))))
     found = work.mapInArrow(search, "dataset int, k int, centres array<array<double>>").collect()
-    return {(row.dataset, row.k): np.array(row.centres) for row in found}
+    return [_Run(dataset, k, np.array(centres)) for dataset, k, centres in sorted(found)]
 
 
-def _lloyd_pass(points: DataFrame, width: int, anchors: Mapping, earlier: Mapping) -> dict[tuple[int, int], _Step]:
-    """Group all rows by each model's anchors, and compare with the grouping under its earlier anchors."""
-    shared = points.sparkSession.sparkContext.broadcast((anchors, earlier))
+def _lloyd_pass(points: DataFrame, width: int, runs: Mapping[int, _Run]) -> dict[int, _Step]:
+    """Group all rows by each run's anchors, and compare with the grouping under its earlier anchors."""
+    shared = points.sparkSession.sparkContext.broadcast([(number, *run) for number, run in runs.items()])
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for dataset, features in matrices_by(batches, "dataset", "features"):
-            rows = [
-                {"dataset": dataset, "k": k} | sums
-                for (own, k), centres in shared.value[0].items()
-                if own == dataset
-                for sums in _cluster_sums(features, centres, shared.value[1].get((dataset, k)))
-            ]
-            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-
-    arrow_schema = to_arrow_schema(StructType.fromDDL(_CLUSTER_SUMS))
-    unsettled = F.array_contains(doubles({dataset for dataset, _ in anchors}), F.col("dataset"))
+            parts = [_cluster_sums(number, features, *run) for number, own, _, *run in shared.value if own == dataset]
+            columns = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+            yield pa.record_batch(columns | {name: to_vectors(columns[name]) for name in ("pull", "remotest")})
+
+    unsettled = F.array_contains(doubles({run.dataset for run in runs.values()}), F.col("dataset"))
     sums = points.where(unsettled).select("dataset", "features").mapInArrow(partial_sums, _CLUSTER_SUMS)
-    merged = sums.groupBy("dataset", "k", "cluster").agg(
-        *[F.sum(name).alias(name) for name in ("n", "moved", "cost")],
+    merged = sums.where(F.col("n") > 0).groupBy("run", "cluster").agg(
+        *[F.sum(name).cast("bigint").alias(name) for name in ("n", "moved")],
+        F.sum("cost").alias("cost"),
         each_entry("sum", "pull", width).alias("pull"),
         F.max("remotest").alias("remotest"),
     )
     results = {}
-    for key, group in groupby(sorted(merged.collect()), lambda row: (row.dataset, row.k)):
-        _, _, used, sizes, moved, cost, pull, remotest = map(np.array, zip(*group))
-        shift = pull / sizes[:, None]
+    for number, group in groupby(sorted(merged.collect()), lambda row: row.run):
+        _, used, sizes, moved, cost, pull, remotest = map(np.array, zip(*group))
+        anchors, shift = runs[number].anchors[used], pull / sizes[:, None]
         within = np.maximum(cost - sizes * (shift**2).sum(axis=1), 0)
-        model = Clustering(anchors[key][used], anchors[key][used] + shift, sizes, within)
         distance_sq, *point = remotest[remotest[:, 0].argmax()]
-        stands_apart = distance_sq**0.5 > _ROUNDING * np.linalg.norm(point)
-        results[key] = _Step(model, moved.sum(), point if stands_apart else None)
+        outlier = point if distance_sq**0.5 > _ROUNDING * np.linalg.norm(point) else None
+        results[number] = _Step(Clustering(anchors, anchors + shift, sizes, within), moved.sum(), outlier)
     shared.destroy()
     return results
 
 
-def _cluster_sums(points: np.ndarray, centres: np.ndarray, earlier: np.ndarray | None) -> Iterator[dict]:
-    labels = nearest_centre(points, centres)
+def _cluster_sums(run: int, points: np.ndarray, centres: np.ndarray, earlier: np.ndarray | None) -> dict:
+    labels, clusters = nearest_centre(points, centres), np.arange(len(centres))
     moved = np.ones(len(points)) if earlier is None else labels != nearest_centre(points, earlier)
     offsets = points - centres[labels]
-    costs, members = np.einsum("ij,ij->i", offsets, offsets), (labels == np.arange(len(centres))[:, None]) * 1.0
-    remotest = np.append(costs.max(), points[costs.argmax()])
-    totals = zip(members.sum(axis=1), members @ moved, members @ costs, members @ offsets)
-    for cluster, (n, n_moved, cost, pull) in enumerate(totals):
-        if n:
-            yield {
-                "cluster": cluster,
-                "n": int(n),
-                "moved": int(n_moved),
-                "cost": cost,
-                "pull": pull,
-                "remotest": remotest,
-            }
+    costs, members = np.einsum("ij,ij->i", offsets, offsets), (labels == clusters[:, None]) * 1.0
+    return {
+        "run": np.full(len(centres), run),
+        "cluster": clusters,
+        "n": members.sum(axis=1),
+        "moved": members @ moved,
+        "cost": members @ costs,
+        "pull": members @ offsets,
+        "remotest": np.tile(np.append(costs.max(), points[costs.argmax()]), (len(centres), 1)),
+    }
 
 
 def fit_kmeans_sets(
@@ -189,38 +192,43 @@ def fit_kmeans_sets(
     restarts: int = 10,
     sample_size: int = 4_000,
     tolerance: float = 0.005,
+    max_passes: int = 100,
     seed: int = DEFAULT_SEED,
 ) -> dict[tuple[int, int], Clustering]:
     """A model per `dataset` and k, for stored points. It has fewer clusters only if the points do not differ enough.
 
-    A model has settled when at most `tolerance` of its rows are nearer to another centre than to their own.
+    A restart has settled when at most `tolerance` of its rows are nearer to another centre than to their own. The
+    one with the lowest sum of squares over all rows is kept.
     """
     sample = weighted_sample(points, "dataset", identity, width, sample_size, seed)
     # Steps on the sample are cheap, so it is settled more strictly than the whole has to be.
-    anchors = _starting_centres(sample, ks, restarts, tolerance / 5, seed)
-    earlier, models = {}, {}
-    for _ in range(_MAX_PASSES):
-        if not anchors:
+    started = _starting_runs(sample, ks, restarts, tolerance / 5, seed)
+    runs, models, best = dict(enumerate(started)), {}, {}
+    for _ in range(max_passes):
+        if not runs:
             break
-        steps = _lloyd_pass(points, width, anchors, earlier)
-        anchors, earlier = {}, {}
-        for key, step in steps.items():
+        steps, runs = _lloyd_pass(points, width, runs), {}
+        for number, step in steps.items():
             # Few rows moved under the new centres, so the model of the pass before stands.
             if step.moved <= tolerance * step.model.sizes.sum():
                 continue
-            models[key] = model = step.model
-            if len(model.centres) < key[1] and step.outlier is not None:
-                anchors[key] = np.vstack([model.centres, step.outlier])
+            models[number] = model = step.model
+            if len(model.centres) < started[number].k and step.outlier is not None:
+                runs[number] = started[number]._replace(anchors=np.vstack([model.centres, step.outlier]))
             elif np.abs(model.centres - model.anchors).max() > _ROUNDING * np.abs(model.centres).max():
-                anchors[key], earlier[key] = model.centres, model.anchors
-    return models
+                runs[number] = started[number]._replace(anchors=model.centres, earlier=model.anchors)
+    # Costs are compared to seven digits, so that the order in which tasks were summed decides nothing.
+    for number in sorted(models, key=lambda number: (float(f"{models[number].within.sum():.7g}"), number)):
+        best.setdefault(started[number][:2], models[number]._replace(converged=number not in runs))
+    return best
 
 
 def fit_kmeans(
     points: DataFrame, identity: Sequence[str], width: int, ks: Sequence[int], **options: float
 ) -> dict[int, Clustering]:
     """A model per k for one table of stored points; none if it is empty. Options are those of `fit_kmeans_sets`."""
-    models = fit_kmeans_sets(points.withColumn("dataset", F.lit(0)), identity, width, ks, **options)
+    with cached(points.select(*identity, "features", F.lit(0).alias("dataset"))) as held:
+        models = fit_kmeans_sets(held, identity, width, ks, **options)
     return {k: model for (_, k), model in sorted(models.items())}
 
 
@@ -237,9 +245,10 @@ def assign_clusters(points: DataFrame, model: Clustering | None) -> DataFrame:
 
 
 def centres_table(spark: SparkSession, model: Clustering | None) -> DataFrame:
-    """A row per `cluster` with its `cluster_size`, `centre` and `within_ss`."""
-    rows = zip(count(), model.sizes, model.centres.tolist(), model.within) if model else []
-    return local_table(spark, rows, "cluster int, cluster_size bigint, centre array<double>, within_ss double")
+    """A row per `cluster` with its `cluster_size`, `centre` and `within_ss`, and whether the fit `converged`."""
+    rows = zip(count(), model.sizes, model.centres.tolist(), model.within, repeat(model.converged)) if model else []
+    schema = "cluster int, cluster_size bigint, centre array<double>, within_ss double, converged boolean"
+    return local_table(spark, rows, schema)
 
 
 def elbow_curve(spark: SparkSession, models: Mapping[int, Clustering]) -> DataFrame:

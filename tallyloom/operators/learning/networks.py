@@ -2,7 +2,8 @@
 
 MLlib's perceptron has only sigmoid layers and takes a pass over the data for every step, so deep ones barely
 learn. These networks have rectified layers and are trained by iterative parameter mixing (McDonald, Hall and
-Mann, 2010): in an epoch every task runs mini-batch Adam over its own rows, and Spark averages the weights.
+Mann, 2010): every task runs mini-batch Adam over its own rows, and several times per epoch Spark averages the
+weights and the optimizers' states. The rows are dealt by hash, so the cluster's size does not affect the result.
 One pass serves all shapes. Rows have a `features` array and an integer `label`.
 """
 
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.batches import to_matrix
-from tallyloom.functions.draws import DEFAULT_SEED, random_key
+from tallyloom.functions.draws import DEFAULT_SEED, random_below, random_key
 from tallyloom.operators.learning.splits import training_set
 
 _MINI_BATCH = 64
@@ -36,12 +37,14 @@ class Network(NamedTuple):
     epochs: int
 
 
-def _initial_weights(layers: Layers, seed: int) -> np.ndarray:
+def _initial_state(layers: Layers, seed: int) -> np.ndarray:
+    """The weights, then Adam's two moments for each, then the number of steps taken."""
     random = np.random.default_rng(seed)
     parts = [
         np.append(random.normal(0, rows**-0.5, rows * columns), [0] * columns) for rows, columns in pairwise(layers)
     ]
-    return np.concatenate(parts).astype(np.float32)
+    weights = np.concatenate(parts).astype(np.float32)
+    return np.pad(weights, (0, 2 * len(weights) + 1))
 
 
 def _matrices(weights: np.ndarray, layers: Layers) -> list[np.ndarray]:
@@ -61,9 +64,10 @@ def _activations(matrices: Sequence[np.ndarray], features: np.ndarray) -> list[n
 class _Learner:
     """One task's copy of a network, with the state of its optimizer."""
 
-    def __init__(self, layers: Layers, weights: np.ndarray):
-        self.weights, self.steps = weights.copy(), 0
-        self.gradient, self.momentum, self.energy = np.zeros((3, len(weights)), np.float32)
+    def __init__(self, layers: Layers, state: np.ndarray):
+        self.state = state.copy()
+        (self.weights, self.momentum, self.energy), self.steps = self.state[:-1].reshape(3, -1), self.state[-1:]
+        self.gradient = np.zeros_like(self.weights)
         self.matrices, self.slopes = _matrices(self.weights, layers), _matrices(self.gradient, layers)
 
     def learn(self, features: np.ndarray, labels: np.ndarray) -> None:
@@ -82,8 +86,8 @@ class _Learner:
         self.weights -= rate * self.momentum / (np.sqrt(self.energy) + 1e-8)
 
 
-def _epoch(train: DataFrame, weights: Mapping[Layers, np.ndarray]) -> dict[Layers, np.ndarray]:
-    shared = train.sparkSession.sparkContext.broadcast(weights)
+def _train_and_average(train: DataFrame, states: Mapping[Layers, np.ndarray]) -> dict[Layers, np.ndarray]:
+    shared = train.sparkSession.sparkContext.broadcast(states)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learners, seen = [_Learner(*network) for network in shared.value.items()], 0.0
@@ -94,15 +98,15 @@ def _epoch(train: DataFrame, weights: Mapping[Layers, np.ndarray]) -> dict[Layer
                 for first in range(0, len(labels), _MINI_BATCH):
                     learner.learn(features[first : first + _MINI_BATCH], labels[first : first + _MINI_BATCH])
         for number, learner in enumerate(learners if seen else []):
-            for start in range(0, len(learner.weights), _PIECE):
-                piece = learner.weights[start : start + _PIECE]
+            for start in range(0, len(learner.state), _PIECE):
+                piece = learner.state[start : start + _PIECE]
                 yield pa.record_batch({"number": [number], "start": [start], "seen": [seen], "piece": [piece]})
 
     pieces = train.mapInArrow(learn, "number bigint, start bigint, seen double, piece array<float>")
     mean = vector_to_array(Summarizer.mean(array_to_vector("piece"), F.col("seen")), "float32")
     averaged = pieces.groupBy("number", "start").agg(mean.alias("piece")).toArrow().to_pandas().sort_values("start")
     shared.destroy()
-    return {layers: np.concatenate(own.piece.tolist()) for layers, (_, own) in zip(weights, averaged.groupby("number"))}
+    return {layers: np.concatenate(own.piece.tolist()) for layers, (_, own) in zip(states, averaged.groupby("number"))}
 
 
 def _count_correct(test: DataFrame, trained: Mapping[Network, np.ndarray]) -> dict[Network, int]:
@@ -121,19 +125,29 @@ def _count_correct(test: DataFrame, trained: Mapping[Network, np.ndarray]) -> di
 
 
 def network_sweep(
-    train: DataFrame, test: DataFrame, identity: Sequence[str], networks: Iterable[Network], seed: int = DEFAULT_SEED
+    train: DataFrame,
+    test: DataFrame,
+    identity: Sequence[str],
+    networks: Iterable[Network],
+    averagings: int = 3,
+    min_task_rows: int = 4_000,
+    seed: int = DEFAULT_SEED,
 ) -> dict[Network, int]:
-    """How many test rows each network classifies correctly.
+    """How many test rows each network classifies correctly, with the tasks averaged `averagings` times per epoch.
 
     Training is repeatable, so a network after its third epoch is the one that a fresh run of three epochs
     would give. Each shape is therefore trained once, and kept at every length that is asked for.
     """
     networks, trained = set(networks), {}
-    weights = {network.layers: _initial_weights(network.layers, seed) for network in sorted(networks)}
-    shuffled = train.select(random_key(*identity, purpose="training", seed=seed).alias("key"), "features", "label")
-    with training_set(shuffled, ["key"], train.count(), min_task_rows=2_000) as cached:
+    states = {network.layers: _initial_state(network.layers, seed) for network in sorted(networks)}
+    key = random_key(*identity, purpose="training", seed=seed)
+    part = random_below(averagings, *identity, purpose="averaging", seed=seed)
+    shuffled = train.select(part.alias("part"), key.alias("key"), "features", "label")
+    with training_set(shuffled, ["part", "key"], train.count(), min_task_rows) as cached:
         for epoch in range(1, max(network.epochs for network in networks) + 1):
             unfinished = {network.layers for network in networks if network.epochs >= epoch}
-            weights |= _epoch(cached, {layers: weights[layers] for layers in unfinished})
-            trained |= {network: weights[network.layers] for network in networks if network.epochs == epoch}
+            for number in range(averagings):
+                rows = cached.where(F.col("part") == number)
+                states |= _train_and_average(rows, {layers: states[layers] for layers in unfinished})
+            trained |= {network: states[network.layers] for network in networks if network.epochs == epoch}
     return _count_correct(test, trained)

@@ -1,7 +1,8 @@
 """Repeatable random splits, and the training sets made from them."""
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+import math
+from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 from tallyloom.functions.draws import DEFAULT_SEED, random_key, uniform
 from tallyloom.operators.joins import attach_summary
 from tallyloom.operators.ranking import row_index
-from tallyloom.runtime import task_count
+from tallyloom.runtime import cached
 
 HALVES = {"test": 0.5, "train": 0.5}
 FIFTH_HELD_OUT = {"test": 0.2, "train": 0.8}
+_FEW_TASKS, _MAX_TASK_ROWS = 8, 500_000
 
 
 def _part(position: Column, shares: Mapping[str, float]) -> Column:
@@ -61,19 +63,15 @@ def rows_of(df: DataFrame, split: str) -> DataFrame:
     return df.where(F.col("split") == split)
 
 
-@contextmanager
 def training_set(
     df: DataFrame, identity: Sequence[str], n_rows: int, min_task_rows: int = 4_000
-) -> Iterator[DataFrame]:
+) -> AbstractContextManager[DataFrame]:
     """About `n_rows` rows, cached for the many passes of a fit.
 
-    Rows are placed and ordered by their identity. MLlib draws its random numbers by position, so this makes
-    a fit repeatable, and a partition rebuilt after a lost executor identical to the original. In every pass
-    each task sends back a whole gradient or histogram, so it gets at least about `min_task_rows`.
+    Rows are placed and ordered by their identity, in a number of tasks that follows from `n_rows` alone. MLlib
+    draws its random numbers by position, so this makes a fit the same on any cluster, and a partition rebuilt
+    after a lost executor identical to the original. In every pass each task sends back a whole gradient or
+    histogram, so it gets at least about `min_task_rows`.
     """
-    tasks = min(task_count(df.sparkSession, n_rows), n_rows // min_task_rows + 1)
-    cached = df.repartition(tasks, *identity).sortWithinPartitions(*identity).cache()
-    try:
-        yield cached
-    finally:
-        cached.unpersist()
+    tasks = max(min(n_rows // min_task_rows + 1, _FEW_TASKS), math.ceil(n_rows / _MAX_TASK_ROWS))
+    return cached(df.repartition(tasks, *identity).sortWithinPartitions(*identity))

@@ -1,14 +1,13 @@
 """Tree models on MLlib, and ways to look inside a fitted model. Rows carry their inputs in a `features` array."""
 
-import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.draws import DEFAULT_SEED, random_below, random_key
@@ -16,7 +15,7 @@ from tallyloom.functions.numbers import safe_ratio
 from tallyloom.operators.columns import union_by_name
 from tallyloom.operators.joins import attach_summary
 from tallyloom.operators.learning.splits import training_set
-from tallyloom.runtime import local_table, map_concurrently, materialize, spread
+from tallyloom.runtime import local_table, map_concurrently, materialize, new_folder, spread
 
 VECTOR = "vector"
 # MLlib takes the number of classes from this, so a training set that lacks one class still works.
@@ -85,6 +84,13 @@ def importances(model: Model | None, width: int) -> list[float]:
     return (shares if shares.any() else np.full(width, 1 / max(width, 1))).tolist()
 
 
+def _nodes(spark: SparkSession, model: Model) -> DataFrame:
+    """The nodes of a tree or of an ensemble of trees, as MLlib stores them."""
+    model.save(path := new_folder(spark, "tree"))
+    nodes = spark.read.parquet(f"{path}/data")
+    return nodes.select("nodeData.*") if "nodeData" in nodes.columns else nodes
+
+
 def _replaced(slot: Column, value: Column) -> Column:
     return F.transform("features", lambda own, index: F.when(index == slot, value).otherwise(own))
 
@@ -124,11 +130,13 @@ def partial_dependence(
 
     Trees cannot tell apart values between the same two split points, so each such stretch is scored once.
     """
-    description, points = model.toDebugString if model else "", []
+    thresholds, points = {}, []
+    if model:
+        splits = _nodes(rows.sparkSession, model).where(F.col("leftChild") >= 0).groupBy("split.featureIndex")
+        thresholds = dict(splits.agg(F.collect_set(F.col("split.leftCategoriesOrThreshold")[0])).collect())
     for name, grid in grids.items():
         slot = names.index(name)
-        splits = sorted(map(float, re.findall(rf"feature {slot} <= (\S+)\)", description)))
-        stretches = np.searchsorted(splits, grid)
+        stretches = np.searchsorted(sorted(thresholds.get(slot, [])), grid)
         stand_ins = dict(zip(stretches, grid))
         points += [(name, i, grid[i], slot, stand_ins[stretch]) for i, stretch in enumerate(stretches)]
     schema = "predictor string, point_no int, grid_value double, slot int, stand_in double"
@@ -143,15 +151,18 @@ def partial_dependence(
     return points.join(means, ["slot", "stand_in"]).drop("slot", "stand_in")
 
 
-def _leaf_paths(tree: Model, depth: int) -> list[int]:
-    """Each leaf's turns from the root as `depth` bits, left being 0, in the order of MLlib's leaf numbers.
+def _leaf_paths(spark: SparkSession, tree: Model, depth: int) -> list[int]:
+    """Each leaf's turns from the root as `depth` bits, left being 0. MLlib numbers leaves from left to right."""
+    nodes = _nodes(spark, tree).where(F.col("leftChild") >= 0)
+    children = dict(nodes.select("id", F.array("leftChild", "rightChild")).collect())
 
-    The tree's description lists the leaves from left to right, indented by their depth.
-    """
-    nodes = tree.toDebugString.splitlines()[1:]
-    indents = [len(line) - len(line.lstrip()) for line in nodes]
-    widths = [1 << (depth - indent + indents[0]) for line, indent in zip(nodes, indents) if "Predict:" in line]
-    return np.cumsum([0, *widths[:-1]]).tolist()
+    def walk(node: int, path: int, levels_left: int) -> Iterator[int]:
+        if node not in children:
+            yield path << levels_left
+        for turn, child in enumerate(children.get(node, ())):
+            yield from walk(child, 2 * path + turn, levels_left - 1)
+
+    return list(walk(0, 0, depth))
 
 
 def cross_validate_depths(
@@ -178,9 +189,8 @@ def cross_validate_depths(
             for fold, tree in enumerate(trees)
         ]
     )
-    paths = [
-        (fold, leaf, path) for fold, tree in enumerate(trees) for leaf, path in enumerate(_leaf_paths(tree, deepest))
-    ]
+    paths = map_concurrently(spark, lambda tree: _leaf_paths(spark, tree, deepest), trees)
+    paths = [(fold, leaf, path) for fold, own in enumerate(paths) for leaf, path in enumerate(own)]
     held_out, is_one = F.col("held_out"), F.col(label) == 1
     leaves = placed.groupBy("model", "leaf").agg(
         (F.count_if(~held_out & is_one) - F.count_if(~held_out & ~is_one)).alias("lead"),

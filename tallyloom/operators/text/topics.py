@@ -1,8 +1,9 @@
 """Latent Dirichlet allocation by batch variational Bayes (Blei, Ng and Jordan, 2003), one model per group.
 
 MLlib would need a separate run of passes for every group and restart. Here the models are a table that is
-joined to blocks of documents, so one pass advances all groups, however many and however unequal. Restarts
-compete on one random block of each group, only to find a good start; the passes then use every document.
+joined to blocks of documents, so one pass advances all groups, however many and however unequal. One
+random block of each group only warms up its restarts. All of them then pass over every document, and the
+likelihood of all documents picks the best.
 """
 
 import numpy as np
@@ -13,11 +14,12 @@ from tallyloom.functions.arrays import array_sum, ordered_list
 from tallyloom.functions.batches import per_row
 from tallyloom.functions.draws import DEFAULT_SEED, random_below
 from tallyloom.operators.joins import attach_summary
+from tallyloom.operators.ranking import dedupe_by_key
 from tallyloom.runtime import distribute, materialize
 
 _BLOCK_DOCUMENTS = 1_000
 _BLOCK = ["documents", "terms", "counts"]
-_DOCUMENT_STEPS, _START_STEPS, _MAX_PASSES = 20, 20, 20
+_DOCUMENT_STEPS, _START_STEPS = 20, 20
 
 
 def _exp_digamma(x: np.ndarray) -> np.ndarray:
@@ -44,18 +46,46 @@ class _Block:
         contribution = np.array([np.bincount(self.terms, row, model.shape[1]) for row in shares])
         return mixtures / mixtures.sum(axis=0), contribution
 
+    def log_likelihood(self, model: np.ndarray, mixtures: np.ndarray, prior: float) -> float:
+        """How well the topics and mixtures predict this block's terms."""
+        words = (model + prior) / (model + prior).sum(axis=1, keepdims=True)
+        return self.counts @ np.log((mixtures[:, self.rows] * words[:, self.terms]).sum(axis=0))
+
 
 def _starting_models(blocks: DataFrame, group: str, topics: int, prior: float, restarts: int, seed: int) -> DataFrame:
-    def attempt(restart: int, width: int, *cells: list) -> tuple[float, np.ndarray]:
+    def attempt(restart: int, width: int, *cells: list) -> np.ndarray:
         block, model = _Block(*cells), np.random.default_rng([seed, restart]).gamma(1, 1, (topics, width)) + 1
         for _ in range(_START_STEPS):
-            mixtures, model = block.explain(model, prior)
-        words = (model + prior) / (model + prior).sum(axis=1, keepdims=True)
-        return block.counts @ np.log((mixtures[:, block.rows] * words[:, block.terms]).sum(axis=0)), model.ravel()
+            _, model = block.explain(model, prior)
+        return model.ravel()
 
     work = distribute(blocks.where(F.col("block") == 0).withColumn("restart", F.explode(F.lit(list(range(restarts))))))
-    fit = per_row(attempt, "struct<likelihood double, model array<double>>", "restart", "width", *_BLOCK)
-    return work.select(group, fit.alias("fit")).groupBy(group).agg(F.max("fit")["model"].alias("model"))
+    return work.select(group, "restart", per_row(attempt, "array<double>", "restart", "width", *_BLOCK).alias("model"))
+
+
+def _advance(blocks: DataFrame, models: DataFrame, group: str, topics: int, prior: float) -> DataFrame:
+    """One pass: each restart's new `model`, the `likelihood` of the old one, and the share of terms that `moved`."""
+
+    def update(model: list[float], *cells: list) -> np.ndarray:
+        block, model = _Block(*cells), np.reshape(model, (topics, -1))
+        mixtures, contribution = block.explain(model, prior)
+        return np.append(block.log_likelihood(model, mixtures, prior), contribution)
+
+    run = [group, "restart"]
+    sums = (
+        attach_summary(blocks, models.select(*run, "model"), [group])
+        .select(*run, per_row(update, "array<double>", "model", *_BLOCK).alias("sums"))
+        .select(*run, F.posexplode("sums").alias("cell", "n"))
+        .groupBy(*run, "cell")
+        .agg(F.sum("n").alias("n"))
+        .groupBy(*run)
+        .agg(ordered_list("n", "cell").alias("sums"))
+    )
+    updated = F.slice("sums", 2, F.size("sums"))
+    moved = array_sum(F.zip_with(updated, "model", lambda new, old: F.abs(new - old))) / array_sum(updated) / 2
+    return attach_summary(sums, models.select(*run, "model"), run).select(
+        *run, updated.alias("model"), F.col("sums")[0].alias("likelihood"), moved.alias("moved")
+    )
 
 
 def topic_model(
@@ -66,11 +96,13 @@ def topic_model(
     prior: float = 0.25,
     restarts: int = 4,
     tolerance: float = 0.01,
+    max_passes: int = 50,
     seed: int = DEFAULT_SEED,
 ) -> tuple[DataFrame, DataFrame]:
     """For a stored `bag_of_words`: each group's `topic`, `term` and `weight`, and each document's `mixture`.
 
-    Passes go on until none moves more than `tolerance` of a group's term occurrences to another topic.
+    A restart has `converged`, as the first table tells, once a pass moves at most `tolerance` of the group's term
+    occurrences to another topic.
     """
     sizes = counts.groupBy(group).agg(
         F.ceil(F.count_distinct(identity) / _BLOCK_DOCUMENTS).alias("blocks"), (F.max("term_no") + 1).alias("width")
@@ -83,41 +115,32 @@ def topic_model(
     )
     blocks = materialize(distribute(blocks))
 
-    def explained(model: list[float], *cells: list) -> tuple[list, np.ndarray]:
-        block = _Block(*cells)
-        mixtures, contribution = block.explain(np.reshape(model, (topics, -1)), prior)
-        return mixtures.T.tolist(), contribution.ravel()
-
-    explanation = per_row(explained, "struct<mixtures array<array<double>>, counts array<double>>", "model", *_BLOCK)
-    models = materialize(_starting_models(blocks, group, topics, prior, restarts, seed))
-    moved = array_sum(F.zip_with("model", "before", lambda new, old: F.abs(new - old))) / array_sum("model") / 2
-    for _ in range(_MAX_PASSES):
-        updated = (
-            attach_summary(blocks, models, [group])
-            .select(group, explanation.alias("found"))
-            .select(group, F.posexplode("found.counts").alias("cell", "n"))
-            .groupBy(group, "cell")
-            .agg(F.sum("n").alias("n"))
-            .groupBy(group)
-            .agg(ordered_list("n", "cell").alias("model"))
-        )
-        compared = materialize(attach_summary(updated, models.toDF(group, "before"), [group]))
-        models = compared.drop("before")
-        if compared.where(moved > tolerance).isEmpty():
+    models = moving = materialize(_starting_models(blocks, group, topics, prior, restarts, seed))
+    has_settled = F.col("moved") <= tolerance
+    for done in range(max_passes):
+        advanced = _advance(blocks, moving, group, topics, prior)
+        models = materialize(advanced.union(models.where(has_settled)) if done else advanced)
+        if (moving := models.where(~has_settled)).isEmpty():
             break
+    best = dedupe_by_key(models, [group], [F.col("likelihood").cast("float").desc(), "restart"])
+    best = materialize(best.select(group, "model", has_settled.alias("converged")))
+
+    def mixtures(model: list[float], *cells: list) -> list:
+        return _Block(*cells).explain(np.reshape(model, (topics, -1)), prior)[0].T.tolist()
 
-    explained_blocks = attach_summary(blocks, models, [group]).withColumn("found", explanation)
-    pairs = F.arrays_zip(F.array_distinct("documents").alias(identity), F.col("found.mixtures").alias("mixture"))
-    return _term_weights(models, counts, group, topics, prior), explained_blocks.select(group, F.inline(pairs))
+    found = per_row(mixtures, "array<array<double>>", "model", *_BLOCK)
+    explained = attach_summary(blocks, best, [group]).withColumn("mixture", found)
+    pairs = F.arrays_zip(F.array_distinct("documents").alias(identity), "mixture")
+    return _term_weights(best, counts, group, topics, prior), explained.select(group, F.inline(pairs))
 
 
 def _term_weights(models: DataFrame, counts: DataFrame, group: str, topics: int, prior: float) -> DataFrame:
     width = (F.size("model") / topics).cast("int")
     rows = F.array(*[F.slice("model", topic * width + 1, width) for topic in range(topics)])
     weights = (
-        models.select(group, F.posexplode(rows).alias("topic", "row"))
+        models.select(group, "converged", F.posexplode(rows).alias("topic", "row"))
         .withColumn("total", array_sum("row") + prior * F.size("row"))
-        .select(group, "topic", "total", F.posexplode("row").alias("term_no", "n"))
+        .select(group, "converged", "topic", "total", F.posexplode("row").alias("term_no", "n"))
     )
     named = attach_summary(weights, counts.select(group, "term_no", "term").distinct(), [group, "term_no"])
-    return named.select(group, "topic", "term", ((F.col("n") + prior) / F.col("total")).alias("weight"))
+    return named.select(group, "topic", "term", ((F.col("n") + prior) / F.col("total")).alias("weight"), "converged")

@@ -1,9 +1,11 @@
 """Tree models of a listing's nightly price, and what they say about its predictors."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml import Estimator
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from tallyloom.operators.learning.trees import (
     predict,
     with_vector,
 )
+from tallyloom.operators.learning.validation import SQUARED_ERROR, Score, fold_scores, out_of_fold_predictions
 from tallyloom.operators.ranking import rank_few
 from tallyloom.operators.statistics.matrices import column_statistics
 from tallyloom.runtime import local_table, materialize, new_folder
@@ -87,6 +90,32 @@ def run_price_models(
     return outputs | publish(output, accuracy=regression_metrics(tested, "price", keys=["model"]))
 
 
+def run_cross_validation(
+    rows: DataFrame,
+    output: str,
+    estimators: Mapping[str, Estimator],
+    folds: int = 5,
+    score: Score = SQUARED_ERROR,
+    label: str = "price",
+    predictors: Sequence[str] = LISTING_PREDICTORS,
+    identity: Sequence[str] = tuple(LISTING),
+) -> Outputs:
+    """Save the out-of-fold `predictions` of any regressors or classifiers, and their `scores` per fold."""
+    outputs = publish(output, predictions=out_of_fold_predictions(rows, identity, predictors, label, estimators, folds))
+    return outputs | publish(output, scores=fold_scores(outputs["predictions"], label, score))
+
+
+def listing_model_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's out-of-fold price by a linear model, a forest and boosting, and which of them errs least."""
+    trees = PriceModels().estimators()
+    rivals = {"linear": LinearRegression(), "forest": trees["forest"], "boosting": trees["boosting"]}
+    listings = priced_listings(read_table(spark, data_dir, "listings"))
+    outputs = run_cross_validation(listings, new_folder(spark, "cross-validation"), rivals)
+    scores = outputs["scores"].withColumnsRenamed({"fold_score": "fold_mse", "mean_score": "mean_mse"})
+    scored = outputs["predictions"].join(scores, ["model", "fold"])
+    return scored.select(*outputs["predictions"].columns, "fold_mse", "mean_mse", "is_best")
+
+
 def listing_price_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's price as predicted by bagged trees, a random forest and boosted trees."""
     listings = read_table(spark, data_dir, "listings")

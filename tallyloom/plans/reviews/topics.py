@@ -27,9 +27,11 @@ def run_topic_model(
     shares = outputs["mixtures"].select("category", F.posexplode("mixture").alias("topic", "share"))
     shares = shares.groupBy(*topic).agg(F.avg("share").alias("topic_share"))
     words = top_k(weights, [F.desc("weight"), "term"], leading, topic).join(shares, topic)
-    return outputs | publish(output, topics=words.select(*topic, "rank_no", "term", "weight", "topic_share"))
+    columns = [*topic, "rank_no", "term", "weight", "topic_share", "converged"]
+    return outputs | publish(output, topics=words.select(*columns))
 
 
 def review_topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two topics in each category's reviews, each with its ten leading words and its share."""
-    return run_topic_model(spark, *reviews_and_lists(spark, data_dir), new_folder(spark, "topics"))["topics"]
+    outputs = run_topic_model(spark, *reviews_and_lists(spark, data_dir), new_folder(spark, "topics"))
+    return outputs["topics"].drop("converged")

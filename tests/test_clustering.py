@@ -158,3 +158,17 @@ def test_nearest_peers_match_comparing_all_cities_of_a_region(spark, medium):
 def test_a_remote_outlier_does_not_blur_the_other_clusters(spark, outlier):
     points = as_points(spark, [[0], [1], [100], [101], [102], [outlier]])
     assert sorted(fit_kmeans(points, ["id"], 1, [3])[3].sizes) == [1, 2, 3]
+
+
+def test_restarts_are_ranked_on_all_rows_and_not_on_the_sample(spark):
+    # Four corners, of which the split into left and right is only a little better than that into top and bottom.
+    corners = np.repeat([[-1.02, -1], [-1.02, 1], [1.02, -1], [1.02, 1]], 1_500, axis=0)
+    points = as_points(spark, corners)
+    for seed in range(4):
+        model = fit_kmeans(points, ["id"], 2, [2], restarts=30, sample_size=30, seed=seed)[2]
+        assert model.converged and model.centres == pytest.approx(np.array([[-1.02, 0], [1.02, 0]]))
+
+
+def test_a_fit_that_runs_out_of_passes_says_so(spark):
+    points = as_points(spark, np.random.default_rng(3).random((2_000, 2)))
+    assert not fit_kmeans(points, ["id"], 2, [6], restarts=1, sample_size=12, max_passes=2)[6].converged

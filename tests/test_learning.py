@@ -4,21 +4,26 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from tallyloom.operators.learning import splits, trees
 from tallyloom.operators.learning.encoding import FeatureEncoder, MinMax, impute_median
 from tallyloom.operators.learning.linear import pca_reduce, select_rfe
 from tallyloom.operators.learning.metrics import classification_report, threshold_sweep
+from tallyloom.operators.learning.networks import Network, network_sweep
+from tallyloom.operators.learning.validation import ACCURACY
 from tallyloom.plans.banks import features
-from tallyloom.plans.banks.valuation import run_valuation_model
+from tallyloom.plans.banks.valuation import CATEGORIES, input_encoding, run_valuation_model
 from tallyloom.plans.digits.networks import images, network_architecture_sweep
 from tallyloom.plans.rentals import prices
 from tallyloom.plans.reviews.corpus import review_stratified_split
 from tallyloom.plans.surveys import advice
 from tallyloom.sources.schemas import BANK_MEASURES
 from tallyloom.sources.tables import read_table
-from tests.helpers import assert_rows, frame, make_table, uploads
+from tests.helpers import assert_rows, frame, make_table, settings, uploads
 
 
 def scaled_filings(data_dir):
@@ -144,9 +149,9 @@ def test_test_prices_do_not_reach_the_price_models(spark, tmp_path):
     listings = make_table(spark, "listings", [*rows, {"listing_id": 99, "price": "n/a"}])
     changed = splits.split_rows(listings, ["listing_id"], splits.HALVES)
     changed = changed.withColumn("price", F.expr("if(split = 'test', replace(price, '$', '$9'), price)")).drop("split")
-    settings = prices.PriceModels(trees=3, boosted_trees=3)
+    small = prices.PriceModels(trees=3, boosted_trees=3)
     runs = [
-        prices.run_price_models(spark, df, str(tmp_path / str(i)), settings) for i, df in enumerate([listings, changed])
+        prices.run_price_models(spark, df, str(tmp_path / str(i)), small) for i, df in enumerate([listings, changed])
     ]
     assert_rows(*[run["predictions"].drop("price") for run in runs])
 
@@ -246,4 +251,99 @@ def test_only_complete_image_lines_count(spark):
 def test_network_sweep_learns_the_digits(spark, large):
     rows = network_architecture_sweep(spark, large).toPandas().set_index(["sweep", "setting"])
     assert len(rows) == 21 and (3 * rows.n_test <= rows.n_rows).all()
-    assert rows.n_correct["depth", 0] == rows.n_correct["epochs", 1] and rows.accuracy.max() > 0.8
+    assert rows.accuracy["epochs", 1] < rows.accuracy["epochs", 10] and rows.accuracy.max() > 0.8
+    assert rows.n_correct["depth", 0] == rows.n_correct["epochs", 1]
+
+
+def test_fits_depend_on_neither_the_cluster_nor_the_other_networks_nor_the_holdout(spark, monkeypatch):
+    rows = spark.range(9_000).selectExpr("id", "array(sin(id), cos(id * 7)) AS features")
+    rows = rows.withColumn("label", F.expr("int(features[0] * features[1] > 0)"))
+    train, test, small = rows.where("id >= 500"), rows.where("id < 500"), Network((2, 16, 2), 1)
+
+    def fit(partitions: int, held_out, *others: Network):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", partitions)
+        with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            [forest] = trees.fit_models([trees.forest_regressor("label", 3, 4)], train.repartition(partitions), ["id"])
+            correct = network_sweep(train.repartition(partitions), held_out, ["id"], [small, *others])
+        return correct[small], trees.predict(forest, test)
+
+    correct, forest = fit(1, test)
+    flipped = test.withColumn("label", 1 - F.col("label"))
+    wrong, same_forest = fit(7, flipped, small._replace(epochs=2), Network((2, 2), 1))
+    assert correct == 500 - wrong > 400
+    assert_rows(forest, same_forest)
+
+
+def test_every_county_has_an_indicator_of_its_own_and_an_unseen_one_none(spark):
+    values = dict.fromkeys(CATEGORIES, F.lit("same")) | {"county": F.col("id").cast("string")}
+    rows = spark.range(3_001).withColumns(values | {"history": array_to_vector(F.array(F.lit(1.0)))})
+    encoded = input_encoding().fit(rows.where("id < 3000")).transform(rows).orderBy("id").collect()
+    slots = [frozenset(row.inputs.indices) for row in encoded]
+    assert len(set(slots)) == 3_001 and slots[-1] == frozenset.intersection(*slots)
+
+
+def test_test_labels_do_not_reach_the_valuation_model(spark, medium, tmp_path):
+    filings = read_table(spark, medium, "bank_quarters")
+    first = run_valuation_model(spark, filings, str(tmp_path / "first"))["predictions"]
+    tested = F.col("cert").isin({row.cert for row in splits.rows_of(first, "test").collect()})
+    usable = F.abs("value_change") < 0.1
+    changed = filings.withColumn("value_change", F.when(tested & usable, 0.0).otherwise(F.col("value_change")))
+    second = run_valuation_model(spark, changed, str(tmp_path / "second"))["predictions"]
+    assert second.where("actual = 0").count() > first.where("actual = 0").count()
+    assert_rows(first.drop("actual"), second.drop("actual"), tolerance=1e-6)
+
+
+def test_test_labels_do_not_reach_the_advice_tree_which_names_its_feature(spark, medium, tmp_path):
+    answers = splits.split_rows(read_table(spark, medium, "survey_answers"), ["response_id"], splits.FIFTH_HELD_OUT)
+    rules = ["age_code > 2", "(age_code > 2) = (split = 'train')"]
+    variants = [answers.withColumn("services", F.expr(f"if({rule}, '1,5', '1')")) for rule in rules]
+    runs = [advice.run_advisory_tree(spark, variant, f"{tmp_path}/{i}") for i, variant in enumerate(variants)]
+    assert_rows(*[run["predictions"].drop("label") for run in runs])
+    assert_rows(runs[0]["importances"].where("importance > 0"), [("age_code", 1.0)])
+    assert [run["test_report"].agg(F.max("accuracy")).first()[0] for run in runs] == [1, 0]
+
+
+def test_cross_validation_equals_refitting_by_hand(spark, output):
+    random = np.random.default_rng(2)
+    x, y = random.normal(size=(2, 41))
+    x[:5], y = np.nan, y + 3 * x
+    rows = spark.createDataFrame(list(zip(range(41), x.tolist(), y.tolist())), "listing_id int, x double, price double")
+    rivals = {"line": LinearRegression(), "flat": LinearRegression(regParam=1e9)}
+    outputs = prices.run_cross_validation(rows, output, rivals, folds=3, predictors=["x"])
+    found = outputs["predictions"].where("model = 'line'").orderBy("listing_id").toPandas()
+    scores = []
+    for fold in range(3):
+        held = (found.fold == fold).to_numpy()
+        filled = np.nan_to_num(x, nan=np.nanmedian(x[~held]))
+        expected = np.polyval(np.polyfit(filled[~held], y[~held], 1), filled[held])
+        assert held.sum() in (13, 14) and found.prediction[held].to_numpy() == pytest.approx(expected)
+        scores.append(np.mean((expected - y[held]) ** 2))
+    best = [("line", fold, score, np.mean(scores), True) for fold, score in enumerate(scores)]
+    assert_rows(outputs["scores"].where("is_best"), best)
+
+
+def test_classifiers_are_cross_validated_by_accuracy(spark, output):
+    rows = spark.range(90).selectExpr("id AS listing_id", "double(id % 3) AS x", "int(id % 3 = 1) AS middle")
+    rivals = {"logistic": LogisticRegression(maxIter=5), "tree": DecisionTreeClassifier()}
+    scores = prices.run_cross_validation(rows, output, rivals, 2, ACCURACY, "middle", ["x"])["scores"]
+    assert_rows(scores.where("is_best").select("model", "fold", "fold_score"), [("tree", 0, 1.0), ("tree", 1, 1.0)])
+
+
+def test_every_price_model_halves_the_variance_out_of_fold(spark, large):
+    rows = prices.listing_model_cross_validation(spark, large).toPandas()
+    errors = ((rows.price - rows.prediction) ** 2).groupby([rows.model, rows.fold]).transform("mean")
+    assert rows.fold_mse.to_numpy() == pytest.approx(errors) and rows.groupby("listing_id").fold.nunique().max() == 1
+    assert rows.mean_mse[rows.is_best].max() == rows.mean_mse.min() and rows.mean_mse.max() < rows.price.var() / 2
+
+
+def test_feature_selection_accounts_for_every_filing(spark, medium, output):
+    outputs = features.run_feature_selection(spark, read_table(spark, medium, "bank_quarters"), output, trees=5)
+    everything, complete = frame(medium, "FROM bank_quarters"), scaled_filings(medium)[0].index
+    screen = frame(medium, "bank_outlier_screen").set_index("filing_id").loc[complete]
+    inside = screen.inside_fences.astype(bool)
+    assert dict(outputs["screening"].collect()) == {
+        "incomplete": len(everything) - len(complete),
+        "label_outside_fences": (~inside).sum(),
+        "extreme_measure": (inside & (screen.n_extreme > 0)).sum(),
+        "kept": (inside & (screen.n_extreme == 0)).sum(),
+    }
