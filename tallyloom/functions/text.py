@@ -1,16 +1,18 @@
 """Cleaning and tokenizing of single texts, and extraction from HTML.
 
-Patterns run in the JVM. Python is used only for Unicode decomposition and the HTML entity table.
+Patterns run in the JVM. Python is used only for Unicode decomposition and the HTML entity table, and is sent
+only the texts that need them.
 """
 
 import html
 import re
 import unicodedata
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyloom.functions import ColumnOrName
+from tallyloom.functions import ColumnOrName, as_column
 from tallyloom.functions.batches import per_row
 
 ASCII_SPACE = " \t\n\r\f\v"
@@ -24,7 +26,7 @@ def element(name: str) -> str:
 
 
 def _to_ascii(text: str) -> str:
-    return text if text.isascii() else unicodedata.normalize("NFKD", text).encode("ascii", "ignore").decode()
+    return unicodedata.normalize("NFKD", text).encode("ascii", "ignore").decode()
 
 
 def _unescape(text: str) -> str:
@@ -35,20 +37,20 @@ def _unescape(text: str) -> str:
         return html.unescape(re.sub(r"&#[0-9]{100,};?", "\ufffd", text))
 
 
+def _only_where(pattern: str, function: Callable[[str], str], text: ColumnOrName) -> Column:
+    """Apply a Python function to the texts that match. For the others, Python gets a null and the text stays here."""
+    text = as_column(text)
+    return F.coalesce(per_row(function, "string", F.when(text.rlike(pattern), text)), text)
+
+
 def fold_accents(text: ColumnOrName) -> Column:
     """Decompose to NFKD and delete what is then outside ASCII, so that `Café` becomes `Cafe`."""
-    return per_row(_to_ascii, "string", text)
+    return _only_where(r"[^\x00-\x7F]", _to_ascii, text)
 
 
 def decode_entities(text: ColumnOrName) -> Column:
     """Decode HTML entities once."""
-    return per_row(_unescape, "string", text)
-
-
-def plain_text(text: ColumnOrName) -> Column:
-    """Fold accents, turn tags into spaces and decode entities, in one pass through Python."""
-    tag = re.compile(TAG)
-    return per_row(lambda value: _unescape(tag.sub(" ", _to_ascii(value))), "string", text)
+    return _only_where("&", _unescape, text)
 
 
 def clean_whitespace(text: ColumnOrName) -> Column:

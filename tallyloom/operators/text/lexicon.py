@@ -3,7 +3,6 @@
 Documents have a `text` column. Their other columns have to identify them, and are kept.
 """
 
-import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions import present
 from tallyloom.functions.arrays import ordered_list
 from tallyloom.functions.numbers import label_by_threshold, parse_number, total
-from tallyloom.functions.text import plain_text, tokenize
+from tallyloom.functions.text import TAG, decode_entities, fold_accents, tokenize
 from tallyloom.operators.columns import union_by_name
 from tallyloom.operators.joins import flag_matches, join_lookup
 from tallyloom.runtime import spread
@@ -37,23 +36,13 @@ def _replacements(entries: DataFrame) -> DataFrame:
     return entries.where(present("term", "detail")).groupBy("term").agg(F.min("detail").alias("replacement"))
 
 
-def expand_contractions(documents: DataFrame, contractions: DataFrame, inline_limit: int = 500) -> DataFrame:
-    """Lower-case each `text`, replace whole words such as `isn't` by their long form, and drop all apostrophes.
-
-    A list of up to `inline_limit` entries becomes a constant in the plan. A longer one is joined.
-    """
-    long_forms, pieces = _replacements(contractions), tokenize(F.lower("text"), "[a-z']+|[^a-z']+")
-    few = long_forms.limit(inline_limit + 1).collect()
-    if len(few) <= inline_limit:
-        lookup = F.from_json(F.lit(json.dumps(dict(few))), "map<string, string>")
-        replaced = F.transform(pieces, lambda piece: F.nvl(F.try_element_at(lookup, piece), piece))
-        expanded = documents.withColumn("text", replaced)
-    else:
-        keys = documents.drop("text").columns
-        long = documents.select(*keys, F.posexplode_outer(pieces).alias("position", "term"))
-        replaced = ordered_list(F.nvl("replacement", "term"), "position")
-        expanded = join_lookup(long, long_forms, ["term"]).groupBy(*keys).agg(replaced.alias("text"))
-    return expanded.withColumn("text", F.replace(F.array_join("text", ""), F.lit("'")))
+def expand_contractions(documents: DataFrame, contractions: DataFrame) -> DataFrame:
+    """Lower-case each `text`, replace whole words such as `isn't` by their long form, and drop all apostrophes."""
+    keys, pieces = documents.drop("text").columns, tokenize(F.lower("text"), "[a-z']+|[^a-z']+")
+    long = documents.select(*keys, F.posexplode_outer(pieces).alias("position", "term"))
+    replaced = F.array_join(ordered_list(F.nvl("replacement", "term"), "position"), "")
+    looked_up = join_lookup(long, _replacements(contractions), ["term"])
+    return looked_up.groupBy(*keys).agg(F.replace(replaced, F.lit("'")).alias("text"))
 
 
 def normalize_corpus(documents: DataFrame, lists: WordLists, letters_only: bool = True) -> DataFrame:
@@ -62,7 +51,8 @@ def normalize_corpus(documents: DataFrame, lists: WordLists, letters_only: bool
     With `letters_only`, tokens without any letter drop as well.
     """
     keys = documents.drop("text").columns
-    plain = expand_contractions(spread(documents).withColumn("text", plain_text("text")), lists.contraction)
+    untagged = spread(documents, *keys).withColumn("text", F.regexp_replace(fold_accents("text"), TAG, " "))
+    plain = expand_contractions(untagged.withColumn("text", decode_entities("text")), lists.contraction)
     long = plain.select(*keys, F.posexplode_outer(tokenize("text", "[a-z0-9]+")).alias("position", "term"))
     lemmas = join_lookup(long, _replacements(lists.lemma), ["term"]).withColumn("term", F.nvl("replacement", "term"))
     lemmas = flag_matches(lemmas, lists.stopword, ["term"], "stop")

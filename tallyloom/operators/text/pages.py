@@ -1,22 +1,24 @@
 """Stored web pages, given as `url` and `html`: their text, tables and links, and what the links reach."""
 
-from collections import defaultdict
-from itertools import count
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions import present
-from tallyloom.functions.batches import per_row
+from tallyloom.functions.draws import random_below
 from tallyloom.functions.strings import title_from_url, url_authority
 from tallyloom.functions.text import ASCII_SPACE, COMMENT, TAG, decode_entities, element, html_to_text
 from tallyloom.operators.columns import union_by_name
-from tallyloom.operators.joins import join_lookup
-from tallyloom.runtime import materialize
+from tallyloom.operators.joins import attach_summary, join_lookup
+from tallyloom.runtime import materialize, task_count
 
 SCRIPT_NOTICE = "enable JavaScript"
 TASK_LINKS = 200_000
-_LEVELS_PER_TABLE = 16
+_STEPS_PER_TABLE = 16
+_PAGE, _PART = ["host", "url"], ["host", "part"]
 # An anchor up to its href's value. Quoted values of earlier attributes are skipped whole.
 _HREF = r"""(?i)<a(?=\s)(?:\s++|[^\s>"']++|"[^"]*+"|'[^']*+')*?(?<=[\s"'])href\s*=\s*("[^"]*"|'[^']*'|[^\s>]*)"""
 
@@ -73,48 +75,48 @@ def extract_links(pages: DataFrame) -> DataFrame:
 def reachable_pages(links: DataFrame, seeds: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
     """Each `url` that links lead to from the seeds' `host` and `url`, with the fewest links as `depth`.
 
-    Links stay on their host, so a site counted to have at most `task_links` is searched inside one task, at
-    no cost per level. Larger sites are searched together, level by level, with joins.
+    Links stay on their host. Each site is cut into parts of about `task_links`, most sites into one. In a step,
+    tasks follow all links inside their parts. Only the parts that a link from another part has reached by a
+    shorter way take the next step.
     """
-    entries = seeds.select("host", F.lit(None).cast("string").alias("source"), F.col("url").alias("target"))
-    edges = materialize(entries.unionByName(links))
-    large = materialize(edges.groupBy("host").count().where(F.col("count") > task_links).select("host"))
-    sites = join_lookup(edges, large, ["host"], "left_anti").groupBy("host")
-    sites = sites.agg(F.collect_list(F.array("source", "target")).alias("edges"))
-    searched = sites.select(
-        "host", per_row(_breadth_first, "array<struct<url string, depth int>>", "edges").alias("pages")
-    )
-    found = searched.select("host", F.inline("pages"))
-    if large.isEmpty():
-        return found
-    return found.unionByName(_search_by_joins(materialize(join_lookup(edges, large, ["host"], "left_semi"))))
-
-
-def _breadth_first(edges: list[list[str | None]]) -> list[tuple[str, int]]:
-    targets, depths, queue = defaultdict(list), {None: -1}, [None]
-    for source, target in edges:
-        targets[source].append(target)
-    for page in queue:
-        for target in targets[page]:
-            if target not in depths:
-                depths[target] = depths[page] + 1
-                queue.append(target)
-    return [(page, depths[page]) for page in queue[1:]]
-
-
-def _search_by_joins(edges: DataFrame) -> DataFrame:
-    """Every level is stored, which keeps the plan short and survives a lost executor."""
-
-    def pages(followed: DataFrame) -> DataFrame:
-        return followed.select("host", F.col("target").alias("source")).distinct()
-
-    frontier = materialize(pages(edges.where(F.col("source").isNull())))
-    levels = [frontier.withColumn("depth", F.lit(0))]
-    for depth in count(1):
-        ahead = pages(join_lookup(edges, frontier, frontier.columns, "left_semi"))
-        frontier = materialize(ahead.join(union_by_name(levels), frontier.columns, "left_anti"))
-        if frontier.isEmpty():
-            return union_by_name(levels).withColumnRenamed("source", "url")
-        levels.append(frontier.withColumn("depth", F.lit(depth)))
-        if len(levels) > _LEVELS_PER_TABLE:
-            levels = [materialize(union_by_name(levels))]
+    entries = seeds.select("host", F.col("url").alias("target"), F.lit(0).alias("depth"))
+    edges = materialize(union_by_name([links, entries]))
+    sizes = materialize(edges.groupBy("host").agg(F.ceil(F.count("*") / task_links).alias("parts")))
+    tasks = task_count(links.sparkSession, edges.count(), task_links)
+
+    def part_of(page: Column) -> Column:
+        return random_below(F.col("parts"), page, purpose="part")
+
+    places = {"part": part_of(F.coalesce("source", "target")), "target_part": part_of(F.col("target"))}
+    work, steps = attach_summary(edges, sizes, ["host"]).withColumns(places).drop("parts"), []
+    links = work.where(present("source"))
+    while True:
+        schema = "host string, url string, part bigint, depth int, crossed boolean"
+        reached = work.repartition(tasks, *_PART).mapInPandas(_follow_links, schema).groupBy(*_PAGE, "part")
+        reached = reached.agg(F.min("depth").alias("depth"), F.bool_or("crossed").alias("crossed"))
+        if steps:
+            known = union_by_name(steps).groupBy(*_PAGE).agg(F.min("depth").alias("known"))
+            reached = reached.join(known, _PAGE, "left").where("known IS NULL OR depth < known").drop("known")
+        steps.append(materialize(reached))
+        if (frontier := steps[-1].where("crossed")).isEmpty():
+            return union_by_name(steps).groupBy(*_PAGE).agg(F.min("depth").alias("depth"))
+        if len(steps) > _STEPS_PER_TABLE:
+            steps = [materialize(union_by_name(steps))]
+        entries = frontier.select(*_PART, F.col("url").alias("target"), F.col("part").alias("target_part"), "depth")
+        work = union_by_name([join_lookup(links, frontier.select(*_PART).distinct(), _PART, "left_semi"), entries])
+
+
+def _follow_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Search all of a task's parts at once. A row without a `source` enters its `target` at a known `depth`."""
+    if not (held := list(batches)):
+        return
+    rows = pd.concat(held, ignore_index=True)
+    numbers, pages = pd.factorize(pd.concat([rows.host + " " + rows.source, rows.host + " " + rows.target]))
+    (sources, targets), depths = np.split(numbers, 2), np.full(len(pages) + 1, np.inf)
+    offers = rows.depth.fillna(np.inf).to_numpy(float)
+    while (shorter := offers < depths[targets]).any():
+        np.minimum.at(depths, targets[shorter], offers[shorter])
+        offers = depths[sources] + 1
+    found = rows.assign(crossed=rows.part != rows.target_part, url=rows.target, part=rows.target_part)
+    found = found.assign(depth=depths[targets])[depths[targets] < np.inf].astype({"depth": "int32"})
+    yield found[[*_PAGE, "part", "depth", "crossed"]].drop_duplicates()

@@ -3,6 +3,7 @@
 import math
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
@@ -16,7 +17,7 @@ from tallyloom.functions import arrays, dates, numbers, strings, text
 from tallyloom.operators import columns, quantiles, ranking, reshape
 from tallyloom.operators.joins import attach_summary, join_lookup
 from tallyloom.operators.reconciliation import compare_totals, grain_check
-from tallyloom.runtime import SizeLimitError, collect_bounded, materialize, shared_folder
+from tallyloom.runtime import SizeLimitError, collect_bounded, materialize, shared_folder, temporary_stages, together
 from tallyloom.sources import snapshots
 from tests.helpers import assert_rows
 
@@ -161,3 +162,18 @@ def test_the_command_line_lists_and_runs_queries(spark, medium, output, capsys):
     assert "fund_churn: The funds that" in capsys.readouterr().out
     main(["fund_churn", medium, "--output", output])
     assert {row.status for row in spark.read.parquet(output).collect()} == {"New", "Discontinued"}
+
+
+def test_a_block_removes_its_own_stage_tables_and_no_others(spark):
+    earlier = materialize(spark.range(1))
+    with temporary_stages(spark):
+        own = [materialize(earlier), *together(spark, lambda: materialize(spark.range(2)))]
+        files = [Path(table.inputFiles()[0].removeprefix("file:")) for table in [earlier, *own]]
+    assert [file.exists() for file in files] == [True, False, False]
+
+
+def test_only_the_texts_that_need_it_are_sent_to_python(spark, monkeypatch):
+    monkeypatch.setattr(text, "per_row", lambda function, result, sent: F.concat(F.lit("sent "), sent))
+    rows = spark.createDataFrame([("<b>plain</b>",), ("é",), ("&lt;",)], "value string")
+    expected = [("<b>plain</b>", "<b>plain</b>"), ("sent é", "é"), ("&lt;", "sent &lt;")]
+    assert_rows(rows.select(text.fold_accents("value"), text.decode_entities("value")), expected)

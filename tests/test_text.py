@@ -9,7 +9,9 @@ import unicodedata
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyloom.operators.text.classifier import classify_texts
 from tallyloom.operators.text.lexicon import expand_contractions, lexicon_sentiment
 from tallyloom.plans.reviews import corpus
 from tallyloom.plans.reviews.sentiment import (
@@ -17,7 +19,7 @@ from tallyloom.plans.reviews.sentiment import (
     review_sentiment_classifier,
     run_sentiment_classifier,
 )
-from tallyloom.plans.reviews.topics import review_topic_model
+from tallyloom.plans.reviews.topics import review_topic_model, run_topic_model
 from tests.helpers import assert_rows, duck, make_table, rows_in, write_tables
 
 LISTS = [
@@ -95,11 +97,10 @@ def test_normalization_of_odd_texts_from_json_lines(spark, tmp_path):
     assert_rows(found, [(i, text, len(text.split())) for i, text in enumerate(cases.values())])
 
 
-@pytest.mark.parametrize("inline_limit", [0, 500])
-def test_contractions_expand_alike_from_a_constant_and_from_a_join(spark, inline_limit):
+def test_the_longest_contraction_is_expanded(spark):
     documents = spark.createDataFrame([(1, "It ISN'T 5 o'clock; can't've"), (2, "")], "id int, text string")
     contractions = corpus.word_lists(make_table(spark, "lookup_lists", LISTS)).contraction
-    found = expand_contractions(documents, contractions, inline_limit)
+    found = expand_contractions(documents, contractions)
     assert_rows(found, [(1, "it is not 5 oclock; cannot have"), (2, "")])
 
 
@@ -175,8 +176,12 @@ def test_topics_separate_planted_vocabularies(spark, tmp_path):
     reviews = [{"review_id": i, "category": "c", "product": str(i), "review_text": themes[i % 2]} for i in range(60)]
     reviews.append({"review_id": 99, "category": "wordless", "review_text": "1 2 3"})
     folder = write_tables(tmp_path, reviews=reviews, lookup_lists=[])
-    rows = review_topic_model(spark, folder).where("rank_no <= 4").toPandas()
-    assert {" ".join(sorted(words.term)) for _, words in rows.groupby("topic")} == set(themes)
+    outputs = run_topic_model(spark, *corpus.reviews_and_lists(spark, folder), f"{folder}/output")
+    rows = outputs["topics"].where("rank_no <= 4").toPandas()
+    named = [" ".join(sorted(words.term)) for _, words in rows.groupby("topic")]
+    assert set(named) == set(themes) and rows.converged.all()
+    mixtures = dict(outputs["mixtures"].select("review_id", "mixture").collect())
+    assert len(mixtures) == 60 and all(mixtures[i][named.index(themes[i % 2])] > 0.9 for i in range(60))
 
 
 def test_review_topics_differ(spark, large):
@@ -199,3 +204,15 @@ def test_frequent_terms(spark, medium):
         for rank, term in enumerate(sorted(sorted(own), key=own.get, reverse=True)[:50], start=1)
     ]
     assert_rows(review_frequent_terms(spark, medium), expected)
+
+
+@pytest.mark.parametrize("max_fitted_rows", [1_000, 100])
+def test_each_fitted_term_has_its_own_weight_whatever_the_test_rows_say(spark, max_fitted_rows):
+    columns = ["id", "array(string(id % 200)) AS terms", "if(id < 200, 'train', 'test') AS split"]
+    documents = spark.range(400).selectExpr(*columns)
+    positive = F.expr("(id % 2 = 0) = (split = 'train')")
+    scored = classify_texts(documents, "id", F.col("terms"), positive, max_fitted_rows=max_fitted_rows)
+    margins = scored.orderBy("id").toPandas().margin.to_numpy().reshape(2, 200)
+    assert (margins[0] == margins[1]).all()
+    learned = (margins[0] * ([1, -1] * 100) > 0.9).sum()
+    assert learned == 200 if max_fitted_rows > 200 else 75 < learned < 175
