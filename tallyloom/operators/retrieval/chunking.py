@@ -17,9 +17,13 @@ SEPARATORS = ("\n\n", "\n", ".", ";", ",", " ")
 SENTENCE_END = ". "
 
 
-def truncate_at_marker(text: ColumnOrName, marker: str = "References") -> Column:
-    """The text before the first marker, or all of it if there is none."""
-    return F.substring_index(text, marker, 1)
+def truncate_at_marker(text: ColumnOrName, marker: str = "References", square_braces: bool = False) -> Column:
+    """The text before the first marker, or all of it if there is none.
+
+    `square_braces` turns braces into brackets, for prompt tools that would take them for placeholders.
+    """
+    kept = F.substring_index(text, marker, 1)
+    return F.translate(kept, "{}", "[]") if square_braces else kept
 
 
 def chunk_by_tokens(text: ColumnOrName, count_tokens: TokenCounter, max_tokens: int = 500) -> Column:

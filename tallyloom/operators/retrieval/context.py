@@ -1,10 +1,12 @@
 """From ranked hits to a prompt's context, from the context to an answer, and from verdicts to a score."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyloom.functions import ColumnOrName
 from tallyloom.functions.arrays import ordered_list
 from tallyloom.operators.columns import union_by_name
 from tallyloom.operators.retrieval.models import Generator, generate, prompt
@@ -17,9 +19,16 @@ PAIR_SEPARATOR = "\n\n"
 ANSWER_INSTRUCTION = "Reply to the question using only the context. If the context does not settle it, say so."
 
 
-def merge_vector_stores(stores: Sequence[DataFrame]) -> DataFrame:
-    """Stored tables with a `vector` as one. Raises if their vectors differ in length."""
+def merge_vector_stores(stores: Sequence[DataFrame], width: int | None = None) -> DataFrame:
+    """Tables with a `vector` as one. Raises if their vectors differ in length.
+
+    Given the `width`, the check costs no pass of its own: whatever reads the result fails at a vector of another.
+    """
     merged = union_by_name(stores)
+    if width is not None:
+        complaint = F.format_string(f"cannot merge vectors of {width} and %d dimensions", F.size("vector"))
+        checked = F.when(F.size("vector") == width, F.col("vector")).otherwise(F.raise_error(complaint))
+        return merged.withColumn("vector", checked)
     shortest, longest = merged.agg(F.min(F.size("vector")), F.max(F.size("vector"))).first()
     if shortest != longest:
         raise ValueError(f"cannot merge vectors of {shortest} and {longest} dimensions")
@@ -55,12 +64,28 @@ def quote_context(hits: DataFrame, keys: Sequence[str]) -> DataFrame:
     return hits.groupBy(*keys).agg(F.count("*").cast("int").alias("n_hits"), context.alias("context"))
 
 
-def answer_questions(questions: DataFrame, contexts: DataFrame, keys: Sequence[str], generator: Generator) -> DataFrame:
-    """Every question `text` with its context, empty if it has none, its `answer` and any `error`."""
+def fill_template(template: str, **values: ColumnOrName) -> Column:
+    """The template with each `{name}` replaced by that value. Inserted text is never searched for placeholders."""
+    parts = re.split(r"\{(" + "|".join(values) + r")\}", template)
+    return F.concat_ws("", *[values[part] if number % 2 else F.lit(part) for number, part in enumerate(parts)])
+
+
+def answer_questions(
+    questions: DataFrame, contexts: DataFrame, keys: Sequence[str], generator: Generator, template: str | None = None
+) -> DataFrame:
+    """Every question `text` with its context, empty if it has none, its `prompt`, its `answer` and any `error`.
+
+    A `template` may use `{input}`, `{context}` and, if the questions have that column, `{history}`.
+    """
     counts = contexts.drop(*keys, "context").columns
     asked = distribute(questions.join(contexts, list(keys), "left").fillna({"context": "", **dict.fromkeys(counts, 0)}))
-    request = prompt(ANSWER_INSTRUCTION, context="context", question="text")
-    replied = asked.withColumn("_result", generate(request, generator))
+    history = {"history": "history"} if "history" in asked.columns else {}
+    if template is None:
+        request = prompt(ANSWER_INSTRUCTION, **history, context="context", question="text")
+    else:
+        request = fill_template(template, **history, context="context", input="text")
+    asked = asked.withColumn("prompt", request)
+    replied = asked.withColumn("_result", generate("prompt", generator))
     return replied.select(*asked.columns, F.col("_result.reply").alias("answer"), "_result.error")
 
 

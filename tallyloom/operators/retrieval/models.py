@@ -72,9 +72,14 @@ def _sentences(text: str) -> list[str]:
 
 
 def closest_sentence(text: str) -> str:
-    """A stand-in generator: the sentence of the context that shares most words with the question."""
-    asked = set(_words(_section(text, "question")))
-    sentences = _sentences(_section(text, "context"))
+    """A stand-in generator: the sentence of the context that shares most words with the question.
+
+    In a prompt without sections, the last line is the question and the rest its context.
+    """
+    context, _, question = text.rpartition("\n")
+    if "<question>" in text:
+        context, question = _section(text, "context"), _section(text, "question")
+    asked, sentences = set(_words(question)), _sentences(context)
     return max(sentences, key=lambda sentence: len(asked.intersection(_words(sentence)))) or "I do not know."
 
 

@@ -1,6 +1,5 @@
 """A memory of chat turns that later turns can draw on."""
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +8,7 @@ from tallyloom.functions.strings import recode
 from tallyloom.operators.ranking import dedupe_by_key
 from tallyloom.operators.retrieval.metrics import unit_squared_euclidean
 from tallyloom.operators.retrieval.models import Models, embed
-from tallyloom.operators.retrieval.neighbours import nearest
+from tallyloom.operators.retrieval.neighbours import nearest_earlier
 from tallyloom.plans.documents.search import HITS, embedded
 from tallyloom.runtime import materialize, new_folder, spread
 from tallyloom.sources.tables import read_table, stream_table
@@ -36,13 +35,23 @@ def run_memory_stream(turns: DataFrame, folder: str, models: Models = Models())
     return append_rows(memories(turns, models), folder)
 
 
+def kept_turns(turns: DataFrame) -> DataFrame:
+    """One spoken row per numbered turn: the least by role, then text."""
+    return dedupe_by_key(spread(spoken(turns).where(present("turn")), *TURN), TURN, ["role", "text"])
+
+
+def recall(asked: DataFrame, memory: DataFrame, k: int = HITS) -> DataFrame:
+    """For each turn with a `vector`, the `k` nearest stored memories from earlier in its conversation."""
+    store = memory.select(*TURN, "embedding").toDF("conv_id", "earlier_turn", "vector")
+    hits = nearest_earlier(asked, store, k, unit_squared_euclidean, ["conv_id"], "turn", "earlier_turn")
+    return hits.select(*TURN, "rank_no", "earlier_turn", "distance")
+
+
 def retrieve_history(turns: DataFrame, models: Models = Models(), k: int = HITS) -> DataFrame:
     """For each user turn, the `k` most similar memories from earlier in its conversation."""
-    kept = dedupe_by_key(spread(spoken(turns).where(present("turn")), *TURN), TURN, ["role", "text"])
-    questions = embedded(kept.where(F.col("role") == "user"), TURN, models)
-    store = materialize(memories(kept, models).select(*TURN, "embedding").toDF("conv_id", "earlier_turn", "vector"))
-    hits = nearest(questions, store, k, unit_squared_euclidean, ["conv_id"], ("turn", np.greater, "earlier_turn"))
-    return hits.select(*TURN, "rank_no", "earlier_turn", "distance")
+    kept = kept_turns(turns)
+    memory = materialize(memories(kept, models).drop("memory"))
+    return recall(embedded(kept.where(F.col("role") == "user"), TURN, models), memory, k)
 
 
 def conversation_memory_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from tallyloom.operators.ranking import row_index
 from tallyloom.operators.retrieval.context import PAIR_SEPARATOR, POINT_MARK, answer_questions, judge_scores
 from tallyloom.operators.retrieval.models import Models, embed, generate, prompt
 from tallyloom.plans.documents.papers import CHUNK, PASSAGE, chunked_papers, passages, quoted_passages
+from tallyloom.plans.documents.search import embedded
 from tallyloom.runtime import distribute, materialize, new_folder
 from tallyloom.sources.files import current_files, gzip_lines
 from tallyloom.sources.sinks import Outputs, publish
@@ -92,7 +93,8 @@ def run_evaluation(
     parts = F.split("pair", PAIR_SEPARATOR)
     exam = written.withColumns({"text": parts[0], "expected": F.get(parts, 1)})
 
-    aided = answer_questions(exam, quoted_passages(store, exam, "pair_no", models), ["pair_no"], models.generator)
+    contexts = quoted_passages(store, embedded(exam, ["pair_no"], models))
+    aided = answer_questions(exam, contexts, ["pair_no"], models.generator)
     unaided = generate(prompt(UNAIDED_INSTRUCTION, question="text"), models.generator)["reply"]
     answers = aided.select(*exam.columns, F.lit("retrieval").alias("route"), "answer").union(
         exam.select("*", F.lit("basic"), unaided)

@@ -16,7 +16,7 @@ from tallyloom.operators.retrieval.models import Models, embed
 from tallyloom.operators.retrieval.neighbours import nearest
 from tallyloom.plans.documents.conversations import memories
 from tallyloom.plans.documents.search import HITS, embedded
-from tallyloom.runtime import map_concurrently, materialize, new_folder, spread
+from tallyloom.runtime import local_table, materialize, new_folder, spread
 from tallyloom.sources.files import file_text, load_files
 from tallyloom.sources.schemas import QUESTIONS
 from tallyloom.sources.sinks import Outputs, publish, write_table
@@ -68,22 +68,22 @@ def run_paper_store(spark: SparkSession, papers: Source, output: str, models: Mo
         passages(papers).withColumn("kind", F.lit(PASSAGE)).drop("metadata"),
         catalog_chunks(papers).drop("n_chunks"),
     ]
-    parts = map_concurrently(
-        spark, lambda part: materialize(part.withColumn("vector", embed("chunk_text", models.embedder))), parts
-    )
-    outputs = publish(output, store=merge_vector_stores(parts))
+    parts = [part.withColumn("vector", embed("chunk_text", models.embedder)) for part in parts]
+    outputs = publish(output, store=merge_vector_stores(parts, width=len(models.embedder([PASSAGE])[0])))
     vectors = outputs["store"].select("file_path", "vector")
-    probe = materialize(vectors.where(dot("vector", "vector") > 0).limit(1).toDF("probe", "vector"))
-    found = probe.join(nearest(probe, vectors, 1, unit_squared_euclidean), "probe", "left")
-    require(found.drop("vector"), F.abs("distance") < 1e-6, "a saved chunk cannot be found by its own vector")
+    if probe := vectors.where(dot("vector", "vector") > 0).first():
+        asked = local_table(spark, [probe], "probe string, vector array<float>")
+        found = nearest(asked, vectors.where(F.col("file_path") == probe.file_path), 1, unit_squared_euclidean)
+        closest = found.agg(F.min("distance").alias("distance"))
+        require(closest, F.abs("distance") < 1e-6, "a saved chunk cannot be found by its own vector")
     return outputs
 
 
-def quoted_passages(store: DataFrame, questions: DataFrame, key: str, models: Models) -> DataFrame:
-    """For each question with any hit, a context that quotes the store's nearest passages."""
+def quoted_passages(store: DataFrame, asked: DataFrame) -> DataFrame:
+    """For each question's keys and stored `vector` with any hit, a context that quotes the nearest passages."""
     chunks = store.where(F.col("kind") == PASSAGE)
-    hits = nearest(embedded(questions, [key], models), chunks.select(*CHUNK, "vector"), HITS, unit_squared_euclidean)
-    return quote_context(join_lookup(hits, chunks, CHUNK, "inner"), [key])
+    hits = nearest(asked, chunks.select(*CHUNK, "vector"), HITS, unit_squared_euclidean)
+    return quote_context(join_lookup(hits, chunks, CHUNK, "inner"), asked.drop("vector").columns)
 
 
 def run_paper_answers(
@@ -94,7 +94,7 @@ def run_paper_answers(
     Each question and its answer are also appended to `memory` as the two turns of a conversation.
     """
     questions = read_input(spark, questions, QUESTIONS)
-    contexts = quoted_passages(read_input(spark, store, STORE), questions, "item_id", models)
+    contexts = quoted_passages(read_input(spark, store, STORE), embedded(questions, ["item_id"], models))
     outputs = publish(output, answers=answer_questions(questions, contexts, ["item_id"], models.generator))
     exchange = "stack(2, 0L, 'user', text, 1L, 'assistant', answer) AS (turn, role, text)"
     write_table(memories(outputs["answers"].selectExpr("item_id AS conv_id", exchange), models), f"{output}/memory")

@@ -12,15 +12,17 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallyloom.operators.retrieval import metrics
-from tallyloom.operators.retrieval.chunking import chunk_by_tokens, chunk_recursive
+from tallyloom.operators.retrieval import metrics, neighbours
+from tallyloom.operators.retrieval.chunking import chunk_by_tokens, chunk_recursive, truncate_at_marker
 from tallyloom.operators.retrieval.context import best_at_the_ends, merge_vector_stores, pack_context
 from tallyloom.operators.retrieval.models import Models, SubwordCounter, count_spaced_words
-from tallyloom.operators.retrieval.neighbours import approximate_neighbours, nearest, nearest_others
+from tallyloom.operators.retrieval.neighbours import approximate_neighbours, nearest, nearest_earlier, nearest_others
 from tallyloom.operators.text.pages import reachable_pages
-from tallyloom.plans.documents import conversations, evaluation, papers, search, sites
+from tallyloom.plans.documents import chat, conversations, evaluation, papers, search, sites
+from tallyloom.plans.surveys.recommendations import similar_respondents
 from tallyloom.sources.tables import read_table
 from tests.helpers import assert_rows, current_payloads, duck, make_table, rows_in, uploads, write_tables
 
@@ -110,7 +112,7 @@ def test_odd_markup(spark, tmp_path):
     assert_rows(sites.page_table_first_column(spark, folder).drop("url"), [(2, "a&lt;"), (3, "")])
 
 
-def test_large_sites_are_crawled_by_joins_with_the_same_result(spark):
+def test_cutting_a_site_into_parts_does_not_change_its_depths(spark):
     chain = [("big", f"p{i}", f"p{(i + 1) % 19}") for i in range(19)] + [("big", "orphan", "p3"), ("small", "s", "t")]
     links = spark.createDataFrame(chain, "host string, source string, target string")
     seeds = spark.createDataFrame([("big", "p0"), ("small", "s"), ("bare", "b")], "host string, url string")
@@ -288,8 +290,11 @@ def test_failed_generations_are_reported_and_exchanges_remembered(spark, medium,
 
 
 def test_stores_of_unequal_dimensions_are_refused(spark):
+    stores = [spark.range(1).select(F.lit([0.5] * width).alias("vector")) for width in (2, 3)]
     with pytest.raises(ValueError, match="2 and 3 dimensions"):
-        merge_vector_stores([spark.range(1).select(F.lit([0.5] * width).alias("vector")) for width in (2, 3)])
+        merge_vector_stores(stores)
+    with pytest.raises(PySparkException, match="2 and 3 dimensions"):
+        merge_vector_stores(stores, width=2).collect()
 
 
 def test_retrieval_beats_answering_unaided(spark, medium):
@@ -424,3 +429,111 @@ def test_approximate_neighbours_with_many_blocks_and_a_third_of_copies(spark):
     rows = spark.createDataFrame(list(enumerate(points.tolist())), "id int, vector array<double>")
     found = approximate_neighbours(rows, "id", 64, 4, block_rows=64)
     check_approximate_neighbours(found.select("id", "rank_no", "neighbour_id", "distance"), points)
+
+
+def test_shortcuts_through_other_parts_shorten_depths(spark):
+    pairs = np.random.default_rng(15).integers(0, 150, (320, 2)).astype(str).tolist()
+    pairs, depths = [*pairs, ["0", "1"], ["0", "2"], ["0", "3"]], {"0": 0}
+    while ahead := {b: depths[a] + 1 for a, b in pairs if a in depths and b not in depths}:
+        depths |= ahead
+    links = spark.createDataFrame([("h", *pair) for pair in pairs], "host string, source string, target string")
+    found = reachable_pages(links, spark.createDataFrame([("h", "0")], "host string, url string"), task_links=200)
+    assert len(depths) > 50
+    assert_rows(found.drop("host"), depths.items())
+
+
+def test_the_site_index_lists_the_pages_that_need_scripts(spark, output):
+    # Made-up pages.
+    pages = {"https://h.example": '<a href="/app">', "https://h.example/app": "Please enable JavaScript"}
+    outputs = sites.run_site_index(make_table(spark, "stored_files", uploads("site", pages)), output)
+    assert_rows(outputs["script_pages"], [("h.example", "https://h.example/app")])
+
+
+def test_copies_and_distant_blocks_are_not_shuffled_around(spark, monkeypatch):
+    points = np.random.default_rng(16).normal(size=(1_500, 2)) + np.arange(1_500)[:, None]
+    points[::3] = points[0]
+    shuffled, search_tiles = [], neighbours._search_tiles
+
+    def counting(queries, store, *others):
+        shuffled.append(queries.count() + store.count())
+        return search_tiles(queries, store, *others)
+
+    monkeypatch.setattr(neighbours, "_search_tiles", counting)
+    rows = spark.createDataFrame(list(enumerate(points.tolist())), "id int, vector array<double>")
+    distances = np.linalg.norm(points[:, None] - points, axis=2) + 1e9 * np.eye(1_500)
+    best = distances.argsort(axis=1, kind="stable")[:, :3]
+    expected = [(i, j, distances[i, j], rank + 1) for (i, rank), j in np.ndenumerate(best)]
+    assert_rows(nearest_others(rows, "id", 3, metrics.euclidean, block_rows=50), expected, tolerance=1e-5)
+    # All 30 blocks against all would be 90,000 rows.
+    assert sum(shuffled) < 5_000
+
+
+def test_blocks_of_ratings_are_skipped_only_if_they_cannot_agree_more(spark):
+    random = np.random.default_rng(17)
+    ratings = random.integers(1, 3, (200, 7)) * (random.random((200, 7)) < random.random((200, 1)))
+    distances = metrics.negated_agreement(ratings)(ratings) + 9 * np.eye(200)
+    best = distances.argsort(axis=1, kind="stable")[:, :2]
+    rows = spark.createDataFrame(list(enumerate(ratings.tolist())), "id int, vector array<int>")
+    expected = [(i, j, distances[i, j], rank + 1) for (i, rank), j in np.ndenumerate(best)]
+    assert_rows(nearest_others(rows, "id", 2, metrics.negated_agreement, block_rows=12), expected)
+
+
+def test_binary_similarity_ignores_how_a_product_was_rated(spark):
+    rows = [(1, 1, [5, 2, 0, 0]), (1, 2, [1, 3, 4, 0])]
+    ratings = spark.createDataFrame(rows, "survey_id int, response_id int, vector array<int>")
+    assert_rows(similar_respondents(ratings, binary=True), [(1, 1, 2, 2 / 3), (2, 1, 1, 2 / 3)])
+
+
+def test_a_long_conversation_is_searched_in_blocks_of_turns(spark):
+    points = np.random.default_rng(18).integers(0, 4, (90, 2))
+    rows = [(None if turn % 9 else 1, turn**3, point) for turn, point in enumerate(points.tolist())]
+    store = spark.createDataFrame(rows, "chat int, earlier int, vector array<int>")
+    expected = []
+    for key, time, point in rows[::2]:
+        hits = sorted((float(np.square(np.subtract(point, v)).sum()), t) for k, t, v in rows if k == key and t < time)
+        expected += [(key, time, t, distance, rank) for rank, (distance, t) in enumerate(hits[:3], start=1)]
+    queries = spark.createDataFrame(rows[::2], "chat int, time int, vector array<int>")
+    assert_rows(nearest_earlier(queries, store, 3, metrics.squared_euclidean, ["chat"], "time", "earlier", 7), expected)
+
+
+def test_braces_can_be_turned_into_brackets(spark):
+    assert spark.range(1).select(truncate_at_marker(F.lit("{a} References"), square_braces=True)).first()[0] == "[a] "
+
+
+def quoted(hits: list[tuple[str | None, str]]) -> str:
+    arranged = []
+    for number, hit in enumerate(reversed(hits)):
+        arranged.insert(len(arranged) if number % 2 else 0, hit)
+    return "".join(f"[Quote from {title or 'Document'}] {text}\n" for title, text in arranged)
+
+
+def test_chat_prompts_hold_the_recalled_turns_and_the_nearest_passages(spark, medium, passages):
+    spoken = "text IS NOT NULL AND turn IS NOT NULL AND role IN ('user', 'assistant')"
+    store, kept, expected = {row: vector(row.chunk_text) for row in passages}, {}, []
+    for conv, turn, role, text in rows_in(duck(medium, f"FROM conversations WHERE {spoken} ORDER BY role, text")):
+        kept.setdefault(conv, {}).setdefault(turn, (role, text, conversations.SPEAKERS[role] + text))
+    for conv, own in kept.items():
+        for turn, text in [(turn, text) for turn, (role, text, _) in own.items() if role == "user"]:
+            earlier = {t: vector(entry[2]) for t, entry in own.items() if t < turn}
+            history = [(None, own[t][2]) for t, _ in ranked(text, earlier)[:4]]
+            sources = [(row.title, row.chunk_text) for row, _ in ranked(text, store)[:4]]
+            prompt = f"History: {quoted(history)}\nSources: {quoted(sources)}\nQuestion: {text}"
+            expected.append((conv, turn, len(history), len(sources), prompt))
+    assert_rows(chat.conversation_question_answering(spark, medium).where("answer != ''").drop("answer"), expected)
+
+
+def test_chat_answers_follow_the_callers_template_and_survive_a_failure(spark, output):
+    def echo(prompt: str) -> str:
+        if "refuse" in prompt:
+            raise TimeoutError("no reply")
+        return prompt
+
+    # Made-up chat turns, one of which holds a placeholder.
+    said = [(1, "user", "say {context}"), (2, "user", "say it"), (2, "user", "say it"), (3, "user", "refuse")]
+    turns = make_table(spark, "conversations", [dict(zip(["turn", "role", "text"], row), conv_id=7) for row in said])
+    store, memory = spark.createDataFrame([], papers.STORE), conversations.memories(turns)
+    outputs = chat.run_chat_answers(spark, store, memory, turns, output, "{input}|{history}{x}", Models(generator=echo))
+    recalled = "[Quote from Document] User previously responded with say {context}\n"
+    expected = [(1, 0, "say {context}|{x}"), (2, 1, f"say it|{recalled}{{x}}"), (3, 2, "")]
+    assert_rows(outputs["answers"].select("turn", "n_recalled", "answer"), expected)
+    assert_rows(outputs["failures"], [(7, 3, "TimeoutError: no reply")])
