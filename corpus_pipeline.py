@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.llm import stages
 from tallyloom.llm.queries import read
-from tallyloom.runtime import materialize
+from tallyloom.runtime import new_folder, temporary_stages
+from tallyloom.sources.sinks import save
 
 STAGES = [
     ("toxicity", stages.without_toxic_documents),
@@ -20,8 +21,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The tokens of the documents that pass every stage. Each stage's result is written to the shared folder."""
+    """The tokens of the documents that pass every stage.
+
+    Each stage's result is written to the shared folder and read again; its working tables are then removed.
+    """
     docs = read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        with temporary_stages(spark):
+            docs = save(stage(spark, docs, sf_dir), new_folder(spark, name))
     return docs
