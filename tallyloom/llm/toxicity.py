@@ -7,6 +7,7 @@ text of the same length has a segment that good, which follows a Gumbel law (Kar
 
 import math
 from dataclasses import dataclass, replace
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.batches import per_text_chunk
 from tallyloom.llm.columns import column, shingle_hashes, text_of, unused_name
-from tallyloom.llm.segments import SegmentScanner, stems_of
+from tallyloom.llm.segments import STEM_LENGTHS, SegmentScanner, stems_of
 from tallyloom.llm.words import Words
 from tallyloom.runtime import materialize, spread
 
@@ -132,35 +133,49 @@ def _learn_scores(examples: DataFrame, folds: int, prior_weight: float) -> Segme
 
     lists = spread(examples).withColumn("words", per_text_chunk(listed, "array<string>", F.col("text")))
     uses = lists.select("toxic", "fold", F.explode(F.array_distinct("words")).alias("word"))
-    counters = {
-        f"{kind}{variant}": F.count_if((F.col("toxic") == (kind == "toxic")) & (F.col("fold") != variant))
-        for variant in range(folds + 1)
-        for kind in ("toxic", "clean")
+    cells = {
+        f"n{fold}_{side}": (F.col("fold") == fold) & (F.col("toxic") == bool(side))
+        for fold, side in product(range(folds), range(2))
     }
-    words = materialize(uses.groupBy("word").agg(*[counter.alias(name) for name, counter in counters.items()]))
-    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counters]
-    totals = words.agg(F.count("word").alias("words"), *sums).first()
-
-    def log_odds(variant: int) -> Column:
-        toxic, clean = F.col(f"toxic{variant}"), F.col(f"clean{variant}")
-        share = (totals[f"toxic{variant}"] + 1) / (totals[f"toxic{variant}"] + totals[f"clean{variant}"] + 2)
-        odds = F.log((toxic / share + prior_weight) / (clean / (1 - share) + prior_weight))
-        # Among so many stems some lean by luck, so the likelihood ratio has to outweigh their number.
-        gain = _surplus(toxic, (toxic + clean) * share) + _surplus(clean, (toxic + clean) * (1 - share))
-        return F.when((odds >= _MIN_LOG_ODDS) & (gain >= math.log1p(totals.words)), odds).otherwise(0.0)
-
-    by_stem = words.withColumn("stem", F.explode(stems_of(F.col("word"))))
-    stems = by_stem.groupBy("stem").agg(*sums).select("stem", F.array(*map(log_odds, range(folds + 1))).alias("odds"))
-    stems = materialize(stems.where(F.array_max("odds") > 0))
-    scored = by_stem.join(stems, "stem", "left_semi").drop("stem").distinct().agg(*sums).first()
-    toxic_rest, clean_rest = (1 - scored[name] / (totals[name] + 1) for name in (f"toxic{folds}", f"clean{folds}"))
-    table = stems.toArrow().sort_by("stem")
-    odds = table["odds"].combine_chunks().flatten().to_numpy().reshape(-1, folds + 1)
-    return SegmentScanner(table["stem"].combine_chunks(), odds, min(math.log(toxic_rest / clean_rest), 0.0))
-
-
-def _surplus(seen: Column, expected: Column) -> Column:
-    return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
+    counts = [F.count_if(is_in).alias(name) for name, is_in in cells.items()]
+    words = materialize(uses.groupBy("word").agg(*counts))
+    sums = F.array(*[F.coalesce(F.sum(name), F.lit(0)) for name in cells]).alias("counts")
+    n_words, totals = words.agg(F.count("word"), sums).first()
+
+    def by_variant(per_fold: list[int]) -> np.ndarray:
+        """Rows of clean and of toxic counts."""
+        own = np.reshape([*per_fold, 0, 0], (folds + 1, 2)).T
+        return own.sum(axis=1, keepdims=True) - own
+
+    # Only a stem that recurs in toxic texts, at twice its rate in clean ones, is worth a closer look.
+    totals = by_variant(totals) + 1
+    clean, toxic = (sum(F.col("counts")[2 * fold + side] for fold in range(folds)) for side in range(2))
+    stems = words.withColumn("stem", F.explode(stems_of(F.col("word")))).groupBy("stem").agg(sums)
+    leaning = stems.where((toxic > 2) & (toxic / int(totals[1, -1]) >= 2 * clean / int(totals[0, -1]))).collect()
+    return _select_stems({stem: by_variant(own) for stem, own in leaning}, totals, n_words, prior_weight)
+
+
+def _select_stems(
+    counts: dict[str, np.ndarray], totals: np.ndarray, n_words: int, prior_weight: float
+) -> SegmentScanner:
+    """Judge the stems from the longest down, each on the words that no longer stem scores.
+
+    So `wor` earns nothing from `worthless`. Among so many stems some lean by luck, hence a stem's likelihood ratio
+    has to outweigh the number of words.
+    """
+    shares, rest, chosen = totals / totals.sum(axis=0), totals.copy(), {}
+    for stem in sorted(counts, key=lambda stem: (-len(stem), stem)):
+        own = counts[stem]
+        clean_rate, toxic_rate = own / shares + prior_weight
+        log_odds = np.log(toxic_rate / clean_rate)
+        gain = (own * np.log(own.clip(1) / (own.sum(axis=0).clip(1) * shares))).sum(axis=0)
+        if (scores := (log_odds >= _MIN_LOG_ODDS) & (gain >= math.log1p(n_words))).any():
+            chosen[stem], rest = log_odds * scores, rest - own * scores
+            for shorter in counts.keys() & {stem[:length] for length in STEM_LENGTHS if length < len(stem)}:
+                counts[shorter] -= own * scores
+    clean_rest, toxic_rest = rest[:, -1].clip(1) / totals[:, -1]
+    table = np.reshape(list(chosen.values()), (len(chosen), totals.shape[1]))
+    return SegmentScanner(pa.array(list(chosen), pa.string()), table, min(math.log(toxic_rest / clean_rest), 0.0))
 
 
 def _logistic_curve(points: np.ndarray) -> tuple[float, float]:
@@ -171,10 +186,16 @@ def _logistic_curve(points: np.ndarray) -> tuple[float, float]:
         return -math.inf, 0.0
     targets = np.where(labels, (toxic + 1) / (toxic + 2), 1 / (clean + 2))
     design, curve = np.stack([np.ones_like(evidence), evidence], axis=1), np.zeros(2)
-    # The curvature never exceeds this, so every step is safe, even where the classes separate perfectly.
-    inverse_bound = np.linalg.pinv(design.T * counts @ design / 4)
+
+    def loss(tried: np.ndarray) -> float:
+        return counts @ (np.logaddexp(0, design @ tried) - targets * (design @ tried))
+
     while True:
-        step = inverse_bound @ (design.T @ (counts * (targets - 1 / (1 + np.exp(-design @ curve)))))
+        fitted = (1 + np.tanh(design @ curve / 2)) / 2
+        curvature = design.T * (counts * fitted * (1 - fitted)) @ design
+        step = np.linalg.pinv(curvature) @ design.T @ (counts * (targets - fitted))
+        while loss(curve + step) > loss(curve):
+            step /= 2
         curve += step
-        if np.abs(step).max() < 1e-7:
+        if np.abs(step).max() < 1e-9:
             return float(curve[0]), float(curve[1])

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tallyloom.llm.queries import toxicity_scores
 from tallyloom.llm.segments import maximal_segments
 from tallyloom.llm.toxicity import fit_toxicity, score_toxicity
-from tests.llm.corpora import bag, by_id, corpus, numbered, prose, stored
+from tests.llm.corpora import by_id, corpus, numbered, prose, stored
 
 LABELS = "doc_id long, toxic int"
 
@@ -22,7 +22,8 @@ def by_definition(scores, origin=0):
     total, _, a, b = max(stretches, default=(0, 0, 0, 0))
     if total <= 0:
         return []
-    return [*by_definition(scores[:a], origin), (origin + a, origin + b - 1, total), *by_definition(scores[b:], origin + b)]
+    before, after = by_definition(scores[:a], origin), by_definition(scores[b:], origin + b)
+    return [*before, (origin + a, origin + b - 1, total), *after]
 
 
 @settings(deadline=None, database=None, max_examples=400)
@@ -91,5 +92,5 @@ def test_held_out_labels_and_other_columns_do_not_change_a_score(spark, medium,
     labels = [(doc_id, toxic ^ held_out(doc_id)) for doc_id, toxic in stored(medium, "labels", "doc_id", "toxic")]
     corpus(spark, labels, LABELS).write.parquet(str(tmp_path / "labels.parquet"))
     corpus(spark, stored(medium, "documents", "doc_id", "text")).write.parquet(str(tmp_path / "documents.parquet"))
-    rounded = [toxicity_scores(spark, folder).selectExpr("doc_id", "round(score, 6)") for folder in (medium, str(tmp_path))]
-    assert bag(rounded[0].toDF("doc_id", "score")) == bag(rounded[1].toDF("doc_id", "score"))
+    runs = [toxicity_scores(spark, folder) for folder in (medium, str(tmp_path))]
+    assert by_id(runs[0], "score") == pytest.approx(by_id(runs[1], "score"))
