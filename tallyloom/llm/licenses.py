@@ -5,6 +5,7 @@ share of the template's tokens, which tolerates re-wrapping, punctuation and a f
 those of PPJoin (Xiao and others, 2008), and lose no match.
 """
 
+import json
 import math
 import re
 from collections.abc import Mapping, Sequence
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.columns import ascii_lower, column, let, look_up, text_of
 from tallyloom.llm.license_notices import PHRASES, TEMPLATES
-from tallyloom.runtime import local_table, materialize, spread
+from tallyloom.operators.ranking import rank_few
+from tallyloom.runtime import materialize, spread
 
 # After lower-casing, a word is a run of anything but ASCII controls, spaces and punctuation.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -25,7 +27,7 @@ _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 class _Template(NamedTuple):
     label: str
     length: int
-    tokens: frozenset[str]
+    tokens: list[str]
     needed: int
 
 
@@ -51,7 +53,8 @@ def scan_licenses(
     def survey(words: Column) -> Column:
         found = [_mentions(words, _words(phrase), label) for phrase, label in phrases.items()]
         mentions = F.sort_array(F.concat(F.array().cast("array<struct<word: int, label: string>>"), *found))
-        return F.struct(F.size(words).alias("n_words"), mentions.alias("mentions"), _blocks(words, known).alias("blocks"))
+        fields = {"n_words": F.size(words), "mentions": mentions, "blocks": _blocks(words, known)}
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
 
     words = F.regexp_extract_all(ascii_lower(text_of(text)), F.lit(_WORD), 0)
     surveyed = spread(docs).select(column(identifier).alias("id"), F.inline(F.array(let(words, survey))))
@@ -72,12 +75,13 @@ def _words(wording: str) -> list[str]:
 
 def _template(label: str, wording: str, threshold: float) -> _Template:
     words = _words(wording)
-    tokens = frozenset(map(" ".join, pairwise(words)))
+    tokens = sorted(set(map(" ".join, pairwise(words))))
     return _Template(label, len(words), tokens, math.ceil(round(threshold * len(tokens), 9)))
 
 
 def _mentions(words: Column, phrase: list[str], label: str) -> Column:
-    starts = F.filter(F.sequence(F.lit(0), F.size(words)), lambda at: F.slice(words, at + 1, len(phrase)) == F.lit(phrase))
+    places = F.sequence(F.lit(0), F.size(words))
+    starts = F.filter(places, lambda at: F.slice(words, at + 1, len(phrase)) == F.lit(phrase))
     found = F.transform(starts, lambda at: F.struct(at.alias("word"), F.lit(label).alias("label")))
     return F.when(F.array_contains(words, phrase[0]) & F.array_contains(words, phrase[-1]), found).otherwise(F.array())
 
@@ -108,26 +112,31 @@ def _containment_join(blocks: DataFrame, templates: Sequence[_Template]) -> Data
     """`row`, `word`, `label` and `containment` wherever a block holds the `needed` tokens of a template.
 
     Tokens are ordered from the rarest in the corpus to the commonest. Two sets that share `needed` tokens share one
-    before the last `needed - 1` of either, so the commonest tokens never produce a candidate.
+    before the last `needed - 1` of either, so the commonest tokens never produce a candidate. The tables that are
+    broadcast have at most a row per token of a template.
     """
-    spark = blocks.sparkSession
-    uses = blocks.select("row", "word", F.explode("tokens").alias("token"))
-    counts = dict(uses.groupBy("token").count().collect())
-    tokens = {token for template in templates for token in template.tokens}
-    ranks = {token: rank for rank, token in enumerate(sorted(tokens, key=lambda token: (counts.get(token, 0), token)))}
-    ranked = uses.join(F.broadcast(local_table(spark, ranks.items(), "token string, rank int")), "token")
-    ranked = ranked.groupBy("row", "word").agg(F.sort_array(F.collect_list("rank")).alias("ranks"))
-
-    prefixes = []
-    for label, _, members, needed in templates:
-        ordered = sorted(ranks[token] for token in members)
-        prefix = ordered[: len(ordered) - needed + 1]
-        prefixes += [(rank, len(ordered) - place, needed, label, ordered) for place, rank in enumerate(prefix)]
-    prefixes = local_table(spark, prefixes, "rank int, left int, needed int, label string, template array<int>")
+    catalogue = json.dumps([template._asdict() | {"number": number} for number, template in enumerate(templates)])
+    layout = "array<struct<number int, label string, needed int, tokens array<string>>>"
+    listed = blocks.sparkSession.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(catalogue), layout)))
+
+    def tokens_of(sets: DataFrame) -> DataFrame:
+        return sets.withColumn("token", F.explode("tokens")).drop("tokens")
+
+    counts = tokens_of(blocks.select("tokens").union(listed.select("tokens"))).groupBy("token").count()
+    ranks = F.broadcast(materialize(counts.select("token", rank_few("count", "token").alias("rank"))))
+
+    def in_order(sets: DataFrame) -> DataFrame:
+        """A row per token of each set, with its `rank`, its `place` and all the set's `ranks`."""
+        ranked = tokens_of(sets).join(ranks, "token").groupBy(*sets.drop("tokens").columns)
+        ranked = ranked.agg(F.sort_array(F.collect_list("rank")).alias("ranks"))
+        return ranked.select("*", F.posexplode("ranks").alias("place", "rank"))
+
+    left = (F.size("ranks") - F.col("place")).alias("left")
+    prefixes = in_order(listed).select("rank", "label", "needed", left, F.col("ranks").alias("template"))
+    prefixes, probes = prefixes.where(F.col("left") >= F.col("needed")), in_order(blocks)
 
     long_enough = F.size("ranks") >= F.col("needed")
     enough_left = F.least(F.size("ranks") - F.col("place"), "left") >= F.col("needed")
-    probes = ranked.select("*", F.posexplode("ranks").alias("place", "rank"))
     candidates = probes.join(F.broadcast(prefixes), "rank").where(long_enough & enough_left)
     shared = F.array_intersect("ranks", "template")
     # A pair can meet at several tokens; it counts at the first.

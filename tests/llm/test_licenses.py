@@ -51,7 +51,8 @@ def test_wrapped_and_edited_notices_are_told_apart(spark):
 
 
 def test_phrases_in_odd_rows(spark):
-    rows = [(1, "CC-BY cc_by; all rights"), (1, "É all\nRights reserved"), (None, None), (2, ""), (2, ""), (3, "cc by")]
+    rows = [(1, "CC-BY cc_by; all rights"), (1, "É all\nRights reserved"), (3, "cc\u00a0by")]
+    rows += [(None, None), (2, ""), (2, "")]
     result = scan_licenses(corpus(spark, rows)).collect()
     found = Counter((row.doc_id, row.n_words, *map(tuple, row.mentions)) for row in result)
     expected = [(1, 6, (0, "cc-by"), (2, "cc-by")), (1, 4, (1, "reserved")), (None, 0), (2, 0), (2, 0), (3, 1)]
