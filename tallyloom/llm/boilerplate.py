@@ -31,14 +31,14 @@ def remove_boilerplate(
     lines. A document without a site adds to no line's spread but is cleaned like the others, and repeated rows
     add nothing.
     """
-    parts = F.split(text_of(text), "\n")
-    keyed = docs.select(row_key(identifier, text).alias("key"), column(site).cast("string").alias("site"), parts.alias("parts"))
+    key, parts = row_key(identifier, text), F.split(text_of(text), "\n")
+    keyed = docs.select(key.alias("key"), column(site).cast("string").alias("site"), parts.alias("parts"))
     content = F.btrim(F.col("content"), F.lit(" \t\r"))
     lines = keyed.select("key", "site", F.posexplode("parts").alias("number", "content")).where(content != "")
     lines = materialize(lines.select("key", "site", "number", digest(content).alias("line")))
     hits = lines.join(widespread_lines(lines, min_sites, sketch_bits), "line", "left_semi")
     name = unused_name(docs, "removed")
-    marked = look_up(docs, row_key(identifier, text), materialize(hits.groupBy("key").agg(F.collect_set("number"))), name)
+    marked = look_up(docs, key, materialize(hits.groupBy("key").agg(F.collect_set("number"))), name)
     removed = F.col(name)
 
     def rest(every: Column) -> Column:

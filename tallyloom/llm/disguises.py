@@ -72,7 +72,7 @@ def source_span(edits: Sequence[Edit], start: int, end: int) -> tuple[int, int]:
 def unmasking_cascade() -> list[Transducer]:
     """The transducers in the order in which they apply: homoglyphs, at, dot, spelled digits."""
     glyphs = _plain_glyphs()
-    basic = "".join(glyph for glyph in glyphs if glyph <= "￿")
+    basic = "".join(glyph for glyph in glyphs if glyph <= "\uffff")
     host = r"[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,}\b"
     return [
         Transducer(f"([{basic}\U00010000-\U0001ffff])", lambda glyph: glyphs.get(glyph, glyph)),

@@ -68,7 +68,7 @@ def is_usable(vector: Column) -> Column:
 
 def _distinct_rows(df: DataFrame, identifier: str, vector: str, number: str) -> DataFrame:
     """The usable rows, numbered, with their repeats counted so that no repeated row can swell a tile."""
-    rows = df.select(column(identifier).cast("long").alias("id"), column(vector).cast(f"array<{number}>").alias("vector"))
+    rows = df.select(column(identifier).cast("long"), column(vector).cast(f"array<{number}>")).toDF("id", "vector")
     rows = rows.where(F.col("id").isNotNull() & is_usable(F.col("vector")))
     counted = rows.groupBy("id", "vector").agg(F.count("id").alias("copies"))
     return materialize(counted.withColumn("row", F.monotonically_increasing_id()))

@@ -17,6 +17,7 @@ from tallyloom.llm.queries import personal_data_spans
 from tests.llm.corpora import bag, by_id, numbered, stored
 
 DETECTOR = Detector()
+FRAGMENTS = [*"a@._-+ (é19", "0255", "256", "b.c", "1.2", "4111111111111111"]
 
 
 def digits(text):
@@ -45,7 +46,7 @@ def plain_spans(text):
 
 
 @settings(deadline=None, database=None, max_examples=150)
-@given(st.lists(st.lists(st.sampled_from([*"a@._-+ (é19", "0255", "256", "b.c", "1.2", "4111111111111111"])).map("".join)))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join)))
 def test_plain_findings_are_those_of_the_patterns(texts):
     found = DETECTOR(pa.array(texts, pa.string()))
     assert [[one[:3] for one in each if not one.disguised] for each in found] == [plain_spans(text) for text in texts]
@@ -61,18 +62,18 @@ def test_plain_findings_are_those_of_the_patterns(texts):
         ("email", "jo @ example.com"),
         ("email", "ｊｏ＠ｅｘａｍｐｌｅ．ｃｏｍ"),
         ("email", "јо@еxample.сom"),
-        ("email", "j​o​@​example.com"),
+        ("email", "j\u200bo\u200b@\u200bexample.com"),
         ("ip", "192[.]0[.]2[.]17"),
         ("ip", "one nine two dot zero dot two dot one seven"),
         ("ip", "١٩٢.٠.٢.١٧"),
         ("card", "four one one one 1111 1111 eins eins eins eins"),
         ("card", "𝟒𝟏𝟏𝟏–1111–1111–1111"),
         ("phone", "plus one five five five, zero one zero, four four seven seven"),
-        ("phone", "＋1 555 010 FOUR 477"),
+        ("phone", "＋1\u00a0555\u00a0010 FOUR 477"),
     ],
 )
 def test_a_disguised_identifier_maps_back_to_exactly_its_characters(kind, disguise):
-    text = f"Voilà 🙂 ﬁne,​ one two: {disguise}; thanks [at] all"
+    text = f"Voilà 🙂 ﬁne,\u200b one two: {disguise}; thanks [at] all"
     [findings] = DETECTOR(pa.array([text]))
     assert [(one.kind, text[one.start : one.end], one.disguised) for one in findings] == [(kind, disguise, True)]
 
@@ -83,8 +84,8 @@ def test_everyday_words_are_left_alone():
 
 
 def test_null_repeated_and_long_hostile_texts(spark):
-    runs = ["a" * 400_000, "7" * 400_000, "1." * 3 + "0" * 9_000 + "256", "a@" * 100_000, "x at " * 50_000, "uno " * 50_000]
-    hostile = "; ".join([*runs, "jo@example.com"])
+    runs = ["a" * 400_000, "7" * 400_000, "1." * 3 + "0" * 9_000 + "256", "a@" * 100_000]
+    hostile = "; ".join([*runs, "x at " * 50_000, "uno " * 50_000, "jo@example.com"])
     found = by_id(find_personal_data(numbered(spark, [None, "", "10.0.0.1", "10.0.0.1", hostile])), "findings")
     address = [("ip", 0, 8, False)]
     expected = [[], [], address, address, [("email", len(hostile) - 14, len(hostile), False)]]
@@ -93,7 +94,8 @@ def test_null_repeated_and_long_hostile_texts(spark):
 
 def test_redaction_covers_overlapping_findings_with_one_mark(spark):
     texts = ["to jоdoe@example.com or 10.0.0.1!", "nothing", None]
-    assert by_id(redact_personal_data(numbered(spark, texts)), "text") == {0: "to [EMAIL] or [IP]!", 1: "nothing", 2: None}
+    redacted = by_id(redact_personal_data(numbered(spark, texts)), "text")
+    assert redacted == {0: "to [EMAIL] or [IP]!", 1: "nothing", 2: None}
 
 
 def test_the_stored_documents(spark, data_dir):

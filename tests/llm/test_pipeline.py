@@ -38,7 +38,8 @@ def folder(spark, tmp_path_factory):
     item = f"{prose(draw, 25)}? {prose(draw, 5)}"
     texts = [f"{prose(draw, 80)} {'grox ka grox' * (at % 10 == 0)}\n{BANNER}" for at in range(200)]
     texts[1] = prose(draw, 60_000)
-    texts += ["lo grox mi grox grox", BANNER, f"{texts[1]} more", f"{prose(draw, 50)} {item}", None, "", prose(draw, 50)]
+    texts += ["lo grox mi grox grox", BANNER, f"{texts[1]} more", f"{prose(draw, 50)} {item}"]
+    texts += [None, "", prose(draw, 50)]
     rows = [(at, text, "xx", f"site{at % 23}", len(text or "")) for at, text in enumerate(texts)]
     rows += [rows[REPEATED], (None, prose(draw, 50), None, None, None)]
     corpus(spark, rows, DOCUMENTS).write.parquet(f"{path}/documents.parquet")
@@ -87,7 +88,8 @@ OPERATORS = {
 
 @pytest.mark.parametrize("name", OPERATORS)
 def test_extra_columns_change_no_result_and_pass_through(spark, folder, name):
-    docs = corpus(spark, [(1, "grox\n10.0.0.1", "xx", "a", 13), (2, "grox\ncc by", "xx", "b", 10), [None] * 5], DOCUMENTS)
+    rows = [(1, "grox\n10.0.0.1", "xx", "a", 13), (2, "grox\ncc by", "xx", "b", 10), [None] * 5]
+    docs = corpus(spark, rows, DOCUMENTS)
     plain, clashing = (OPERATORS[name](table, folder) for table in (docs, with_clashes(docs)))
     rows = [row.asDict() for row in clashing.collect()]
     assert Counter(str([row[column] for column in plain.columns]) for row in rows) == Counter(

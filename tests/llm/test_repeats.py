@@ -80,8 +80,8 @@ def test_overlaps_copies_long_texts_and_a_passage_in_a_third_of_all_documents(sp
     line, passage, halves = prose(draw, 15), prose(draw, 70), prose(draw, 50)
     texts = [f"{prose(draw, 40)} {draw.choice([line, passage, ''])} {prose(draw, 40)}" for _ in range(300)]
     long_text = prose(draw, 30_000) + passage + prose(draw, 9_000)
-    odd = [None, "", "a" * 200, "b" * 201, "xy" * 70_000, long_text, halves, halves[:150], halves[150:], *[texts[0]] * 40]
-    assert_exact(spark, texts + odd, 200, suffixes_per_task=2_000)
+    odd = [None, "", "a" * 200, "b" * 201, "xy" * 70_000, long_text, halves, halves[:150], halves[150:]]
+    assert_exact(spark, texts + odd + [texts[0]] * 40, 200, suffixes_per_task=2_000)
 
 
 def test_repeated_rows_are_copies_and_shared_ids_are_not(spark):

@@ -46,7 +46,8 @@ def test_integers_stay_exact_beyond_the_precision_of_doubles(spark):
 
 
 def test_no_queries_no_vectors_and_clashing_columns(spark):
-    some = corpus(spark, [(1, [1]), (2, [3])], INTEGERS).selectExpr("*", "0 as id", "0 as score", "0 as rank", "0 as row")
+    clashes = [f"0 AS {name}" for name in ("id", "score", "rank", "row")]
+    some = corpus(spark, [(1, [1]), (2, [3])], INTEGERS).selectExpr("*", *clashes)
     none = corpus(spark, [], INTEGERS)
     assert top_inner_products(none, some, 2).isEmpty() and top_inner_products(some, none, 2).isEmpty()
     assert bag(top_inner_products(some, some, 2)) == Counter([(1, 1, 2, 3), (2, 1, 1, 3)])

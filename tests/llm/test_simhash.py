@@ -72,7 +72,8 @@ def test_components_of_long_chains_and_a_hub_spread_over_many_tasks(spark):
 
 
 def test_fingerprints_of_odd_texts(spark):
-    texts = [None, "", " \t\n", "One", "one\x0bTWO", "É é x y", "a b c d", "a b c " * 9, prose(random.Random(3), 70_000)]
+    long_text = prose(random.Random(3), 70_000)
+    texts = [None, "", " \t\n", "One", "one\x0bTWO", "É é\xa0x y", "a b c d", "a b c " * 9, long_text]
     rows = sorted(near_duplicate_groups(numbered(spark, texts)).collect())
     assert [row.fingerprint for row in rows] == [signed(simhash(text)) for text in texts]
     assert [row.component_id for row in rows] == [0, 0, 0, 3, 4, 5, 6, 7, 8]
