@@ -58,21 +58,22 @@ def allocate_direct(
     return balances.join(shares, list(keys), "left").withColumns(amounts).fillna({"tier": UNALLOCATED_TIER})
 
 
-def allocate_fallback(
-    allocation: DataFrame, keys: Sequence[str], categories: Sequence[str], tier: int
-) -> DataFrame:
-    """Split the open balances by the mix of those already allocated that share their `keys`.
+def allocate_fallback(pools: DataFrame, keys: Sequence[str], categories: Sequence[str], tier: int) -> DataFrame:
+    """Split the open balances by the mix of those already allocated that share their `keys`, kept as `_mix`.
 
-    A pool whose balances cancel out has no mix, and leaves its open balances to the next tier.
+    Allocated balances that cancel out have no mix, and leave the open ones to the next tier.
     """
     is_open = F.col("tier") == UNALLOCATED_TIER
-    settled = allocation.where(~is_open)
+    settled = pools.where(~is_open)
     ratios = F.struct(*[safe_ratio(F.sum(name), F.sum("balance")).alias(name) for name in categories])
-    pools = settled.groupBy(*keys).agg(F.when(F.sum("balance") != 0, ratios).alias("_pool"))
-    amounts = {name: F.coalesce(F.col("balance") * F.col("_pool")[name], F.lit(0.0)) for name in categories}
-    reached = F.when(F.col("_pool").isNotNull(), tier).otherwise(UNALLOCATED_TIER)
-    pooled = join_lookup(allocation.where(is_open), pools, keys).withColumns({**amounts, "tier": reached})
-    return settled.unionByName(pooled.drop("_pool"))
+    mixes = settled.groupBy(*keys).agg(F.when(F.sum("balance") != 0, ratios).alias("_mix"))
+    reached = F.when(F.col("_mix").isNotNull(), tier).otherwise(UNALLOCATED_TIER)
+    pooled = join_lookup(pools.where(is_open).drop("_mix"), mixes, keys)
+    return settled.unionByName(pooled.withColumns({**_by_mix(categories), "tier": reached}), allowMissingColumns=True)
+
+
+def _by_mix(categories: Sequence[str]) -> dict[str, Column]:
+    return {name: F.coalesce(F.col("balance") * F.col("_mix")[name], name) for name in categories}
 
 
 def allocate_waterfall(
@@ -80,13 +81,21 @@ def allocate_waterfall(
 ) -> DataFrame:
     """Allocate by `levels[0]`, then fall back through the later levels; what is left is `unallocated`.
 
-    Every later tier reads the first tier's join several times, so that join is stored.
+    The first tier is stored and read twice. The later tiers work on its totals by their keys alone, and the mixes
+    that they arrive at are joined back once.
     """
     allocation = allocate_direct(balances, mix, levels[0], categories)
-    if len(levels) > 1:
+    if pool_keys := list(dict.fromkeys(key for keys in levels[1:] for key in keys)):
         allocation = materialize(allocation)
-    for tier, keys in enumerate(levels[1:], start=2):
-        allocation = allocate_fallback(allocation, keys, categories, tier)
+        sums = [F.sum(name).alias(name) for name in ["balance", *categories]]
+        pools = materialize(allocation.groupBy(*pool_keys, "tier").agg(*sums))
+        for tier, keys in enumerate(levels[1:], start=2):
+            pools = allocate_fallback(pools, keys, categories, tier)
+        mixes = pools.where(F.col("tier") > 1).select(*pool_keys, "_mix", F.col("tier").alias("_reached"))
+        mixes = mixes.withColumn("tier", F.lit(UNALLOCATED_TIER))
+        joined = join_lookup(allocation, mixes, [*pool_keys, "tier"], match_nulls=True)
+        allocation = joined.withColumns({**_by_mix(categories), "tier": F.coalesce("_reached", "tier")})
+        allocation = allocation.drop("_mix", "_reached")
     left_over = F.when(F.col("tier") == UNALLOCATED_TIER, F.col("balance").cast("double")).otherwise(0.0)
     return allocation.withColumn("unallocated", left_over)
 
