@@ -31,20 +31,15 @@ def site_pages(uploads: DataFrame) -> DataFrame:
     return spread(files.select(F.col("file_path").alias("url"), file_text("payload").alias("html")))
 
 
-def _stored_urls(uploads: DataFrame) -> DataFrame:
-    return uploads.where(F.col("area") == "site").select(F.col("file_path").alias("url")).distinct()
-
-
-def link_graph(uploads: DataFrame) -> DataFrame:
+def link_graph(pages: DataFrame) -> DataFrame:
     """The links within each site, and whether their target is stored."""
-    stored = _stored_urls(uploads).toDF("target")
-    return flag_matches(extract_links(site_pages(uploads)), stored, ["target"], "target_stored")
+    return flag_matches(extract_links(pages), pages.select(F.col("url").alias("target")), ["target"], "target_stored")
 
 
-def crawl(uploads: DataFrame) -> DataFrame:
+def crawl(pages: DataFrame) -> DataFrame:
     """The stored pages that can be reached from a home page: `url`, `host` and `depth`."""
-    homes = _stored_urls(uploads).where(F.col("url").rlike(r"^https://[^/]+\z"))
-    links = link_graph(uploads).where("target_stored").drop("target_stored")
+    homes = pages.select("url").where(F.col("url").rlike(r"^https://[^/]+\z"))
+    links = link_graph(pages).where("target_stored").drop("target_stored")
     return reachable_pages(links, homes.withColumn("host", url_authority("url"))).select("url", "host", "depth")
 
 
@@ -54,7 +49,8 @@ def run_site_index(uploads: DataFrame, output: str, models: Models = Models(), m
     Each host's texts are stored together, so that they can be read without the others. A folder per host
     would mean millions of small files; this way small hosts share a file and a large one gets several.
     """
-    pages = spread(site_pages(uploads).join(crawl(uploads), "url"))
+    stored = site_pages(uploads)
+    pages = spread(stored.join(crawl(stored), "url"))
     outputs = publish(output, texts=page_texts(pages).hint("rebalance", "host").sortWithinPartitions("host", "url"))
     cut = spread(outputs["texts"]).select(
         "url", chunk_by_tokens("page_text", models.count_tokens, max_tokens).alias("chunks")
@@ -98,12 +94,12 @@ def page_table_first_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_link_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct links of each stored page to its own site, and whether they lead to a stored page."""
-    return link_graph(read_table(spark, data_dir, "stored_files")).drop("host")
+    return link_graph(site_pages(read_table(spark, data_dir, "stored_files"))).drop("host")
 
 
 def site_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored pages that each site's home page leads to, and how many links away they are."""
-    return crawl(read_table(spark, data_dir, "stored_files"))
+    return crawl(site_pages(read_table(spark, data_dir, "stored_files")))
 
 
 def site_index_build(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import attach_summary
+from tallyloom.runtime import together
 from tallyloom.sources.files import upload_version
 from tallyloom.streaming.changes import BATCH, ChangeTable, UpsertTable, process_available
 
@@ -20,10 +21,13 @@ class Mirror:
     def __init__(self, uploads: DataFrame, folder: str, compact_every: int = 16):
         self._uploads, self._folder = uploads, folder
         files = self._with_digest(uploads)
-        self._files = ChangeTable(f"{folder}/files", files)
-        self._manifest = UpsertTable(f"{folder}/manifest", files.select(*MANIFEST), ["file_path"], compact_every)
         outcome = uploads.select("file_id", "file_path", F.lit(True).alias("accepted"), F.lit(True).alias("stored"))
-        self._outcomes = ChangeTable(f"{folder}/outcomes", outcome)
+        self._files, self._manifest, self._outcomes = together(
+            uploads.sparkSession,
+            lambda: ChangeTable(f"{folder}/files", files),
+            lambda: UpsertTable(f"{folder}/manifest", files.select(*MANIFEST), ["file_path"], compact_every),
+            lambda: ChangeTable(f"{folder}/outcomes", outcome),
+        )
 
     def sync(self, on_accepted: Callable[[DataFrame, int], None] | None = None) -> None:
         """Take in the uploads that have arrived since the last run.
