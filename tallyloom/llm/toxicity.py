@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.draws import uniform
 from tallyloom.llm.batches import per_text_chunk
 from tallyloom.llm.columns import column, shingle_hashes, text_of, unused_name
 from tallyloom.llm.segments import STEM_LENGTHS, SegmentScanner, stems_of
@@ -116,7 +117,9 @@ def _examples(
 ) -> DataFrame:
     """`text`, `toxic` and `fold` of the training documents."""
     marks = labels.select(column(identifier).alias("id"), column(label).cast("boolean").alias("toxic")).dropna()
-    drawn = marks.groupBy("id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("id"), "id").limit(limit)
+    draw, marks = uniform("id", purpose="examples"), marks.groupBy("id").agg(F.max("toxic").alias("toxic"))
+    # Thinning first spares every task from sending a full sample of its own to the one that picks the lowest draws.
+    drawn = marks.where(draw * marks.count() < 2 * limit).orderBy(draw, "id").limit(limit)
     texts = docs.select(column(identifier).alias("id"), text_of(text).alias("text")).join(F.broadcast(drawn), "id")
     # Near copies mostly share their lowest shingle hash.
     families = texts.groupBy(F.array_min(shingle_hashes(F.col("text"), 5)).alias("family"), "toxic")
@@ -197,5 +200,5 @@ def _logistic_curve(points: np.ndarray) -> tuple[float, float]:
         while loss(curve + step) > loss(curve):
             step /= 2
         curve += step
-        if np.abs(step).max() < 1e-9:
+        if np.abs(step).max() < 1e-7:
             return float(curve[0]), float(curve[1])
