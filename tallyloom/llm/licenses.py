@@ -50,18 +50,18 @@ def scan_licenses(
     if not (known and all(template.tokens for template in known) and all(map(_words, phrases)) and 0 < threshold <= 1):
         raise ValueError("need templates of two or more words, phrases of one or more, and 0 < threshold <= 1")
 
-    def survey(words: Column) -> Column:
+    def scan(words: Column) -> Column:
         found = [_mentions(words, _words(phrase), label) for phrase, label in phrases.items()]
         mentions = F.sort_array(F.concat(F.array().cast("array<struct<word: int, label: string>>"), *found))
         fields = {"n_words": F.size(words), "mentions": mentions, "blocks": _blocks(words, known)}
         return F.struct(*[value.alias(name) for name, value in fields.items()])
 
     words = F.regexp_extract_all(ascii_lower(text_of(text)), F.lit(_WORD), 0)
-    surveyed = spread(docs).select(column(identifier).alias("id"), F.inline(F.array(let(words, survey))))
-    surveyed = materialize(surveyed.withColumn("row", F.monotonically_increasing_id()))
-    matches = _containment_join(surveyed.select("row", F.inline("blocks")), known)
+    scanned = spread(docs).select(column(identifier).alias("id"), F.inline(F.array(let(words, scan))))
+    scanned = materialize(scanned.withColumn("row", F.monotonically_increasing_id()))
+    matches = _containment_join(scanned.select("row", F.inline("blocks")), known)
     notices = matches.groupBy("row").agg(F.sort_array(F.collect_set(F.struct("word", "label", "containment"))))
-    return look_up(surveyed, F.col("row"), notices, "notices").select(
+    return look_up(scanned, F.col("row"), notices, "notices").select(
         F.col("id").alias(identifier),
         F.col("n_words").cast("long"),
         "mentions",

@@ -26,18 +26,21 @@ WITH lowered AS (
     FROM documents
 ), split AS (
     SELECT doc_id, regexp_extract_all(text, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words FROM lowered
-), marked AS (
-    SELECT doc_id, list_transform(range(len(words)), lambda place: {'place': place, 'label': CASE
-        WHEN words[place + 1 : place + 2] = ['cc', 'by'] THEN 'cc-by'
-        WHEN words[place + 1 : place + 3] = ['general', 'public', 'license'] THEN 'gpl'
-        WHEN words[place + 1 : place + 3] = ['all', 'rights', 'reserved'] THEN 'reserved' END}) AS marks
+), runs AS (
+    SELECT doc_id, unnest(range(len(words))) AS place,
+        unnest(words) AS first, unnest(words[2:]) AS second, unnest(words[3:]) AS third
     FROM split
-), found AS (
-    SELECT doc_id, len(marks) AS n_words, list_filter(marks, lambda mark: mark.label IS NOT NULL) AS hits FROM marked
+), hits AS (
+    SELECT doc_id, place, CASE
+        WHEN first = 'cc' AND second = 'by' THEN 'cc-by'
+        WHEN first = 'general' AND second = 'public' AND third = 'license' THEN 'gpl'
+        WHEN first = 'all' AND second = 'rights' AND third = 'reserved' THEN 'reserved' END AS label
+    FROM runs WHERE label IS NOT NULL
 )
-SELECT doc_id, n_words, len(hits) AS n_base, hits[1].place AS first_word, hits[-1].place AS last_word,
-    coalesce(array_to_string(list_sort(list_distinct([hit.label FOR hit IN hits])), ','), '') AS base_labels
-FROM found
+SELECT doc_id, len(words) AS n_words, count(place) AS n_base, min(place) AS first_word, max(place) AS last_word,
+    coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM split LEFT JOIN hits USING (doc_id)
+GROUP BY ALL
 """
 NEAREST_EMBEDDINGS_SQL = """
 WITH steps AS (
