@@ -42,6 +42,7 @@ from tallyloom.runtime import materialize, task_count
 
 # What one merging node sends to another: a sorted run, or spans that are already known to repeat.
 _PARCELS = pa.schema({"node": pa.int32(), "is_run": pa.bool_(), "content": pa.binary()})
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _WINDOWS_AT_ONCE = 1 << 16
 # A seed's rank is the frequency class of its hash slot, followed by the rest of its hash.
 _SLOT_BITS, _CLASS_BITS = 22, 5
@@ -81,7 +82,7 @@ def remove_repeats(
     sorter = _Sorter(min_length, seed_length, math.ceil(nodes ** (1 / levels)), levels, suffixes_per_task)
     found = sorter.find_spans(texts, _frequency_classes(texts, seed_length, balance_sampling))
 
-    marked = look_up(docs, row_key(identifier, text), materialize(_unite(found)), "spans")
+    marked = look_up(docs, row_key(identifier, text), _store_and_free_shuffles(_unite(found)), "spans")
     marked = marked.withColumn("spans", F.coalesce("spans", F.array()))
     return marked.withColumn("kept", let(content, lambda whole: _outside(whole, F.col("spans"))))
 
@@ -237,6 +238,17 @@ def _unite(spans: DataFrame) -> DataFrame:
     return runs.groupBy("key").agg(F.sort_array(F.collect_list("span")).alias("spans"))
 
 
+def _store_and_free_shuffles(spans: DataFrame) -> DataFrame:
+    """The runs outweigh the corpus, so have Spark drop them now and not at some later garbage collection."""
+    settings = spans.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return materialize(spans)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
+
+
 def _outside(content: Column, spans: Column) -> Column:
     """The bytes between the ordered spans."""
 
