@@ -144,11 +144,6 @@ class Cycle:
             period_label(self._date_column, PERIOD_PATTERN, -1).alias("prior_period"),
         )
 
-    @cached_property
-    def _holders(self) -> DataFrame:
-        """The holdings without their months: all that batches, names and the rollforward need."""
-        return materialize(self._rows.groupBy(*ACCOUNT, "fund_type", "name1").agg(total("shares").alias("shares")))
-
     @cached_property
     def positions(self) -> DataFrame:
         """Each account's shares, and its share of the fund, in the months in which it is present."""
@@ -167,13 +162,13 @@ class Cycle:
     @cached_property
     def batches(self) -> DataFrame:
         """The export batch of each fund."""
-        return materialize(export_batches(self._holders, self.policy))
+        return materialize(export_batches(self._rows, self.policy))
 
     def report(self, report_date: date) -> DataFrame:
         """One line per account: name, batch, shares and share in each of thirteen months, and the flags."""
         values = {"shares": "shares", "pct": "share"}
         months = pivot_periods(self.positions, ACCOUNT, "month", values, report_months(report_date))
-        names = self._holders.groupBy(*ACCOUNT).agg(F.min("name1").alias("account_name"))
+        names = self._rows.groupBy(*ACCOUNT).agg(F.min("name1").alias("account_name"))
         lines = months.join(names, ACCOUNT).join(self.accounts, ACCOUNT)
         return join_lookup(lines, self.batches.select("fund", "batch"), ["fund"]).select(
             *ACCOUNT, "account_name", "batch", *months.drop(*ACCOUNT).columns, *FLAGS
@@ -184,7 +179,7 @@ class Cycle:
         """The tracked accounts with all their names, which the cycle a year later starts from."""
         tracked = self.accounts.where(F.col("tracked") == 1).select(*ACCOUNT)
         return (
-            join_lookup(self._holders, tracked, ACCOUNT, "left_semi")
+            join_lookup(self._rows, tracked, ACCOUNT, "left_semi")
             .groupBy(*ACCOUNT)
             .agg(
                 self._date_column.alias("as_of"),
