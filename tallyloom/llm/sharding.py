@@ -59,14 +59,16 @@ def stored_size(text: str) -> Column:
 
 
 def write_shards(docs: DataFrame, path: str, shards: int, identifier: str = "doc_id", text: str = "text") -> None:
-    """Write the documents as Parquet, a folder `shard=<n>` per shard in slot order, with equal texts together.
+    """Write the documents as Parquet, a folder `shard=<n>` per shard, with equal texts together.
 
-    `path` must not exist. One task writes each shard, so choose `shards` for the size of the files.
+    `path` must not exist. Tasks write equal ranges of slots, so a shard that one huge group fills is shared by many.
+    A shard's files, taken in the order of their names, hold its rows in slot order.
     """
     size, group = unused_name(docs, "size"), unused_name(docs, "group")
     measured = docs.withColumns({size: stored_size(text), group: digest(text_of(text))})
     assigned = assign_shards(measured, shards, size, group, identifier).drop(size, group)
-    assigned.repartition(shards, "shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    ranged = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    ranged.write.partitionBy("shard").parquet(path)
 
 
 def _minimax_cuts(ends: DataFrame, shards: int, fan_out: int) -> list[int]:

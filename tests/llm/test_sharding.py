@@ -3,8 +3,11 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import chain
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tallyloom.llm.queries import balanced_shards
@@ -53,10 +56,20 @@ def test_nulls_negative_sizes_and_repeated_rows(spark):
     assert [(row.doc_id, row.shard, row.slot) for row in result.collect()] == places
 
 
+def ids_by_file(output, shard):
+    files = sorted(Path(output, f"shard={shard}").glob("part-*.parquet"))
+    return [pq.ParquetFile(file).read()["doc_id"].to_pylist() for file in files]
+
+
 def test_written_shards_hold_every_document_in_slot_order(spark, output):
     write_shards(numbered(spark, ["aaaa", "b", "cccc", "aaaa", None, "d"]), output, 2)
-    contents = [[row.doc_id for row in spark.read.parquet(f"{output}/shard={shard}").collect()] for shard in (0, 1)]
-    assert contents == [[0, 3], [1, 2, 4, 5]]
+    assert [list(chain(*ids_by_file(output, shard))) for shard in (0, 1)] == [[0, 3], [1, 2, 4, 5]]
+
+
+def test_a_shard_of_one_huge_group_is_written_by_several_tasks(spark, output):
+    write_shards(numbered(spark, ["copy"] * 900 + [f"{at:04}" for at in range(100)]), output, 4)
+    files = ids_by_file(output, 0)
+    assert list(chain(*files)) == list(range(900)) and max(map(len, files)) < 400
 
 
 def test_the_stored_documents(spark, data_dir):
