@@ -7,7 +7,7 @@ any copy of a piece lies whole within some passage.
 
 import math
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.llm.batches import per_text_chunk
-from tallyloom.llm.columns import column, look_up, text_of
+from tallyloom.llm.columns import column, look_up, row_key, text_of
 from tallyloom.llm.wand import BlockMaxIndex
 from tallyloom.llm.words import Words, gram_hashes
 from tallyloom.runtime import materialize, spread
@@ -59,6 +59,7 @@ class Matching:
 def find_leaks(
     docs: DataFrame,
     items: DataFrame,
+    identifier: str = "doc_id",
     text: str = "text",
     matching: Matching = Matching(),
     words_per_pass: int = 1_000_000,
@@ -71,18 +72,27 @@ def find_leaks(
     its own, and a repeated item is reported once.
 
     Tasks hold the index of about `words_per_pass` item words. A larger test set takes several passes over the
-    corpus, with the same result.
+    corpus, with the same result; all but the last store their hits alone, which are then joined to the documents.
     """
     items = _cut_items(items, matching)
     postings = _postings(items, matching)
     passes = max(math.ceil((items.agg(F.sum(F.size("words"))).first()[0] or 0) / words_per_pass), 1)
-    docs = spread(docs).withColumn("leaks", F.array().cast(f"array<{_LEAK}>"))
-    for number in range(passes):
+    docs, key = spread(docs), row_key(identifier, text)
+
+    def search(number: int) -> Column:
         share = F.pmod(F.xxhash64("item"), F.lit(passes)) == number
         finder = _LeakFinder(items.where(share).drop("pieces").toArrow(), postings.where(share).toArrow(), matching)
-        found = per_text_chunk(finder, f"array<{_LEAK}>", text_of(text))
-        docs = (materialize(docs) if number else docs).withColumn("leaks", F.sort_array(F.concat("leaks", found)))
-    return docs
+        return per_text_chunk(finder, f"array<{_LEAK}>", text_of(text))
+
+    def stored_hits(number: int) -> DataFrame:
+        hits = docs.select(key.alias("key"), search(number).alias("leaks"))
+        return materialize(hits.where(F.size("leaks") > 0).distinct())
+
+    if earlier := [stored_hits(number) for number in range(1, passes)]:
+        hits = reduce(DataFrame.union, earlier).groupBy("key").agg(F.flatten(F.collect_list("leaks")))
+        docs = look_up(docs, key, materialize(hits), "leaks")
+    known = F.coalesce("leaks", F.array()) if earlier else F.array()
+    return docs.withColumn("leaks", F.sort_array(F.concat(known, search(0))))
 
 
 def question_and_answer(text: Column) -> dict[str, Column]:
