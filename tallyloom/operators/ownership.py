@@ -1,15 +1,12 @@
-"""Shares of a total over time, threshold tracking, and packing of items into batches."""
+"""Shares of a total over time, and tracking of the holders that pass a threshold."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyloom.functions.numbers import safe_ratio, total
 from tallyloom.operators.joins import attach_summary, flag_matches
-from tallyloom.operators.ranking import running_total
 from tallyloom.runtime import materialize
 
 ACCOUNT = ["fund", "account"]
@@ -55,32 +52,3 @@ def compare_members(
     joined = current.withColumn("_current", F.lit(True)).join(others, key, "full")
     status = F.when(F.col("_current") & F.col("_listed"), statuses[0]).when(F.col("_current"), statuses[1])
     return joined.withColumn("status", status.otherwise(statuses[2])).drop("_current", "_listed")
-
-
-def assign_batches(
-    items: DataFrame, group: str, order: str, weight: str, weight_limit: int, item_limit: int
-) -> DataFrame:
-    """Pack items, in order, into numbered batches of one group each.
-
-    A batch closes when it has `item_limit` items, or when the next item would bring it to `weight_limit`.
-    Each cut depends on the one before, so a group is walked in sequence, in constant memory. Pass one
-    aggregated row per item, without nulls. Adds `batch`, `running_weight` and `running_items`.
-    """
-    items = items.select(group, order, weight)
-    added = StructType.fromDDL("running_weight bigint, running_items int")
-
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        open_group, load, count = None, 0, 0
-        for batch in batches:
-            running = []
-            for item_group, item_weight in zip(batch[group], batch[weight]):
-                if item_group != open_group or count == item_limit or load + item_weight >= weight_limit:
-                    open_group, load, count = item_group, 0, 0
-                load, count = load + item_weight, count + 1
-                running.append((load, count))
-            yield batch.join(pd.DataFrame(running, columns=added.names))
-
-    packed = items.repartition(group).sortWithinPartitions(group, order)
-    packed = packed.mapInPandas(pack, StructType(items.schema.fields + added.fields))
-    numbered = running_total(packed, [group, order], (F.col("running_items") == 1).cast("int"), "batch")
-    return numbered.withColumn("batch", F.col("batch").cast("int"))

@@ -13,14 +13,8 @@ from tallyloom.functions.dates import MONTH_NAMES, month_start, period_label
 from tallyloom.functions.numbers import finite, total
 from tallyloom.functions.strings import recode
 from tallyloom.operators.joins import attach_summary, join_lookup
-from tallyloom.operators.ownership import (
-    ACCOUNT,
-    assign_batches,
-    compare_members,
-    is_pooled,
-    share_of_total,
-    track_accounts,
-)
+from tallyloom.operators.ownership import ACCOUNT, compare_members, is_pooled, share_of_total, track_accounts
+from tallyloom.operators.packing import assign_batches
 from tallyloom.operators.reshape import pivot_periods, string_agg
 from tallyloom.runtime import materialize
 from tallyloom.sources.snapshots import PERIOD_PATTERN

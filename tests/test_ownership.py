@@ -1,14 +1,15 @@
 """A monitoring cycle small enough to work out by hand."""
 
+import random
 from datetime import date
 from pathlib import Path
 
 import pytest
 
-from tallyloom.operators.ownership import assign_batches
+from tallyloom.operators.packing import assign_batches
 from tallyloom.plans.ownership.cycle import Cycle, report_months
 from tallyloom.plans.ownership.monitoring import fund_holder_counts_approx, run_monitoring, run_yearly_cycles
-from tallyloom.runtime import ControlError
+from tallyloom.runtime import ControlError, local_table
 from tallyloom.sources.snapshots import read_period
 from tallyloom.sources.tables import read_table
 from tests.helpers import assert_rows, frame, make_table, plan_of
@@ -96,6 +97,20 @@ def test_batches_close_on_weight_count_and_group(spark):
     assert [row.batch for row in packed.collect()] == [1, 1, 2, 3, 4, 4, 4, 5]
 
 
+@pytest.mark.parametrize(("item_limit", "block_items"), [(1, 9), (6, 1), (6, 17), (500, 1)])
+def test_packing_in_blocks_equals_one_walk_through_all_items(spark, item_limit, block_items):
+    draw = random.Random(block_items)
+    funds = sorted((draw.choice("XXXXYZ"), fund, draw.choice([0, 0, 1, 5, 20, 50, 99, 250])) for fund in range(409))
+    expected, kind_before, load, count, batch = [], None, 0, 0, 0
+    for kind, fund, accounts in funds:
+        if kind != kind_before or count == item_limit or load + accounts >= 100:
+            kind_before, load, count, batch = kind, 0, 0, batch + 1
+        load, count = load + accounts, count + 1
+        expected.append((kind, fund, accounts, load, count, batch))
+    items = local_table(spark, funds[::-1], "kind string, fund int, accounts bigint")
+    assert_rows(assign_batches(items, "kind", "fund", "accounts", 100, item_limit, block_items), expected)
+
+
 def test_holder_counts_are_close(spark, large):
     exact = frame(
         large,
