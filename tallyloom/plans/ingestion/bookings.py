@@ -11,7 +11,7 @@ from tallyloom.operators.joins import attach_summary, join_lookup
 from tallyloom.operators.reconciliation import compare_totals, require
 from tallyloom.runtime import materialize, new_folder
 from tallyloom.sources.archives import archive_records, extract_archives, unite_records
-from tallyloom.sources.delimited import field_named, read_delimited
+from tallyloom.sources.delimited import field_named, read_delimited, with_lineage
 from tallyloom.sources.files import list_files, load_files
 from tallyloom.sources.sinks import Outputs, publish, write_delimited, write_table
 from tallyloom.sources.tables import Source, read_table, stream_table
@@ -80,7 +80,7 @@ def run_ingest(
 
     Replaces the pipe-delimited `consolidated` export, checks its totals by reading it back, and only then
     appends the `records` to `table`, by default `bookings` below `output`. Also returns the listing of the
-    `archives` that it took, and the `unreadable` ones.
+    `archives` that it took, the `unreadable` ones, and a `manifest` by which a recipient can check each exported file.
     """
     files = load_files(spark, archives, AREA)
     outputs = publish(output, unpacked=typed_records(raw_records(files)), archives=list_files(files, extension=".zip"))
@@ -88,9 +88,11 @@ def run_ingest(
     unreadable = outputs.pop("unpacked").where(present("error")).select("file_path", "error")
     outputs |= {"records": records, "unreadable": unreadable}
     write_delimited(records, f"{output}/consolidated", "|", single_file)
-    exported = read_delimited(spark, f"{output}/consolidated", "|", multiline=True)
-    exported = conform(exported, records.schema.toDDL())
-    outputs |= publish(output, totals=compare_totals(records, exported, FISCAL_PERIOD, "net_amount"))
+    exported = with_lineage(read_delimited(spark, f"{output}/consolidated", "|", multiline=True))
+    exported = conform(exported, records.schema.toDDL(), keep_others=True)
+    manifest = exported.groupBy("source_file").agg(F.count("*").alias("n_records"), F.sum("net_amount").alias("amount"))
+    totals = compare_totals(records, exported, FISCAL_PERIOD, "net_amount")
+    outputs |= publish(output, totals=totals, manifest=manifest)
     require(outputs["totals"], "agrees", "the export differs from the records")
     write_table(records, table or f"{output}/bookings")
     return outputs

@@ -113,7 +113,8 @@ def test_a_folder_of_odd_archives_is_consolidated(spark, tmp_path, output):
         outputs["unreadable"].select("file_path"), [("/bookings/East/cut.zip",), ("/bookings/East/flipped.zip",)]
     )
     assert_rows(outputs["archives"].select("file_name"), zip(["a.ZIP", "cut.zip", "flipped.zip", "hollow.zip"]))
-    assert len(list(Path(output, "consolidated").glob("*.csv"))) == 1
+    [export] = Path(output, "consolidated").glob("*.csv")
+    assert_rows(outputs["manifest"], [(export.name, 5, Decimal("2.01"))])
 
 
 def test_audit_gives_the_reason(spark, odd_archives):
