@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions import present
-from tallyloom.functions.dates import month_indicators, week_start
+from tallyloom.functions.dates import calendar_parts, month_indicators, week_start
 from tallyloom.functions.numbers import MONEY, parse_amount, total
 from tallyloom.operators.columns import union_by_name
 from tallyloom.operators.ranking import row_index
@@ -111,7 +111,7 @@ def weekly_sales_features(spark: SparkSession, data_dir: str) -> DataFrame:
         {
             "log10_ordered": F.log10("ordered"),
             "detrended": F.coalesce(line_residual("ordered", "position", MANUFACTURER), F.lit(0.0)),
-            "iso_week": F.weekofyear(WEEK),
+            "iso_week": calendar_parts(WEEK)["iso_week"],
             "month_flags": month_indicators(WEEK),
         }
     ).drop("position")

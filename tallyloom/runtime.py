@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
+# Nobody polls for a stage table, so it needs no marker file.
+_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _own_stages: ContextVar[list[str] | None] = ContextVar("own_stages", default=None)
 
 
@@ -63,7 +65,7 @@ def materialize(df: DataFrame) -> DataFrame:
     in a later join exactly when it is small enough.
     """
     path = new_folder(df.sparkSession, "stage")
-    df.write.parquet(path)
+    df.write.option(_SUCCESS_MARKER, "false").parquet(path)
     if (own := _own_stages.get()) is not None:
         own.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
