@@ -49,18 +49,21 @@ def from_flat_bytes(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType) ->
     return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
 
 
-def per_text_chunk(kernel: Callable[..., pa.Array | Sequence], result: str, text: Column, *others: Column) -> Column:
+def per_text_chunk(
+    kernel: Callable[..., pa.Array | Sequence], result: str, text: Column, *others: Column, limit: int = CHUNK_BYTES
+) -> Column:
     """A column computed by `kernel`, which gets an Arrow array per argument and returns a value per row.
 
-    Each task has its own copy of the kernel, so it may keep a cache. Bytes that are not UTF-8 reach it as U+FFFD.
-    The column is declared nondeterministic only so that the optimizer does not compute it again for a filter.
+    It is called with about `limit` bytes of text at a time, and bytes that are not UTF-8 reach it as U+FFFD. Each task
+    has its own copy of the kernel, so it may keep a cache. The column is declared nondeterministic only so that the
+    optimizer does not compute it again for a filter.
     """
     data_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(data_type)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for chunk in chunks(batch, pc.binary_length(batch.field(0))):
+            for chunk in chunks(batch, pc.binary_length(batch.field(0)), limit):
                 values = kernel(*chunk.flatten())
                 yield values.cast(arrow_type) if isinstance(values, pa.Array) else pa.array(values, arrow_type)
 

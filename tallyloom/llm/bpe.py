@@ -10,14 +10,15 @@ import base64
 import hashlib
 import math
 import os
-import struct
 from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
 from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.batches import per_row
 from tallyloom.llm.batches import chunks, flat_bytes, from_flat_bytes, per_text_chunk
 from tallyloom.llm.columns import column, text_of, with_fields
-from tallyloom.llm.suffix_runs import common_prefix
+from tallyloom.llm.prefix_arrays import NO_TOKEN, TokenTrie
 from tallyloom.runtime import spread
 
 # The published pattern that cuts text into the pieces which the 50,000-token byte vocabularies encode separately.
@@ -34,8 +35,13 @@ DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
 # Under that pattern, a piece always begins at a space that follows anything but white space.
 _SURE_BOUNDARY = r"(?<=\S) "
+# Latin-1 letters after an optional space are always one piece.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 _ID = np.dtype("<u4")
 _CACHED = 400_000
+_CHUNK_BYTES = 4 << 20
+# A longer piece gets a table of its own, lest all the others wait for its steps. The ids are the same either way.
+_LOCKSTEP_BYTES = 128
 
 
 class _Memo(dict):
@@ -63,7 +69,8 @@ class Vocabulary:
         for token, rank in ranks.items():
             self.tokens[rank] = token
         self.can_follow = _Memo(self._stay_apart)
-        self._packed: dict[str, bytes] = {}
+        self._histories, self._verdicts = _Memo(self._merge_history), _Memo(self._ranks_stay_apart)
+        self._trie = TokenTrie(ranks)
 
     @classmethod
     def load(cls, path: str | None = None) -> "Vocabulary":
@@ -73,22 +80,15 @@ class Vocabulary:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text. There are no special tokens; their spellings are ordinary text."""
-        return self.encode_many([text])[0]
-
-    def encode_many(self, texts: Sequence[str]) -> list[np.ndarray]:
-        """Like `encode`. New pieces are taken in sorted order, so that each extends the table of the one before."""
-        split, table, previous = [regex.findall(SPLIT_PATTERN, text) for text in texts], PrefixTable(self), b""
-        if len(self._packed) >= _CACHED:
-            self._packed.clear()
-        for piece in sorted(set().union(*split).difference(self._packed)):
-            if (data := piece.encode()) in self.ranks:
-                ids = [self.ranks[data]]
-            else:
-                table.truncate(shared := common_prefix(previous, data))
-                table.append(data[shared:])
-                ids, previous = table.ids(), data
-            self._packed[piece] = struct.pack(f"<{len(ids)}I", *ids)
-        return [np.frombuffer(b"".join(map(self._packed.__getitem__, pieces)), _ID) for pieces in split]
+        return self.encode_many(pa.array([text]))[0].values.to_numpy()
+
+    def encode_many(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each non-null text. Equal words are encoded once."""
+        data, offsets = flat_bytes(texts)
+        cuts = _word_cuts(data, offsets)
+        words = from_flat_bytes(data, cuts, pa.large_string()).dictionary_encode()
+        ids = self._encode_words(words.dictionary).take(words.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, offsets)), ids.values)
 
     def decode_many(self, lists: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids. A null list gives none; a null or unknown id gives those of U+FFFD."""
@@ -114,20 +114,86 @@ class Vocabulary:
     def _spellings(self) -> pa.Array:
         return pa.array([*self.tokens, None], pa.large_binary()).fill_null("\N{REPLACEMENT CHARACTER}".encode())
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        data, offsets = flat_bytes(words)
+        cuts = _piece_cuts(words, offsets)
+        starts, ends, short = cuts[:-1], cuts[1:], np.diff(cuts) <= _LOCKSTEP_BYTES
+        chosen = self._trie.encode(data, starts[short], ends[short], self._each_can_follow)
+        for start, end in zip(starts[~short], ends[~short]):
+            piece = data[start:end].tobytes()
+            ids = [self.ranks[piece]] if piece in self.ranks else PrefixTable(self, piece).ids()
+            chosen[start + np.cumsum(self._trie.sizes[ids]) - 1] = ids
+        places = np.flatnonzero(chosen != NO_TOKEN)
+        return pa.ListArray.from_arrays(np.searchsorted(places, offsets).astype(np.int32), chosen[places])
+
+    def _each_can_follow(self, firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+        places, pairs = pd.factorize(firsts.astype(np.int64) * len(self.tokens) + seconds)
+        return np.fromiter(map(self._verdicts.__getitem__, pairs.tolist()), bool)[places]
+
+    def _ranks_stay_apart(self, pair: int) -> bool:
+        first, second = divmod(pair, len(self.tokens))
+        return self._stay_apart((b"" if first == NO_TOKEN else self.tokens[first], self.tokens[second]))
+
     def _stay_apart(self, pair: tuple[bytes, bytes]) -> bool:
-        """Whether merging the bytes of two tokens by rank gives the two back. The first may be empty."""
-        data, rank = pair[0] + pair[1], self.ranks.get
-        parts = [data[at : at + 1] for at in range(len(data))]
-        merges = [rank(a + b, math.inf) for a, b in pairwise(parts)]
-        while (lowest := min(merges, default=math.inf)) < math.inf:
+        """Whether merging the bytes of two tokens by rank gives the two back. The first may be empty.
+
+        Each token merges as it would alone, unless the two parts at their border ever outrank both next merges.
+        """
+        if not pair[0]:
+            return bool(self._histories[pair[1]])
+        left, right = self._histories[pair[0]], self._histories[pair[1]]
+        if not (left and right):
+            return False
+        left_done = right_done = 0
+        while True:
+            (left_rank, _, tail), (right_rank, head, _) = left[left_done], right[right_done]
+            if left_rank > self.ranks.get(tail + head, math.inf) <= right_rank:
+                return False
+            if right_rank < left_rank:
+                right_done += 1
+            elif left_rank < math.inf:
+                left_done += 1
+            else:
+                return True
+
+    def _merge_history(self, token: bytes) -> list[tuple[float, bytes, bytes]]:
+        """The rank of the next merge, the first part and the last, at each stage of merging a token's bytes.
+
+        Empty if the merges do not lead to the token.
+        """
+        parts, history = [token[at : at + 1] for at in range(len(token))], []
+        while len(parts) > 1:
+            merges = [self.ranks.get(a + b, math.inf) for a, b in pairwise(parts)]
+            if (lowest := min(merges)) == math.inf:
+                return []
+            history.append((lowest, parts[0], parts[-1]))
             at = merges.index(lowest)
             parts[at] += parts.pop(at + 1)
-            del merges[at]
-            if at:
-                merges[at - 1] = rank(parts[at - 1] + parts[at], math.inf)
-            if at < len(merges):
-                merges[at] = rank(parts[at] + parts[at + 1], math.inf)
-        return parts == [token for token in pair if token]
+        return [*history, (math.inf, token, token)]
+
+
+def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The offsets, and the places at which a glance at the bytes shows that a piece begins.
+
+    Those are a space after printable ASCII or after U+00C0 to U+07FF, and an ASCII non-letter after an ASCII letter.
+    """
+    is_letter, is_cut = (data | 0x20) - ord("a") < 26, np.zeros(len(data) + 1, bool)
+    is_visible = (data > 0x20) & (data < 0x7F)
+    is_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    is_cut[1:-1] = is_visible[:-1] & (data[1:] == 0x20) | is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+    is_cut[offsets] = True
+    return np.flatnonzero(is_cut)
+
+
+def _piece_cuts(words: pa.Array, offsets: np.ndarray) -> np.ndarray:
+    """The offsets of the words, and all the places inside them at which the split pattern cuts."""
+    split, inner = regex.compile(SPLIT_PATTERN).findall, []
+    mixed = pc.indices_nonzero(pc.invert(pc.match_substring_regex(words, _PLAIN_WORD)))
+    for start, word in zip(offsets[mixed.to_numpy()].tolist(), words.take(mixed).to_pylist()):
+        inner += accumulate(map(len, map(str.encode, split(word))), initial=start)
+    is_cut = np.zeros(offsets[-1] + 1, bool)
+    is_cut[offsets] = is_cut[inner] = True
+    return np.flatnonzero(is_cut)
 
 
 class PrefixTable:
@@ -188,16 +254,15 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", ch
     """
 
     def encode(texts: pa.Array) -> pa.Array:
-        ids = vocabulary.encode_many(texts.to_pylist())
-        offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        fields = {"ids": pa.ListArray.from_arrays(offsets, np.concatenate(ids).astype(np.int32))}
+        fields = {"ids": vocabulary.encode_many(texts)}
         if checksums:
+            ids = np.split(fields["ids"].values.to_numpy().astype(_ID), fields["ids"].offsets.to_numpy()[1:-1])
             contents = {"ids_sha256": ids, "decoded_sha256": vocabulary.decode_many(fields["ids"]).to_pylist()}
             fields |= {name: [hashlib.sha256(one).hexdigest() for one in each] for name, each in contents.items()}
         return pa.record_batch(fields).to_struct_array()
 
     result = "ids array<int>, ids_sha256 string, decoded_sha256 string" if checksums else "ids array<int>"
-    return with_fields(spread(docs), per_text_chunk(encode, result, text_of(text)))
+    return with_fields(spread(docs), per_text_chunk(encode, result, text_of(text), limit=_CHUNK_BYTES))
 
 
 def decode_ids(df: DataFrame, vocabulary: Vocabulary, ids: str = "ids") -> DataFrame:

@@ -5,6 +5,7 @@ import random
 import struct
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -46,6 +47,12 @@ def test_any_text_is_encoded_like_the_library_does(vocabulary, expected_ids, tex
     assert vocabulary.encode(text).tolist() == expected_ids(text)
 
 
+@quick
+@given(texts=st.lists(TRICKY | PIECES | st.text(st.characters(max_codepoint=0xFF)), max_size=6))
+def test_texts_encoded_together_do_not_affect_each_other(vocabulary, expected_ids, texts):
+    assert vocabulary.encode_many(pa.array(texts * 2, pa.string())).to_pylist() == list(map(expected_ids, texts * 2))
+
+
 @quick
 @given(first=PIECES, second=PIECES)
 def test_appending_is_exact_and_keeps_every_earlier_prefix(vocabulary, unsplit_ids, first, second):
