@@ -36,7 +36,7 @@ def remove_boilerplate(
     content = F.btrim(F.col("content"), F.lit(" \t\r"))
     lines = keyed.select("key", "site", F.posexplode("parts").alias("number", "content")).where(content != "")
     lines = materialize(lines.select("key", "site", "number", digest(content).alias("line")))
-    hits = lines.join(widespread_lines(lines, min_sites, sketch_bits), "line", "left_semi")
+    hits = widespread_lines(lines, min_sites, sketch_bits)
     name = unused_name(docs, "removed")
     marked = look_up(docs, key, materialize(hits.groupBy("key").agg(F.collect_set("number"))), name)
     removed = F.col(name)
@@ -54,19 +54,19 @@ def remove_boilerplate(
 
 
 def widespread_lines(occurrences: DataFrame, min_sites: int, sketch_bits: int = 12) -> DataFrame:
-    """From rows of `line` and `site`, the lines on at least `min_sites` sites: `line`, `sites` and `is_exact`.
+    """The rows whose `line` is on at least `min_sites` values of `site`, with that number as `sites` and `is_exact`.
 
     Each task sketches its own rows and the aggregation merges the sketches, of `2 ** sketch_bits` registers at
-    most. Lines whose estimate is too near the threshold to decide are then counted exactly.
+    most. Lines whose estimate is too near the threshold to decide are then counted exactly. Only one join sees
+    all rows, and no join feeds a grouping by line, so Spark is free to split a very common line over many tasks.
     """
     if min_sites < 1:
         raise ValueError("min_sites must be at least 1")
     error = math.exp(_DOUBT * 1.04 / math.sqrt(2**sketch_bits))
     low, high = math.floor(min_sites / error), math.ceil(min_sites * error)
-    sited = occurrences.where(F.col("site").isNotNull()).select("line", "site")
-    spread = sited.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits)).alias("sites"))
-    spread = materialize(spread.where(F.col("sites") >= low))
-    doubtful = sited.join(spread.where(F.col("sites") <= high), "line", "left_semi")
-    counted = doubtful.groupBy("line").agg(F.count_distinct("site").alias("sites"))
-    counted = counted.where(F.col("sites") >= min_sites).withColumn("is_exact", F.lit(True))
-    return materialize(spread.where(F.col("sites") > high).withColumn("is_exact", F.lit(False)).unionByName(counted))
+    estimate, sites = F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits)), F.col("sites")
+    spread = materialize(occurrences.groupBy("line").agg(estimate.alias("sites")).where(sites >= low))
+    suspects = materialize(occurrences.join(spread, "line")).withColumn("is_exact", sites <= high)
+    doubtful = suspects.where("is_exact").drop("sites")
+    counted = doubtful.groupBy("line").agg(F.count_distinct("site").alias("sites")).where(sites >= min_sites)
+    return suspects.where(~F.col("is_exact")).unionByName(doubtful.join(materialize(counted), "line"))

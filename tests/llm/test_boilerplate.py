@@ -31,11 +31,18 @@ def test_nulls_repeated_rows_shared_ids_and_a_long_text(spark):
 def test_lines_near_the_threshold_are_counted_exactly_where_the_sketch_only_estimates(spark):
     spreads = [3, 40, *range(290, 311), 3000]
     rows = [(spread, f"{spread}/{site}") for spread in spreads for site in range(spread)]
-    found = widespread_lines(corpus(spark, rows * 2, "line long, site string"), 300, sketch_bits=7).collect()
+    hits = widespread_lines(corpus(spark, rows * 2, "line long, site string"), 300, sketch_bits=7)
+    assert bag(hits, "line", "site") == Counter(row for row in rows * 2 if row[0] >= 300)
+    found = hits.drop("site").distinct().collect()
     assert sorted((row.line, row.sites) for row in found if row.is_exact) == [(at, at) for at in range(300, 311)]
     assert [row.line for row in found if not row.is_exact] == [3000]
 
 
+def test_documents_without_a_site_add_no_spread_but_are_cleaned(spark):
+    rows = [(1, None, "x\ny"), (2, None, "y"), (3, "a", "x")]
+    assert bag(remove_boilerplate(corpus(spark, rows, SCHEMA), 1), "text") == Counter([("y",), ("y",), ("",)])
+
+
 def test_an_empty_site_name_is_a_site(spark):
     rows = [(1, "", "x\ny"), (2, "", "z")]
     assert bag(remove_boilerplate(corpus(spark, rows, SCHEMA), 1), "text") == Counter([("",), ("",)])
