@@ -12,7 +12,7 @@ from pyspark.sql.types import IntegralType
 from tallyloom.llm.columns import column
 from tallyloom.runtime import materialize, task_count
 
-_SCORES_AT_ONCE = 1 << 21
+_SCORES_AT_ONCE = 1 << 23
 _LONG = np.iinfo(np.int64)
 
 
@@ -23,8 +23,9 @@ def top_inner_products(
     identifier: str = "vec_id",
     vector: str = "embedding",
     skip_own: bool = True,
-    tile_rows: int = 16_384,
+    tile_rows: int = 131_072,
     fan_in: int = 32,
+    tile_components: int = 1 << 23,
 ) -> DataFrame:
     """Each query's `k` best vectors, or all if there are fewer: `query_id`, `rank` from 1, the id, and `score`.
 
@@ -35,16 +36,22 @@ def top_inner_products(
     as padded with zeros. A repeated vector row is a candidate each time, a repeated query row is answered once,
     and different queries under one id each get their own ranks.
 
-    A task multiplies about `tile_rows` queries by as many vectors at most and returns `k` hits per query. Those
-    lists are merged `fan_in` at a time, so no step holds more than `k * fan_in` hits of a query.
+    A task multiplies a tile of queries by a shard of vectors, each of about `tile_rows` rows and `tile_components`
+    numbers at most, and returns `k` hits per query. Those lists are merged `fan_in` at a time, so no step holds more
+    than `k * fan_in` hits of a query. Larger tiles take more memory and shuffle fewer copies of each vector.
     """
     if k < 1 or fan_in < 2:
         raise ValueError("need a positive k and a fan-in of two")
     kinds = [df.select(column(vector)).schema[0].dataType.elementType for df in (queries, vectors)]
     number = "long" if all(isinstance(kind, IntegralType) for kind in kinds) else "double"
     asked, stored = (_distinct_rows(df, identifier, vector, number) for df in (queries, vectors))
-    tiles = max(math.ceil(asked.count() / tile_rows), 1)
-    shards = max(math.ceil(stored.count() / tile_rows), math.ceil(task_count(vectors.sparkSession) / tiles))
+    counts, widths = zip(*[df.agg(F.count("id"), F.max(F.size("vector"))).first() for df in (asked, stored)])
+    # Components that no vector of the other side has add nothing to any score.
+    width = min(longest or 1 for longest in widths)
+    asked, stored = (df.withColumn("vector", F.slice("vector", 1, width)) for df in (asked, stored))
+    rows = min(tile_rows, math.ceil(tile_components / width))
+    tiles = max(math.ceil(counts[0] / rows), 1)
+    shards = max(math.ceil(counts[1] / rows), math.ceil(task_count(vectors.sparkSession) / tiles))
 
     asked = asked.withColumn("tile", _dealt(tiles)).withColumn("shard", _each(shards)).drop("copies")
     stored = stored.withColumn("shard", _dealt(shards)).withColumn("tile", _each(tiles)).drop("row")
@@ -84,25 +91,28 @@ def _each(parts: int) -> Column:
 
 def _search_tile(k: int, skip_own: bool, tile: pa.Table, shard: pa.Table) -> pa.Table:
     """The best `k` of one shard for each query of one tile. Ids are inverted, so that larger hits are better."""
-    number = tile.schema.field("vector").type.value_type
-    counts, scores, ids = np.zeros(len(tile), np.int32), [pa.array([], number)], [np.empty(0, np.int64)]
+    number = tile.schema.field("vector").type.value_type.to_pandas_dtype()
+    counts, scores, ids = np.zeros(len(tile), np.int32), [np.empty(0, number)], [np.empty(0, np.int64)]
     if len(tile) and len(shard):
-        shard = shard.sort_by("id")
-        shard = shard.take(np.repeat(np.arange(len(shard)), np.minimum(shard["copies"].to_numpy(), k)))
-        left, right = _padded(tile["vector"]), _padded(shard["vector"])
-        width = min(left.shape[1], right.shape[1])
-        left, right = _in_exact_type(left[:, :width], right[:, :width])
+        by_id = np.argsort(shard["id"].to_numpy())
+        shard = shard.take(np.repeat(by_id, np.minimum(shard["copies"].to_numpy()[by_id], k)))
+        asked, stored = _in_exact_type(_padded(tile["vector"]), _padded(shard["vector"]))
         query_ids, shard_ids = tile["id"].to_numpy(), shard["id"].to_numpy()
-        step = max(_SCORES_AT_ONCE // len(shard), 1)
+        own = np.stack([np.searchsorted(shard_ids, query_ids, side) for side in ("left", "right")], axis=1)
+        # A Python integer takes the room of some sixteen floats.
+        step = max(_SCORES_AT_ONCE // len(shard) // (16 if stored.dtype == object else 1), 1)
         for start in range(0, len(tile), step):
             rows = slice(start, start + step)
-            products = left[rows] @ right.T
-            products = _as_longs(products) if pa.types.is_integer(number) else np.nan_to_num(products, nan=-np.inf)
-            chosen = _select(products, (query_ids[rows, None] != shard_ids) | (not skip_own), k)
-            counts[rows] = chosen.sum(axis=1)
-            scores.append(pa.array(products[chosen]))
-            ids.append(shard_ids[np.nonzero(chosen)[1]])
-    hits = pa.StructArray.from_arrays([pa.concat_arrays(scores), ~np.concatenate(ids)], ["score", "inverted_id"])
+            products = _finite(stored @ asked[rows].T)
+            if skip_own:
+                for query, (first, end) in enumerate(own[rows].tolist()):
+                    products[first:end, query] = -np.inf
+            places, best = _select(products, k)
+            found = best > -np.inf
+            counts[rows] = found.sum(axis=1)
+            scores.append(best[found].astype(number))
+            ids.append(shard_ids[places[found]])
+    hits = pa.StructArray.from_arrays([np.concatenate(scores), ~np.concatenate(ids)], ["score", "inverted_id"])
     lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), hits)
     return tile.select(["row", "id", "shard"]).append_column("hits", lists)
 
@@ -115,21 +125,47 @@ def _padded(vectors: pa.ChunkedArray) -> np.ndarray:
     return matrix
 
 
-def _in_exact_type(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Doubles, which multiply fastest, unless integer sums could outgrow their 53 bits."""
-    doubles = left.astype(float), right.astype(float)
-    if left.dtype == float or math.prod(np.abs(side).max(initial=0) for side in doubles) * left.shape[1] < 2**53:
-        return doubles
-    return left.astype(object), right.astype(object)
+def _in_exact_type(left: np.ndarray, right: np.ndarray) -> list[np.ndarray]:
+    """Both at their common width. Integers become the smallest floats that hold every sum exactly, if any do."""
+    width = min(left.shape[1], right.shape[1])
+    sides = [left[:, :width], right[:, :width]]
+    if left.dtype == float:
+        return sides
+    reach = width * math.prod(max(int(side.max(initial=0)), -int(side.min(initial=0))) for side in sides)
+    kind = np.float32 if reach <= 2**24 else np.float64 if reach <= 2**53 else object
+    return [side.astype(kind) for side in sides]
 
 
-def _as_longs(products: np.ndarray) -> np.ndarray:
-    return (np.clip(products, _LONG.min, _LONG.max) if products.dtype == object else products).astype(np.int64)
+def _finite(products: np.ndarray) -> np.ndarray:
+    """Overflows clamped to the range of the result, which leaves minus infinity to mark a row as excluded."""
+    if products.dtype == object:
+        return np.clip(products, _LONG.min, _LONG.max)
+    if products.dtype == np.float64 and not np.isfinite(products.sum()):
+        return np.nan_to_num(products, copy=False, nan=np.finfo(float).min)
+    return products
 
 
-def _select(scores: np.ndarray, allowed: np.ndarray, k: int) -> np.ndarray:
-    """Mark the `k` highest allowed scores of each row without sorting it. The leftmost win a tie."""
+def _select(products: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each column, the rows of its `k` highest products and those products. The upper rows win a tie.
+
+    One pass finds the peak of each band of rows. The answer lies in the `k` bands with the highest peaks, or in the
+    rows left over, so nothing else is read twice.
+    """
+    height, queries = products.shape
+    size = max(math.isqrt(height // k), 1)
+    banded = height - height % size
+    bands = _highest(products[:banded].reshape(-1, size, queries).max(axis=1).T, k)
+    places = (bands[:, :, None] * size + np.arange(size)).reshape(queries, -1)
+    places = np.hstack([places, np.tile(np.arange(banded, height), (queries, 1))])
+    contenders = products[places, np.arange(queries)[:, None]]
+    chosen = _highest(contenders, k)
+    return np.take_along_axis(places, chosen, axis=1), np.take_along_axis(contenders, chosen, axis=1)
+
+
+def _highest(scores: np.ndarray, k: int) -> np.ndarray:
+    """The columns of each row's `k` highest scores, from the left and without sorting. The leftmost win a tie."""
     place = max(scores.shape[1] - k, 0)
-    bar = np.partition(np.where(allowed, scores, scores.min()), place, axis=1)[:, place, None]
-    above, level = allowed & (scores > bar), allowed & (scores == bar)
-    return above | level & (np.cumsum(level, axis=1, dtype=np.int32) <= k - above.sum(axis=1, keepdims=True))
+    bar = np.partition(scores, place, axis=1)[:, place, None]
+    above, level = scores > bar, scores == bar
+    marked = above | level & (np.cumsum(level, axis=1) <= k - above.sum(axis=1, keepdims=True))
+    return np.nonzero(marked)[1].reshape(len(scores), -1)

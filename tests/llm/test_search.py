@@ -45,6 +45,19 @@ def test_integers_stay_exact_beyond_the_precision_of_doubles(spark):
     assert bag(result) == Counter([(0, 1, 3, 2**63 - 1), (0, 2, 2, 2**60 + 1), (0, 3, 1, 2**60)])
 
 
+def test_integers_stay_exact_beyond_single_precision(spark):
+    queries, vectors = [(0, [2**12, 1])], [(1, [2**12, 0]), (2, [2**12, 1])]
+    result = top_inner_products(corpus(spark, queries, INTEGERS), corpus(spark, vectors, INTEGERS), 2)
+    assert bag(result) == Counter([(0, 1, 2, 2**24 + 1), (0, 2, 1, 2**24)])
+
+
+def test_tiles_bounded_by_components_with_one_overlong_vector(spark):
+    draw = random.Random(0)
+    vectors = [(at, draw.choices(range(-9, 10), k=5000 if at == 1 else 20)) for at in range(400)]
+    tables = corpus(spark, vectors[::3], INTEGERS), corpus(spark, vectors, INTEGERS)
+    assert bag(top_inner_products(*tables, 2, tile_components=1000)) == brute_force(vectors[::3], vectors, 2)
+
+
 def test_no_queries_no_vectors_and_clashing_columns(spark):
     clashes = [f"0 AS {name}" for name in ("id", "score", "rank", "row")]
     some = corpus(spark, [(1, [1]), (2, [3])], INTEGERS).selectExpr("*", *clashes)
