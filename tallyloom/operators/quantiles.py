@@ -28,46 +28,44 @@ def group_quantiles(
 ) -> DataFrame:
     """Exact, linearly interpolated quantiles of the finite values, in a column per named probability.
 
-    Spark's `percentile` holds all of a group's values in one task, so it is used only after counting that
-    no group exceeds `task_rows`. Larger groups are solved by selection, with the same result. `discrete` is
-    a hint that values repeat a lot, which makes it cheaper to count each value first.
+    Spark's `percentile` holds all of a group's values in one task, so it is used only if no group exceeds
+    `task_rows`. Larger groups are solved by selection, with the same result. Either way the rows are read twice.
+    `discrete` is a hint that values repeat a lot; the rows are then read once, to count each value.
     """
     values = df.select(*keys, finite(as_column(value).cast("double")).alias("_value")).where(present("_value"))
     tallies = materialize(values.groupBy(*keys, "_value").count()) if discrete else values.withColumn("count", F.lit(1))
-    largest = tallies.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    if largest > task_rows:
-        return _select_quantiles(values, keys, probabilities)
-    found = tallies.groupBy(*keys).agg(
-        F.percentile("_value", list(probabilities.values()), F.col("count")).alias("_found")
-    )
-    return found.select(*keys, *[F.col("_found")[i].alias(name) for i, name in enumerate(probabilities)])
-
+    sizes, edges = [F.count("*").alias("_rows"), F.sum("count").alias("_n")], _bracket_edges(probabilities)
+    sketch = F.percentile_approx("_value", edges, SKETCH_ACCURACY).alias("_edges")
+    grouped = tallies.groupBy(*keys)
+    groups = grouped.agg(*sizes) if discrete else materialize(grouped.agg(*sizes, sketch))
+    if (groups.agg(F.max("_rows")).first()[0] or 0) <= task_rows:
+        found = grouped.agg(F.percentile("_value", list(probabilities.values()), F.col("count")).alias("_found"))
+        return found.select(*keys, *[F.col("_found")[i].alias(name) for i, name in enumerate(probabilities)])
+    tallies = attach_summary(tallies, groups, keys)
+    if not discrete:
+        tallies = tallies.groupBy(*keys, "_n", _snapped(len(edges)).alias("_value")).count()
+    ranked = running_total(tallies, ["_value"], "count", "_reached", keys)
+    return ranked.groupBy(*keys).agg(*[_interpolated(p).alias(name) for name, p in probabilities.items()])
 
-def _select_quantiles(values: DataFrame, keys: Sequence[str], probabilities: Mapping[str, float]) -> DataFrame:
-    """Bracket each quantile with a sketch, then count the values inside the brackets exactly.
 
-    Values between brackets are moved onto a bracket's edge. That keeps every rank inside the brackets, and
-    lets nearly all rows collapse into a few counts before the shuffle.
-    """
+def _bracket_edges(probabilities: Mapping[str, float]) -> list[float]:
+    """For each quantile, two probabilities whose sketched values are sure to enclose it."""
     # A sketch misses by at most n / accuracy ranks. The rest of the margin covers the two ranks that a
     # quantile lies between, in groups of at least `accuracy` rows; smaller groups keep all their values.
     margin = 4 / SKETCH_ACCURACY
-    wanted = sorted(probabilities.values())
-    edges = [min(max(p + side * margin, 0.0), 1.0) for p in wanted for side in (-1, 1)]
-    sketches = values.groupBy(*keys).agg(
-        F.count("*").alias("_n"), F.percentile_approx("_value", edges, SKETCH_ACCURACY).alias("_edges")
-    )
+    return [min(max(p + side * margin, 0.0), 1.0) for p in sorted(probabilities.values()) for side in (-1, 1)]
+
+
+def _snapped(edges: int) -> Column:
+    """The value, moved onto a bracket's edge if it lies between brackets.
+
+    That keeps every rank inside the brackets, and lets nearly all rows collapse into a few counts before the shuffle.
+    """
     value, edge = F.col("_value"), F.col("_edges")
     snapped = F.when(F.col("_n") < SKETCH_ACCURACY, value)
-    for low in reversed(range(0, len(edges), 2)):
+    for low in reversed(range(0, edges, 2)):
         snapped = snapped.when(value >= edge[low], F.least(value, edge[low + 1]))
-    tallies = (
-        attach_summary(values, materialize(sketches), keys)
-        .groupBy(*keys, "_n", snapped.otherwise(edge[0]).alias("_value"))
-        .count()
-    )
-    ranked = running_total(tallies, ["_value"], "count", "_reached", keys)
-    return ranked.groupBy(*keys).agg(*[_interpolated(p).alias(name) for name, p in probabilities.items()])
+    return snapped.otherwise(edge[0])
 
 
 def _interpolated(probability: float) -> Column:

@@ -112,7 +112,7 @@ def test_running_totals_and_ranks_equal_a_plain_window(spark, keys):
     assert_rows(ranking.row_index(rows, order, "rank", keys, start=0, group_size="n"), expected)
 
 
-@pytest.mark.parametrize("options", [{}, {"task_rows": 10}, {"discrete": True}])
+@pytest.mark.parametrize("options", [{}, {"task_rows": 10}, {"discrete": True}, {"discrete": True, "task_rows": 10}])
 def test_quantiles_are_exact_by_every_route(spark, options):
     rows = spark.range(90_000).selectExpr(
         "CASE WHEN id < 3 THEN id WHEN id < 7 THEN 3 WHEN id < 10007 THEN 4 WHEN id < 30000 THEN 5 END AS key",
@@ -126,6 +126,20 @@ def test_quantiles_are_exact_by_every_route(spark, options):
     assert_rows(quantiles.group_quantiles(rows, ["key"], "x", levels, **options), expected, rel=1e-12)
 
 
+@pytest.mark.parametrize(("discrete", "passes"), [(False, 2), (True, 1)])
+def test_quantiles_of_a_large_group_read_the_rows_at_most_twice(spark, discrete, passes):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = spark.range(20_001).mapInArrow(counted, "id long")
+    assert_rows(quantiles.group_quantiles(rows, [], "id", quantiles.MEDIAN, discrete, task_rows=10), [(10_000,)])
+    assert seen.value == passes * 20_001
+
+
 def test_controls_notice_a_difference(spark):
     rows = spark.range(3).withColumn("amount", F.lit(1))
     assert_rows(grain_check(rows.union(rows), rows, ["id"]), [(3, 3, 3, True)])
