@@ -21,11 +21,12 @@ TokenCounter = Callable[[str], int]
 Generator = Callable[[str], str]
 
 STAND_IN_WIDTH = 64
-_ASCII_WORD = re.compile(rb"[a-z0-9]+")
+# A translation table that lowers ASCII letters, keeps digits, and turns every other byte into a space.
+_WORD_BYTES = re.sub(rb"[^a-z0-9]", b" ", bytes(range(256)).lower())
 
 
 def _words(text: str) -> list[bytes]:
-    return _ASCII_WORD.findall(text.encode().lower())
+    return text.encode().translate(_WORD_BYTES).split()
 
 
 def hashed_counts(texts: list[str]) -> np.ndarray:
