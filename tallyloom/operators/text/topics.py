@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.arrays import array_sum, ordered_list
-from tallyloom.functions.batches import per_row
+from tallyloom.functions.batches import per_block
 from tallyloom.functions.draws import DEFAULT_SEED, random_below
 from tallyloom.operators.joins import attach_summary
 from tallyloom.operators.ranking import dedupe_by_key
@@ -31,9 +31,9 @@ def _exp_digamma(x: np.ndarray) -> np.ndarray:
 class _Block:
     """The cells of a document-term matrix, sorted by document."""
 
-    def __init__(self, documents: list, terms: list[int], counts: list[int]):
+    def __init__(self, documents: np.ndarray, terms: np.ndarray, counts: np.ndarray):
         self.ids, self.starts, self.rows = np.unique(documents, return_index=True, return_inverse=True)
-        self.terms, self.counts = np.array(terms), np.array(counts, dtype=float)
+        self.terms, self.counts = terms.astype(int), counts.astype(float)
 
     def explain(self, model: np.ndarray, prior: float) -> tuple[np.ndarray, np.ndarray]:
         """Under topic-by-term counts: each document's mixture, and the counts that this block contributes."""
@@ -53,20 +53,21 @@ class _Block:
 
 
 def _starting_models(blocks: DataFrame, group: str, topics: int, prior: float, restarts: int, seed: int) -> DataFrame:
-    def attempt(restart: int, width: int, *cells: list) -> np.ndarray:
+    def attempt(restart: int, width: int, *cells: np.ndarray) -> np.ndarray:
         block, model = _Block(*cells), np.random.default_rng([seed, restart]).gamma(1, 1, (topics, width)) + 1
         for _ in range(_START_STEPS):
             _, model = block.explain(model, prior)
         return model.ravel()
 
     work = distribute(blocks.where(F.col("block") == 0).withColumn("restart", F.explode(F.lit(list(range(restarts))))))
-    return work.select(group, "restart", per_row(attempt, "array<double>", "restart", "width", *_BLOCK).alias("model"))
+    started = per_block(attempt, "array<double>", "restart", "width", *_BLOCK)
+    return work.select(group, "restart", started.alias("model"))
 
 
 def _advance(blocks: DataFrame, models: DataFrame, group: str, topics: int, prior: float) -> DataFrame:
     """One pass: each restart's new `model`, the `likelihood` of the old one, and the share of terms that `moved`."""
 
-    def update(model: list[float], *cells: list) -> np.ndarray:
+    def update(model: np.ndarray, *cells: np.ndarray) -> np.ndarray:
         block, model = _Block(*cells), np.reshape(model, (topics, -1))
         mixtures, contribution = block.explain(model, prior)
         return np.append(block.log_likelihood(model, mixtures, prior), contribution)
@@ -74,7 +75,7 @@ def _advance(blocks: DataFrame, models: DataFrame, group: str, topics: int, prio
     run = [group, "restart"]
     sums = (
         attach_summary(blocks, models.select(*run, "model"), [group])
-        .select(*run, per_row(update, "array<double>", "model", *_BLOCK).alias("sums"))
+        .select(*run, per_block(update, "array<double>", "model", *_BLOCK).alias("sums"))
         .select(*run, F.posexplode("sums").alias("cell", "n"))
         .groupBy(*run, "cell")
         .agg(F.sum("n").alias("n"))
@@ -125,10 +126,10 @@ def topic_model(
     best = dedupe_by_key(models, [group], [F.col("likelihood").cast("float").desc(), "restart"])
     best = materialize(best.select(group, "model", has_settled.alias("converged")))
 
-    def mixtures(model: list[float], *cells: list) -> list:
+    def mixtures(model: np.ndarray, *cells: np.ndarray) -> list:
         return _Block(*cells).explain(np.reshape(model, (topics, -1)), prior)[0].T.tolist()
 
-    found = per_row(mixtures, "array<array<double>>", "model", *_BLOCK)
+    found = per_block(mixtures, "array<array<double>>", "model", *_BLOCK)
     explained = attach_summary(blocks, best, [group]).withColumn("mixture", found)
     pairs = F.arrays_zip(F.array_distinct("documents").alias(identity), "mixture")
     return _term_weights(best, counts, group, topics, prior), explained.select(group, F.inline(pairs))

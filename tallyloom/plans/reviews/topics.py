@@ -8,7 +8,7 @@ from tallyloom.operators.text.lexicon import WordLists
 from tallyloom.operators.text.terms import bag_of_words
 from tallyloom.operators.text.topics import topic_model
 from tallyloom.plans.reviews.corpus import REVIEW, first_reviews, review_terms, reviews_and_lists
-from tallyloom.runtime import materialize, new_folder
+from tallyloom.runtime import materialize, new_folder, small_batches
 from tallyloom.sources.schemas import REVIEWS
 from tallyloom.sources.sinks import Outputs, publish
 from tallyloom.sources.tables import Source, read_input
@@ -20,9 +20,10 @@ def run_topic_model(
     """Save each category's `topics` with their leading terms, each review's `mixtures`, and `reviews_left`."""
     documents = review_terms(first_reviews(read_input(spark, reviews, REVIEWS)), lists, "category")
     counts = materialize(bag_of_words(documents, REVIEW, "category", "terms"))
-    weights, mixtures = topic_model(counts, REVIEW, "category", topics)
     left = documents.groupBy("category").agg(F.count("*").alias("n_reviews"))
-    outputs = publish(output, mixtures=mixtures, reviews_left=left)
+    with small_batches(spark):
+        weights, mixtures = topic_model(counts, REVIEW, "category", topics)
+        outputs = publish(output, mixtures=mixtures, reviews_left=left)
     topic = ["category", "topic"]
     shares = outputs["mixtures"].select("category", F.posexplode("mixture").alias("topic", "share"))
     shares = shares.groupBy(*topic).agg(F.avg("share").alias("topic_share"))

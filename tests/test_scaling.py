@@ -1,11 +1,14 @@
 """Properties of the physical plans that decide whether the jobs hold up on large, skewed data."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyloom.functions.batches import per_batch, per_block, per_matrix
 from tallyloom.operators.joins import attach_summary
 from tallyloom.operators.ranking import row_index
 from tallyloom.plans.catalog import named_queries
+from tallyloom.runtime import BATCH_BYTES_SETTING, small_batches
 from tallyloom.sources.files import current_files
 from tallyloom.sources.tables import read_table
 from tests.helpers import plan_of, settings
@@ -57,3 +60,36 @@ def test_decomposing_twice_shuffles_each_series_once(spark, medium):
 def test_choosing_the_current_files_shuffles_no_payload(spark, medium):
     plan = plan_of(current_files(read_table(spark, medium, "stored_files"), "cities"))
     assert "payload" in plan and "- Exchange" not in plan
+
+
+def long_rows(spark):
+    """One task with 200 rows of 80 kB each."""
+    return spark.range(200, numPartitions=1).withColumn("cells", F.sequence("id", F.col("id") + 9_999))
+
+
+def test_long_rows_become_python_objects_a_few_at_a_time(spark):
+    def first_and_held(rows):
+        return [[row[0], len(rows)] for row in rows]
+
+    found = long_rows(spark).select("id", per_batch(first_and_held, "array<bigint>", "cells")).collect()
+    assert len(found) == 200 and all(first == number and held <= 13 for number, (first, held) in found)
+
+
+def test_blocks_reach_python_without_being_copied(spark):
+    def is_own_view(number, cells):
+        return bool(not cells.flags.owndata and (cells == np.arange(10_000) + number).all())
+
+    assert long_rows(spark).select(per_block(is_own_view, "boolean", "id", "cells")).collect() == [(True,)] * 200
+
+
+@pytest.mark.parametrize("own", [{}, {BATCH_BYTES_SETTING: "33554432b"}])
+def test_batches_are_small_inside_the_block_only(spark, own):
+    held = per_matrix(lambda rows: np.full((len(rows), 1), float(rows.nbytes)), "array<double>", "cells")[0]
+
+    def largest_batch():
+        return max(long_rows(spark).select(held).collect())[0]
+
+    with settings(spark, own):
+        with small_batches(spark):
+            assert largest_batch() < 2.5e6
+        assert largest_batch() == 16e6 and spark.conf.get(BATCH_BYTES_SETTING, None) == own.get(BATCH_BYTES_SETTING)
