@@ -1,10 +1,11 @@
 """Properties of the physical plans that decide whether the jobs hold up on large, skewed data."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.functions.batches import per_batch, per_block, per_matrix
+from tallyloom.functions.batches import matrices_by, per_batch, per_block, per_matrix, to_vectors
 from tallyloom.operators.joins import attach_summary
 from tallyloom.operators.ranking import row_index
 from tallyloom.plans.catalog import named_queries
@@ -93,3 +94,12 @@ def test_batches_are_small_inside_the_block_only(spark, own):
         with small_batches(spark):
             assert largest_batch() < 2.5e6
         assert largest_batch() == 16e6 and spark.conf.get(BATCH_BYTES_SETTING, None) == own.get(BATCH_BYTES_SETTING)
+
+
+def test_wide_vectors_are_reduced_a_batch_at_a_time():
+    vectors, keys = np.random.default_rng(0).random((65_000, 34)), np.arange(65_000) % 2
+    batches = pa.table({"key": keys, "vector": to_vectors(vectors)}).to_batches(10_000)
+    found = list(matrices_by(batches, "key", "vector"))
+    assert max(len(matrix) for _, matrix in found) == 5_000
+    for key in (0, 1):
+        assert np.array_equal(np.vstack([matrix for own, matrix in found if own == key]), vectors[keys == key])
