@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,7 +92,7 @@ def reachable_pages(links: DataFrame, seeds: DataFrame, task_links: int = TASK_L
     links = work.where(present("source"))
     while True:
         schema = "host string, url string, part bigint, depth int, crossed boolean"
-        reached = work.repartition(tasks, *_PART).mapInPandas(_follow_links, schema).groupBy(*_PAGE, "part")
+        reached = work.repartition(tasks, *_PART).mapInArrow(_follow_links, schema).groupBy(*_PAGE, "part")
         reached = reached.agg(F.min("depth").alias("depth"), F.bool_or("crossed").alias("crossed"))
         if steps:
             known = union_by_name(steps).groupBy(*_PAGE).agg(F.min("depth").alias("known"))
@@ -106,17 +106,30 @@ def reachable_pages(links: DataFrame, seeds: DataFrame, task_links: int = TASK_L
         work = union_by_name([join_lookup(links, frontier.select(*_PART).distinct(), _PART, "left_semi"), entries])
 
 
-def _follow_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Search all of a task's parts at once. A row without a `source` enters its `target` at a known `depth`."""
+def _numbered(chunks: list[pa.Array]) -> np.ndarray:
+    """A number per entry, the same for equal ones. Null has a number of its own."""
+    encoded = pa.chunked_array(chunks).dictionary_encode(null_encoding="encode")
+    return np.concatenate([chunk.indices.to_numpy() for chunk in encoded.chunks], dtype=np.int64)
+
+
+def _follow_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Search all of a task's parts at once. A row without a `source` enters its `target` at a known `depth`.
+
+    Pages are searched by number. Their addresses stay in Arrow, where they take a fraction of the room.
+    """
     if not (held := list(batches)):
         return
-    rows = pd.concat(held, ignore_index=True)
-    numbers, pages = pd.factorize(pd.concat([rows.host + " " + rows.source, rows.host + " " + rows.target]))
-    (sources, targets), depths = np.split(numbers, 2), np.full(len(pages) + 1, np.inf)
-    offers = rows.depth.fillna(np.inf).to_numpy(float)
+    rows = pa.Table.from_batches(held)
+    hosts, urls = _numbered(rows["host"].chunks), _numbered(rows["source"].chunks + rows["target"].chunks)
+    numbers = _numbered([pa.array(np.tile(hosts, 2) * len(urls) + urls)])
+    (sources, targets), depths = np.split(numbers, 2), np.full(numbers.max() + 1, np.inf)
+    offers = rows["depth"].cast("double").fill_null(np.inf).to_numpy()
     while (shorter := offers < depths[targets]).any():
         np.minimum.at(depths, targets[shorter], offers[shorter])
         offers = depths[sources] + 1
-    found = rows.assign(crossed=rows.part != rows.target_part, url=rows.target, part=rows.target_part)
-    found = found.assign(depth=depths[targets])[depths[targets] < np.inf].astype({"depth": "int32"})
-    yield found[[*_PAGE, "part", "depth", "crossed"]].drop_duplicates()
+    crossed = rows["part"].to_numpy() != rows["target_part"].to_numpy()
+    kept = np.unique(2 * targets + crossed, return_index=True)[1]
+    kept = kept[depths[targets[kept]] < np.inf]
+    places = rows.select(["host", "target", "target_part"]).take(kept).columns
+    found = [*places, depths[targets[kept]].astype(np.int32), crossed[kept]]
+    yield from pa.table(found, names=[*_PAGE, "part", "depth", "crossed"]).to_batches()

@@ -15,7 +15,7 @@ from tallyloom.operators.retrieval.neighbours import nearest
 from tallyloom.operators.statistics.summaries import histogram
 from tallyloom.operators.text.pages import extract_links, extract_table_column, page_texts, reachable_pages
 from tallyloom.plans.documents.search import embedded
-from tallyloom.runtime import materialize, new_folder, spread
+from tallyloom.runtime import materialize, new_folder, small_batches, spread
 from tallyloom.sources.files import current_files, file_text
 from tallyloom.sources.schemas import QUESTIONS
 from tallyloom.sources.sinks import Outputs, publish
@@ -51,16 +51,18 @@ def run_site_index(uploads: DataFrame, output: str, models: Models = Models(), m
     """
     stored = site_pages(uploads)
     pages = spread(stored.join(crawl(stored), "url"))
-    outputs = publish(output, texts=page_texts(pages).hint("rebalance", "host").sortWithinPartitions("host", "url"))
-    cut = spread(outputs["texts"]).select(
-        "url", chunk_by_tokens("page_text", models.count_tokens, max_tokens).alias("chunks")
-    )
-    chunks = cut.select("url", F.posexplode("chunks").alias("chunk_no", "chunk")).select(*CHUNK, "chunk.*")
-    return outputs | publish(
-        output,
-        chunks=chunks.withColumn("vector", embed("chunk_text", models.embedder)),
-        script_pages=outputs["texts"].where("needs_script").select("host", "url"),
-    )
+    texts = page_texts(pages).hint("rebalance", "host").sortWithinPartitions("host", "url")
+    with small_batches(uploads.sparkSession):
+        outputs = publish(output, texts=texts)
+        cut = spread(outputs["texts"]).select(
+            "url", chunk_by_tokens("page_text", models.count_tokens, max_tokens).alias("chunks")
+        )
+        chunks = cut.select("url", F.posexplode("chunks").alias("chunk_no", "chunk")).select(*CHUNK, "chunk.*")
+        return outputs | publish(
+            output,
+            chunks=chunks.withColumn("vector", embed("chunk_text", models.embedder)),
+            script_pages=outputs["texts"].where("needs_script").select("host", "url"),
+        )
 
 
 def run_site_answers(

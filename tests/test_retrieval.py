@@ -12,6 +12,7 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ from tallyloom.operators.retrieval.neighbours import approximate_neighbours, nea
 from tallyloom.operators.text.pages import reachable_pages
 from tallyloom.plans.documents import chat, conversations, evaluation, papers, search, sites
 from tallyloom.plans.surveys.recommendations import similar_respondents
+from tallyloom.runtime import BATCH_BYTES_SETTING
 from tallyloom.sources.tables import read_table
 from tests.helpers import assert_rows, current_payloads, duck, make_table, rows_in, uploads, write_tables
 
@@ -167,6 +169,28 @@ def test_site_chunks_keep_every_sentence_that_fits(spark, medium):
         assert " ".join(own.chunk_text) == (text if len(text.split()) <= 500 else fitting)
 
 
+def test_long_pages_are_indexed_a_little_at_a_time(spark, tmp_path, output):
+    def room_taken(texts):
+        allowed = TaskContext.get().getLocalProperty(BATCH_BYTES_SETTING) or "inf"
+        return [[len(text), sum(map(len, texts)), float(allowed)] for text in texts]
+
+    # A made-up page of 3 MB, whose sentences each fill a chunk.
+    page = ". ".join(["word " * 299 + "end"] * 2_000)
+    folder = write_tables(tmp_path, stored_files=uploads("site", {"https://h.example": page}))
+    stored = read_table(spark, folder, "stored_files")
+    chunks = sites.run_site_index(stored, output, Models(embedder=room_taken))["chunks"].collect()
+    lengths, held, allowed = np.array([row.vector for row in chunks]).T
+    assert len(chunks) == 2_000 and lengths.tolist() == [len(row.chunk_text) for row in chunks]
+    assert held.max() <= 1 << 20 and allowed.max() <= 2 << 20
+
+
+def test_equal_addresses_on_two_hosts_are_two_pages(spark):
+    hosts = [f"h{i}" for i in range(20)]
+    links = spark.createDataFrame([(host, "a", "b") for host in hosts], "host string, source string, target string")
+    seeds = spark.createDataFrame([("h0", "a"), ("h1", "b")], "host string, url string")
+    assert_rows(reachable_pages(links, seeds), [("h0", "a", 0), ("h0", "b", 1), ("h1", "b", 0)])
+
+
 def test_site_contexts_fill_the_budget_in_rank_order(spark, medium):
     chunks = {(url, no): (text, n) for url, no, text, n in sites.site_index_build(spark, medium).collect()}
     store, expected = {key: vector(text) for key, (text, _) in chunks.items()}, []
