@@ -5,8 +5,8 @@ import math
 import numpy as np
 import pytest
 
-from tallyloom.operators.learning.cluster_quality import gap_statistic, silhouette
-from tallyloom.operators.learning.kmeans import elbow_curve, fit_kmeans, seed_centroids
+from tallyloom.operators.learning.cluster_quality import _with_uniform_sets, gap_statistic, silhouette
+from tallyloom.operators.learning.kmeans import _Rivals, _Run, elbow_curve, fit_kmeans, seed_centroids
 from tallyloom.plans.banks import clusters as banks
 from tallyloom.plans.cities import clusters as cities
 from tallyloom.plans.surveys.segments import run_segmentation
@@ -172,3 +172,36 @@ def test_restarts_are_ranked_on_all_rows_and_not_on_the_sample(spark):
 def test_a_fit_that_runs_out_of_passes_says_so(spark):
     points = as_points(spark, np.random.default_rng(3).random((2_000, 2)))
     assert not fit_kmeans(points, ["id"], 2, [6], restarts=1, sample_size=12, max_passes=2)[6].converged
+
+
+def test_a_pass_reads_each_point_once_and_draws_the_same_uniform_sets(spark):
+    points = as_points(spark, np.random.default_rng(4).normal(0, 50, (300, 3)))
+    table, read = _with_uniform_sets(points, ["id"], 3, sets=50, seed=7)
+    rows, matrices = read([0, 1, 50])
+    found = list(matrices(rows.toArrow().to_batches(128)))
+    assert rows.count() == 300 and table.count() == 51 * 300
+    expected = sorted(map(tuple, table.where("dataset IN (0, 1, 50)").select("dataset", "features").collect()))
+    assert sorted((dataset, point) for dataset, matrix in found for point in matrix.tolist()) == expected
+
+
+@pytest.mark.parametrize("distance", [3, 1e6])
+def test_runs_that_share_a_pass_each_get_their_own_sums(distance):
+    points = np.random.default_rng(5).normal(0, 1, (1_500, 4)) + np.arange(1_500)[:, None] % 2 * distance
+    runs = {
+        4: _Run(0, 1, points[:1]),
+        7: _Run(0, 5, points[:5], points[5:10]),
+        8: _Run(0, 2, points[2:4], points[:2]),
+        9: _Run(0, 3, points[:2]),
+        11: _Run(0, 3, np.vstack([points[:2], np.full(4, -100)])),
+    }
+    sums = _Rivals(runs).cluster_sums(points).to_pandas()
+    for number, run in runs.items():
+        own, distances = sums[(sums.run == number) & (sums.n > 0)], squared_distances(points, run.anchors)
+        labels, costs = distances.argmin(axis=1), distances.min(axis=1)
+        earlier = -1 if run.earlier is None else squared_distances(points, run.earlier).argmin(axis=1)
+        assert own.n.sum() == len(points) and own.moved.sum() == (labels != earlier).sum()
+        for row in own.itertuples():
+            inside = labels == row.cluster
+            assert row.n == inside.sum() and row.cost == pytest.approx(costs[inside].sum(), rel=1e-10)
+            assert row.pull == pytest.approx((points[inside] - run.anchors[row.cluster]).sum(axis=0), rel=1e-10)
+            assert len(own) == run.k or row.remotest == pytest.approx([costs.max(), *points[costs.argmax()]])
