review_text_normalization: shuffle whole texts, not their pieces

Symptom: Normalizing 8 MB of reviews wrote and read 87 MB of shuffle.
Evidence: One exchange held all of it. It regrouped each text after the contraction lookup, and carried every word and gap as a struct with its position.
Fix: Partition the cleaned texts by id before splitting them, so both regroupings stay in the task. To keep that task's memory down, it gets half as many texts, and lemmas and stop words are one lookup. Word lists are still broadcast only when Spark measures them as small.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 421 -> 430 s, shuffle 0.87 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 20 -> 7 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 1352 -> 1168 s, shuffle 5.20 -> 0.75 GB, spill 5.94 -> 0.00 GB, read 0.39 -> 0.40 GB, longest task 56 -> 12 s, peak JVM execution memory of a task 67 -> 117 MB; with hot keys, at 1 GB of input CPU 423 -> 427 s, shuffle 0.87 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 20 -> 6 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -14,7 +14,8 @@ from tallyloom.functions.numbers import label_by_threshold, parse_number, total
 from tallyloom.functions.text import TAG, decode_entities, fold_accents, tokenize
 from tallyloom.operators.columns import union_by_name
 from tallyloom.operators.joins import flag_matches, join_lookup
-from tallyloom.runtime import spread
+from tallyloom.operators.text.terms import by_document
+from tallyloom.runtime import materialize, spread
 
 # Hutto and Gilbert (2014): a booster's push, a negation's factor and reach, and the score's normalizer.
 BOOST, NEGATION, NEGATION_REACH, NORMALIZER = 0.293, -0.74, 3, 15
@@ -36,10 +37,22 @@ def _replacements(entries: DataFrame) -> DataFrame:
     return entries.where(present("term", "detail")).groupBy("term").agg(F.min("detail").alias("replacement"))
 
 
+def _base_forms(lists: WordLists) -> DataFrame:
+    """Lemmas and stop words as one lookup: each `term`, its `replacement`, and whether that is a `stop` word.
+
+    It is stored, so that Spark knows its size before deciding whether to broadcast it or shuffle the tokens.
+    """
+    listed = union_by_name([lists.lemma.select("term", "detail"), lists.stopword.select("term")])
+    forms = listed.groupBy("term").agg(F.nvl(F.min("detail"), "term").alias("replacement"))
+    stopwords = lists.stopword.select(F.col("term").alias("replacement"))
+    return materialize(flag_matches(forms, stopwords, ["replacement"], "stop"))
+
+
 def expand_contractions(documents: DataFrame, contractions: DataFrame) -> DataFrame:
     """Lower-case each `text`, replace whole words such as `isn't` by their long form, and drop all apostrophes."""
     keys, pieces = documents.drop("text").columns, tokenize(F.lower("text"), "[a-z']+|[^a-z']+")
-    long = documents.select(*keys, F.posexplode_outer(pieces).alias("position", "term"))
+    # A task holds its pieces twice while it rejoins them, so it gets half the usual share of the texts.
+    long = by_document(documents, *keys, split=2).select(*keys, F.posexplode_outer(pieces).alias("position", "term"))
     replaced = F.array_join(ordered_list(F.nvl("replacement", "term"), "position"), "")
     looked_up = join_lookup(long, _replacements(contractions), ["term"])
     return looked_up.groupBy(*keys).agg(F.replace(replaced, F.lit("'")).alias("text"))
@@ -48,14 +61,15 @@ def expand_contractions(documents: DataFrame, contractions: DataFrame) -> DataFr
 def normalize_corpus(documents: DataFrame, lists: WordLists, letters_only: bool = True) -> DataFrame:
     """Replace `text` by `tokens`: plain lower-case base forms in their order, without stop words.
 
-    With `letters_only`, tokens without any letter drop as well.
+    With `letters_only`, tokens without any letter drop as well. Expanding the contractions partitions the texts
+    `by_document`, so with lists small enough to broadcast no token is shuffled.
     """
     keys = documents.drop("text").columns
     untagged = spread(documents, *keys).withColumn("text", F.regexp_replace(fold_accents("text"), TAG, " "))
     plain = expand_contractions(untagged.withColumn("text", decode_entities("text")), lists.contraction)
     long = plain.select(*keys, F.posexplode_outer(tokenize("text", "[a-z0-9]+")).alias("position", "term"))
-    lemmas = join_lookup(long, _replacements(lists.lemma), ["term"]).withColumn("term", F.nvl("replacement", "term"))
-    lemmas = flag_matches(lemmas, lists.stopword, ["term"], "stop")
+    lemmas = join_lookup(long, _base_forms(lists), ["term"]).withColumn("term", F.nvl("replacement", "term"))
+    lemmas = lemmas.fillna({"stop": False})
     wanted = ~F.col("stop") & (F.col("term").rlike(r"\p{L}") if letters_only else F.col("term").isNotNull())
     kept = F.collect_list(F.when(wanted, F.struct("position", "term")))
     return lemmas.groupBy(*keys).agg(F.sort_array(kept)["term"].alias("tokens"))

@@ -16,9 +16,12 @@ def term_counts(documents: DataFrame, keys: Sequence[str], terms: ColumnOrName)
     return documents.select(*keys, F.explode(terms).alias("term")).groupBy(*keys, "term").agg(F.count("*").alias("n"))
 
 
-def _by_document(documents: DataFrame, identity: str) -> DataFrame:
-    """Shuffle whole documents up front, which costs far less than shuffling their terms to count them."""
-    return documents.repartition(max(task_count(documents.sparkSession), len(documents.inputFiles())), identity)
+def by_document(documents: DataFrame, *keys: str, split: int = 1) -> DataFrame:
+    """Shuffle whole documents up front, which costs far less than shuffling their terms to count or rejoin them.
+
+    There are `split` tasks for each of the `task_count`, or for each input file if those are more.
+    """
+    return documents.repartition(split * max(task_count(documents.sparkSession), len(documents.inputFiles())), *keys)
 
 
 def top_terms(documents: DataFrame, keys: Sequence[str], terms: ColumnOrName, k: int) -> DataFrame:
@@ -30,7 +33,7 @@ def bag_of_words(documents: DataFrame, identity: str, group: str, terms: str, ma
     """Counts over each group's most frequent terms; `term_no` is a term's place in that sorted vocabulary."""
     number = F.row_number().over(Window.partitionBy(group).orderBy("term")) - 1
     vocabulary = top_terms(documents, [group], terms, max_features).select(group, "term", number.alias("term_no"))
-    long = _by_document(documents, identity).select(identity, group, F.explode(terms).alias("term"))
+    long = by_document(documents, identity).select(identity, group, F.explode(terms).alias("term"))
     known = join_lookup(long, materialize(vocabulary), [group, "term"], "inner")
     return known.groupBy(identity, "term", group, "term_no").agg(F.count("*").cast("int").alias("n"))
 
@@ -44,7 +47,7 @@ def inverse_frequencies(documents: DataFrame, terms: ColumnOrName) -> DataFrame:
 
 def tfidf(documents: DataFrame, identity: str, terms: ColumnOrName, vocabulary: DataFrame) -> DataFrame:
     """Each document's unit-length `weight` and count `tf` for the terms of an `inverse_frequencies` table."""
-    counts = term_counts(_by_document(documents, identity), [identity], terms)
+    counts = term_counts(by_document(documents, identity), [identity], terms)
     counts = counts.select(identity, "term", F.col("n").cast("int").alias("tf"))
     raw = F.col("tf") * F.col("idf")
     # Summing in term order gives equal texts equal weights to the last bit.

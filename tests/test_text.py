@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.operators.text.classifier import classify_texts
-from tallyloom.operators.text.lexicon import expand_contractions, lexicon_sentiment
+from tallyloom.operators.text.lexicon import expand_contractions, lexicon_sentiment, normalize_corpus
 from tallyloom.plans.reviews import corpus
 from tallyloom.plans.reviews.sentiment import (
     review_frequent_terms,
@@ -20,7 +20,7 @@ from tallyloom.plans.reviews.sentiment import (
     run_sentiment_classifier,
 )
 from tallyloom.plans.reviews.topics import review_topic_model, run_topic_model
-from tests.helpers import assert_rows, duck, make_table, rows_in, write_tables
+from tests.helpers import assert_rows, duck, make_table, plan_of, rows_in, settings, write_tables
 
 LISTS = [
     {"list_name": name, "term": term, "detail": detail}
@@ -97,6 +97,31 @@ def test_normalization_of_odd_texts_from_json_lines(spark, tmp_path):
     assert_rows(found, [(i, text, len(text.split())) for i, text in enumerate(cases.values())])
 
 
+def test_normalization_shuffles_texts_before_it_splits_them(spark, medium):
+    steps = re.findall(r"- (Exchange|Generate|\w+Join) ", plan_of(corpus.review_text_normalization(spark, medium)))
+    assert steps[: steps.index("Exchange")] == ["BroadcastHashJoin", "Generate"] * 2
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_normalization_merges_repeated_ids_and_keeps_null_ids_and_texts(spark, broadcast_limit):
+    # Made-up texts. The words of rows that share an id are run together, position by position.
+    rows = [(1, "red shoes"), (1, "big hat"), (2, "so"), (2, "so"), (None, "shoes"), (None, None), (3, None), (4, "")]
+    documents = spark.createDataFrame(rows, "id int, text string")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        found = normalize_corpus(documents, corpus.word_lists(make_table(spark, "lookup_lists", LISTS)))
+        assert_rows(found, [(1, ["bigred", "hatshoes"]), (2, ["soso"]), (None, ["shoe"]), (3, []), (4, [])])
+
+
+@pytest.mark.parametrize("letters_only, numbers", [(True, []), (False, ["2"])])
+def test_stop_words_are_judged_by_their_base_form(spark, letters_only, numbers):
+    lemmas = {"was": "be", "does": "deer", "two": "2", "the": None, None: "nothing"}
+    entries = [{"list_name": "lemma", "term": term, "detail": detail} for term, detail in lemmas.items()]
+    entries += [{"list_name": "stopword", "term": term, "detail": "note"} for term in ("be", "be", "does", "the", None)]
+    documents = spark.createDataFrame([(1, "the two does was be here")], "id int, text string")
+    found = normalize_corpus(documents, corpus.word_lists(make_table(spark, "lookup_lists", entries)), letters_only)
+    assert_rows(found, [(1, [*numbers, "deer", "here"])])
+
+
 def test_the_longest_contraction_is_expanded(spark):
     documents = spark.createDataFrame([(1, "It ISN'T 5 o'clock; can't've"), (2, "")], "id int, text string")
     contractions = corpus.word_lists(make_table(spark, "lookup_lists", LISTS)).contraction
