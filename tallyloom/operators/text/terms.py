@@ -10,18 +10,24 @@ from tallyloom.operators.joins import attach_summary, join_lookup
 from tallyloom.operators.ranking import top_k
 from tallyloom.runtime import materialize, task_count
 
+_BROADCAST_TERM_BYTES = 64
+
 
 def term_counts(documents: DataFrame, keys: Sequence[str], terms: ColumnOrName) -> DataFrame:
     """The occurrences `n` of each `term` of an array column, per document or any other grouping."""
     return documents.select(*keys, F.explode(terms).alias("term")).groupBy(*keys, "term").agg(F.count("*").alias("n"))
 
 
+def _document_tasks(documents: DataFrame) -> int:
+    return max(task_count(documents.sparkSession), len(documents.inputFiles()))
+
+
 def by_document(documents: DataFrame, *keys: str, split: int = 1) -> DataFrame:
     """Shuffle whole documents up front, which costs far less than shuffling their terms to count or rejoin them.
 
     There are `split` tasks for each of the `task_count`, or for each input file if those are more.
     """
-    return documents.repartition(split * max(task_count(documents.sparkSession), len(documents.inputFiles())), *keys)
+    return documents.repartition(split * _document_tasks(documents), *keys)
 
 
 def top_terms(documents: DataFrame, keys: Sequence[str], terms: ColumnOrName, k: int) -> DataFrame:
@@ -45,16 +51,47 @@ def inverse_frequencies(documents: DataFrame, terms: ColumnOrName) -> DataFrame:
     return counts.select("term", "df", (F.log((1 + F.col("n_documents")) / (1 + F.col("df"))) + 1).alias("idf"))
 
 
-def tfidf(documents: DataFrame, identity: str, terms: ColumnOrName, vocabulary: DataFrame) -> DataFrame:
-    """Each document's unit-length `weight` and count `tf` for the terms of an `inverse_frequencies` table."""
-    counts = term_counts(by_document(documents, identity), [identity], terms)
-    counts = counts.select(identity, "term", F.col("n").cast("int").alias("tf"))
+def _common_terms(vocabulary: DataFrame, limit: int) -> DataFrame:
+    """The short terms that each hold at least 1 / `limit` of all document counts. No more than `limit` terms can."""
+    totalled = attach_summary(vocabulary, vocabulary.agg(F.sum("df").alias("_total")))
+    is_common = (F.col("df") >= F.col("_total") / limit) & (F.octet_length("term") <= _BROADCAST_TERM_BYTES)
+    return totalled.where(is_common).drop("_total")
+
+
+def _known_terms(
+    documents: DataFrame, identity: str, terms: ColumnOrName, vocabulary: DataFrame, max_broadcast_terms: int
+) -> DataFrame:
+    """Each occurrence of a term with its row of the vocabulary, partitioned by document."""
+    common = F.broadcast(_common_terms(vocabulary, max_broadcast_terms))
+    occurrence = [identity, F.explode(terms).alias("term")]
+    frequent = join_lookup(by_document(documents, identity).select(*occurrence), common, ["term"], "inner")
+    rare = join_lookup(documents.select(*occurrence), common, ["term"], "left_anti")
+    rare = join_lookup(rare, vocabulary, ["term"], "inner")
+    # A union keeps the partitioning of its parts if their keys and numbers of partitions agree.
+    return frequent.union(rare.repartition(_document_tasks(documents), identity))
+
+
+def tfidf(
+    documents: DataFrame, identity: str, terms: ColumnOrName, vocabulary: DataFrame, max_broadcast_terms: int = 200_000
+) -> DataFrame:
+    """Each document's unit-length `weight` and count `tf` for the terms of an `inverse_frequencies` table.
+
+    A vocabulary grows with the corpus, so only its common terms are broadcast. They make up most occurrences; the
+    rest are shuffled to the vocabulary and back. Both inputs are read more than once, and should be stored.
+    """
+    in_order = Window.partitionBy(identity).orderBy("term")
+    # Counting in a window shares the sort that the weights need anyway.
+    tf = F.count("*").over(in_order.rangeBetween(Window.currentRow, Window.currentRow)).cast("int")
+    counts = (
+        _known_terms(documents, identity, terms, vocabulary, max_broadcast_terms)
+        .withColumns({"tf": tf, "_repeat": F.lag("term").over(in_order).eqNullSafe(F.col("term"))})
+        .where(~F.col("_repeat"))
+        .select(identity, "term", "tf", *vocabulary.drop("term").columns)
+    )
     raw = F.col("tf") * F.col("idf")
     # Summing in term order gives equal texts equal weights to the last bit.
-    document = Window.partitionBy(identity).orderBy("term")
-    document = document.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    weighted = join_lookup(counts, vocabulary, ["term"], "inner")
-    return weighted.withColumn("weight", raw / F.sqrt(F.sum(raw * raw).over(document))).drop("idf")
+    document = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return counts.withColumn("weight", raw / F.sqrt(F.sum(raw * raw).over(document))).drop("idf")
 
 
 def chi2_terms(documents: DataFrame, group: str, terms: ColumnOrName, positive: Column, k: int = 20) -> DataFrame:

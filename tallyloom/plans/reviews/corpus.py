@@ -78,7 +78,8 @@ def review_bag_of_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unit-length TF-IDF weights of each review's words and word pairs."""
     documents = review_terms(*reviews_and_lists(spark, data_dir))
-    return tfidf(documents, REVIEW, words_and_pairs(), inverse_frequencies(documents, words_and_pairs()))
+    vocabulary = materialize(inverse_frequencies(documents, words_and_pairs()))
+    return tfidf(documents, REVIEW, words_and_pairs(), vocabulary)
 
 
 def review_chi2_terms(spark: SparkSession, data_dir: str) -> DataFrame:

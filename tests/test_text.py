@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.text.classifier import classify_texts
 from tallyloom.operators.text.lexicon import expand_contractions, lexicon_sentiment, normalize_corpus
+from tallyloom.operators.text.terms import inverse_frequencies, tfidf
 from tallyloom.plans.reviews import corpus
 from tallyloom.plans.reviews.sentiment import (
     review_frequent_terms,
@@ -164,6 +165,32 @@ def test_tfidf(spark, data_dir):
     assert_rows(corpus.review_tfidf(spark, data_dir), expected)
 
 
+def test_tfidf_weights_common_terms_without_shuffling_them(spark, medium):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        steps = re.findall(r"- (Exchange|Generate|\w+Join) ", plan_of(corpus.review_tfidf(spark, medium)))
+    assert steps[: steps.index("Exchange")] == ["BroadcastHashJoin", "Generate"]
+    # The whole vocabulary is still joined, but not by a broadcast.
+    assert "SortMergeJoin" in steps
+
+
+def test_tfidf_is_the_same_to_the_last_bit_however_many_terms_are_broadcast(spark):
+    documents = spark.range(300).selectExpr("id", "transform(sequence(1, 9), k -> string(id % (k * k))) AS terms")
+    vocabulary = inverse_frequencies(documents, "terms")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        none, some, every = [sorted(rows_in(tfidf(documents, "id", "terms", vocabulary, n))) for n in (1, 50, 10_000)]
+    assert none == some == every and len({row[0] for row in none}) == 300
+
+
+def test_tfidf_merges_repeated_ids_and_skips_null_and_unknown_terms(spark):
+    long = "z" * 100
+    rows = [(1, ["a", long, "a"]), (1, [long, "a", "new"]), (None, ["a", None]), (None, [long]), (2, []), (3, None)]
+    documents = spark.createDataFrame(rows, "id int, terms array<string>")
+    entries = [("a", 3, 1.0), (long, 2, 2.0), (None, 1, 9.0)]
+    found = tfidf(documents, "id", "terms", spark.createDataFrame(entries, "term string, df long, idf double"))
+    expected = [(1, "a", 3, 3, 0.6), (1, long, 2, 2, 0.8), (None, "a", 1, 3, 0.2**0.5), (None, long, 1, 2, 0.8**0.5)]
+    assert_rows(found, expected)
+
+
 def test_chi2_terms(spark, data_dir):
     expected = []
     for category, reviews in first_reviews_by_category(data_dir).items():
