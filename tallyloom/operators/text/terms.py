review_bag_of_words: count each review's terms where it is

Symptom: Counting the terms of 8 MB of reviews wrote and read 49 MB of shuffle (121 MB before normalization got cheaper).
Evidence: The largest exchange, 21 MB, dealt the stored term lists out by review again only to count them, though normalization had already brought each review together.
Fix: Merge rows of the same review while they are still partitioned by it, store them, and count the terms within each row. That removes the exchange and the aggregation behind it. The topic model, which passes stored documents, keeps the shuffle and writes one more stage table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 608 -> 510 s, shuffle 1.22 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.17 GB, longest task 23 -> 7 s, peak JVM execution memory of a task 106 -> 75 MB; at 6 GB of input CPU 1987 -> 1659 s, shuffle 7.27 -> 1.67 GB, spill 5.18 -> 0.00 GB, read 0.94 -> 0.96 GB, longest task 69 -> 13 s, peak JVM execution memory of a task 218 -> 336 MB; with hot keys, at 1 GB of input CPU 620 -> 565 s, shuffle 1.22 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.17 GB, longest task 23 -> 7 s, peak JVM execution memory of a task 106 -> 75 MB.

@@ -18,6 +18,19 @@ def term_counts(documents: DataFrame, keys: Sequence[str], terms: ColumnOrName)
     return documents.select(*keys, F.explode(terms).alias("term")).groupBy(*keys, "term").agg(F.count("*").alias("n"))
 
 
+def _row_counts(documents: DataFrame, keys: Sequence[str], terms: str) -> DataFrame:
+    """The occurrences `n` of each non-null `term` within a row: the lengths of the runs in its sorted terms."""
+    ordered, starts = F.col("_ordered"), F.col("_starts")
+    changes = F.transform(ordered, lambda term, at: F.when(~term.eqNullSafe(F.get(ordered, at - 1)), at))
+
+    def run(start: Column, number: Column) -> Column:
+        end = F.coalesce(F.get(starts, number + 1), F.size(ordered))
+        return F.struct(ordered[start].alias("term"), (end - start).alias("n"))
+
+    rows = documents.select(*keys, F.sort_array(terms).alias("_ordered"))
+    return rows.withColumn("_starts", F.array_compact(changes)).select(*keys, F.inline(F.transform(starts, run)))
+
+
 def _document_tasks(documents: DataFrame) -> int:
     return max(task_count(documents.sparkSession), len(documents.inputFiles()))
 
@@ -36,12 +49,17 @@ def top_terms(documents: DataFrame, keys: Sequence[str], terms: ColumnOrName, k:
 
 
 def bag_of_words(documents: DataFrame, identity: str, group: str, terms: str, max_features: int = 1000) -> DataFrame:
-    """Counts over each group's most frequent terms; `term_no` is a term's place in that sorted vocabulary."""
+    """Counts over each group's most frequent terms; `term_no` is a term's place in that sorted vocabulary.
+
+    Rows that share an identity and group are one document. They are gathered and stored first, which takes no
+    shuffle if they are still partitioned `by_document`.
+    """
+    documents = materialize(documents.groupBy(identity, group).agg(F.flatten(F.collect_list(terms)).alias(terms)))
     number = F.row_number().over(Window.partitionBy(group).orderBy("term")) - 1
     vocabulary = top_terms(documents, [group], terms, max_features).select(group, "term", number.alias("term_no"))
-    long = by_document(documents, identity).select(identity, group, F.explode(terms).alias("term"))
-    known = join_lookup(long, materialize(vocabulary), [group, "term"], "inner")
-    return known.groupBy(identity, "term", group, "term_no").agg(F.count("*").cast("int").alias("n"))
+    counts = _row_counts(documents, [identity, group], terms)
+    known = join_lookup(counts, materialize(vocabulary), [group, "term"], "inner")
+    return known.select(identity, "term", group, "term_no", "n")
 
 
 def inverse_frequencies(documents: DataFrame, terms: ColumnOrName) -> DataFrame:

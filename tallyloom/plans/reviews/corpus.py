@@ -47,10 +47,11 @@ def texts(reviews: DataFrame, *keep: str) -> DataFrame:
     return reviews.where(present("review_text")).select(REVIEW, *keep, F.col("review_text").alias("text"))
 
 
-def review_terms(reviews: DataFrame, lists: WordLists, *keep: str) -> DataFrame:
-    """Each review's `terms`, its normalized tokens of at least two characters, stored."""
+def review_terms(reviews: DataFrame, lists: WordLists, *keep: str, stored: bool = True) -> DataFrame:
+    """Each review's `terms`, its normalized tokens of at least two characters; `stored` to be read more than once."""
     terms = F.filter("tokens", lambda token: F.length(token) > 1)
-    return materialize(normalize_corpus(texts(reviews, *keep), lists).select(REVIEW, *keep, terms.alias("terms")))
+    documents = normalize_corpus(texts(reviews, *keep), lists).select(REVIEW, *keep, terms.alias("terms"))
+    return materialize(documents) if stored else documents
 
 
 def words_and_pairs() -> Column:
@@ -72,7 +73,8 @@ def review_text_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_bag_of_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each first review's counts of its category's thousand most frequent terms."""
     reviews, lists = reviews_and_lists(spark, data_dir)
-    return bag_of_words(review_terms(first_reviews(reviews), lists, "category"), REVIEW, "category", "terms")
+    documents = review_terms(first_reviews(reviews), lists, "category", stored=False)
+    return bag_of_words(documents, REVIEW, "category", "terms")
 
 
 def review_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:

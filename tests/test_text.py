@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.text.classifier import classify_texts
 from tallyloom.operators.text.lexicon import expand_contractions, lexicon_sentiment, normalize_corpus
-from tallyloom.operators.text.terms import inverse_frequencies, tfidf
+from tallyloom.operators.text.terms import bag_of_words, inverse_frequencies, tfidf
 from tallyloom.plans.reviews import corpus
 from tallyloom.plans.reviews.sentiment import (
     review_frequent_terms,
@@ -21,6 +21,7 @@ from tallyloom.plans.reviews.sentiment import (
     run_sentiment_classifier,
 )
 from tallyloom.plans.reviews.topics import review_topic_model, run_topic_model
+from tallyloom.runtime import materialize
 from tests.helpers import assert_rows, duck, make_table, plan_of, rows_in, settings, write_tables
 
 LISTS = [
@@ -154,6 +155,37 @@ def test_bag_of_words(spark, data_dir):
     assert_rows(corpus.review_bag_of_words(spark, data_dir), expected)
 
 
+def test_bag_of_words_shuffles_no_review_after_normalizing_it(spark, medium, monkeypatch):
+    stages = []
+
+    def recorded(df):
+        stages.append(plan_of(df))
+        return materialize(df)
+
+    monkeypatch.setattr("tallyloom.operators.text.terms.materialize", recorded)
+    assert "- Exchange" not in plan_of(corpus.review_bag_of_words(spark, medium))
+    # The documents are stored by the tasks that split them into pieces and tokens.
+    assert stages[0].partition("- Exchange")[0].count("- Generate") == 2
+
+
+def test_bag_of_words_merges_repeated_ids_and_skips_null_terms_and_groups(spark):
+    rows = [
+        (1, "x", ["b", "a", "b"]),
+        (1, "x", ["b", None, "rare"]),
+        (1, "y", ["b"]),
+        (None, "x", ["a", None]),
+        (None, "x", ["a"]),
+        (2, "x", []),
+        (3, "x", None),
+        (4, None, ["a"]),
+        (5, "x", [None]),
+    ]
+    documents = spark.createDataFrame(rows, "id int, kind string, terms array<string>")
+    # The null term gives no rows, but takes the first of the three places in its group's vocabulary.
+    expected = [(1, "a", "x", 1, 1), (1, "b", "x", 2, 3), (1, "b", "y", 0, 1), (None, "a", "x", 1, 2)]
+    assert_rows(bag_of_words(documents, "id", "kind", "terms", max_features=3), expected)
+
+
 def test_tfidf(spark, data_dir):
     terms = {r["review_id"]: r["terms"] for r in tokenized_reviews(data_dir) if "terms" in r}
     counts = {i: Counter([*words, *map(" ".join, zip(words, words[1:]))]) for i, words in terms.items()}
